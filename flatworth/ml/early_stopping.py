@@ -1,0 +1,68 @@
+"""Boosting one tree at a time, until held-back rows stop improving.
+
+`GBTRegressor` cannot do this: it gives up at the first tree that brings no gain, and it starts
+from a full-weight tree, not from the mean. So each step here is an ordinary distributed tree fit
+on the current residuals.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from flatworth.ml.learners import LABEL, Boosting, TrainingMatrix, Tree
+from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, learn_preprocessing
+from flatworth.operators.splitting import SEED
+from flatworth.runtime import checkpoint, local_table
+
+PATIENCE = 10
+TREES_PER_CHECKPOINT = 5
+
+
+def has_stalled(errors: Sequence[float | None], patience: int) -> bool:
+    """Whether none of the last `patience` errors is below the one before them."""
+    if len(errors) <= patience or None in errors:
+        return False
+    return min(errors[-patience:]) >= errors[-patience - 1]
+
+
+def learning_curve(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    settings: Boosting,
+    held_back: Column,
+    patience: int = PATIENCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """RMSE on the fitting and the `held_back` rows after each boosting step; step 0 predicts the mean."""
+    preprocessing = learn_preprocessing(rows.where(~held_back), spec)
+    vectors = TrainingMatrix(rows, preprocessing, held_back.alias("held_back")).vectors
+    residuals = vectors.withColumn(LABEL, F.col(LABEL) - preprocessing.label_mean)
+    estimator = Tree(settings.max_depth, settings.min_leaf_rows, settings.bins).estimator(seed)
+
+    curve = [_errors(residuals)]
+    while len(curve) <= settings.rounds and not has_stalled([point.valid_rmse for point in curve], patience):
+        tree = estimator.fit(residuals.where(~F.col("held_back")))
+        remaining = F.col(LABEL) - settings.learning_rate * F.col(PREDICTION)
+        residuals = tree.transform(residuals).withColumn(LABEL, remaining).drop(PREDICTION)
+        if len(curve) % TREES_PER_CHECKPOINT == 0:
+            residuals = checkpoint(residuals)
+        curve.append(_errors(residuals))
+
+    return local_table(
+        rows.sparkSession,
+        [(step, *point, step == len(curve) - 1) for step, point in enumerate(curve)],
+        "round int, n_fit bigint, n_valid bigint, fit_rmse double, valid_rmse double, is_last boolean",
+    )
+
+
+def _errors(residuals: DataFrame) -> Row:
+    held_back, square = F.col("held_back"), F.col(LABEL) * F.col(LABEL)
+    return residuals.agg(
+        F.count_if(~held_back).alias("n_fit"),
+        F.count_if(held_back).alias("n_valid"),
+        F.sqrt(F.avg(F.when(~held_back, square))).alias("fit_rmse"),
+        F.sqrt(F.avg(F.when(held_back, square))).alias("valid_rmse"),
+    ).first()
