@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from flatworth.jobs import all_jobs
 from flatworth.runtime import build_session
+from flatworth.sources.csv_files import write_csv
 from flatworth.sources.store import Store
 
 JOB_OPTIONS = {
@@ -27,6 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--out-dir", help="folder for the job's outputs and, under results/, its result")
+        command.add_argument("--csv", action="store_true", help="also store the result as CSV files, under csv/")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="result rows to print (default 20)")
         for option, details in JOB_OPTIONS.items():
@@ -37,7 +39,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result if there is an output folder, and print its first rows."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.csv and not args.out_dir:
+        parser.error("--csv needs --out-dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flatworth").setLevel(logging.INFO)
 
@@ -46,6 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, **{name: value for name, value in vars(args).items() if name in accepted and value is not None})
     if args.out_dir:
         result = Store(spark, args.out_dir).write(f"results/{args.job}", result)
+    if args.csv:
+        with Store(spark, args.out_dir).publishing(f"csv/{args.job}") as path:
+            write_csv(result, path)
     result.show(args.show, truncate=40)
 
 

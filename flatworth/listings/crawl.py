@@ -73,13 +73,14 @@ def gaps(cards: DataFrame, pages: DataFrame, attributes: DataFrame) -> DataFrame
 
 def as_source_rows(raw: DataFrame) -> DataFrame:
     """Raw export rows keyed by `source` and `source_id`, ready for `fold_in`."""
-    return raw.withColumn("source", F.lit("raw")).withColumnRenamed("row_id", "source_id")
+    return raw.withColumns({"source": F.lit("raw"), "source_id": F.col("row_id")})
 
 
 def fold_in(known: DataFrame, crawl: DataFrame) -> DataFrame:
     """Let each assembled crawl row replace all known rows of its listing, unless one of them is as recent.
 
-    The result has the columns of `known`, so the next crawl can be folded into it in turn.
+    The result has the columns of `known`, so the next crawl can be folded into it in turn. Added
+    rows get negative row ids, so that known rows keep theirs and stay on their side of the split.
     """
     listing = F.col("estate_id")
     last_seen = known.groupBy("estate_id").agg(F.max("scraped_at").alias("last_seen"))
@@ -88,7 +89,8 @@ def fold_in(known: DataFrame, crawl: DataFrame) -> DataFrame:
     )
     # Rows without a listing can match nothing, and would all meet in one task of the join.
     untouched = known.where(listing.isNotNull()).join(newer.select("estate_id"), "estate_id", "left_anti")
-    added = newer.withColumn("source", F.lit("crawl")).withColumnRenamed("details_id", "source_id")
+    page = F.col("details_id")
+    added = newer.withColumns({"source": F.lit("crawl"), "source_id": page, "row_id": F.bitwise_not(page)})
     merged = known.where(listing.isNull()).unionByName(untouched).unionByName(added, allowMissingColumns=True)
     return merged.select(*known.columns)
 

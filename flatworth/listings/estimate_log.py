@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatworth.operators.merging import drop_copies
+
 
 def judged_estimates(log: DataFrame, *columns: str) -> DataFrame:
     """Each estimate that can be judged, once: it has a value and a positive listed price.
@@ -13,4 +15,5 @@ def judged_estimates(log: DataFrame, *columns: str) -> DataFrame:
     stream. A redelivery repeats the whole row, so only these columns go through the shuffle.
     """
     usable = log.dropna(subset=["estimate", "price"]).where(F.col("price") > 0)
-    return usable.select("estimate_id", "model_version", "estimate", "price", *columns).distinct().drop("estimate_id")
+    needed = usable.select("estimate_id", "model_version", "estimate", "price", *columns)
+    return drop_copies(needed, "estimate_id").drop("estimate_id")

@@ -1,0 +1,69 @@
+"""Handing finished trees to `pyspark.ml`.
+
+A `GBTRegressionModel` has no public constructor, but its stored form is kept readable across Spark
+versions. So the trees are written in that form and loaded.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from collections.abc import Iterator, Sequence
+
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import SparkSession
+
+from flatworth.ml.boosting.bins import Bins
+from flatworth.ml.boosting.trees import Tree
+from flatworth.runtime import local_table, run_concurrently, scratch_root
+
+NODES_SCHEMA = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,
+        gain: double, leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>
+"""
+NONE = -1
+
+
+def to_spark_model(spark: SparkSession, trees: Sequence[Tree], baseline: float, bins: Bins) -> GBTRegressionModel:
+    """A model of the standardized, one-hot encoded `features` that predicts `baseline` plus the trees' values."""
+    uid = f"boosted_{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/trees/{uid}"
+
+    def metadata(kind: str, **details: int) -> str:
+        origin = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": uid, "sparkVersion": spark.version}
+        settings = {"timestamp": time.time_ns() // 10**6, "paramMap": {"impurity": "variance"}, "defaultParamMap": {}}
+        return json.dumps(origin | settings | details)
+
+    whole = metadata("GBTRegressionModel", numFeatures=len(bins.edges) + len(bins.categories), numTrees=len(trees))
+    member = metadata("DecisionTreeRegressionModel")
+    nodes = [(i, node) for i, tree in enumerate(trees) for node in _nodes(tree, baseline if i == 0 else 0.0, bins)]
+    members = [(i, member, 1.0) for i in range(len(trees))]
+
+    def write(name: str, file_format: str, rows: Sequence[tuple], schema: str) -> None:
+        local_table(spark, rows, schema).coalesce(1).write.save(f"{path}/{name}", file_format)
+
+    run_concurrently(
+        spark,
+        lambda: write("data", "parquet", nodes, NODES_SCHEMA),
+        lambda: write("treesMetadata", "parquet", members, "_1 int, _2 string, _3 double"),
+        lambda: write("metadata", "text", [(whole,)], "value string"),
+    )
+    return GBTRegressionModel.load(path)
+
+
+def _nodes(tree: Tree, baseline: float, bins: Bins) -> Iterator[tuple]:
+    """Nodes are numbered from the root, each before its children."""
+    ids = {node: number for number, node in enumerate((*tree.branches, *tree.leaves))}
+    for branch in tree.branches:
+        feature, number = branch.cut
+        is_numeric = feature < len(bins.edges)
+        test = (feature, [bins.edges[feature][number]]) if is_numeric else (feature + number, [0.5])
+        links = (branch.gain / branch.rows, *(ids[child] for child in branch.children), (*test, NONE))
+        yield ids[branch], 0.0, 0.0, [branch.rows, branch.total, 0.0], int(branch.rows), *links
+    for leaf, value in zip(tree.leaves, tree.values):
+        links = (NONE, NONE, NONE, (NONE, [], NONE))
+        yield ids[leaf], baseline + value, 0.0, [leaf.rows, leaf.total, 0.0], int(leaf.rows), *links

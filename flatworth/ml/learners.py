@@ -1,4 +1,4 @@
-"""Tree learners, described by their settings and fitted by `pyspark.ml`."""
+"""Learners, described by their settings, and fitting any of them to a table."""
 
 from __future__ import annotations
 
@@ -7,35 +7,32 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.ml.preprocessing import FEATURE_VECTOR, FeatureSpec, Preprocessing, learn_preprocessing
+from flatworth.ml.boosting.fitting import boost
+from flatworth.ml.boosting.trees import Boosting
+from flatworth.ml.preprocessing import FEATURE_VECTOR, LABEL, FeatureSpec, Preprocessing, learn_preprocessing
 from flatworth.operators.splitting import SEED
-from flatworth.runtime import checkpoint
+from flatworth.runtime import checkpoint, partitions_for
 
-LABEL = "label"
-# For every tree level, each partition ships a histogram of every open node whatever its own size.
-# So partitions should be large, but must fit in an executor's cache.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 1_000_000
+MIN_PARTITION_ROWS = 8_000
 # The deepest tree that Spark grows, and about as many leaves as a model can have and still be broadcast.
 MAX_DEPTH = 30
 MAX_FOREST_LEAVES = 1_000_000
 
 
-class Learner(Protocol):
-    """Settings from which an estimator of `label` on `features` can be made."""
-
-    @property
-    def passes(self) -> int:
-        """Roughly how many passes over the rows a fit takes, one after the other."""
+class VectorLearner(Protocol):
+    """Settings from which a `pyspark.ml` estimator of `label` on `features` can be made."""
 
     def estimator(self, seed: int) -> Estimator:
         """A fresh estimator."""
 
 
+Learner = VectorLearner | Boosting
+
+
 @dataclass(frozen=True)
 class Tree:
     """One regression tree."""
@@ -44,10 +41,6 @@ class Tree:
     min_leaf_rows: int = 10
     bins: int = 255
 
-    @property
-    def passes(self) -> int:
-        return self.max_depth
-
     def estimator(self, seed: int) -> DecisionTreeRegressor:
         return DecisionTreeRegressor(
             maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, maxBins=self.bins, seed=seed
@@ -69,10 +62,6 @@ class Forest:
         """Trees grown down to single rows, or to the smallest leaves with which the model still fits in memory."""
         return cls(trees, MAX_DEPTH, max(math.ceil(trees * n_rows / MAX_FOREST_LEAVES), 1))
 
-    @property
-    def passes(self) -> int:
-        return self.trees * self.max_depth
-
     def estimator(self, seed: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             numTrees=self.trees,
@@ -85,65 +74,30 @@ class Forest:
         )
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees under squared error.
-
-    Spark grows trees level by level, so their size is limited by depth; it has no leaf limit and
-    no L2 penalty. It starts from a first tree at full weight instead of from the mean.
-    """
-
-    learning_rate: float = 0.1
-    rounds: int = 100
-    max_depth: int = 5
-    min_leaf_rows: int = 20
-    bins: int = 255
-
-    @property
-    def passes(self) -> int:
-        return self.rounds * self.max_depth
-
-    def estimator(self, seed: int) -> GBTRegressor:
-        return GBTRegressor(
-            # Spark fits each tree to twice the residuals, so half the step adds the wanted share of them.
-            stepSize=self.learning_rate / 2,
-            maxIter=self.rounds,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            # Every task carries all trees since the last checkpoint.
-            checkpointInterval=3,
-            seed=seed,
-        )
+def fit_model(rows: DataFrame, spec: FeatureSpec, learner: Learner, seed: int = SEED) -> PipelineModel:
+    """Learn preprocessing and model from `rows`, as one pipeline that takes the raw feature columns."""
+    preprocessing = learn_preprocessing(rows, spec)
+    if isinstance(learner, Boosting):
+        return boost(rows, preprocessing, [learner]).model()
+    return fit_on_vectors(rows, preprocessing, learner, seed)
 
 
-class TrainingMatrix:
-    """Fitting rows turned into vectors once, for any number of fits.
+def fit_on_vectors(
+    rows: DataFrame, preprocessing: Preprocessing, learner: VectorLearner, seed: int, side_by_side: int = 1
+) -> PipelineModel:
+    """Fit an estimator to the rows from which `preprocessing` was learned, as one of `side_by_side` fits.
 
-    The rows are placed and ordered by their key and then checkpointed. Bootstrap samples and split
-    thresholds follow row order, so this makes a fit repeatable, also after an executor is lost.
+    The rows are placed by their key, sorted and checkpointed. Bootstrap samples and split thresholds
+    follow row order, so this makes a fit repeatable, also after an executor is lost. Sorting by the
+    features lets consecutive rows reach the same tree nodes, which then stay in the processor's cache.
     """
-
-    def __init__(self, rows: DataFrame, preprocessing: Preprocessing, *extra: Column) -> None:
-        if preprocessing.n_rows == 0:
-            raise ValueError("there are no rows to learn from")
-        spark, spec = rows.sparkSession, preprocessing.spec
-        self.stages = preprocessing.stages(spark)
-        partitions = max(
-            min(spark.sparkContext.defaultParallelism, math.ceil(preprocessing.n_rows / MIN_PARTITION_ROWS)),
-            math.ceil(preprocessing.n_rows / MAX_PARTITION_ROWS),
-        )
-        arranged = rows.repartition(partitions, spec.key).sortWithinPartitions(spec.key)
-        # Declared as plain numbers, one-hot entries are split more cheaply than as two-valued categories.
-        plain = {"ml_attr": {"num_attrs": len(spec.numeric) + len(preprocessing.categories)}}
-        columns = [F.col(FEATURE_VECTOR).alias(FEATURE_VECTOR, metadata=plain), F.col(spec.label).alias(LABEL)]
-        self.vectors = checkpoint(PipelineModel(self.stages).transform(arranged).select(*columns, *extra))
-
-    def fit(self, learner: Learner, seed: int = SEED) -> PipelineModel:
-        """A model that takes the raw feature columns."""
-        return PipelineModel([*self.stages, learner.estimator(seed).fit(self.vectors)])
-
-
-def fit_model(rows: DataFrame, spec: FeatureSpec, learner: Learner, seed: int = SEED) -> PipelineModel:
-    """Learn preprocessing and model from `rows`, as one pipeline."""
-    return TrainingMatrix(rows, learn_preprocessing(rows, spec)).fit(learner, seed)
+    preprocessing.require_rows()
+    spark, spec = rows.sparkSession, preprocessing.spec
+    stages = preprocessing.stages(spark)
+    partitions = partitions_for(spark, preprocessing.n_rows, MIN_PARTITION_ROWS, side_by_side)
+    arranged = rows.repartition(partitions, spec.key).sortWithinPartitions(spec.category, *spec.numeric, spec.key)
+    # Declared as plain numbers, one-hot entries are split more cheaply than as two-valued categories.
+    plain = {"ml_attr": {"num_attrs": len(spec.numeric) + len(preprocessing.categories)}}
+    columns = [F.col(FEATURE_VECTOR).alias(FEATURE_VECTOR, metadata=plain), F.col(spec.label).alias(LABEL)]
+    vectors = checkpoint(PipelineModel(stages).transform(arranged).select(*columns))
+    return PipelineModel([*stages, learner.estimator(seed).fit(vectors)])

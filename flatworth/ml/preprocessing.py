@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flatworth.functions.missing import quoted
 
 FEATURE_VECTOR = "features"
+LABEL = "label"
 PREDICTION = "prediction"
 # Each category is one entry of every input vector, so their number must stay far below that of the rows.
 MAX_CATEGORIES = 20_000
@@ -53,10 +54,15 @@ class Preprocessing:
 
     spec: FeatureSpec
     n_rows: int
-    label_mean: float
+    label: Scaling
     scalings: dict[str, Scaling]
     categories: tuple[str, ...]
 
+    def require_rows(self) -> None:
+        """Refuse to go on with a fit that has nothing to learn from."""
+        if self.n_rows == 0:
+            raise ValueError("there are no rows to learn from")
+
     def standardized(self) -> dict[str, str]:
         """For each numeric feature, the SQL expression of its standardized value."""
         return {
@@ -140,7 +146,7 @@ def _merge(cells: Sequence[Row], spec: FeatureSpec) -> Preprocessing:
         for i in range(len(spec.numeric) + 1)
     )
     categories = tuple(sorted({cell.category for cell in cells} - {None}))
-    return Preprocessing(spec, n_rows, label.mean, dict(zip(spec.numeric, numbers)), categories)
+    return Preprocessing(spec, n_rows, label, dict(zip(spec.numeric, numbers)), categories)
 
 
 def _scaling(parts: Sequence[Row], n_rows: int) -> Scaling:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from flatworth.ml.learners import Boosting, Forest, Tree
+from flatworth.ml.boosting.trees import Boosting
+from flatworth.ml.learners import Forest, Tree
+from flatworth.ml.ridge import Ridge
 from flatworth.ml.search import SearchSpace
 from flatworth.ml.support_vectors import SupportVectors
 
@@ -13,13 +15,15 @@ from flatworth.ml.support_vectors import SupportVectors
 class Recipe:
     """Which models are compared, what the search tries, and what serves when no search has been run."""
 
+    ridge: Ridge = Ridge()
     tree: Tree = Tree()
     forest: Forest = Forest()
     boosting: Boosting = Boosting()
     comparison_folds: int = 5
     search: SearchSpace = SearchSpace()
     search_folds: int = 3
-    tuned: Boosting = Boosting(learning_rate=0.2192, rounds=100, max_depth=9, min_leaf_rows=27)
+    tuned: Boosting = Boosting(learning_rate=0.2192, rounds=100, max_leaves=53, min_leaf_rows=27, l2=0.4668, max_depth=9)
+    patience: int = 10
     fully_grown_trees: int = 20
     support_vectors: SupportVectors = SupportVectors()
 

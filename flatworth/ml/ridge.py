@@ -19,7 +19,12 @@ from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, Preprocessing, l
 from flatworth.operators.correlation import cross_products
 from flatworth.runtime import local_table
 
-PENALTY = 1.0
+
+@dataclass(frozen=True)
+class Ridge:
+    """Settings of a ridge regression."""
+
+    penalty: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -42,16 +47,15 @@ class RidgeModel:
         return predict_by_fold(rows.withColumn("_fold", F.lit(0)), {0: self}, "_fold").drop("_fold")
 
 
-def fit_ridge(rows: DataFrame, spec: FeatureSpec, penalty: float = PENALTY) -> RidgeModel:
+def fit_ridge(rows: DataFrame, spec: FeatureSpec, ridge: Ridge) -> RidgeModel:
     """Learn preprocessing and weights from all of `rows`."""
     preprocessing = learn_preprocessing(rows, spec)
-    if preprocessing.n_rows == 0:
-        raise ValueError("there are no rows to learn from")
-    return _solve(_sum_cells(rows, preprocessing, F.lit(0)), preprocessing, preprocessing, penalty)
+    preprocessing.require_rows()
+    return _solve(_sum_cells(rows, preprocessing, F.lit(0)), preprocessing, preprocessing, ridge.penalty)
 
 
 def fit_ridge_folds(
-    rows: DataFrame, fold: str, preprocessing: Mapping[int, Preprocessing], penalty: float = PENALTY
+    rows: DataFrame, fold: str, preprocessing: Mapping[int, Preprocessing], ridge: Ridge
 ) -> dict[int, RidgeModel]:
     """For each given fold, the model of the rows outside it, under that fold's own preprocessing."""
     if not preprocessing:
@@ -59,7 +63,7 @@ def fit_ridge_folds(
     origin = next(iter(preprocessing.values()))
     cells = _sum_cells(rows, origin, F.col(fold))
     return {
-        held_out: _solve([cell for cell in cells if cell.fold != held_out], origin, learned, penalty)
+        held_out: _solve([cell for cell in cells if cell.fold != held_out], origin, learned, ridge.penalty)
         for held_out, learned in preprocessing.items()
     }
 
@@ -80,7 +84,7 @@ def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel], fold: str
 
 def _means(preprocessing: Preprocessing) -> dict[str, float]:
     means = {name: scaling.mean for name, scaling in preprocessing.scalings.items()}
-    return means | {preprocessing.spec.label: preprocessing.label_mean}
+    return means | {preprocessing.spec.label: preprocessing.label.mean}
 
 
 def _sum_cells(rows: DataFrame, origin: Preprocessing, fold: Column) -> list[Row]:
@@ -117,7 +121,7 @@ def _solve(cells: Sequence[Row], origin: Preprocessing, learned: Preprocessing,
     offsets = absorbed * (means[:, -1] - means[:, :-1] @ solution)
     return RidgeModel(
         learned,
-        intercept=float(solution[0]) + learned.label_mean,
+        intercept=float(solution[0]) + learned.label.mean,
         weights=dict(zip(learned.scalings, solution[1:].tolist())),
         offsets=dict(zip(learned.categories, offsets.tolist())),
     )

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatworth.ml.learners import Boosting
-from flatworth.ml.validation import Folds, cross_validate, leaderboard
+from flatworth.ml.boosting.trees import Boosting
+from flatworth.ml.validation import Folds
 from flatworth.runtime import local_table
 
+RESULTS_SCHEMA = """
+    candidate int, learning_rate double, rounds int, max_leaves int, min_leaf_rows int, l2 double, max_depth int,
+    n_train bigint, cv_rmse double
+"""
+
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -27,32 +33,33 @@ class SearchSpace:
     min_leaf_rows: tuple[int, int] = (10, 99)
 
     def draw(self, seed: int) -> list[Boosting]:
-        """Uniform draws, the same for a seed under every NumPy version.
-
-        Spark has no L2 penalty and no leaf limit. They are drawn all the same, so that a seed
-        names the same candidates as it does for a learner that has them.
-        """
+        """Uniform draws, the same for a seed under every NumPy version."""
         random = np.random.RandomState(seed)
-        candidates = []
-        for _ in range(self.candidates):
-            _, learning_rate = (random.uniform(*bounds) for bounds in (self.l2, self.learning_rate))
-            max_depth, rounds, _, min_leaf_rows = (
-                int(random.randint(low, high + 1))
-                for low, high in (self.max_depth, self.rounds, self.max_leaves, self.min_leaf_rows)
+
+        def whole(low: int, high: int) -> int:
+            return int(random.randint(low, high + 1))
+
+        return [
+            Boosting(
+                l2=random.uniform(*self.l2),
+                learning_rate=random.uniform(*self.learning_rate),
+                max_depth=whole(*self.max_depth),
+                rounds=whole(*self.rounds),
+                max_leaves=whole(*self.max_leaves),
+                min_leaf_rows=whole(*self.min_leaf_rows),
             )
-            candidates.append(Boosting(learning_rate, rounds, max_depth, min_leaf_rows))
-        return candidates
+            for _ in range(self.candidates)
+        ]
 
 
 def rank_candidates(folds: Folds, candidates: Sequence[Boosting]) -> DataFrame:
     """Each candidate's number and settings, with its mean RMSE over the folds and its rank."""
-    board = leaderboard(cross_validate(folds, {str(number): found for number, found in enumerate(candidates)}))
-    settings = local_table(
-        folds.rows.sparkSession,
-        [(i, c.learning_rate, c.rounds, None, c.min_leaf_rows, None, c.max_depth) for i, c in enumerate(candidates)],
-        "candidate int, learning_rate double, rounds int, max_leaves int, min_leaf_rows int, l2 double, max_depth int",
-    )
-    results = board.select(
-        F.col("model").cast("int").alias("candidate"), "n_train", F.col("rmse_mean").alias("cv_rmse"), "rank"
-    )
-    return settings.join(results, "candidate")
+    if not folds.usable:
+        raise ValueError("there are too few rows to cross-validate")
+    errors = [fmean(score.rmse for score in scores) for scores in folds.score_boosting(candidates)]
+    lines = [
+        (number, c.learning_rate, c.rounds, c.max_leaves, c.min_leaf_rows, c.l2, c.max_depth, folds.n_rows, error)
+        for number, (c, error) in enumerate(zip(candidates, errors))
+    ]
+    results = local_table(folds.rows.sparkSession, lines, RESULTS_SCHEMA)
+    return results.withColumn("rank", F.rank().over(Window.orderBy("cv_rmse")))

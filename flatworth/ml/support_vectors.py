@@ -18,8 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.ml.learners import LABEL
-from flatworth.ml.preprocessing import FEATURE_VECTOR, PREDICTION
+from flatworth.ml.preprocessing import FEATURE_VECTOR, LABEL, PREDICTION
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per key of a batch or a stream in which rows with the same, never null key are exact copies.
+
+    A batch's `distinct` thins out copies before the shuffle by itself. A stream's does not, and would
+    send all copies of a row to one task, so they are first dropped within each Arrow batch.
+    """
+    if not df.isStreaming:
+        return df.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates([key])
+
+
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], *extra: Column) -> DataFrame:
     """Each key's row with the greatest `order`. `extra` aggregates replace the columns they are named for.
 

@@ -8,7 +8,7 @@ def cells_of(table: str) -> str:
     """One row per row and column of a table, with the value as text and null where it is missing."""
     columns = [declaration.split() for declaration in SCHEMAS[table].split(",")]
     values = ", ".join(
-        f"(nullif({name}, 'NaN'::DOUBLE) + 0)::VARCHAR" if kind == "double" else f"{name}::VARCHAR"
+        f"if(isnan({name}), NULL, {name} + 0)::VARCHAR" if kind == "double" else f"{name}::VARCHAR"
         for name, kind in columns
     )
     return f"""

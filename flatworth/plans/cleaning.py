@@ -24,7 +24,7 @@ from flatworth.sources.tables import SCHEMAS, read_table, require_columns
 
 log = logging.getLogger(__name__)
 
-CLEAN_TABLE = "clean_apartments"
+CLEAN_TABLE = "apartments"
 CLEANING_LOG = "cleaning_log"
 
 
@@ -54,7 +54,7 @@ def publish_clean_table(store: Store, raw: DataFrame, carry: Sequence[str] = ("r
 def clean_apartments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw listings into the apartment table of 15 features and price.
 
-    Stores `clean_apartments` and `cleaning_log`.
+    Stores `apartments` and `cleaning_log`.
     """
     return publish_clean_table(Store(spark, out_dir), read_table(spark, data_dir, "raw_listings"))
 

@@ -8,8 +8,8 @@ REQUIRED = ("price", "area_m2", "floor", "total_floors", "rooms", "lat", "lng",
 
 
 def without_nan(*columns: str) -> str:
-    """A select list of the columns with NaN as null."""
-    return ", ".join(f"nullif({column}, 'NaN'::DOUBLE) AS {column}" for column in columns)
+    """A select list of the columns with NaN as null. DuckDB's `nullif` can miss NaN in Parquet files."""
+    return ", ".join(f"if(isnan({column}), NULL, {column}) AS {column}" for column in columns)
 
 
 def cleaning_steps(source: str) -> str:

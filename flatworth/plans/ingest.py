@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatworth.plans.cleaning import publish_clean_table
 from flatworth.sources import export
 from flatworth.sources.csv_files import read_csv, write_csv
 from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
 
 
+def import_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert the site's CSV files, all `*.csv` in the data folder, to the raw table.
+
+    Stores `raw_listings`. A file with quoted line breaks is read by one task, so this is worth doing once.
+    """
+    return Store(spark, out_dir).write("raw_listings", export.read_export_files(spark, f"{data_dir}/*.csv"))
+
+
 def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the records of the CSV export, and quarantine those that are malformed or hold a bad number.
 
@@ -23,6 +32,16 @@ def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.select("record_id", "file_name", "status", *export.COLUMNS)
 
 
+def clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from the records of a CSV export to a clean apartment table, in which `row_id` is the record's id.
+
+    Stores `export`, `apartments` and `cleaning_log`.
+    """
+    store = Store(spark, out_dir)
+    typed = ingest_export(spark, data_dir, store.root).where(F.col("status") == "ok")
+    return publish_clean_table(store, typed.withColumnRenamed("record_id", "row_id"))
+
+
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export field's type from all its values, showing how many keep it from being numeric."""
     return export.infer_types(read_table(spark, data_dir, "export_records"))

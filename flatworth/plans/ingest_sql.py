@@ -1,6 +1,6 @@
 """The results of `ingest.py` in DuckDB SQL, written independently as a check on the Spark jobs."""
 
-from flatworth.plans.cleaning_sql import without_nan
+from flatworth.plans.cleaning_sql import CLEAN_COLUMNS, cleaning_steps, without_nan
 from flatworth.sources.export import FIELDS, HEADER
 
 CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
@@ -26,15 +26,21 @@ split AS (
             if(part LIKE '"%', replace(part[2:-2], '""', '"'), part)
             FOR part IN regexp_extract_all(record || ',', '({CSV_FIELD}),', 1)]] END AS texts
     FROM export_records),
-checked AS (
+classified AS (
     SELECT *, CASE WHEN record = '{HEADER}' THEN 'header' WHEN texts IS NULL THEN 'malformed'
         WHEN {HAS_BAD_NUMBER} THEN 'bad_number' ELSE 'ok' END AS status
     FROM split),
-typed AS (SELECT record_id, file_name, status, {TYPED_FIELDS} FROM checked)
+typed AS (SELECT record_id, file_name, status, {TYPED_FIELDS} FROM classified)
 """
 
 INGEST_EXPORT = f"WITH {TYPED_RECORDS} SELECT * FROM typed WHERE status <> 'header'"
 
+CLEAN_EXPORT = f"""
+WITH {TYPED_RECORDS},
+good AS (SELECT * FROM typed WHERE status = 'ok')
+SELECT record_id AS row_id, {CLEAN_COLUMNS} FROM (WITH {cleaning_steps("good")} SELECT * FROM clean)
+"""
+
 INFER_EXPORT_SCHEMA = f"""
 WITH {TYPED_RECORDS}
 SELECT position::INT AS position, string_split('{HEADER}', ',')[position] AS field,
@@ -46,7 +52,7 @@ SELECT position::INT AS position, string_split('{HEADER}', ',')[position] AS fie
         ELSE 'bigint' END AS inferred_type
 FROM (
     SELECT unnest(texts) AS text, generate_subscripts(texts, 1) AS position
-    FROM checked WHERE status IN ('ok', 'bad_number'))
+    FROM classified WHERE status IN ('ok', 'bad_number'))
 GROUP BY position
 """
 

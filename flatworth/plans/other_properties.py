@@ -81,7 +81,8 @@ def _fit_price_model(train: DataFrame, learner: Learner, seed: int) -> PipelineM
     spend their splits on size. Rare locations are left unknown to the model.
     """
     locations = frequent_values(train, "location", POLICY.min_district_rows)
-    rows = fold_values(train, "location", "location", locations, None)
-    *preparation, trees = fit_model(rows.withColumn(PRICE_PER_SIZE.label, F.log("price_per_size")), PRICE_PER_SIZE, learner, seed).stages
+    labelled = train.withColumn(PRICE_PER_SIZE.label, F.log("price_per_size"))
+    rows = fold_values(labelled, "location", "location", locations, None)
+    *preparation, trees = fit_model(rows, PRICE_PER_SIZE, learner, seed).stages
     to_price = SQLTransformer(statement=f"SELECT *, size * exp(_log_estimate) AS {PREDICTION} FROM __THIS__")
     return PipelineModel([*preparation, trees.setPredictionCol("_log_estimate"), to_price])

@@ -12,6 +12,7 @@ from flatworth.ml.recipe import RECIPE
 from flatworth.ml.validation import Folds
 from flatworth.operators.categories import with_one_hot
 from flatworth.operators.splitting import SEED, fold_of, split_sides, with_exact_split, with_split
+from flatworth.plans.cleaning import CLEAN_TABLE
 from flatworth.runtime import local_table
 from flatworth.sources.store import Store
 from flatworth.sources.tables import SCHEMAS, read_table
@@ -19,9 +20,17 @@ from flatworth.sources.tables import SCHEMAS, read_table
 SPLIT_TABLE = "split"
 
 
+def apartments_with_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table with its `split`. If the folder has that stored, a filter on it reads only one side."""
+    store = Store(spark, folder)
+    if store.is_up_to_date(SPLIT_TABLE, [CLEAN_TABLE]):
+        return stored_split(store)
+    return with_split(read_table(spark, folder, CLEAN_TABLE), "row_id")
+
+
 def apartment_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The train rows and the test rows of the clean table."""
-    return split_sides(_split_apartments(spark, data_dir))
+    return split_sides(apartments_with_split(spark, data_dir))
 
 
 def publish_split(store: Store, clean: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of all rows, standardized with statistics from the train rows alone."""
-    apartments = _split_apartments(spark, data_dir)
+    apartments = apartments_with_split(spark, data_dir)
     learned = learn_preprocessing(split_sides(apartments)[0], APARTMENT_PRICE)
     return apartments.select(
         "row_id", "split", *(F.expr(expression).alias(name) for name, expression in learned.standardized().items())
@@ -77,7 +86,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input: standardized numbers followed by the one-hot district, beside the price."""
-    apartments = _split_apartments(spark, data_dir)
+    apartments = apartments_with_split(spark, data_dir)
     vectors = learn_preprocessing(split_sides(apartments)[0], APARTMENT_PRICE).transform(apartments)
     return vectors.select("row_id", "split", vector_to_array(F.col(FEATURE_VECTOR)).alias("features"), "price")
 
@@ -99,7 +108,3 @@ def fold_preprocessing_stats(spark: SparkSession, data_dir: str, seed: int = SEE
     ]
     schema = "fold int, feature string, n_fit bigint, n_null bigint, mean double, scale double, n_districts int"
     return local_table(spark, lines, schema)
-
-
-def _split_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_split(read_table(spark, data_dir, "apartments"), "row_id")

@@ -18,11 +18,11 @@ from flatworth.ml.preprocessing import PREDICTION, predict
 from flatworth.ml.recipe import RECIPE, Recipe
 from flatworth.operators.merging import merge_newer
 from flatworth.operators.metrics import SUCCESS, regression_metrics
-from flatworth.operators.splitting import SEED, split_sides, with_split
+from flatworth.operators.splitting import split_sides, with_split
 from flatworth.plans.cleaning import publish_clean_table
 from flatworth.plans.evaluation import publish_model, saved_model
 from flatworth.plans.training import MODEL
-from flatworth.runtime import cached, local_table, map_concurrently
+from flatworth.runtime import local_table, map_concurrently, run_concurrently
 from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
 
@@ -56,9 +56,9 @@ def upsert_listing_prices(spark: SparkSession, data_dir: str, out_dir: str | Non
 def refresh_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the new crawl into the raw export and rebuild the clean table from the result.
 
-    Stores `merged_listings`, `clean_apartments` and `cleaning_log`.
+    Stores `merged_listings`, `apartments` and `cleaning_log`.
     """
-    return _refreshed_clean_table(Store(spark, out_dir), data_dir, carry=["source", "source_id"])
+    return _refreshed_clean_table(Store(spark, out_dir), data_dir).drop("row_id", "estate_id")
 
 
 def quarterly_model_refresh(
@@ -66,7 +66,6 @@ def quarterly_model_refresh(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    seed: int = SEED,
     recipe: Recipe = RECIPE,
 ) -> DataFrame:
     """Retrain on the refreshed data, and replace the serving model if that lowers the error on the new crawl.
@@ -77,18 +76,18 @@ def quarterly_model_refresh(
     `refresh_report` and the chosen `model`.
     """
     store = Store(spark, out_dir)
-    clean = _refreshed_clean_table(store, data_dir, carry=["source", "source_id", "estate_id"])
-    row_id = F.concat_ws(":", "source", "source_id")
-    keyed = clean.withColumns({"row_id": row_id, "listing": F.coalesce(F.col("estate_id").cast("string"), row_id)})
-    train, held_out = split_sides(with_split(keyed, "listing"))
+    listing = F.coalesce(F.col("estate_id").cast("string"), F.concat_ws(":", "source", "source_id"))
+    clean = _refreshed_clean_table(store, data_dir).withColumn("listing", listing)
+    train, held_out = split_sides(with_split(clean, "listing"))
     test = held_out.where(F.col("source") == "crawl")
 
     has_own_model = store.has(MODEL)
-    makers = {
-        "serving": lambda: saved_model(spark, data_dir, store.root if has_own_model else model_dir, recipe),
-        "retrained": lambda: fit_model(train, APARTMENT_PRICE, recipe.tuned, seed),
-    }
-    models = dict(zip(makers, map_concurrently(spark, lambda name: makers[name](), makers)))
+    serving, retrained = run_concurrently(
+        spark,
+        lambda: saved_model(spark, data_dir, store.root if has_own_model else model_dir, recipe),
+        lambda: fit_model(train, APARTMENT_PRICE, recipe.tuned),
+    )
+    models = {"serving": serving, "retrained": retrained}
     scores = {name: regression_metrics(predict(models[name], test), "price", PREDICTION).first() for name in models}
     is_better = scores["serving"].n > 0 and scores["retrained"].rmse < scores["serving"].rmse
     chosen = "retrained" if is_better else "serving"
@@ -103,28 +102,25 @@ def quarterly_model_refresh(
     return store.write("refresh_report", report.withColumn("passed", SUCCESS.met()))
 
 
-def quarterly_retrain_backtest(
-    spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE
-) -> DataFrame:
+def quarterly_retrain_backtest(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """What retraining is worth: each quarter predicted from all earlier ones, and from the first alone."""
     clean = clean_listings(read_table(spark, data_dir, "raw_listings"), carry=["row_id", "scraped_at"])
     dated = clean.dropna(subset="scraped_at").withColumn("quarter", utc_quarter(F.col("scraped_at")))
-    quarter = F.col("quarter")
-
-    with cached(dated.drop("scraped_at")) as rows:
-        sizes = dict(sorted(rows.groupBy("quarter").count().collect()))
-        later = list(sizes)[1:]
-
-        def train_before(start: datetime.date) -> list[tuple]:
-            n_train = sum(size for begun, size in sizes.items() if begun < start)
-            model = fit_model(rows.where(quarter < start), APARTMENT_PRICE, recipe.tuned, seed)
-            # The earliest model is also the frozen one, so it goes on to predict all later quarters.
-            is_frozen = start == later[0]
-            scores = _scores_by_quarter(model, rows.where(quarter >= start if is_frozen else quarter == start))
-            frozen = [(begun, "frozen", n_train, *score) for begun, score in scores.items() if is_frozen]
-            return [(start, "retrained", n_train, *scores[start]), *frozen]
-
-        lines = [line for lines in map_concurrently(spark, train_before, later) for line in lines]
+    # Stored by quarter, so that each fit reads only the quarters that it learns from.
+    rows, quarter = Store(spark).write("quarters", dated, partition_by=["quarter"]), F.col("quarter")
+    sizes = dict(sorted(rows.groupBy("quarter").count().collect()))
+    later = list(sizes)[1:]
+
+    def train_before(start: datetime.date) -> list[tuple]:
+        n_train = sum(size for begun, size in sizes.items() if begun < start)
+        model = fit_model(rows.where(quarter < start), APARTMENT_PRICE, recipe.tuned)
+        # The earliest model is also the frozen one, so it goes on to predict all later quarters.
+        is_frozen = start == later[0]
+        scores = _scores_by_quarter(model, rows.where(quarter >= start if is_frozen else quarter == start))
+        frozen = [(begun, "frozen", n_train, *score) for begun, score in scores.items() if is_frozen]
+        return [(start, "retrained", n_train, *scores[start]), *frozen]
+
+    lines = [line for lines in map_concurrently(spark, train_before, later) for line in lines]
     schema = "quarter date, policy string, n_train bigint, n_test bigint, rmse double, r2 double, mape double"
     return local_table(spark, sorted(lines, key=lambda line: line[:2]), schema)
 
@@ -138,9 +134,10 @@ def _crawl_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("crawl_cards", "crawl_details", "crawl_attributes")]
 
 
-def _refreshed_clean_table(store: Store, data_dir: str, carry: list[str]) -> DataFrame:
+def _refreshed_clean_table(store: Store, data_dir: str) -> DataFrame:
     """The merged table has the columns that both sources share, which keeps free text out of its shuffle."""
     raw = read_table(store.spark, data_dir, "raw_listings")
     known = raw.select("row_id", "estate_id", "scraped_at", "total_price", "land_text", *RAW_COLUMNS)
     merged = crawl.fold_in(crawl.as_source_rows(known), crawl.assemble(*_crawl_feeds(store.spark, data_dir)))
-    return publish_clean_table(store, store.write("merged_listings", merged), carry)
+    keys = ["row_id", "estate_id", "source", "source_id"]
+    return publish_clean_table(store, store.write("merged_listings", merged), keys)

@@ -42,8 +42,7 @@ class Stage:
 
     def is_finished(self, store: Store) -> bool:
         """Whether all outputs are complete and newer than the inputs."""
-        made = [store.version(name) for name in self.makes]
-        return all(made) and all((store.version(name) or "") < min(made) for name in self.needs)
+        return all(store.is_up_to_date(name, self.needs) for name in self.makes)
 
 
 def training_stages(data_dir: str, recipe: Recipe = RECIPE) -> list[Stage]:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatworth.listings.terms import APARTMENT_PRICE
-from flatworth.ml.early_stopping import learning_curve
+from flatworth.ml.boosting.fitting import boost
 from flatworth.ml.learners import Forest, Learner, fit_model
-from flatworth.ml.preprocessing import predict
+from flatworth.ml.preprocessing import learn_preprocessing, predict
 from flatworth.ml.recipe import RECIPE, Recipe
 from flatworth.ml.ridge import fit_ridge
 from flatworth.ml.search import rank_candidates
-from flatworth.ml.validation import Folds, cross_validate, cross_validate_ridge, leaderboard
-from flatworth.operators.splitting import SEED, fold_of, split_sides, with_split
-from flatworth.plans.preparation import apartment_sides, publish_split
-from flatworth.runtime import local_table, map_concurrently
+from flatworth.ml.validation import SCORE_SCHEMA, Folds, leaderboard
+from flatworth.operators.splitting import SEED, fold_of, split_sides
+from flatworth.plans.preparation import apartment_sides, apartments_with_split, publish_split
+from flatworth.runtime import local_table, run_concurrently
 from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
 
@@ -31,16 +33,14 @@ def actual_and_predicted(model: Transformer, apartments: DataFrame, *carry: str)
 def publish_leaderboard(store: Store, train: DataFrame, seed: int, recipe: Recipe) -> DataFrame:
     """Cross-validate the four models on the same folds and store their ranking with run times."""
     folds = Folds(train, APARTMENT_PRICE, recipe.comparison_folds, seed)
-    trees = {"tree": recipe.tree, "forest": recipe.forest, "boosting": recipe.boosting}
-    return store.write("leaderboard", leaderboard(cross_validate_ridge(folds).unionByName(cross_validate(folds, trees))))
+    learners = {"ridge": recipe.ridge, "tree": recipe.tree, "forest": recipe.forest, "boosting": recipe.boosting}
+    return store.write("leaderboard", leaderboard(folds, learners))
 
 
 def publish_search(store: Store, train: DataFrame, seed: int, recipe: Recipe) -> tuple[DataFrame, PipelineModel]:
     """Store the ranked candidates of a search, and return them with the best one refitted on all of `train`."""
     candidates = recipe.search.draw(seed)
     folds = Folds(train, APARTMENT_PRICE, recipe.search_folds, seed)
-    if not folds.usable:
-        raise ValueError("there are too few train rows to cross-validate")
     results = store.write("search_results", rank_candidates(folds, candidates))
     best = results.orderBy("rank", "candidate").first()
     return results, fit_model(train, APARTMENT_PRICE, candidates[best.candidate], seed)
@@ -51,7 +51,7 @@ def compare_models(
 ) -> DataFrame:
     """Cross-validate ridge, tree, forest and boosting on the same five folds and rank them.
 
-    Stores `split` and `leaderboard`. The models are fitted side by side, so their run times overlap.
+    Stores `split` and `leaderboard`, which also has each model's run time.
     """
     store = Store(spark, out_dir)
     train, _ = split_sides(publish_split(store, read_table(spark, data_dir, "apartments")))
@@ -67,8 +67,8 @@ def heavy_model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED,
     folds = Folds(train, APARTMENT_PRICE, recipe.comparison_folds, seed)
     n_fit = max(learned.n_rows for learned in folds.preprocessing)
     learners = {"full_forest": Forest.fully_grown(recipe.fully_grown_trees, n_fit), "svr": recipe.support_vectors}
-    settings = local_table(spark, [(name, repr(found)) for name, found in learners.items()], "model string, settings string")
-    return leaderboard(cross_validate(folds, learners)).drop("n_folds", "seconds").join(settings, "model")
+    settings = local_table(spark, zip(learners, map(repr, learners.values())), "model string, settings string")
+    return leaderboard(folds, learners).drop("n_folds", "seconds").join(settings, "model")
 
 
 def tune_boosting(
@@ -86,45 +86,45 @@ def tuning_effect(spark: SparkSession, data_dir: str, seed: int = SEED, recipe:
     """Cross-validated error of the tuned boosting model and of the forest, against untuned boosting."""
     train, _ = apartment_sides(spark, data_dir)
 
-    def score(trial: tuple[int, dict[str, Learner]]) -> DataFrame:
-        count, learners = trial
-        return cross_validate(Folds(train, APARTMENT_PRICE, count, seed), learners)
+    def scores(n_folds: int, **learners: Learner) -> DataFrame:
+        return leaderboard(Folds(train, APARTMENT_PRICE, n_folds, seed), learners)
 
-    trials = [
-        (recipe.comparison_folds, {"boosting": recipe.boosting, "forest": recipe.forest}),
-        (recipe.search_folds, {"tuned": recipe.tuned}),
-    ]
-    untuned, tuned = map_concurrently(spark, score, trials)
-    board = leaderboard(untuned.unionByName(tuned)).withColumnRenamed("rmse_mean", "cv_rmse")
+    untuned, tuned = run_concurrently(
+        spark,
+        lambda: scores(recipe.comparison_folds, boosting=recipe.boosting, forest=recipe.forest),
+        lambda: scores(recipe.search_folds, tuned=recipe.tuned),
+    )
+    board = untuned.unionByName(tuned).withColumnRenamed("rmse_mean", "cv_rmse")
     before = F.max(F.when(F.col("model") == "boosting", F.col("cv_rmse"))).over(Window.partitionBy())
     change = 100 * (F.try_divide("cv_rmse", before) - 1)
     return board.select("model", "n_folds", "n_train", "cv_rmse", change.alias("change_pct"))
 
 
-def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_coefficients(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """The weights of the linear baseline: AZN per deviation for numeric features, and per district."""
     train, _ = apartment_sides(spark, data_dir)
-    return local_table(spark, fit_ridge(train, APARTMENT_PRICE).terms().items(), "term string, weight double")
+    terms = fit_ridge(train, APARTMENT_PRICE, recipe.ridge).terms()
+    return local_table(spark, terms.items(), "term string, weight double")
 
 
-def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_predictions(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """Predict the test rows with the linear baseline."""
     train, test = apartment_sides(spark, data_dir)
-    return actual_and_predicted(fit_ridge(train, APARTMENT_PRICE), test)
+    return actual_and_predicted(fit_ridge(train, APARTMENT_PRICE, recipe.ridge), test)
 
 
-def ridge_cross_validation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def ridge_cross_validation(spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE) -> DataFrame:
     """Five-fold scores of the linear baseline, with preprocessing learned anew in each fold."""
     train, _ = apartment_sides(spark, data_dir)
-    scores = cross_validate_ridge(Folds(train, APARTMENT_PRICE, RECIPE.comparison_folds, seed))
-    return scores.select("fold", "n_fit", "n_held", "rmse", "mae", "r2")
+    folds = Folds(train, APARTMENT_PRICE, recipe.comparison_folds, seed)
+    return local_table(spark, folds.score(recipe.ridge), SCORE_SCHEMA)
 
 
 def decision_tree_predictions(
     spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE
 ) -> DataFrame:
     """Train the depth-limited tree and predict both sides, which shows how far it overfits."""
-    apartments = with_split(read_table(spark, data_dir, "apartments"), "row_id")
+    apartments = apartments_with_split(spark, data_dir)
     model = fit_model(split_sides(apartments)[0], APARTMENT_PRICE, recipe.tree, seed)
     return actual_and_predicted(model, apartments, "split")
 
@@ -137,10 +137,10 @@ def random_forest_predictions(
     return actual_and_predicted(fit_model(train, APARTMENT_PRICE, recipe.forest, seed), test)
 
 
-def boosted_predictions(spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE) -> DataFrame:
+def boosted_predictions(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """Train boosted trees with the untuned settings and predict the test rows."""
     train, test = apartment_sides(spark, data_dir)
-    return actual_and_predicted(fit_model(train, APARTMENT_PRICE, recipe.boosting, seed), test)
+    return actual_and_predicted(fit_model(train, APARTMENT_PRICE, recipe.boosting), test)
 
 
 def boosting_early_stopping(
@@ -148,4 +148,6 @@ def boosting_early_stopping(
 ) -> DataFrame:
     """The learning curve of boosting that stops once ten trees bring a held-back tenth no gain."""
     train, _ = apartment_sides(spark, data_dir)
-    return learning_curve(train, APARTMENT_PRICE, recipe.boosting, fold_of("row_id", 10, seed) == 0, seed=seed)
+    held_back, settings = fold_of("row_id", 10, seed) == 0, replace(recipe.boosting, patience=recipe.patience)
+    preprocessing = learn_preprocessing(train.where(~held_back), APARTMENT_PRICE)
+    return boost(train, preprocessing, [settings], held_back).learning_curve()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,8 +27,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.task.maxDirectResultSize": "32m",
 }
 
+MAX_PARTITION_ROWS = 1_000_000
+
 _scratch_lock = threading.Lock()
 
 
@@ -87,6 +92,21 @@ def map_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """`map_concurrently` for actions that differ from each other."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
+def partitions_for(spark: SparkSession, n_rows: int, min_rows: int, side_by_side: int = 1) -> int:
+    """How many partitions suit rows that a learner reads many times, as one of `side_by_side` fits.
+
+    In every pass each partition ships its histograms, whatever its own size. So partitions should
+    have about `min_rows` or more, but must fit in an executor's cache.
+    """
+    cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
+    return max(min(cores, math.ceil(n_rows / min_rows)), math.ceil(n_rows / MAX_PARTITION_ROWS), 2)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few literal rows as a table whose size the planner knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatworth.functions.missing import nan_to_null
+from flatworth.functions.missing import nan_to_null, quoted
 
 # Where Spark's defaults would lose data: they escape with backslashes, trim spaces on writing,
 # guess the line ending (and rewrite it inside quotes) and cut timestamps to milliseconds.
@@ -24,8 +25,9 @@ RECORDS_PER_FILE = 200_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header."""
-    nan_to_null(df).write.options(**DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    """Write a new folder of CSV files, each with a header. Arrays, maps and structs are written as JSON."""
+    flat = df.withColumns({name: F.to_json(quoted(name)) for name, kind in df.dtypes if "<" in kind})
+    nan_to_null(flat).write.options(**DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

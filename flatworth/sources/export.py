@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatworth.functions.csv_records import split_record, unquote
+from flatworth.functions.missing import quoted
 from flatworth.functions.text import DECIMAL, INTEGER, strict_decimal, strict_integer
 from flatworth.operators.projection import with_columns_once
 from flatworth.runtime import local_table
+from flatworth.sources.tables import SCHEMAS
 
 
 class Field(NamedTuple):
@@ -41,6 +44,8 @@ FIELDS = (
     Field("views", "views", "bigint"),
     Field("description", "description", "string"),
 )
+# The one further title that needs translating in the wide export.
+WIDE_EXPORT_TITLES = {"Torpaq sahəsi": "land_text"}
 # What the export writes for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
@@ -50,6 +55,24 @@ NUMBER_PARSERS = {"bigint": strict_integer, "double": strict_decimal}
 STATUSES = ("header", "ok", "malformed", "bad_number")
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole CSV files of the site, with any number of columns, as a table like `raw_listings`.
+
+    Known columns are renamed and typed, and are null where a file lacks them or a value does not
+    fit; other columns stay text. `row_id` numbers the rows with gaps, so store the table before relying on it.
+    """
+    texts = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
+    names = {field.title: field.column for field in FIELDS} | WIDE_EXPORT_TITLES
+    values = {names.get(title, title): F.col(quoted(title)) for title in texts.columns}
+    values = {name: F.when(~text.isin(*MISSING_TOKENS), text) for name, text in values.items()}
+    values.setdefault("row_id", F.monotonically_increasing_id())
+    known = [
+        values.pop(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(SCHEMAS["raw_listings"])
+    ]
+    return texts.select(*known, *(value.alias(name) for name, value in values.items()))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add `status` and the typed columns to a batch or stream of CSV records in `record`.
 

@@ -11,14 +11,15 @@ Versions from earlier runs are never deleted; `superseded` lists them for a rete
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from flatworth.runtime import scratch_root
+from flatworth.functions.missing import quoted
+from flatworth.runtime import map_concurrently, scratch_root
 
 COMPLETE_MARK = "_COMPLETE"
 VERSION_FORMAT = "%Y%m%dT%H%M%S.%f"
@@ -35,7 +36,7 @@ class Store:
         """Without `root`, use a fresh folder in the application's shared scratch space."""
         self.spark = spark
         self.root = str(root or f"{scratch_root(spark)}/outputs/{uuid.uuid4().hex}").rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written: dict[str, list[str]] = {}
 
@@ -43,7 +44,12 @@ class Store:
         """Replace a Parquet table and return it as read back."""
         with self.publishing(name) as path:
             df.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
+
+    def write_all(self, folder: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and `write` independent tables under one folder, side by side."""
+        stored = map_concurrently(self.spark, lambda name: self.write(f"{folder}/{name}", builders[name]()), builders)
+        return dict(zip(builders, stored))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the current version. Readers may see a part of them, and a retry repeats them."""
@@ -91,6 +97,11 @@ class Store:
         """Whether the output has a complete version."""
         return self.version(name) is not None
 
+    def is_up_to_date(self, name: str, inputs: Sequence[str]) -> bool:
+        """Whether the output is complete and newer than those of its `inputs` that are stored here."""
+        version = self.version(name)
+        return version is not None and all((self.version(source) or "") < version for source in inputs)
+
     def path(self, name: str) -> str:
         """The folder of the current version, which other tools can read as plain files."""
         version = self.version(name)

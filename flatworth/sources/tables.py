@@ -1,4 +1,7 @@
-"""The input tables of a data folder: `<folder>/<name>.parquet`, each a file or a folder of files."""
+"""The input tables of a data folder: `<folder>/<name>.parquet`, each a file or a folder of files.
+
+The output folder of one batch job can also be the data folder of the next.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flatworth.sources.store import Store
+
 FEATURES_SCHEMA = """
     area_m2 double, rooms double, floor int, total_floors int, lat double, lng double, district string,
     is_new_building int, has_repair int, has_bill_of_sale int, has_mortgage_option int, is_agency int,
@@ -48,8 +53,9 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns and types that are stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table with the columns and types that it has on disk. A job's output of that name comes first."""
+    store = Store(spark, data_dir)
+    return store.read(name) if store.has(name) else spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

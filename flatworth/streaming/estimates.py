@@ -15,6 +15,7 @@ from flatworth.functions.periods import utc_day
 from flatworth.listings.estimate_log import judged_estimates
 from flatworth.listings.valuation import estimate_prices
 from flatworth.ml.recipe import RECIPE, Recipe
+from flatworth.operators.merging import drop_copies
 from flatworth.operators.metrics import SUCCESS, regression_metrics
 from flatworth.plans.evaluation import saved_model
 from flatworth.sources.store import Store
@@ -27,9 +28,11 @@ DAILY_ERRORS = "daily_errors"
 DAILY_ERRORS_SCHEMA = "model_version string, day date, n bigint, rmse double, mae double, mape double, alert boolean"
 
 
-def start_scoring(requests: DataFrame, model: PipelineModel, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_scoring(
+    requests: DataFrame, model: PipelineModel, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append one estimate per request to `estimate_stream`, however often the request is retried."""
-    scored = estimate_prices(model, requests.dropDuplicates(["request_id"]))
+    scored = estimate_prices(model, drop_copies(requests, "request_id"))
     estimates = scored.select("request_id", "requested_at", "scored", "estimate")
     return start_appending(estimates, store, ESTIMATE_STREAM, interval)
 

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flatworth.ml.learners import Boosting, Forest, Tree
+from flatworth.ml.boosting.trees import Boosting
+from flatworth.ml.learners import Forest, Tree
 from flatworth.ml.recipe import Recipe
 from flatworth.ml.search import SearchSpace
 from flatworth.ml.support_vectors import SupportVectors
