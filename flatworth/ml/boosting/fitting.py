@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,10 @@ from flatworth.ml.preprocessing import Preprocessing
 from flatworth.runtime import cached, checkpoint, local_table, partitions_for, run_concurrently
 
 MIN_PARTITION_ROWS = 25_000
-# Until a checkpoint takes the finished trees out of the residuals, every pass applies them anew.
-PASSES_PER_CHECKPOINT = 25
+# Until a checkpoint takes the finished trees out of the residuals, every pass applies them anew. One
+# is due when they make a task route this many rows through a tree, and at least this many passes are done.
+MAX_REPEATED_WORK = 1_000_000
+MIN_PASSES_PER_CHECKPOINT = 8
 # Residuals are whole multiples of this share of the label's deviation. Their sums are then exact, so
 # the trees do not depend on the order in which rows and partitions are added up.
 RESOLUTION = 2.0**-24
@@ -91,17 +94,17 @@ def boost(
 def _advance(blocks: DataFrame, partitions: int, ensembles: Sequence[Ensemble], bins: Bins) -> DataFrame:
     """Make the passes up to the next checkpoint, and return the blocks less the trees that they finished."""
     subtracted = [len(ensemble.finished) for ensemble in ensembles]
-
-    def newly_finished() -> dict[int, list[passes.Outline]]:
-        return {i: _outlines(ensemble.finished[subtracted[i] :]) for i, ensemble in enumerate(ensembles)}
-
-    for _ in range(PASSES_PER_CHECKPOINT):
+    finished: dict[int, list[passes.Outline]] = {}
+    for n_passes in count(1):
         growing = {i: _outlines(ensemble.growing) for i, ensemble in enumerate(ensembles) if not ensemble.is_complete}
-        if not growing:
-            break
-        for i, (squares, *tallies) in passes.tally(blocks, partitions, bins.sizes, newly_finished(), growing).items():
+        for i, (squares, *tallies) in passes.tally(blocks, partitions, bins.sizes, finished, growing).items():
             ensembles[i].absorb(squares, tallies, bins)
-    return passes.subtract(blocks, newly_finished())
+            finished[i] = _outlines(ensembles[i].finished[subtracted[i] :])
+
+        repeated_work = sum(map(len, finished.values())) * ensembles[0].n_rows / partitions
+        is_due = n_passes >= MIN_PASSES_PER_CHECKPOINT and repeated_work >= MAX_REPEATED_WORK
+        if is_due or all(ensemble.is_complete for ensemble in ensembles):
+            return passes.subtract(blocks, finished)
 
 
 def _outlines(trees: Sequence[Tree]) -> list[passes.Outline]:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,8 +31,9 @@ Outline = tuple[Sequence[tuple[int, int, int]], np.ndarray, Sequence[int]]
 TreesByCandidate = Mapping[int, Sequence[Outline]]
 
 BLOCKS_SCHEMA = "held_back boolean, labels binary, bins binary, residuals binary"
-SUMS_SCHEMA = StructType().add("slot", IntegerType()).add("sums", BinaryType())
+SUMS_SCHEMA = StructType().add("candidate", LongType()).add("sums", BinaryType())
 BATCHES_PER_BLOCK = 3
+CODEC = "zstd"
 MERGE_FAN_IN = 32
 MAX_FETCHED_BYTES = 128 * 2**20
 
@@ -82,29 +83,29 @@ def tally(
     updates both.
     """
     width, starts = int(sizes.sum()), np.cumsum(sizes) - sizes
-    lengths = {
-        candidate: [2, *(len(values) + len(open_leaves) * width for _, values, open_leaves in trees)]
+    ends = {
+        candidate: np.cumsum([2, *(len(values) + len(open_leaves) * width for _, values, open_leaves in trees)])
         for candidate, trees in growing.items()
     }
+    n_bytes = {candidate: int(found[-1]) * np.dtype(complex).itemsize for candidate, found in ends.items()}
 
     def sum_partition(batches: Batches) -> Batches:
         if not gc.get_freeze_count():
             # A worker collects garbage after every task; spare it from walking its imported modules each time.
             gc.freeze()
-        sums = {candidate: [np.zeros(n, complex) for n in found] for candidate, found in lengths.items()}
+        sums = {candidate: np.zeros(found[-1], complex) for candidate, found in ends.items()}
         for held_back, _, bins, residuals in _unpacked(batches, finished):
-            for candidate, (squares, *tallies) in sums.items():
+            for candidate, trees in growing.items():
+                squares, *tallies = np.split(sums[candidate], ends[candidate][:-1])
                 remaining = residuals[candidate]
                 squares[int(held_back)] += complex(len(remaining), np.square(remaining).sum())
                 if not held_back:
-                    for tree, tree_sums in zip(growing[candidate], tallies):
+                    for tree, tree_sums in zip(trees, tallies):
                         remaining = _add_block(tree_sums, tree, bins, remaining, starts, width)
-        flat = [array.tobytes() for arrays in sums.values() for array in arrays]
-        yield pa.record_batch({"slot": np.arange(len(flat), dtype=np.int32), "sums": flat})
+        yield pa.record_batch({"candidate": list(sums), "sums": list(map(_compressed, sums.values()))})
 
-    n_bytes = np.dtype(complex).itemsize * sum(map(sum, lengths.values()))
-    merged = iter(_merge(blocks.mapInArrow(sum_partition, SUMS_SCHEMA), partitions, n_bytes))
-    return {candidate: [next(merged) for _ in found] for candidate, found in lengths.items()}
+    merged = _merge(blocks.mapInArrow(sum_partition, SUMS_SCHEMA), partitions, n_bytes)
+    return {candidate: np.split(merged[candidate], found[:-1]) for candidate, found in ends.items()}
 
 
 def _add_block(
@@ -133,26 +134,31 @@ def _leaf_numbers(bins: np.ndarray, splits: Sequence[tuple[int, int, int]]) -> n
     return leaves.astype(int)
 
 
-def _merge(partial: DataFrame, copies: int, n_bytes: int) -> list[np.ndarray]:
+def _merge(partial: DataFrame, copies: int, n_bytes: Mapping[int, int]) -> dict[int, np.ndarray]:
     """Add up the partitions' sums: by shuffles of bounded fan-in, until what is left is small enough to fetch."""
 
+    def add_up(table: pa.Table) -> dict[int, np.ndarray]:
+        totals = {}
+        for candidate, packed in zip(table["candidate"].to_pylist(), table["sums"]):
+            sums = np.frombuffer(pa.decompress(packed.as_buffer(), n_bytes[candidate], CODEC), complex)
+            totals[candidate] = totals[candidate] + sums if candidate in totals else sums
+        return totals
+
     def add_group(group: pa.Table) -> pa.Table:
-        (total,) = _add_by_slot(group)
-        return group.select(["slot", "copy"]).slice(0, 1).append_column("sums", [[total.tobytes()]])
+        (total,) = add_up(group).values()
+        return group.select(["candidate", "copy"]).slice(0, 1).append_column("sums", [[_compressed(total)]])
 
-    while copies > 1 and copies * n_bytes > MAX_FETCHED_BYTES:
+    while copies > 1 and copies * sum(n_bytes.values()) > MAX_FETCHED_BYTES:
         copies = math.ceil(copies / MERGE_FAN_IN)
         origin = F.col("copy") if "copy" in partial.columns else F.spark_partition_id()
-        groups = partial.withColumn("copy", origin % copies).groupBy("slot", "copy")
-        partial = groups.applyInArrow(add_group, "slot int, copy int, sums binary")
-    return _add_by_slot(partial.toArrow())
+        groups = partial.withColumn("copy", origin % copies).groupBy("candidate", "copy")
+        partial = groups.applyInArrow(add_group, "candidate bigint, copy int, sums binary")
+    return add_up(partial.toArrow())
 
 
-def _add_by_slot(table: pa.Table) -> list[np.ndarray]:
-    totals: dict[int, np.ndarray] = {}
-    for slot, sums in zip(table["slot"].to_pylist(), table["sums"]):
-        totals[slot] = totals.get(slot, 0) + np.frombuffer(sums.as_buffer(), complex)
-    return [totals[slot] for slot in sorted(totals)]
+def _compressed(sums: np.ndarray) -> bytes:
+    """Most bins of a deep leaf are empty, so sums travel compressed."""
+    return pa.compress(sums.view(np.uint8), CODEC, asbytes=True)
 
 
 def _packed(block: Block) -> pa.RecordBatch:
@@ -165,7 +171,8 @@ def _unpacked(batches: Iterable[pa.RecordBatch], finished: TreesByCandidate) ->
     """The blocks, with the `finished` trees taken out of their residuals."""
     for batch in batches:
         for held_back, *packed in zip(*batch.columns):
-            labels, bins, residuals = map(np.frombuffer, (part.as_buffer() for part in packed), (float, np.int16, float))
+            buffers = (part.as_buffer() for part in packed)
+            labels, bins, residuals = map(np.frombuffer, buffers, (float, np.int16, float))
             bins, residuals = bins.reshape(-1, len(labels)), residuals.reshape(-1, len(labels)).copy()
             for candidate, trees in finished.items():
                 for splits, values, _ in trees:

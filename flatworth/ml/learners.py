@@ -18,6 +18,8 @@ from flatworth.operators.splitting import SEED
 from flatworth.runtime import checkpoint, partitions_for
 
 MIN_PARTITION_ROWS = 8_000
+# From fewer rows Spark may draw an empty bootstrap sample, whose tree then predicts 0.
+MIN_BOOTSTRAP_ROWS = 20
 # The deepest tree that Spark grows, and about as many leaves as a model can have and still be broadcast.
 MAX_DEPTH = 30
 MAX_FOREST_LEAVES = 1_000_000
@@ -26,8 +28,8 @@ MAX_FOREST_LEAVES = 1_000_000
 class VectorLearner(Protocol):
     """Settings from which a `pyspark.ml` estimator of `label` on `features` can be made."""
 
-    def estimator(self, seed: int) -> Estimator:
-        """A fresh estimator."""
+    def estimator(self, n_rows: int, seed: int) -> Estimator:
+        """A fresh estimator for that many rows."""
 
 
 Learner = VectorLearner | Boosting
@@ -41,7 +43,7 @@ class Tree:
     min_leaf_rows: int = 10
     bins: int = 255
 
-    def estimator(self, seed: int) -> DecisionTreeRegressor:
+    def estimator(self, n_rows: int, seed: int) -> DecisionTreeRegressor:
         return DecisionTreeRegressor(
             maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, maxBins=self.bins, seed=seed
         )
@@ -62,13 +64,14 @@ class Forest:
         """Trees grown down to single rows, or to the smallest leaves with which the model still fits in memory."""
         return cls(trees, MAX_DEPTH, max(math.ceil(trees * n_rows / MAX_FOREST_LEAVES), 1))
 
-    def estimator(self, seed: int) -> RandomForestRegressor:
+    def estimator(self, n_rows: int, seed: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             maxBins=self.bins,
+            bootstrap=n_rows >= MIN_BOOTSTRAP_ROWS,
             cacheNodeIds=True,
             seed=seed,
         )
@@ -100,4 +103,4 @@ def fit_on_vectors(
     plain = {"ml_attr": {"num_attrs": len(spec.numeric) + len(preprocessing.categories)}}
     columns = [F.col(FEATURE_VECTOR).alias(FEATURE_VECTOR, metadata=plain), F.col(spec.label).alias(LABEL)]
     vectors = checkpoint(PipelineModel(stages).transform(arranged).select(*columns))
-    return PipelineModel([*stages, learner.estimator(seed).fit(vectors)])
+    return PipelineModel([*stages, learner.estimator(preprocessing.n_rows, seed).fit(vectors)])

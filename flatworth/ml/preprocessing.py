@@ -66,7 +66,7 @@ class Preprocessing:
     def standardized(self) -> dict[str, str]:
         """For each numeric feature, the SQL expression of its standardized value."""
         return {
-            name: f"coalesce(({_number(name)} - ({scaling.mean!r}D)) / {scaling.scale!r}D, 0D)"
+            name: f"coalesce(({number_sql(name)} - ({scaling.mean!r}D)) / {scaling.scale!r}D, 0D)"
             for name, scaling in self.scalings.items()
         }
 
@@ -120,18 +120,26 @@ def known_categories(model: PipelineModel) -> list[str]:
     return [label for indexer in indexers for label in indexer.labelsArray[0]]
 
 
-def _number(name: str) -> str:
+def number_sql(name: str) -> str:
+    """The SQL expression of a column as a double, with NaN as null."""
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
 
 
 def _summarize(rows: DataFrame, spec: FeatureSpec, fold: Column, folds: int) -> list[Row]:
-    """Count, mean, variance and range of the numbers and the label, for each fold and category."""
-    template = "struct(count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high)"
-    moments = ", ".join(template.format(_number(name)) for name in (*spec.numeric, spec.label))
-    most_cells = folds * (MAX_CATEGORIES + 1)
+    """Count, mean, variance and range for each fold and `column`; for column 0, the label, also per category.
+
+    The columns are stacked because Spark's generated code for this many aggregates side by side
+    would be too long for the JVM to compile.
+    """
+    numbers = ", ".join(map(number_sql, (spec.label, *spec.numeric)))
+    stacked = rows.withColumn("fold", fold).selectExpr(
+        "fold", f"{quoted(spec.category)} AS category", f"posexplode(array({numbers})) AS (column, value)"
+    )
+    moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    most_cells = folds * (MAX_CATEGORIES + 1 + len(spec.numeric))
     cells = (
-        rows.groupBy(fold.alias("fold"), F.col(spec.category).alias("category"))
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({moments})").alias("moments"))
+        stacked.groupBy("fold", "column", F.expr("IF(column = 0, category, NULL) AS category"))
+        .agg(F.count("*").alias("n_rows"), *(moment("value").alias(name) for name, moment in moments.items()))
         .take(most_cells + 1)
     )
     if len({cell.category for cell in cells} - {None}) > MAX_CATEGORIES:
@@ -140,10 +148,10 @@ def _summarize(rows: DataFrame, spec: FeatureSpec, fold: Column, folds: int) ->
 
 
 def _merge(cells: Sequence[Row], spec: FeatureSpec) -> Preprocessing:
-    n_rows = sum(cell.n_rows for cell in cells)
-    *numbers, label = (
-        _scaling([cell.moments[i] for cell in cells if cell.moments[i].n], n_rows)
-        for i in range(len(spec.numeric) + 1)
+    n_rows = sum(cell.n_rows for cell in cells if cell.column == 0)
+    label, *numbers = (
+        _scaling([cell for cell in cells if cell.column == column and cell.n], n_rows)
+        for column in range(1 + len(spec.numeric))
     )
     categories = tuple(sorted({cell.category for cell in cells} - {None}))
     return Preprocessing(spec, n_rows, label, dict(zip(spec.numeric, numbers)), categories)

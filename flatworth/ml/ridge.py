@@ -8,14 +8,14 @@ solve is one equation per numeric feature, however many rows and categories ther
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, Preprocessing, learn_preprocessing
+from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, Preprocessing, learn_preprocessing, number_sql
 from flatworth.operators.correlation import cross_products
 from flatworth.runtime import local_table
 
@@ -70,16 +70,24 @@ def fit_ridge_folds(
 
 def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel], fold: str) -> DataFrame:
     """Add the `prediction` of each row's own fold's model, in one pass; null where there is none."""
-    linear, offsets, same_term = F.lit(None).cast("double"), [], F.lit(False)
-    for number, model in models.items():
-        standardized = model.preprocessing.standardized()
-        terms = " + ".join(f"({weight!r}D) * {standardized[name]}" for name, weight in model.weights.items())
-        linear = F.when(F.col(fold) == number, model.intercept + F.expr(terms)).otherwise(linear)
-        offsets += [(number, value, offset) for value, offset in model.offsets.items()]
-        same_term = (F.col(fold) == F.col("_model")) & (F.col(model.preprocessing.spec.category) == F.col("_value"))
-    table = local_table(rows.sparkSession, offsets, "_model int, _value string, _offset double")
-    prediction = linear + F.coalesce("_offset", F.lit(0.0))
-    return rows.join(table, same_term, "left").withColumn(PREDICTION, prediction).drop(*table.columns)
+    if not models:
+        return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
+    spec = next(iter(models.values())).preprocessing.spec
+
+    def of_own_fold(pick: Callable[[RidgeModel], float]) -> str:
+        values = (f"{pick(models[number])!r}D" if number in models else "NULL" for number in range(max(models) + 1))
+        return f"get(array({', '.join(values)}), {fold})"
+
+    def term(name: str) -> str:
+        mean = of_own_fold(lambda model: model.preprocessing.scalings[name].mean)
+        slope = of_own_fold(lambda model: model.weights[name] / model.preprocessing.scalings[name].scale)
+        return f"{slope} * coalesce({number_sql(name)} - {mean}, 0D)"
+
+    lines = [(number, *offset) for number, model in models.items() for offset in model.offsets.items()]
+    offsets = local_table(rows.sparkSession, lines, "_model int, _value string, _offset double")
+    joined = rows.join(offsets, [F.col(fold) == F.col("_model"), F.col(spec.category) == F.col("_value")], "left")
+    terms = [of_own_fold(lambda model: model.intercept), "coalesce(_offset, 0D)", *map(term, spec.numeric)]
+    return joined.withColumn(PREDICTION, F.expr(" + ".join(terms))).drop(*offsets.columns)
 
 
 def _means(preprocessing: Preprocessing) -> dict[str, float]:

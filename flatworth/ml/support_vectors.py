@@ -31,7 +31,7 @@ class SupportVectors:
     penalty: float = 1e-4
     passes: int = 150
 
-    def estimator(self, seed: int) -> Estimator:
+    def estimator(self, n_rows: int, seed: int) -> Estimator:
         return _SupportVectorRegression(self, seed)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.numbers import number_text
 from flatworth.operators.lookup import attach, lookup_table
+from flatworth.operators.projection import with_columns_once
 from flatworth.operators.quantiles import order_statistics
 
 
@@ -57,7 +58,9 @@ def regression_metrics(
     df: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
     """The `error_aggregates` and any `extra` ones per group, over the rows that have both values."""
-    return df.dropna(subset=[actual, predicted]).groupBy(*by).agg(*error_aggregates(actual, predicted), *extra)
+    # Otherwise the filter would run the model a second time.
+    complete = with_columns_once(df, {"_predicted": F.col(predicted)}).dropna(subset=[actual, "_predicted"])
+    return complete.groupBy(*by).agg(*error_aggregates(actual, "_predicted"), *extra)
 
 
 def metrics_by_decile(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

@@ -5,14 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from flatworth.plans.evaluation import model_reload_check
 from flatworth.runtime import build_session
+from flatworth.sources.store import Store
+from tests.support import TINY
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # No query runs long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -37,6 +44,32 @@ def medium_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, small_dir, tmp_path_factory):
+    """An output folder with a tiny price model."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    model_reload_check(spark, small_dir, folder, TINY)
+    return folder
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep the partitions of small shuffles apart, as those of large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def no_broadcasts(monkeypatch):
     """Make every summary count as too large to broadcast."""

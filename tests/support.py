@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flatworth.listings.terms import FLAGS
 from flatworth.ml.boosting.trees import Boosting
 from flatworth.ml.learners import Forest, Tree
 from flatworth.ml.recipe import Recipe
@@ -21,6 +22,20 @@ from flatworth.ml.support_vectors import SupportVectors
 from flatworth.sources.tables import SCHEMAS
 
 NAN = float("nan")
+REDELIVERED = {"valuation_requests", "estimate_log", "crawl_cards", "crawl_attributes"}
+
+# An apartment made up for the tests.
+APARTMENT = {
+    "area_m2": 80,
+    "rooms": 3,
+    "floor": 4,
+    "total_floors": 12,
+    "lat": 40.41,
+    "lng": 49.87,
+    "district": "Centre",
+    "views": 250,
+    **dict.fromkeys(FLAGS, 1),
+}
 
 # Tiny models, for tests of what jobs do with them. Accuracy is tested with the production settings.
 TINY = Recipe(
@@ -57,6 +72,13 @@ def assert_same_rows(actual, expected):
         assert _alike(got, wanted), f"{actual.column_names}: {got} != {wanted}"
 
 
+def tuples(df):
+    """The rows as a set; none of them may repeat."""
+    rows = [tuple(row) for row in df.collect()]
+    assert len(set(rows)) == len(rows)
+    return set(rows)
+
+
 def arrow_rows(name, rows):
     """Rows of an input table from dictionaries; columns left out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))

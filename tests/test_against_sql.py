@@ -7,14 +7,13 @@ import pytest
 
 from flatworth.jobs import all_jobs
 from flatworth.sources.tables import SCHEMAS
-from tests.support import NAN, add_file, assert_same_rows, read_arrow, run_sql, sql_twin
+from tests.support import NAN, REDELIVERED, add_file, assert_same_rows, read_arrow, run_sql, sql_twin
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_twin(job)}
 
 NEVER_NULL = {"file_name", "requested_at", "served_at", "model_version"}
 NEVER_NULL_IN = {"crawl_cards": {"estate_id", "scraped_at"}, "crawl_details": {"scraped_at"}}
 CROWDED = {"district", "location", "estate_id", "model_version", "rooms", "lat", "lng", "price"}
-REDELIVERED = {"valuation_requests", "estimate_log", "crawl_cards", "crawl_attributes"}
 
 
 def roughen(name, table, random):
