@@ -7,8 +7,10 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.ml.preprocessing import Preprocessing
+from flatworth.operators.sketches import sketch
 
 MAX_BINS = 255
 # An edge need only lie near its rank: this is about a tenth of a bin.
@@ -53,8 +55,8 @@ class Bins:
 def learn_bins(rows: DataFrame, preprocessing: Preprocessing, max_bins: int = MAX_BINS) -> Bins:
     """Bins that hold about equally many of `rows`; a feature with few values gets fewer of them."""
     shares = ", ".join(f"{step / (max_bins - 1)!r}D" for step in range(max_bins - 1))
-    sketches = [
-        f"percentile_approx({value}, array({shares}), {EDGE_ACCURACY}) AS _{i}"
+    edges = [
+        F.expr(f"percentile_approx({value}, array({shares}), {EDGE_ACCURACY}) AS _{i}")
         for i, value in enumerate(preprocessing.standardized().values())
     ]
-    return Bins(tuple(map(np.unique, rows.selectExpr(*sketches).first())), preprocessing.categories)
+    return Bins(tuple(map(np.unique, sketch(rows, *edges).first())), preprocessing.categories)

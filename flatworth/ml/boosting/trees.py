@@ -33,7 +33,7 @@ class Boosting:
     l2: float = 0.0
     max_depth: int = 30
     patience: int | None = None
-    overlap: int = 12
+    overlap: int = 20
 
     def __post_init__(self) -> None:
         counts = (self.rounds, self.max_leaves, self.min_leaf_rows, self.max_depth, self.overlap)

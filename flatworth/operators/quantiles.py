@@ -1,4 +1,4 @@
-"""Exact quantiles by narrowing histograms, and approximate ones by sketch.
+"""Exact quantiles by narrowing histograms.
 
 Spark's `percentile` gathers all distinct values of a group in one task. Here the rows are only
 ever counted: first in logarithmic cells 0.1% wide, then in finer cells inside the few that hold a
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flatworth.operators.lookup import attach, lookup_table
 from flatworth.operators.ranking import sum_before
+from flatworth.operators.sketches import sketch, sketched_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -26,8 +27,6 @@ CELLS_PER_LOG_UNIT = 1024
 SUBCELLS = 65_536
 # The logarithm of the smallest positive double is above -745, so adding this keeps all positive.
 LOG_SHIFT = 746
-# The sketch's rank error is 1 / accuracy.
-SKETCH_ACCURACY = 10_000
 
 
 def order_statistics(
@@ -88,18 +87,12 @@ def quantile_values(
 ) -> list[float | None]:
     """Quantiles of a whole column as numbers, for use as thresholds; None if it has no values."""
     if not exact:
-        sketched = df.agg(sketched_quantiles(F.col(column), probabilities)).first()[0]
+        sketched = sketch(df, sketched_quantiles(F.col(column), probabilities)).first()[0]
         return sketched or [None] * len(probabilities)
     found = {row.probability: row.value for row in quantile_rows(df, column, probabilities).collect()}
     return [found.get(p) for p in probabilities]
 
 
-def sketched_quantiles(value: Column, probabilities: Sequence[float]) -> Column:
-    """An aggregate giving approximate quantiles in one pass, each within 0.0001 of its rank."""
-    present = F.nanvl(value.cast("double"), F.lit(None))
-    return F.percentile_approx(present, [float(p) for p in probabilities], SKETCH_ACCURACY)
-
-
 def _log_cell(value: Column) -> Column:
     """A cell number that never falls as the value rises."""
     number = value.cast("double")

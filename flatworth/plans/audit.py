@@ -14,8 +14,9 @@ from flatworth.listings.parsing import parse_listings
 from flatworth.listings.terms import YES
 from flatworth.operators import audit
 from flatworth.operators.lookup import lookup_table
-from flatworth.operators.quantiles import quantile_rows, sketched_quantiles
+from flatworth.operators.quantiles import quantile_rows
 from flatworth.operators.ranking import with_rank
+from flatworth.operators.sketches import sketch, sketched_quantiles
 from flatworth.operators.summaries import stack_numbers
 from flatworth.sources.tables import read_table
 
@@ -136,10 +137,10 @@ def raw_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate raw price quantiles per category, from one pass."""
     prices = read_table(spark, data_dir, "raw_listings").dropna(subset="price")
-    sketch = sketched_quantiles(F.col("price"), [per_mille / 1000 for per_mille in PRICE_PER_MILLES])
+    values = sketched_quantiles(F.col("price"), [per_mille / 1000 for per_mille in PRICE_PER_MILLES])
+    quantiles = F.map_from_arrays(F.lit(list(PRICE_PER_MILLES)), values)
     return (
-        prices.groupBy("category")
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(PRICE_PER_MILLES)), sketch).alias("quantiles"))
+        sketch(prices, F.count("*").alias("n"), quantiles.alias("quantiles"), by=["category"])
         .select("category", "n", F.explode("quantiles").alias("per_mille", "value"))
         .select("category", "per_mille", "n", "value")
     )

@@ -1,7 +1,9 @@
 """Helpers for building input tables and comparing results."""
 
 import hashlib
+import io
 import math
+from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -79,6 +81,13 @@ def tuples(df):
     return set(rows)
 
 
+def plan_lines(df, word):
+    """The lines of the physical plan that contain a word."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return [line for line in plan.getvalue().splitlines() if word in line]
+
+
 def arrow_rows(name, rows):
     """Rows of an input table from dictionaries; columns left out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))

@@ -6,7 +6,7 @@ from flatworth.__main__ import build_parser, main
 from flatworth.jobs import all_jobs
 from flatworth.plans.preparation import apartment_sides
 from flatworth.sources.csv_files import read_csv
-from tests.support import tuples
+from tests.support import plan_lines, tuples
 
 
 def test_jobs_chain_through_an_output_folder(spark, small_dir, store, monkeypatch, capsys):
@@ -18,9 +18,8 @@ def test_jobs_chain_through_an_output_folder(spark, small_dir, store, monkeypatc
 
     result = store.read("results/ridge_coefficients")
     assert tuples(read_csv(spark, store.path("csv/ridge_coefficients"), result.schema)) == tuples(result)
-    apartment_sides(spark, store.root)[0].explain("formatted")
-    (pruning,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
-    assert "= train" in pruning
+    train, _ = apartment_sides(spark, store.root)
+    assert "= train" in plan_lines(train, "PartitionFilters")[0]
 
 
 def test_help_lists_every_job():
