@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flatworth.functions.missing import nan_to_null
 from flatworth.functions.text import strict_decimal
 from flatworth.operators.merging import latest_per_key
+from flatworth.runtime import checkpoint
 
 # The lines of a detail page's property table, and the column that each fills.
 ATTRIBUTES = {
@@ -84,9 +85,9 @@ def fold_in(known: DataFrame, crawl: DataFrame) -> DataFrame:
     """
     listing = F.col("estate_id")
     last_seen = known.groupBy("estate_id").agg(F.max("scraped_at").alias("last_seen"))
-    newer = crawl.join(last_seen, "estate_id", "left").where(
-        F.col("last_seen").isNull() | (F.col("scraped_at") > F.col("last_seen"))
-    )
+    is_newer = F.col("last_seen").isNull() | (F.col("scraped_at") > F.col("last_seen"))
+    # Used twice. The checkpoint also lets adaptive execution split a much-seen listing in the join below.
+    newer = checkpoint(crawl.join(last_seen, "estate_id", "left").where(is_newer))
     # Rows without a listing can match nothing, and would all meet in one task of the join.
     untouched = known.where(listing.isNotNull()).join(newer.select("estate_id"), "estate_id", "left_anti")
     page = F.col("details_id")

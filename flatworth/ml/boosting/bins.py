@@ -6,15 +6,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatworth.ml.preprocessing import Preprocessing
-from flatworth.operators.sketches import sketch
+from flatworth.ml.preprocessing import Preprocessing, number_sql
+from flatworth.operators.quantiles import log_cell
 
 MAX_BINS = 255
-# An edge need only lie near its rank: this is about a tenth of a bin.
-EDGE_ACCURACY = 2_500
 
 
 @dataclass(frozen=True)
@@ -53,10 +51,23 @@ class Bins:
 
 
 def learn_bins(rows: DataFrame, preprocessing: Preprocessing, max_bins: int = MAX_BINS) -> Bins:
-    """Bins that hold about equally many of `rows`; a feature with few values gets fewer of them."""
-    shares = ", ".join(f"{step / (max_bins - 1)!r}D" for step in range(max_bins - 1))
-    edges = [
-        F.expr(f"percentile_approx({value}, array({shares}), {EDGE_ACCURACY}) AS _{i}")
-        for i, value in enumerate(preprocessing.standardized().values())
-    ]
-    return Bins(tuple(map(np.unique, sketch(rows, *edges).first())), preprocessing.categories)
+    """Bins that hold about equally many of `rows`; a feature with few values gets one for each.
+
+    They are put together from counts in cells that are narrow both near a feature's mean and near
+    its zero. Unlike a sketch, such counts do not depend on how the rows are ordered or stored.
+    """
+    standardized = preprocessing.standardized()
+    pairs = [f"struct({value} AS value, {number_sql(name)} AS raw)" for name, value in standardized.items()]
+    stacked = rows.selectExpr(f"posexplode(array({', '.join(pairs)})) AS (feature, pair)").select("feature", "pair.*")
+    cells = stacked.groupBy("feature", log_cell(F.col("value")), log_cell(F.col("raw"))).agg(
+        F.count("*").alias("n"), F.max("value").alias("edge")
+    )
+
+    feature = Window.partitionBy("feature")
+    ordered, n = feature.orderBy("edge"), F.col("n")
+    share = (F.sum(n).over(ordered) - n / 2) / F.sum(n).over(feature)
+    is_crowded = F.count("*").over(feature) > max_bins
+    number = F.when(is_crowded, F.floor(share * max_bins)).otherwise(F.dense_rank().over(ordered))
+    found = cells.withColumn("bin", number).groupBy("feature", "bin").agg(F.max("edge").alias("edge")).collect()
+    edges = (np.unique([row.edge for row in found if row.feature == i])[:-1] for i in range(len(pairs)))
+    return Bins(tuple(edges), preprocessing.categories)

@@ -23,8 +23,8 @@ MIN_PARTITION_ROWS = 25_000
 # is due when they make a task route this many rows through a tree, and at least this many passes are done.
 MAX_REPEATED_WORK = 1_000_000
 MIN_PASSES_PER_CHECKPOINT = 8
-# Residuals are whole multiples of this share of the label's deviation. Their sums are then exact, so
-# the trees do not depend on the order in which rows and partitions are added up.
+# Residuals are whole multiples of this share of the label's deviation. Sums of up to half a billion
+# deviations are then exact, and do not depend on the order in which rows and partitions are added up.
 RESOLUTION = 2.0**-24
 
 

@@ -10,6 +10,9 @@ from flatworth.ml.ridge import Ridge
 from flatworth.ml.search import SearchSpace
 from flatworth.ml.support_vectors import SupportVectors
 
+# The winner of the search from which the price model was first chosen.
+TUNED = Boosting(learning_rate=0.2192, rounds=100, max_leaves=53, min_leaf_rows=27, l2=0.4668, max_depth=9)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -22,7 +25,7 @@ class Recipe:
     comparison_folds: int = 5
     search: SearchSpace = SearchSpace()
     search_folds: int = 3
-    tuned: Boosting = Boosting(learning_rate=0.2192, rounds=100, max_leaves=53, min_leaf_rows=27, l2=0.4668, max_depth=9)
+    tuned: Boosting = TUNED
     patience: int = 10
     fully_grown_trees: int = 20
     support_vectors: SupportVectors = SupportVectors()

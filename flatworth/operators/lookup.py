@@ -21,15 +21,22 @@ def fetch_if_small(summary: DataFrame) -> DataFrame | None:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
+def computed(summary: DataFrame) -> DataFrame:
+    """Compute a summary once: into memory if it is within the broadcast limits, else into a checkpoint."""
+    small = fetch_if_small(summary)
+    return checkpoint(summary) if small is None else small
+
+
 def lookup_table(summary: DataFrame) -> DataFrame:
-    """Compute a summary once and make it ready for joins.
+    """A `computed` summary that is ready for joins.
 
     Within the size limits it is broadcast, so the large side is not shuffled and hot keys cost
-    nothing. Beyond them it is checkpointed and joined by shuffle, where adaptive execution splits
-    the partitions of hot keys.
+    nothing. Beyond them it is joined by shuffle, where adaptive execution splits the partitions of
+    hot keys. It does so only if both sides come straight from a shuffle, as a checkpoint does and an
+    aggregate on the same keys would not.
     """
-    small = fetch_if_small(summary)
-    return checkpoint(summary) if small is None else F.broadcast(small)
+    table = summary if summary.isLocal() else computed(summary)
+    return F.broadcast(table) if table.isLocal() else table
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.geo import great_circle_km, unit_vector, z_order
 from flatworth.operators.lookup import lookup_table
+from flatworth.operators.projection import with_columns_once
 from flatworth.operators.ranking import with_running_total
-from flatworth.runtime import checkpoint
+from flatworth.runtime import checkpoint, map_concurrently
 
 LEAF_SIZE = 16
 FAN_OUT = 16
@@ -48,21 +49,23 @@ def nearest_neighbours(
         candidates.dropna(subset=pin).select(*pin, details.alias("match")), pin, [F.col("match")[key]], k
     ).drop("rank")
 
-    curve, most_leaves = _line_up(queries.select(*pin).distinct(), contenders, by, key, max(k, LEAF_SIZE))
-    points = curve.where(F.col("match").isNotNull()).select(
-        *by, "node", "match", F.struct("lat", "lng", *AXES).alias("point")
-    )
-    probes = curve.where(F.col("match").isNull()).drop("match")
-    leaves = points.groupBy(*by, "node").agg(
-        *(F.min(f"point.{axis}").alias(f"{axis}_low") for axis in AXES),
-        *(F.max(f"point.{axis}").alias(f"{axis}_high") for axis in AXES),
+    curve = _line_up(queries.select(*pin).distinct(), contenders, by, key, max(k, LEAF_SIZE))
+    points, probes = curve.where(F.col("match").isNotNull()), curve.where(F.col("match").isNull()).drop("match")
+    # Each of these two checkpoints lets adaptive execution split a crowded key in the joins against it.
+    leaves = checkpoint(
+        points.groupBy(*by, "node").agg(
+            F.collect_list(F.struct("match", "lat", "lng", *AXES)).alias("members"),
+            *(F.min(axis).alias(f"{axis}_low") for axis in AXES),
+            *(F.max(axis).alias(f"{axis}_high") for axis in AXES),
+        )
     )
-
-    frontier = _walk_down(_with_first_radius(probes, points, by, k), leaves, by, most_leaves)
-    reached = frontier.join(points, [*by, "node"]).where(_distance_to(F.col("point")) <= F.col("radius") + SLACK)
+    members = leaves.select(*by, "node", "members")
+    frontier = _walk_down(_with_first_radius(probes, members, by, k), leaves, by)
+    reached = frontier.join(members, [*by, "node"]).withColumn("point", F.explode("members"))
     distance = great_circle_km(F.col("lat"), F.col("lng"), F.col("point.lat"), F.col("point.lng"))
-    measured = reached.select(*pin, "match", distance.alias("distance_km"))
-    nearest = _first_k(measured, pin, [F.col("distance_km"), F.col("match")[key]], k)
+    within = reached.where(_distance_to(F.col("point")) <= F.col("radius") + SLACK)
+    measured = within.select(*pin, "point.match", distance.alias("distance_km"))
+    nearest = checkpoint(_first_k(measured, pin, [F.col("distance_km"), F.col("match")[key]], k))
     return queries.join(nearest, pin).select(*queries.columns, "match.*", "distance_km", "rank")
 
 
@@ -72,54 +75,53 @@ def _first_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: in
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _line_up(
-    probes: DataFrame, contenders: DataFrame, by: Sequence[str], key: str, leaf_size: int
-) -> tuple[DataFrame, int]:
-    """Give candidates and probes the leaf (`node`) at their place on the curve.
+def _line_up(probes: DataFrame, contenders: DataFrame, by: Sequence[str], key: str, leaf_size: int) -> DataFrame:
+    """Give candidates and probes the leaf (`node`) at their place on the curve, and their group's count of `leaves`.
 
-    A group's last leaf takes the remainder, so each node has at least k candidates or the whole group.
+    A group's last leaf takes the remainder. So a leaf has at least k candidates or the whole group,
+    and fewer than twice `leaf_size`.
     """
-    full_leaves = F.greatest(F.floor(F.count("*") / leaf_size), F.lit(1))
-    groups = lookup_table(contenders.groupBy(*by).agg(full_leaves.alias("leaves")))
     lat, lng = F.col("lat"), F.col("lng")
-    together = contenders.unionByName(probes, allowMissingColumns=True).withColumn("curve", z_order(lat, lng))
-    is_candidate = F.col("match").isNotNull().cast("int")
-    placed = with_running_total(together, "place", is_candidate, ["curve", "lat", "lng", F.col("match")[key]], by)
+    together = checkpoint(contenders.unionByName(probes, allowMissingColumns=True))
+    sizes = together.where(F.col("match").isNotNull()).groupBy(*by).count()
+    groups = lookup_table(sizes.select(*by, F.greatest(F.floor(F.col("count") / leaf_size), F.lit(1)).alias("leaves")))
+
+    is_candidate, order = F.col("match").isNotNull().cast("int"), ["curve", "lat", "lng", F.col("match")[key]]
+    placed = with_running_total(together.withColumn("curve", z_order(lat, lng)), "place", is_candidate, order, by)
     leaf = F.least(F.floor(F.col("place") / leaf_size), F.col("leaves") - 1)
     curve = placed.join(groups, list(by)).withColumns({"node": leaf, **unit_vector(lat, lng)})
-    return checkpoint(curve.drop("curve", "place")), groups.agg(F.max("leaves")).first()[0] or 1
+    return checkpoint(curve.drop("curve", "place"))
 
 
-def _with_first_radius(probes: DataFrame, points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def _with_first_radius(probes: DataFrame, members: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The distance to the k-th nearest candidate of the probe's own leaf, which bounds the true one."""
-    members = points.groupBy(*by, "node").agg(F.collect_list("point").alias("members"))
     distances = F.sort_array(F.transform("members", _distance_to))
     radius = F.element_at(distances, F.least(F.lit(k), F.size("members")))
     return probes.join(members, [*by, "node"]).withColumn("radius", radius).drop("members")
 
 
-def _walk_down(probes: DataFrame, leaves: DataFrame, by: Sequence[str], most_leaves: int) -> DataFrame:
+def _walk_down(probes: DataFrame, leaves: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per probe and leaf (`node`) that may hold one of its nearest candidates."""
-    spans = [1]
-    while spans[0] * FAN_OUT < most_leaves:
+    last_leaf, spans = leaves.agg(F.max("node")).first()[0] or 0, [1]
+    while spans[0] * FAN_OUT <= last_leaf:
         spans.insert(0, spans[0] * FAN_OUT)
 
-    same_probe = Window.partitionBy(*by, "lat", "lng")
-    in_reach = F.col("near") <= F.col("radius") + SLACK
+    def boxes_around(span: int) -> DataFrame:
+        lows = [F.min(f"{axis}_low").alias(f"{axis}_low") for axis in AXES]
+        highs = [F.max(f"{axis}_high").alias(f"{axis}_high") for axis in AXES]
+        return lookup_table(leaves.groupBy(*by, F.floor(F.col("node") / span).alias("node")).agg(*lows, *highs))
+
+    nearest_far_end = F.min("far").over(Window.partitionBy(*by, "lat", "lng"))
+    box_distances, in_reach = _distances_to_box(), F.col("near") <= F.col("radius") + SLACK
+    first_child = F.col("node") * FAN_OUT
     frontier = probes.withColumn("node", F.lit(0).cast("bigint"))
-    for span in spans:
-        boxes = leaves.groupBy(*by, F.floor(F.col("node") / span).alias("node")).agg(
-            *(F.min(f"{axis}_low").alias(f"{axis}_low") for axis in AXES),
-            *(F.max(f"{axis}_high").alias(f"{axis}_high") for axis in AXES),
-        )
-        first_child = F.col("node") * FAN_OUT
+    for span, boxes in zip(spans, map_concurrently(leaves.sparkSession, boxes_around, spans)):
         last_child = F.least(first_child + FAN_OUT - 1, F.floor((F.col("leaves") - 1) / span))
+        children = frontier.withColumn("node", F.explode(F.sequence(first_child, last_child)))
         frontier = (
-            frontier.withColumn("node", F.explode(F.sequence(first_child, last_child)))
-            .join(boxes, [*by, "node"])
-            .select(*probes.columns, *_distances_to_box())
+            with_columns_once(children.join(boxes, [*by, "node"]), box_distances)
             .where(in_reach)
-            .withColumn("radius", F.least("radius", F.min("far").over(same_probe)))
+            .withColumn("radius", F.least("radius", nearest_far_end))
             .where(in_reach)
             .select(*probes.columns)
         )
@@ -134,10 +136,10 @@ def _distance_to(point: Column) -> Column:
     return _length([point[axis] - F.col(axis) for axis in AXES])
 
 
-def _distances_to_box() -> list[Column]:
+def _distances_to_box() -> dict[str, Column]:
     """From the probe to the `near` and the `far` end of a box."""
     gaps = [(F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high")) for axis in AXES]
-    return [
-        _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]).alias("near"),
-        _length([F.least(below, above) for below, above in gaps]).alias("far"),
-    ]
+    return {
+        "near": _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]),
+        "far": _length([F.least(below, above) for below, above in gaps]),
+    }

@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatworth.operators.lookup import attach, lookup_table
+from flatworth.operators.lookup import attach, computed, lookup_table
 from flatworth.operators.ranking import sum_before
 from flatworth.operators.sketches import sketch, sketched_quantiles
 
@@ -41,13 +41,13 @@ def order_statistics(
     values = (
         df.select(*by, F.col(column).alias("_value"))
         .where(F.col("_value").isNotNull() & ~F.isnan("_value"))
-        .withColumn("_cell", _log_cell(F.col("_value")))
+        .withColumn("_cell", log_cell(F.col("_value")))
     )
-    pending = lookup_table(_first_cells(values, ranks, by))
+    pending = computed(_first_cells(values, ranks, by))
     is_settled = F.col("_low") == F.col("_high")
     settled = pending.where(is_settled)
     while not pending.where(~is_settled).isEmpty():
-        pending = lookup_table(_finer_cells(values, pending.where(~is_settled), by))
+        pending = computed(_finer_cells(values, lookup_table(pending).where(~is_settled), by))
         settled = settled.unionByName(pending.where(is_settled))
 
     next_value = F.when(F.col("_rank") + 1 < F.col("_rows"), F.col("_low")).otherwise(F.col("_above"))
@@ -93,8 +93,8 @@ def quantile_values(
     return [found.get(p) for p in probabilities]
 
 
-def _log_cell(value: Column) -> Column:
-    """A cell number that never falls as the value rises."""
+def log_cell(value: Column) -> Column:
+    """The number of a cell that is 0.1% of the value wide. It never falls as the value rises."""
     number = value.cast("double")
     magnitude = F.rint((F.log(F.abs(number)) + LOG_SHIFT) * CELLS_PER_LOG_UNIT)
     return F.when(number == 0, 0.0).otherwise(F.signum(number) * magnitude)

@@ -13,7 +13,7 @@ from flatworth.listings.cleaning import POLICY
 from flatworth.listings.parsing import parse_listings
 from flatworth.listings.terms import YES
 from flatworth.operators import audit
-from flatworth.operators.lookup import lookup_table
+from flatworth.operators.lookup import computed
 from flatworth.operators.quantiles import quantile_rows
 from flatworth.operators.ranking import with_rank
 from flatworth.operators.sketches import sketch, sketched_quantiles
@@ -70,7 +70,7 @@ def missingness_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_scope_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per property category, and the share of all rows that are apartments."""
     raw = read_table(spark, data_dir, "raw_listings")
-    counts = lookup_table(raw.groupBy("category").agg(F.count("*").alias("n")))
+    counts = computed(raw.groupBy("category").agg(F.count("*").alias("n")))
     n_rows, n_in_scope = counts.agg(F.sum("n"), F.sum(F.when(POLICY.in_scope(), F.col("n")))).first()
     shares = counts.where(F.col("category").isNotNull()).withColumns(
         {

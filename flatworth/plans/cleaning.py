@@ -14,7 +14,7 @@ from flatworth.listings.parsing import RAW_COLUMNS, parse_listings
 from flatworth.listings.terms import FLAGS, OTHER_DISTRICT
 from flatworth.operators.audit import missing_counts
 from flatworth.operators.categories import fold_values, frequent_values, value_counts
-from flatworth.operators.lookup import lookup_table
+from flatworth.operators.lookup import computed
 from flatworth.operators.rules import first_broken, violation_counts
 from flatworth.operators.summaries import describe
 from flatworth.operators.trimming import with_quantile_cuts
@@ -86,7 +86,7 @@ def parsed_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, floors and rooms of apartments before any filter, to see which sanity limits are needed."""
     fields = ["area_m2", "floor", "total_floors", "rooms"]
     with cached(_parsed_apartments(spark, data_dir).select(*fields)) as parsed:
-        return describe(parsed, fields)
+        return computed(describe(parsed, fields))
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def fold_rare_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     apartments = read_table(spark, data_dir, "raw_listings").where(POLICY.in_scope())
     frequent = F.col("n") >= POLICY.min_district_rows
     district = F.when(frequent, F.col("location")).otherwise(OTHER_DISTRICT)
-    locations = lookup_table(value_counts(apartments, "location")).withColumns(
+    locations = computed(value_counts(apartments, "location")).withColumns(
         {"frequent": frequent, "district": district}
     )
     # Every district but the shared one is a single location, so two totals describe them all.

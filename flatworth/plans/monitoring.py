@@ -13,8 +13,9 @@ from flatworth.listings.terms import CURRENCY
 from flatworth.listings.valuation import verdict, with_price_band
 from flatworth.operators import metrics
 from flatworth.operators.histograms import agreement_grid, histogram
-from flatworth.operators.lookup import attach, lookup_table
+from flatworth.operators.lookup import attach, computed, lookup_table
 from flatworth.operators.ranking import with_rank
+from flatworth.runtime import cached
 from flatworth.sources.tables import read_table
 
 VERSION = "model_version"
@@ -50,7 +51,8 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors by price decile per model version, to see whether dear apartments are estimated less well."""
-    deciles = metrics.metrics_by_decile(_judged(spark, data_dir), "price", "estimate", [VERSION])
+    with cached(_judged(spark, data_dir)) as judged:
+        deciles = computed(metrics.metrics_by_decile(judged, "price", "estimate", [VERSION]))
     renamed = deciles.withColumnsRenamed({"actual_min": "price_min", "actual_max": "price_max"})
     return renamed.select(VERSION, "decile", "n", "price_min", "price_max", "rmse", "mae", "mape", "bias")
 

@@ -39,7 +39,8 @@ labelled AS (
     SELECT row_id, district, price,
         (SELECT list(DISTINCT district ORDER BY district) FROM sides WHERE split = 'train') AS known
     FROM sides)
-SELECT row_id, split, [{", ".join(NUMERIC_FEATURES)}] || [(name = district)::DOUBLE FOR name IN known] AS features, price
+SELECT row_id, split, [{", ".join(NUMERIC_FEATURES)}] || [(name = district)::DOUBLE FOR name IN known] AS features,
+    price
 FROM standardized JOIN labelled USING (row_id)
 """
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from flatworth.ml.boosting.bins import learn_bins
 from flatworth.ml.boosting.fitting import boost
 from flatworth.ml.boosting.trees import Boosting, has_stalled
 from flatworth.ml.importance import shuffled_variants
@@ -111,8 +112,22 @@ def test_ridge_folds_learn_nothing_from_their_own_rows(rows, frame):
         fitting, held = frame[fold != score.fold], frame[fold == score.fold]
         intercept, *weights = ridge_solution(fitting, 1.0)
         errors = held.y - intercept - design(fitting, held) @ weights
-        expected = (len(fitting), len(held), (errors**2).mean() ** 0.5, errors.abs().mean(), r2(held.y, held.y - errors))
-        assert score[1:] == pytest.approx(expected, rel=1e-9)
+        metrics = ((errors**2).mean() ** 0.5, errors.abs().mean(), r2(held.y, held.y - errors))
+        assert score[1:] == pytest.approx((len(fitting), len(held), *metrics), rel=1e-9)
+
+
+def test_bins_are_even_whatever_the_offset_outliers_or_storage(spark):
+    def edges_of(numbers):
+        columns = {"a": "40.4 + id / 1e6", "b": "IF(id = 0, 1e15, id)", "gaps": "IF(id = 9, 0, 1)", "constant": "3"}
+        table = numbers.selectExpr("id", "id AS y", "'p' AS kind", *(f"{v} AS {name}" for name, v in columns.items()))
+        learned = learn_preprocessing(table, SPEC)
+        found = zip(learn_bins(table, learned, max_bins=4).edges, learned.scalings.values())
+        return [(edges * scaling.scale + scaling.mean).round(6).tolist() for edges, scaling in found]
+
+    a, b, rare, constant = edges_of(spark.range(0, 4000, 1, 1))
+    assert a == pytest.approx([40.401, 40.402, 40.403], abs=1e-5) and b == pytest.approx([1000, 2000, 3000], abs=10)
+    assert (rare, constant) == ([0], [])
+    assert edges_of(spark.range(3999, -1, -1, 7))[0] == a
 
 
 def test_boosting_without_overlap_equals_brute_force(rows, frame):

@@ -76,7 +76,8 @@ def test_cleaning_refuses_a_table_without_its_columns(spark, store):
 def test_crawl_feeds_merge_by_their_latest_rows(spark):
     cards = [(1, 10, day(2), 5.0), (2, 10, day(2), NAN), (3, 10, day(1), 7.0), (4, 11, day(1), 8.0)]
     pages = [(100, 10, day(1)), (101, 10, day(3)), (102, 12, day(1)), (103, None, day(1))]
-    lines = [(100, "Sahə", "9"), (101, "Otaq sayı", "2"), (101, "Otaq sayı", "10"), (101, None, "x"), (999, "Sahə", "1")]
+    area, rooms = "Sahə", "Otaq sayı"
+    lines = [(100, area, "9"), (101, rooms, "2"), (101, rooms, "10"), (101, None, "x"), (999, area, "1")]
     feeds = [
         table(spark, name, [dict(zip(columns, row)) for row in rows])
         for name, columns, rows in (

@@ -54,7 +54,8 @@ def test_the_search_saves_its_winner_and_never_sees_test_prices(spark, small_dir
 
     results = training.tune_boosting(spark, small_dir, store.root, recipe=TINY).orderBy("rank").toPandas()
     altered = training.tune_boosting(spark, str(tmp_path), recipe=TINY).orderBy("rank").toPandas()
-    assert results.cv_rmse.is_monotonic_increasing and results.cv_rmse.tolist() == pytest.approx(altered.cv_rmse.tolist())
+    assert results.cv_rmse.is_monotonic_increasing
+    assert results.cv_rmse.tolist() == pytest.approx(altered.cv_rmse.tolist())
     assert store.load_model("model").stages[-1].getNumTrees == results.rounds[0]
 
 
