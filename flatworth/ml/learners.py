@@ -17,7 +17,7 @@ from flatworth.ml.preprocessing import FEATURE_VECTOR, LABEL, FeatureSpec, Prepr
 from flatworth.operators.splitting import SEED
 from flatworth.runtime import checkpoint, partitions_for
 
-MIN_PARTITION_ROWS = 8_000
+MIN_PARTITION_ROWS = 5_000
 # From fewer rows Spark may draw an empty bootstrap sample, whose tree then predicts 0.
 MIN_BOOTSTRAP_ROWS = 20
 # The deepest tree that Spark grows, and about as many leaves as a model can have and still be broadcast.

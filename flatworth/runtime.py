@@ -103,7 +103,7 @@ def partitions_for(spark: SparkSession, n_rows: int, min_rows: int, side_by_side
     have about `min_rows` or more, but must fit in an executor's cache.
     """
     cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
-    return max(min(cores, math.ceil(n_rows / min_rows)), math.ceil(n_rows / MAX_PARTITION_ROWS), 2)
+    return max(min(cores, math.ceil(n_rows / min_rows)), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -17,23 +21,17 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
     """Start a stream whose progress is kept in the store.
 
     With an `interval` such as '1 minute' it keeps running; without, it ends once it has caught up.
     """
-    conf = store.spark.conf
-    unset = [key for key in STATE_ON_DISK if conf.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        # A query copies the session's settings when it starts, so they need not outlast this call.
-        for key in unset:
-            conf.set(key, STATE_ON_DISK[key])
+    with _state_on_disk(store.spark):
         return writer.option("checkpointLocation", f"{store.root}/_progress/{name}").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def start_appending(
@@ -52,3 +50,17 @@ def read_appended(store: Store, name: str, schema: StructType | str) -> DataFram
 def read_current(store: Store, name: str, schema: str) -> DataFrame:
     """A table that a stream keeps replacing; empty before its first batch."""
     return store.read(name, schema) if store.has(name) else local_table(store.spark, [], schema)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them when it starts."""
+    with _settings_lock:
+        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_ON_DISK[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

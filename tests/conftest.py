@@ -1,6 +1,7 @@
 """The shared session and the folders of test tables."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -62,11 +63,21 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def many_slices(spark):
+def setting(spark):
+    """Change a setting of the session for one test."""
+    with ExitStack() as undo:
+
+        def change(key, value):
+            undo.callback(spark.conf.unset, key)
+            spark.conf.set(key, value)
+
+        yield change
+
+
+@pytest.fixture
+def many_slices(setting):
     """Keep the partitions of small shuffles apart, as those of large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture

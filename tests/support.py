@@ -24,7 +24,7 @@ from flatworth.ml.support_vectors import SupportVectors
 from flatworth.sources.tables import SCHEMAS
 
 NAN = float("nan")
-REDELIVERED = {"valuation_requests", "estimate_log", "crawl_cards", "crawl_attributes"}
+REDELIVERED = {"valuation_requests", "estimate_log", "crawl_cards"}
 
 # An apartment made up for the tests.
 APARTMENT = {

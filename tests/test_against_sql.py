@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,9 @@ CROWDED = {"district", "location", "estate_id", "model_version", "rooms", "lat",
 
 def roughen(name, table, random):
     """Damage made up for the test: a third of the rows share their keys, values go missing and rows repeat."""
+    if name in REDELIVERED:
+        # Rows with the same id are always exact copies, so they are made only after the damage.
+        table = table.take(np.unique(table[0], return_index=True)[1])
     crowd = pa.array(random.random(len(table)) < 1 / 3)
     for index, field in list(enumerate(table.schema))[1:]:
         values = table[field.name]
@@ -28,7 +33,7 @@ def roughen(name, table, random):
             for gap in (None, {"double": NAN, "string": ""}.get(str(field.type))):
                 values = pc.if_else(pa.array(random.random(len(table)) < 0.02), pa.scalar(gap, field.type), values)
         table = table.set_column(index, field, values)
-    repeats = random.integers(0, len(table), len(table) // 5 if name in REDELIVERED else 0)
+    repeats = random.integers(0, len(table), len(table) // 5 if name in {*REDELIVERED, "crawl_attributes"} else 0)
     return table.take(random.permutation(np.append(np.arange(len(table)), repeats)))
 
 
@@ -42,10 +47,22 @@ def rough_dir(medium_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "rough_dir"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.fixture(scope="module", params=["medium_dir", "rough_dir"])
+def data_dir(spark, request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected jobs, started side by side because each alone leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_agrees_with_its_sql(results, data_dir, name):
     expected = run_sql(sql_twin(JOBS[name]), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)

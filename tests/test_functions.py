@@ -23,26 +23,23 @@ from flatworth.runtime import local_table
 from tests import support
 from tests.support import NAN
 
-X = "x"
-
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def check(spark, request):
+def check(spark, setting, request):
     """Assert that an expression of `x` maps each given input to its output, in either SQL mode."""
 
     def run(expression, kind, cases):
         inputs = local_table(spark, [(value,) for value in cases], f"x {kind}")
         assert dict(zip(cases, inputs.select(expression).toArrow()[0].to_pylist())) == cases
 
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield run
-    spark.conf.unset("spark.sql.ansi.enabled")
+    setting("spark.sql.ansi.enabled", request.param)
+    return run
 
 
 def test_first_number(check):
     numbers = {"92 m²": 92, "92.5 m²": 92.5, "92,5 m²": 92, "92. m²": 92, "1 120 m²": 1, "~.5 sot": 0.5, "-3": 3}
     unreadable = dict.fromkeys(["təx. 92 m²", "92.5.0 m²", "m²", "٩٢", "", None])
-    check(first_number(F.col(X)), "string", numbers | unreadable)
+    check(first_number(F.col("x")), "string", numbers | unreadable)
 
 
 def test_number_pair(check):
@@ -50,26 +47,26 @@ def test_number_pair(check):
         "5 / 12": [5, 12],
         "5/12/20": [5, 12],
         "2-5 / 12": [5, 12],
-        "5 / \t12": [5, 12],
+        "5\u00a0/\u2003\t12": [5, 12],
         "007 / 9": [7, 9],
         "99999999999 / 9": [None, 9],
         "5-12": [None, None],
         "5 /": [None, None],
         None: [None, None],
     }
-    check(F.array(*number_pair(F.col(X))), "string", cases)
+    check(F.array(*number_pair(F.col("x"))), "string", cases)
 
 
 def test_strict_numbers_refuse_what_a_cast_would_accept(check):
     refused = dict.fromkeys([" 1", "1\n", "+1", "1e3", "1.", ".5", "1d", "Infinity", "", None])
-    check(strict_decimal(F.col(X)), "string", {"-1.50": -1.5, "7": 7.0} | refused)
-    check(strict_decimal(F.col(X), signed=False), "string", {"-1": None, "3": 3.0, "3+": None})
-    check(strict_integer(F.col(X)), "string", {str(-(2**63)): -(2**63), str(2**63): None, "1.0": None} | refused)
+    check(strict_decimal(F.col("x")), "string", {"-1.50": -1.5, "7": 7.0} | refused)
+    check(strict_decimal(F.col("x"), signed=False), "string", {"-1": None, "3": 3.0, "3+": None})
+    check(strict_integer(F.col("x")), "string", {str(-(2**63)): -(2**63), str(2**63): None, "1.0": None} | refused)
 
 
 def test_flags_are_never_null(check):
-    check(flag_equals(F.col(X), "var"), "string", {"var": 1, "Var": 0, "var ": 0, None: 0})
-    check(flag_present(F.col(X)), "string", {"vip": 1, "": 1, None: 0})
+    check(flag_equals(F.col("x"), "var"), "string", {"var": 1, "Var": 0, "var ": 0, None: 0})
+    check(flag_present(F.col("x")), "string", {"vip": 1, "": 1, None: 0})
 
 
 def test_csv_records_follow_the_standard_strictly(check):
@@ -81,40 +78,40 @@ def test_csv_records_follow_the_standard_strictly(check):
         'a,b,"' + long_text.replace('"', '""') + '"': ["a", "b", long_text],
     }
     broken = dict.fromkeys(["a,b", "a,b,c,d", "a;b;c", 'a,b"b,c', 'a,"b"b,c', 'a,b,"c', "a,b,c\n", ' "a",b,c', None])
-    check(F.transform(split_record(F.col(X), 3), unquote), "string", cases | broken)
+    check(F.transform(split_record(F.col("x"), 3), unquote), "string", cases | broken)
 
 
 def test_percentages(check):
-    check(percent(F.lit(1), F.col(X)), "bigint", {8: 12.5, 0: None})
-    check(rounded_percent(F.col(X), F.lit(2000)), "bigint", {1: 0.0, 3: 0.2, 5: 0.2, 7: 0.4, 2: 0.1, 2000: 100.0})
+    check(percent(F.lit(1), F.col("x")), "bigint", {8: 12.5, 0: None})
+    check(rounded_percent(F.col("x"), F.lit(2000)), "bigint", {1: 0.0, 3: 0.2, 5: 0.2, 7: 0.4, 2: 0.1, 2000: 100.0})
 
 
 def test_clipping_and_binning(check):
-    check(clip_upper(F.col(X), 5.0), "double", {4.0: 4.0, 6.0: 5.0, None: None})
-    check(bin_index(F.col(X), F.lit(0.0), F.lit(8.0), 4), "double", {-1.0: 0, 0.0: 0, 2.0: 1, 7.9: 3, 8.0: 3})
-    check(bin_index(F.col(X), F.lit(3.0), F.lit(3.0), 4), "double", {3.0: 0})
+    check(clip_upper(F.col("x"), 5.0), "double", {4.0: 4.0, 6.0: 5.0, None: None})
+    check(bin_index(F.col("x"), F.lit(0.0), F.lit(8.0), 4), "double", {-1.0: 0, 0.0: 0, 2.0: 1, 7.9: 3, 8.0: 3})
+    check(bin_index(F.col("x"), F.lit(3.0), F.lit(3.0), 4), "double", {3.0: 0})
 
 
 def test_number_text(check):
     cases = {41206.5: "41,206 AZN", 41207.5: "41,208 AZN", -0.2: "0 AZN", -4.0: "-4 AZN", None: None}
-    check(number_text(F.col(X), thousands=",", unit=" AZN"), "double", cases)
-    check(number_text(F.col(X), decimals=1, unit="%"), "double", {12.25: "12.2%", 1234.0: "1234.0%"})
+    check(number_text(F.col("x"), thousands=",", unit=" AZN"), "double", cases)
+    check(number_text(F.col("x"), decimals=1, unit="%"), "double", {12.25: "12.2%", 1234.0: "1234.0%"})
 
 
 def test_periods_are_in_utc(check):
     new_quarter, before_epoch = datetime(2025, 4, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)
-    check(utc_day(F.col(X)), "timestamp", {new_quarter: date(2025, 4, 1), before_epoch: date(1969, 12, 31)})
-    check(utc_quarter(F.col(X)), "timestamp", {new_quarter: date(2025, 4, 1), before_epoch: date(1969, 10, 1)})
+    check(utc_day(F.col("x")), "timestamp", {new_quarter: date(2025, 4, 1), before_epoch: date(1969, 12, 31)})
+    check(utc_quarter(F.col("x")), "timestamp", {new_quarter: date(2025, 4, 1), before_epoch: date(1969, 10, 1)})
 
 
 def test_md5_number_is_reproducible_outside_spark(check):
     keys = (0, -7, 2**62)
-    check(md5_number(F.col(X)), "bigint", {key: support.md5_number(key) for key in keys})
-    check(md5_number(F.col(X), 42), "bigint", {key: support.md5_number(f"42|{key}") for key in keys})
+    check(md5_number(F.col("x")), "bigint", {key: support.md5_number(key) for key in keys})
+    check(md5_number(F.col("x"), 42), "bigint", {key: support.md5_number(f"42|{key}") for key in keys})
 
 
 def test_great_circle(check):
-    along_equator = great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.col(X))
+    along_equator = great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.col("x"))
     check(F.round(along_equator, 2), "double", {0.0: 0.0, 1.0: 111.19, 359.0: 111.19, 180.0: 20015.09})
 
 

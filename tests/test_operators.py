@@ -9,7 +9,7 @@ from flatworth.operators import audit
 from flatworth.operators.categories import fold_values, frequent_values, largest_groups, most_frequent, with_one_hot
 from flatworth.operators.correlation import correlation_matrix
 from flatworth.operators.histograms import agreement_grid, histogram
-from flatworth.operators.lookup import attach, fetch_if_small, lookup_table
+from flatworth.operators.lookup import attach, lookup_table
 from flatworth.operators.merging import latest_per_key, merge_newer
 from flatworth.operators.metrics import gate, metrics_by_decile, regression_metrics
 from flatworth.operators.neighbours import nearest_neighbours
@@ -17,7 +17,7 @@ from flatworth.operators.rules import all_broken, first_broken, violation_counts
 from flatworth.operators.splitting import uniform_sample, with_exact_split
 from flatworth.operators.summaries import box_stats, describe
 from flatworth.runtime import local_table
-from tests.support import NAN, tuples
+from tests.support import NAN, plan_lines, tuples
 
 
 @pytest.fixture(scope="module")
@@ -152,14 +152,15 @@ def test_merging_applies_only_newer_changes(spark):
     }
 
 
-def test_a_summary_over_either_limit_is_joined_without_a_broadcast(places, monkeypatch):
+@pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_a_summary_is_broadcast_only_within_both_limits(places, monkeypatch, setting, exceeded):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if exceeded:
+        monkeypatch.setattr(f"flatworth.operators.lookup.{exceeded}", 4)
     counts = places.groupBy("place").count()
-    assert tuples(fetch_if_small(counts)) == tuples(counts)
-    for limit in ("MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"):
-        with monkeypatch.context() as patch:
-            patch.setattr(f"flatworth.operators.lookup.{limit}", 4)
-            assert fetch_if_small(counts) is None
-            assert tuples(attach(places, lookup_table(counts), ["place"]).distinct()) == tuples(counts)
+    joined = attach(places, lookup_table(counts), ["place"])
+    assert bool(plan_lines(joined, "BroadcastHashJoin")) == (exceeded is None)
+    assert tuples(joined.distinct()) == tuples(counts)
 
 
 @pytest.mark.parametrize("n", [0, 1, 4, 1003])

@@ -71,7 +71,7 @@ def test_all_schema_problems_are_named_at_once(spark):
 
 
 def test_awkward_values_survive_csv_files(spark, tmp_path):
-    texts = ['"', '""a,b""', "back\\", "\\\"", "a\nb", "a\rb", "\r\n", " padded ", " 🏠", "é", "NA", "#x"]
+    texts = ['"', '""a,b""', "back\\", "\\\"", "a\nb", "a\rb", "\r\n", " padded ", "\u00a0🏠", "e\u0301", "NA", "#x"]
     moment = datetime(2025, 3, 9, 10, 30, 0, 123_456, UTC)
     rows = [(text, 0.1 + i / 3, moment) for i, text in enumerate(texts)]
     table = local_table(spark, [*rows, ("", NAN, None)], "text string, number double, at timestamp")
