@@ -1,7 +1,7 @@
 """Gradient boosting from per-partition histograms, in about one pass over the rows per tree.
 
 `GBTRegressor` has no leaf limit, no L2 penalty and no patience, and it reads the rows once for
-every level of every tree of every candidate: some 20,000 passes for one search. Here
+every level of every tree of every candidate: some 24,000 passes for one search. Here
 
 1. the features are replaced by bin numbers once (`bins`);
 2. each pass sums the residuals per open leaf and bin in every partition, and merges the sums (`passes`);

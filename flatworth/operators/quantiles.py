@@ -104,43 +104,35 @@ def _cell_contents() -> list[Column]:
     return [F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
 
 
-def _holding_rank(cells: DataFrame) -> DataFrame:
-    """Keep the cell in which each wanted rank falls, and count that rank from the cell's start."""
-    rebased = cells.withColumn("_rank", F.col("_rank") - F.col("_before")).drop("_before")
-    return rebased.where((F.col("_rank") >= 0) & (F.col("_rank") < F.col("_rows")))
-
-
-def _first_cells(
-    values: DataFrame, ranks: Callable[[Column], Sequence[Column]], by: Sequence[str]
-) -> DataFrame:
-    ordered = Window.partitionBy(*by).orderBy("_cell")
-    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = values.groupBy(*by, "_cell").agg(*_cell_contents())
-    placed = cells.withColumns(
+def _holding_rank(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Of each target's cells keep the one in which its rank falls, and count that rank from the cell's start."""
+    ordered = Window.partitionBy(*by, "target").orderBy("_low")
+    rebased = cells.withColumns(
         {
-            "n": F.sum("_rows").over(whole_group),
-            "_before": sum_before(F.col("_rows"), ordered),
-            "_above": F.lead("_low").over(ordered),
+            "_rank": F.col("_rank") - sum_before(F.col("_rows"), ordered),
+            "_above": F.coalesce(F.lead("_low").over(ordered), "_above"),
         }
     )
-    wanted = F.array(*(rank.cast("bigint") for rank in ranks(F.col("n"))))
-    return _holding_rank(placed.select("*", F.posexplode(wanted).alias("target", "_rank")))
+    return rebased.where("_rank >= 0 AND _rank < _rows")
+
+
+def _first_cells(values: DataFrame, ranks: Callable[[Column], Sequence[Column]], by: Sequence[str]) -> DataFrame:
+    wanted = [rank.cast("bigint") for rank in ranks(F.col("n"))]
+    cells = (
+        values.groupBy(*by, "_cell")
+        .agg(*_cell_contents())
+        .selectExpr("*", f"explode(sequence(0, {len(wanted) - 1})) AS target", "NULL AS _above")
+        .withColumn("n", F.sum("_rows").over(Window.partitionBy(*by, "target")))
+        .withColumn("_rank", F.get(F.array(*wanted), "target"))
+    )
+    return _holding_rank(cells, by)
 
 
 def _finer_cells(values: DataFrame, pending: DataFrame, by: Sequence[str]) -> DataFrame:
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     inside = attach(values, pending, [*by, "_cell"]).where(value.between(low, high))
     # A cell with few rows is split straight into its distinct values.
-    subcell = F.when(F.col("_rows") <= SUBCELLS, value).otherwise(
-        F.floor((value - low) / (high - low) * SUBCELLS)
-    )
+    subcell = F.when(F.col("_rows") <= SUBCELLS, value).otherwise(F.floor((value - low) / (high - low) * SUBCELLS))
     carried = [*by, "_cell", "target", "n", "_rank", "_above"]
     cells = inside.groupBy(*carried, subcell.alias("_subcell")).agg(*_cell_contents())
-    ordered = Window.partitionBy(*by, "target").orderBy("_subcell")
-    placed = cells.withColumns(
-        {
-            "_before": sum_before(F.col("_rows"), ordered),
-            "_above": F.coalesce(F.lead("_low").over(ordered), F.col("_above")),
-        }
-    )
-    return _holding_rank(placed.drop("_subcell"))
+    return _holding_rank(cells.drop("_subcell"), by)

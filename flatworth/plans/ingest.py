@@ -17,7 +17,7 @@ def import_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Stores `raw_listings`. A file with quoted line breaks is read by one task, so this is worth doing once.
     """
-    return Store(spark, out_dir).write("raw_listings", export.read_export_files(spark, f"{data_dir}/*.csv"))
+    return Store(spark, out_dir).write("raw_listings", export.read_export_files(spark, data_dir))
 
 
 def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

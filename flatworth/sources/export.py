@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from flatworth.functions.csv_records import split_record, unquote
 from flatworth.functions.missing import quoted
@@ -44,8 +44,8 @@ FIELDS = (
     Field("views", "views", "bigint"),
     Field("description", "description", "string"),
 )
-# The one further title that needs translating in the wide export.
-WIDE_EXPORT_TITLES = {"Torpaq sahəsi": "land_text"}
+# Further titles of the wide export, and their columns.
+WIDE_EXPORT_TITLES = {"Torpaq sahəsi": "land_text", "Binanın növü": "building_type"}
 # What the export writes for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
@@ -55,21 +55,26 @@ NUMBER_PARSERS = {"bigint": strict_integer, "double": strict_decimal}
 STATUSES = ("header", "ok", "malformed", "bad_number")
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Whole CSV files of the site, with any number of columns, as a table like `raw_listings`.
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's `*.csv` files from the site, with any number of columns, as a table like `raw_listings`.
 
     Known columns are renamed and typed, and are null where a file lacks them or a value does not
     fit; other columns stay text. `row_id` numbers the rows with gaps, so store the table before relying on it.
     """
-    texts = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "pathGlobFilter": "*.csv"}
+    texts = spark.read.options(**options).csv(folder)
     names = {field.title: field.column for field in FIELDS} | WIDE_EXPORT_TITLES
     values = {names.get(title, title): F.col(quoted(title)) for title in texts.columns}
     values = {name: F.when(~text.isin(*MISSING_TOKENS), text) for name, text in values.items()}
     values.setdefault("row_id", F.monotonically_increasing_id())
-    known = [
-        values.pop(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(SCHEMAS["raw_listings"])
-    ]
+
+    known = []
+    for field in StructType.fromDDL(SCHEMAS["raw_listings"]):
+        text = values.pop(field.name, F.lit(None)).cast("string")
+        if isinstance(field.dataType, LongType):
+            # Tools that mark gaps as NaN write the whole numbers of such a column like '250.0'.
+            text = F.regexp_replace(text, r"\.0+\z", "")
+        known.append(text.try_cast(field.dataType).alias(field.name))
     return texts.select(*known, *(value.alias(name) for name, value in values.items()))
 
 
