@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType, StringType
 
-from flatworth.llm import bpe, pii, token_files, url_filter
+from flatworth.llm import bpe, decontamination, near_duplicates, pii, quality, repeats, token_files, toxicity, url_filter
+from flatworth.llm.labels import is_in_fold
 from flatworth.llm.tasks import list_bounds
 from flatworth.runtime import local_table
 from flatworth.sources.store import Store
@@ -31,6 +32,10 @@ URL_RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
+# The fold, of how many, whose labels each classifier never sees, and the score from which it says yes.
+QUALITY_HELD_OUT, QUALITY_THRESHOLD = (2, 4), 0.7
+TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = (0, 5), 0.5
+CLOSE_COPIES = near_duplicates.Similarity(shingle_words=3, percent=85)
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +73,41 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality score, the verdict, and whether its label was held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_in_fold(*QUALITY_HELD_OUT)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(quality.with_quality(docs, model), held_out, QUALITY_THRESHOLD)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's labelled documents, but for those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_in_fold(*TOXICITY_HELD_OUT))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score, the verdict, and whether its label was held out of training."""
+    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _verdicts(scored, is_in_fold(*TOXICITY_HELD_OUT), TOXICITY_THRESHOLD)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of `CLOSE_COPIES` and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
 def export_token_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -82,6 +122,17 @@ def export_token_ids(
     )
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it contains items of the benchmark, how many, and how closely."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _digest_of_ids(digest: Callable[[np.ndarray], object], result: DataType) -> Column:
     """A digest of `ids` as little-endian unsigned 32-bit numbers."""
 

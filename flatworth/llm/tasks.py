@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -13,9 +14,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatworth.runtime import scratch_root
 
@@ -34,10 +35,15 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_package(spark.sparkContext, f"{scratch_root(spark)}/flatworth-llm.zip")
 
 
-def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` on prepared workers."""
     prepare_workers(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def on_batches(batches: Batches) -> Batches:
+        _settle_worker()
+        return function(batches)
+
+    return df.mapInArrow(on_batches, schema)
 
 
 def text_function(
@@ -47,6 +53,7 @@ def text_function(
     prepare_workers(spark)
 
     def on_texts(texts: pa.Array) -> pa.Array:
+        _settle_worker()
         return pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
 
     return lambda column: F.arrow_udf(on_texts, return_type)(text_or_empty(column))
@@ -104,15 +111,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
         yield pa.concat_batches(waiting)
 
 
-def compress_texts(texts: pa.Array) -> pa.Array:
-    """Each text as a Zstandard frame, which takes a third less room in a shuffle than Spark's LZ4 leaves."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array(map(compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
-
-
-def decompress_texts(frames: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of texts from `compress_texts`."""
-    return list(map(zstandard.ZstdDecompressor().decompress, frames.to_pylist()))
+@cache
+def _settle_worker() -> None:
+    # A worker collects garbage after every task; spare it from walking its imported modules each time.
+    gc.freeze()
+    # Once malloc has taken back a block this large, it reuses freed arrays instead of mapping fresh pages for each.
+    np.empty(30 * 2**20, np.uint8)
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flatworth.llm.tasks import bounds_of, spread
+from flatworth.llm.tasks import bounds_of, run_bounds, spread
 
 WHITE_SPACE = b" \t\n\v\f\r"
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -97,3 +97,9 @@ class Words:
         rest = view[self.starts[owners] + skipped] & FIRST_BYTES[np.minimum(self.lengths[owners] - skipped, 8)]
         np.add.at(hashes, owners, mix(mix(rest) + skipped.view(np.uint64) * GOLDEN_RATIO))
         return hashes
+
+    def distinct(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the upper 48 bits of each text's distinct hashes, in ascending order; for up to 2^16 texts."""
+        keys = np.sort(self.owners.view(np.uint64) << np.uint64(48) | hashes >> np.uint64(16))
+        keys = keys[run_bounds(keys)[:-1]]
+        return (keys >> np.uint64(48)).view(np.int64), (keys & FIRST_BYTES[6]).view(np.int64)
