@@ -42,7 +42,7 @@ class ToxicitySettings:
     embedding_size: int = 6
     units: int = 8
     telling_features: int = 4_000
-    min_significance: float = 3.5
+    min_significance: float = 4.5
     common_words: int = 100
     rounds: int = 3
     steps_per_round: int = 100
@@ -84,10 +84,13 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text's worst window; 0 without words."""
-        windows = self.windows(texts)
-        worst = np.full(len(texts), -np.inf)
+        return gru.sigmoid(self.worst_logits(self.windows(texts)))
+
+    def worst_logits(self, windows: Windows) -> np.ndarray:
+        """The highest logit of each text."""
+        worst = np.full(len(windows.bounds) - 1, -np.inf)
         np.maximum.at(worst, spread(np.diff(windows.bounds))[0], self.logits(windows).astype(float))
-        return gru.sigmoid(worst)
+        return worst
 
     def windows(self, texts: pa.Array) -> Windows:
         """All windows of the texts. The last of a text ends with its last word."""
@@ -141,6 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     for number in range(settings.rounds):
         examples = [_examples(model, windows, marks, number > 0, random) for windows, marks in chunks]
         _train(model, *map(np.concatenate, zip(*examples)), random)
+    weights["bias"] += _calibration(np.concatenate([model.worst_logits(windows) for windows, _ in chunks]), toxic)
     return model
 
 
@@ -199,6 +203,13 @@ def _choose_vocabulary(sample: DataFrame, share: float, settings: ToxicitySettin
     return np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float)
 
 
+def _calibration(logits: np.ndarray, toxic: np.ndarray) -> float:
+    """The shift that fits the logits best to the labels of whole texts, as training saw too many toxic windows."""
+    shifts, signs = np.linspace(-6, 6, 121), np.where(toxic, -1, 1)
+    losses = np.logaddexp(0, signs * (logits + shifts[:, None]))
+    return shifts[losses[:, np.isfinite(logits)].sum(axis=1).argmin()]
+
+
 def _examples(
     model: ToxicityModel, windows: Windows, toxic: np.ndarray, is_trained: bool, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
