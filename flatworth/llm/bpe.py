@@ -7,22 +7,26 @@ O(n log n) steps. The file's normalizer and pre-tokenizer, whose Unicode tables
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flatworth.llm.tasks import as_lists, bounds_of, list_bounds, prepare_workers
-from flatworth.llm.tokenizing import ID_LISTS, Memo, read_tokenizer, with_token_ids
+from flatworth.llm.tasks import BATCH_BYTES, as_lists, bounds_of, list_bounds, prepare_workers, text_function
+from flatworth.llm.tokenizing import ID_LISTS, Memo, read_tokenizer, text_encoder
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 NO_SYMBOL = -1
+ROUND_TRIP = {"ids": "array<int>", "decoded": "string", "n_tokens": "bigint", "ids_sha256": "string"}
 
 
 class BytePairEncoder:
@@ -83,17 +87,41 @@ class BytePairEncoder:
 
 def with_bpe_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add `ids`, the encoding of the whole `text` with no token added; none for a null, empty or blank text."""
-    return with_token_ids(docs, tokenizer_path, BytePairEncoder)
+    encode = text_encoder(docs.sparkSession, read_tokenizer(tokenizer_path), BytePairEncoder)
+    return docs.withColumn("ids", text_function(docs.sparkSession, encode, "array<int>", 2 * BATCH_BYTES)("text"))
 
 
-def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None, separator: str = " ") -> DataFrame:
-    """Add `decoded`: the vocabulary strings of `ids`, word ends and special tokens included, joined by `separator`.
+def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Add `decoded`: the vocabulary strings of `ids`, word ends and special tokens included, with spaces between.
 
     That is what a tokenizer without a decoder gives. Null and unknown ids are left out, and a null list is empty.
     """
-    spark = rows.sparkSession
-    prepare_workers(spark)
-    tokens = {number: token for token, number in Tokenizer.from_str(read_tokenizer(tokenizer_path)).get_vocab().items()}
+    prepare_workers(rows.sparkSession)
+    decode = _decoder(rows.sparkSession, read_tokenizer(tokenizer_path))
+    return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
+
+
+def with_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Add `ids` and `decoded` as above, `n_tokens`, and `ids_sha256` of the ids as little-endian 32-bit numbers.
+
+    One Python worker does all of that, where the two functions in a row would take two for each task.
+    """
+    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
+    encode, decode = text_encoder(spark, definition, BytePairEncoder), _decoder(spark, definition)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        values, bounds = ids.flatten().to_numpy().view("<u4"), list_bounds(ids)
+        digests = pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds.tolist())])
+        return pa.StructArray.from_arrays([ids, decode(ids), np.diff(bounds), digests], list(ROUND_TRIP))
+
+    result_type = f"struct<{', '.join(map(': '.join, ROUND_TRIP.items()))}>"
+    packed = docs.withColumn("ids", text_function(spark, round_trip, result_type, 2 * BATCH_BYTES)("text"))
+    return packed.withColumns({name: F.col("ids")[name] for name in ROUND_TRIP})
+
+
+def _decoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+    tokens = {number: token for token, number in Tokenizer.from_str(definition).get_vocab().items()}
     vocabulary = spark.sparkContext.broadcast(pa.array([tokens.get(number) for number in range(-1, max(tokens) + 2)]))
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -102,6 +130,6 @@ def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None, separa
         strings, bounds = vocabulary.value.take(places), list_bounds(ids)
         if strings.null_count:
             strings, bounds = strings.drop_null(), bounds_of(strings.is_valid().to_numpy(False))[bounds]
-        return pc.binary_join(as_lists(strings, bounds), separator)
+        return pc.binary_join(as_lists(strings, bounds), " ")
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
+    return decode

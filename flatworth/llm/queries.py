@@ -5,17 +5,12 @@ Bulky outputs, such as ids and texts, are reported by their size and a digest, b
 
 from __future__ import annotations
 
-import hashlib
 import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, LongType, StringType
 
 from flatworth.llm import bpe, decontamination, near_duplicates, pii, quality, repeats, token_files, toxicity, url_filter
 from flatworth.llm.labels import is_in_fold
@@ -57,13 +52,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Per document, the number and a digest of its byte-pair ids, and a digest of the text decoded from them."""
-    encoded = bpe.with_bpe_ids(read_table(spark, data_dir, "documents"), tokenizer_path)
-    return bpe.with_decoded_text(encoded, tokenizer_path).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), StringType()).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.with_round_trip(read_table(spark, data_dir, "documents"), tokenizer_path)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +108,7 @@ def export_token_ids(
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, LongType()).alias("ids_crc32"),
+        F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32"),
     )
 
 
@@ -133,11 +123,7 @@ def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFram
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], result: DataType) -> Column:
-    """A digest of `ids` as little-endian unsigned 32-bit numbers."""
-
-    def of_lists(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().to_numpy().astype("<u4"), list_bounds(lists).tolist()
-        return pa.array([digest(ids[start:end]) for start, end in pairwise(bounds)], to_arrow_type(result))
-
-    return F.arrow_udf(of_lists, result)("ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list's ids as little-endian unsigned 32-bit numbers."""
+    ids, bounds = lists.flatten().to_numpy().view("<u4"), list_bounds(lists).tolist()
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())

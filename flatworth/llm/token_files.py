@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.llm import simple8b
-from flatworth.llm.tasks import Batches, as_lists, list_bounds, map_batches
-from flatworth.llm.tokenizing import with_token_ids
+from flatworth.llm.tasks import Batches, as_lists, list_bounds, map_batches, text_or_empty
+from flatworth.llm.tokenizing import read_tokenizer, text_encoder
 from flatworth.operators.ranking import with_running_total
 from flatworth.runtime import checkpoint
 
@@ -72,10 +72,12 @@ def write_token_files(
     their texts, and those without one last. An empty table gives an empty manifest. The folder is an absolute path or
     a URI that both Spark and PyArrow reach from every executor.
     """
+    encode = text_encoder(docs.sparkSession, read_tokenizer(tokenizer_path))
 
     def write(batches: Batches) -> Batches:
         files, path = FileSystem.from_uri(f"{folder}/shards")
-        for rows in _shard_rows(batches, shard_ids):
+        encoded = (batch.drop_columns("text").append_column("ids", encode(batch["text"])) for batch in batches)
+        for rows in _shard_rows(encoded, shard_ids):
             bounds, place = list_bounds(rows["ids"]), rows["place"][0].as_py()
             ids = np.insert(rows["ids"].flatten().to_numpy().view(np.uint32), bounds[1:], end_id)
             shard = Shard(rows["doc_id"].drop_null().to_numpy(), bounds + np.arange(len(bounds)), simple8b.encode(ids))
@@ -87,9 +89,9 @@ def write_token_files(
 
     # Texts are sorted before they are encoded, as they take less room in the shuffle than their ids.
     by_id = F.col("doc_id").asc_nulls_last()
-    ordered = docs.select("doc_id", "text").repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    encoded = with_token_ids(ordered, tokenizer_path).withColumn("place", F.monotonically_increasing_id())
-    shards = map_batches(encoded.drop("text"), write, "file string, n_docs bigint, n_ids bigint")
+    ranges = docs.select("doc_id", text_or_empty().alias("text")).repartitionByRange(by_id)
+    ordered = ranges.sortWithinPartitions(by_id, "text").withColumn("place", F.monotonically_increasing_id())
+    shards = map_batches(ordered, write, "file string, n_docs bigint, n_ids bigint")
     with_running_total(checkpoint(shards), "start", F.col("n_ids"), ["file"]).write.parquet(f"{folder}/manifest")
 
 

@@ -13,14 +13,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flatworth.llm.tasks import BATCH_BYTES, as_lists, list_bounds, text_function
+from flatworth.llm.tasks import as_lists, list_bounds
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 700_000
 STRINGS_PER_CALL = 5_000
 
 # Gives each of some strings its list of ids.
@@ -79,17 +79,12 @@ def library_encoder(definition: str) -> Encoder:
     return encode
 
 
-def with_token_ids(
-    docs: DataFrame, tokenizer_path: str | None = None, make_encoder: Callable[[str], Encoder] = library_encoder
-) -> DataFrame:
-    """Add `ids`, the token ids of the whole `text`; none for a null, empty or blank one. Nothing is shuffled."""
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return _word_memo(make_encoder, definition.value).concatenated(pc.ascii_split_whitespace(texts))
-
-    return docs.withColumn("ids", text_function(spark, encode, "array<int>", 2 * BATCH_BYTES)("text"))
+def text_encoder(
+    spark: SparkSession, definition: str, make_encoder: Callable[[str], Encoder] = library_encoder
+) -> Callable[[pa.Array], pa.ListArray]:
+    """A function for tasks that gives whole texts their ids; none to a null, empty or blank one."""
+    shared = spark.sparkContext.broadcast(definition)
+    return lambda texts: _word_memo(make_encoder, shared.value).concatenated(pc.ascii_split_whitespace(texts))
 
 
 @lru_cache(maxsize=1)

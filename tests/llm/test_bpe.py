@@ -8,9 +8,9 @@ import struct
 import pyarrow as pa
 import pytest
 
-from flatworth.llm.bpe import with_bpe_ids, with_decoded_text
+from flatworth.llm.bpe import with_bpe_ids, with_decoded_text, with_round_trip
 from flatworth.llm.queries import encode_and_decode
-from flatworth.llm.tokenizing import ID_LISTS, Memo, read_tokenizer, with_token_ids
+from flatworth.llm.tokenizing import ID_LISTS, Memo, read_tokenizer, text_encoder
 from flatworth.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, library_tokenizer, with_clutter
 from tests.support import plan_lines, read_pandas
@@ -18,16 +18,17 @@ from tests.support import plan_lines, read_pandas
 FRAGMENTS = [*"aAeé'sdtß1٣ΣσİÅ!.-<|>😀漢\u0301\u0327 \n\x1c\x85\u00a0\u200b\u2003\ufeff", "'ll", "<|endoftext|>", "ing"]
 
 
-@pytest.mark.parametrize("encode", [with_bpe_ids, with_token_ids])
-def test_awkward_texts_encode_and_decode_like_the_library(spark, encode):
+def test_awkward_texts_encode_and_decode_like_the_library(spark):
     draw, tokenizer = random.Random(1), library_tokenizer()
     texts = [*ODD_TEXTS, "a<|startoftext|>b <|ENDOFTEXT|>", "hahaha" * 20_000, "word " * 100_000]
     texts += ["".join(draw.choices(FRAGMENTS, k=30)) for _ in range(300)]
     texts += ["".join(chr(draw.randrange(0xD800) + draw.choice([0, 0x10000])) for _ in range(40)) for _ in range(100)]
-    found = by_id(with_decoded_text(encode(with_clutter(documents(spark, texts), "ids", "decoded"))))
+    found = by_id(with_round_trip(with_clutter(documents(spark, texts), "ids", "decoded")))
+    word_by_word = text_encoder(spark, read_tokenizer())(pa.array(texts)).to_pylist()
     for number, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert (found[number].ids, found[number].decoded) == (ids, tokenizer.decode(ids, skip_special_tokens=False))
+        assert found[number].ids == word_by_word[number] == ids
+        assert found[number].decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
