@@ -44,8 +44,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the byte-pair `ids`, their number `n_tokens`, and the text `decoded` from them. A null text has no ids."""
-    return bpe.with_decoded_text(bpe.with_bpe_ids(docs)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Add the byte-pair `ids`, their number and digest, and the text `decoded` from them. A null text has no ids."""
+    return bpe.with_round_trip(docs)
 
 
 STAGES = [
