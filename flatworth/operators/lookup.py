@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flatworth.functions.missing import quoted
 from flatworth.runtime import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def fetch_if_small(summary: DataFrame) -> DataFrame | None:
-    """A computed, in-memory copy of the whole summary, or None if it exceeds the broadcast limits."""
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return summary.sparkSession.createDataFrame(head, summary.schema)
-
-
 def computed(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: into memory if it is within the broadcast limits, else into a checkpoint."""
-    small = fetch_if_small(summary)
-    return checkpoint(summary) if small is None else small
+    """Compute a summary once, into a checkpoint, and fetch that if it turns out to be within the broadcast limits."""
+    size, sizes = Observation(), [F.lit(8 * len(summary.columns))]
+    for name, kind in summary.dtypes:
+        if kind == "string" or "<" in kind:
+            sizes.append(F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0)))
+    stored = checkpoint(summary.observe(size, F.count("*").alias("rows"), F.sum(reduce(add, sizes)).alias("bytes")))
+    if size.get["rows"] > MAX_BROADCAST_ROWS or (size.get["bytes"] or 0) > MAX_BROADCAST_BYTES:
+        return stored
+    return summary.sparkSession.createDataFrame(stored.toArrow(), summary.schema)
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:

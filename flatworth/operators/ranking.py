@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flatworth.operators.lookup import attach, fetch_if_small, lookup_table
+from flatworth.operators.lookup import attach, computed, lookup_table
 from flatworth.runtime import checkpoint
 
 
@@ -25,9 +25,9 @@ def with_rank(df: DataFrame, name: str, order: Sequence[Column | str], by: Seque
 
     Meant for aggregated tables. One that is small enough to broadcast is ranked in one piece.
     """
-    small = fetch_if_small(df)
-    if small is not None:
-        return small.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*order)))
+    df = computed(df)
+    if df.isLocal():
+        return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*order)))
     within = F.rank().over(Window.partitionBy(*by, "_slice").orderBy(*order))
     ranked = _sorted_slices(df, order, by, F.lit(1)).withColumn(name, (F.col("_offset") + within).cast("int"))
     return ranked.drop("_slice", "_offset")

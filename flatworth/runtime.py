@@ -1,23 +1,33 @@
-"""What every job needs from the session: scratch space, caching and concurrent actions."""
+"""What every job needs from the session: scratch space, caching, Python tasks and concurrent actions."""
 
 from __future__ import annotations
 
+import gc
+import io
 import math
 import tempfile
 import threading
+import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import TypeVar
+from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Batches = Iterator[pa.RecordBatch]
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,7 +42,8 @@ SESSION_DEFAULTS = {
 
 MAX_PARTITION_ROWS = 1_000_000
 
-_scratch_lock = threading.Lock()
+_scratch_lock = threading.RLock()
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,6 +87,34 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, by way of the shared folder."""
+    with _scratch_lock:
+        if spark.sparkContext not in _supplied:
+            _add_sources(spark.sparkContext, f"{scratch_root(spark)}/flatworth-{uuid.uuid4().hex}.zip")
+            _supplied.add(spark.sparkContext)
+
+
+@cache
+def settle_worker() -> None:
+    """Lower what a reused Python worker spends on each further task."""
+    # It collects garbage after every task; spare it from walking its imported modules each time.
+    gc.freeze()
+    # Once malloc has taken back a block this large, it reuses freed arrays instead of mapping fresh pages for each.
+    np.empty(30 * 2**20, np.uint8)
+
+
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` with a function that may use this package."""
+
+    def on_batches(batches: Batches) -> Batches:
+        settle_worker()
+        return function(batches)
+
+    ship_package(df.sparkSession)
+    return df.mapInArrow(on_batches, schema)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
@@ -106,8 +145,37 @@ def partitions_for(spark: SparkSession, n_rows: int, min_rows: int, side_by_side
     return max(min(cores, math.ceil(n_rows / min_rows)), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
+def require_driver_memory(spark: SparkSession, n_bytes: int, what: str) -> None:
+    """Fail at once, rather than after hours of work, if part of a model cannot fit in the driver's heap."""
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if n_bytes > heap:
+        raise MemoryError(f"{what} may take {n_bytes >> 20} MB, but spark.driver.memory allows {heap >> 20} MB")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few literal rows as a table whose size the planner knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _add_sources(context: SparkContext, path: str) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(files(__package__), __package__):
+            archive.writestr(name, source)
+    target = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    stream = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    context.addPyFile(path)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
