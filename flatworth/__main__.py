@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
 from flatworth.jobs import all_jobs
+from flatworth.listings.cleaning import CleaningPolicy
 from flatworth.runtime import build_session
 from flatworth.sources.csv_files import write_csv
 from flatworth.sources.store import Store
@@ -16,6 +18,14 @@ JOB_OPTIONS = {
     "model_dir": {"help": "output folder of the job that stored the model; without it one is trained first"},
     "seed": {"type": int, "help": "seed of all random choices (default 42)"},
     "stage": {"help": "run only this stage, even if it is finished"},
+    "listings": {"type": json.loads, "nargs": "+", "help": "JSON objects of the 15 features to price, not the table"},
+    "policy": {
+        "type": lambda text: CleaningPolicy(**json.loads(text)),
+        "help": 'cleaning limits to change, as JSON such as {"min_district_rows": 5000}',
+    },
+    "numeric": {"nargs": "*", "help": "columns to standardize"},
+    "categorical": {"nargs": "*", "help": "columns to encode one-hot"},
+    "header": {"help": "header line of the files, if it is not the site's wide one"},
 }
 
 

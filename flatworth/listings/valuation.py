@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from flatworth.functions.missing import nan_to_null
 from flatworth.listings.cleaning import POLICY, CleaningPolicy
 from flatworth.listings.terms import FEATURES, FLAGS, MEASURES
-from flatworth.ml.preprocessing import known_categories, predict
+from flatworth.ml.learners import known_categories
+from flatworth.ml.preprocessing import predict
 from flatworth.operators.categories import with_membership
 from flatworth.operators.rules import all_broken
 from flatworth.runtime import local_table
@@ -19,13 +20,13 @@ from flatworth.sources.tables import FEATURES_SCHEMA, SchemaError, require_colum
 
 
 def literal_listings(spark: SparkSession, listings: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A table of listings given as dictionaries of the 15 features, for pricing a few by hand."""
+    """A table of listings given as dictionaries of the 15 features, with their place as `request_id`."""
     rows = []
     for listing in listings:
         if absent := [name for name in FEATURES if name not in listing]:
             raise SchemaError(f"the listing lacks {', '.join(absent)}")
-        rows.append([listing[name] for name in FEATURES])
-    return local_table(spark, rows, FEATURES_SCHEMA)
+        rows.append([len(rows), *(listing[name] for name in FEATURES)])
+    return local_table(spark, rows, f"request_id bigint, {FEATURES_SCHEMA}")
 
 
 def estimate_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 `GBTRegressor` has no leaf limit, no L2 penalty and no patience, and it reads the rows once for
 every level of every tree of every candidate: some 24,000 passes for one search. Here
 
-1. the features are replaced by bin numbers once (`bins`);
-2. each pass sums the residuals per open leaf and bin in every partition, and merges the sums (`passes`);
-3. from those sums several consecutive trees, of any number of candidates, each grow one level (`trees`);
-4. the finished trees become a stock `GBTRegressionModel`, which predicts inside the JVM (`export`).
+1. the features are replaced by bin numbers and stored once (`bins`);
+2. in each pass tasks sum the residuals per open leaf and bin, Spark adds up the sums, and tasks find
+   the best cut of each leaf (`passes`);
+3. with those cuts several consecutive trees, of any number of candidates, each grow one level (`trees`);
+4. the finished trees become a `pyspark.ml` transformer that can be saved in a pipeline (`model`).
 
 Every split is chosen from all fitting rows, and no task or collected result grows with their number.
 """

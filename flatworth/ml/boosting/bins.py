@@ -2,52 +2,72 @@
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatworth.functions.arrays import as_matrix
 from flatworth.ml.preprocessing import Preprocessing, number_sql
 from flatworth.operators.quantiles import log_cell
 
 MAX_BINS = 255
 
 
+class Layout:
+    """A histogram has the bins of all features side by side, those of the category last."""
+
+    def __init__(self, sizes: Sequence[int]) -> None:
+        self.sizes, self.starts, self.width = sizes, [0, *accumulate(sizes[:-1])], sum(sizes)
+
+    def cut_at(self, place: int) -> tuple[int, int]:
+        """The feature and the bin at a place."""
+        feature = bisect(self.starts, place) - 1
+        return feature, place - self.starts[feature]
+
+    def split_off(self, histograms: np.ndarray) -> np.ndarray:
+        """For each place, the total that a cut there takes away: all higher bins, or that one category."""
+        taken = histograms.copy()
+        for start, end in pairwise(self.starts):
+            running = np.cumsum(histograms[:, start:end], axis=1)
+            taken[:, start:end] = running[:, -1:] - running
+        return taken
+
+
 @dataclass(frozen=True)
 class Bins:
-    """The bins of the numeric features, followed by those of the category.
+    """The bins of the numeric features, whose standardized values are the SQL `numbers`, and of the `category`.
 
-    A standardized number falls in the first bin whose edge it does not exceed, or in one above them
-    all. The category has a bin for each known value and a last one for any other.
+    A number falls in the first bin whose edge it does not exceed, or in one above them all. The
+    category has a bin for each known value and a last one for any other.
     """
 
-    edges: tuple[np.ndarray, ...]
-    categories: tuple[str, ...]
+    numbers: Sequence[str]
+    edges: Sequence[Sequence[float]]
+    category: str
+    categories: Sequence[str]
 
-    @cached_property
-    def sizes(self) -> np.ndarray:
-        """How many bins each feature has."""
-        return np.array([len(known) + 1 for known in (*self.edges, self.categories)])
+    def layout(self) -> Layout:
+        """Their places in a histogram."""
+        return Layout([len(known) + 1 for known in (*self.edges, self.categories)])
 
-    @cached_property
-    def starts(self) -> np.ndarray:
-        """Where each feature begins in a histogram, which has the bins of all features side by side."""
-        return np.cumsum(self.sizes) - self.sizes
+    def inputs(self) -> list[Column]:
+        """The arguments of `of_numbers` and `of_categories`."""
+        return [F.expr(f"array({', '.join(self.numbers)})"), F.col(self.category)]
 
-    @cached_property
-    def cuts(self) -> list[tuple[int, int]]:
-        """The feature and the bin at each place of a histogram."""
-        return [(feature, number) for feature, size in enumerate(self.sizes) for number in range(size)]
+    def of_numbers(self, numbers: pa.Array) -> np.ndarray:
+        """A line of bins for each numeric feature."""
+        return np.array([*map(np.searchsorted, self.edges, as_matrix(numbers).T)], np.uint8)
 
-    def split_off(self, histograms: np.ndarray) -> np.ndarray:
-        """For each place, the total that a cut there takes away: all higher bins, or that one category."""
-        taken = histograms.copy()
-        for start, end in zip(self.starts, self.starts[1:]):
-            running = np.cumsum(histograms[..., start:end], axis=-1)
-            taken[..., start:end] = running[..., -1:] - running
-        return taken
+    def of_categories(self, values: pa.Array) -> np.ndarray:
+        """The bin of each value."""
+        return pc.index_in(values, pa.array(self.categories, values.type)).fill_null(len(self.categories)).to_numpy()
 
 
 def learn_bins(rows: DataFrame, preprocessing: Preprocessing, max_bins: int = MAX_BINS) -> Bins:
@@ -69,5 +89,5 @@ def learn_bins(rows: DataFrame, preprocessing: Preprocessing, max_bins: int = MA
     is_crowded = F.count("*").over(feature) > max_bins
     number = F.when(is_crowded, F.floor(share * max_bins)).otherwise(F.dense_rank().over(ordered))
     found = cells.withColumn("bin", number).groupBy("feature", "bin").agg(F.max("edge").alias("edge")).collect()
-    edges = (np.unique([row.edge for row in found if row.feature == i])[:-1] for i in range(len(pairs)))
-    return Bins(tuple(edges), preprocessing.categories)
+    edges = [sorted({row.edge for row in found if row.feature == i})[:-1] for i in range(len(pairs))]
+    return Bins([*standardized.values()], edges, preprocessing.spec.category, preprocessing.categories)

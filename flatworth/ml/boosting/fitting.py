@@ -1,28 +1,30 @@
-"""Boosting several candidates on the same rows, in passes that they all share."""
+"""Boosting several candidates on the same rows, in passes that they share."""
 
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.ml.boosting import passes
-from flatworth.ml.boosting.bins import Bins, learn_bins
-from flatworth.ml.boosting.export import to_spark_model
-from flatworth.ml.boosting.trees import Boosting, Ensemble, Tree
+from flatworth.functions.arrays import from_matrix
+from flatworth.ml.boosting.bins import Bins, Layout, learn_bins
+from flatworth.ml.boosting.model import BoostedTrees
+from flatworth.ml.boosting.passes import ERRORS, Pass, subtract
+from flatworth.ml.boosting.trees import Boosting, Ensemble
 from flatworth.ml.preprocessing import Preprocessing
-from flatworth.runtime import cached, checkpoint, local_table, partitions_for, run_concurrently
+from flatworth.runtime import Batches, checkpoint, local_table, map_batches, map_concurrently, partitions_for
 
-MIN_PARTITION_ROWS = 25_000
-# Until a checkpoint takes the finished trees out of the residuals, every pass applies them anew. One
-# is due when they make a task route this many rows through a tree, and at least this many passes are done.
-MAX_REPEATED_WORK = 1_000_000
-MIN_PASSES_PER_CHECKPOINT = 8
+BINNED_SCHEMA = "held_back boolean, label double, bins array<smallint>, category int"
+MIN_PARTITION_ROWS = 100_000
+# Each pass applies the trees that were finished since the cached residuals were last brought up to date.
+TREES_PER_UPDATE = 25
 # Residuals are whole multiples of this share of the label's deviation. Sums of up to half a billion
 # deviations are then exact, and do not depend on the order in which rows and partitions are added up.
 RESOLUTION = 2.0**-24
@@ -30,82 +32,98 @@ RESOLUTION = 2.0**-24
 
 @dataclass(frozen=True)
 class Boosted:
-    """The ensembles of `boost`, in the order of the candidates."""
+    """The ensembles of `boost`, in the order of the candidates, and the binned `rows` before any tree."""
 
-    preprocessing: Preprocessing
     bins: Bins
     baseline: float
     ensembles: list[Ensemble]
-    blocks: DataFrame
+    rows: DataFrame
 
     def model(self, candidate: int = 0) -> PipelineModel:
-        """A model of stock stages that takes the raw feature columns."""
-        spark = self.blocks.sparkSession
-        stages, trees = run_concurrently(
-            spark,
-            lambda: self.preprocessing.stages(spark),
-            lambda: to_spark_model(spark, self.ensembles[candidate].finished, self.baseline, self.bins),
-        )
-        return PipelineModel([*stages, trees])
+        """A model that takes the raw feature columns."""
+        ensemble = self.ensembles[candidate]
+        return PipelineModel([BoostedTrees.of(ensemble.settings, self.bins, self.baseline, ensemble.finished)])
 
     def held_back_predictions(self) -> DataFrame:
         """`candidate`, `label` and `prediction` for every candidate and held-back row."""
-        return passes.held_back_predictions(self.blocks)
+        rows = _with_residuals(self.rows.where("held_back"), len(self.ensembles))
+        left = subtract(rows, dict(enumerate(ensemble.finished for ensemble in self.ensembles)))
+        each = left.select("label", F.posexplode("residuals").alias("candidate", "residual"))
+        return each.select("candidate", "label", (F.col("label") - F.col("residual")).alias("prediction"))
 
     def learning_curve(self, candidate: int = 0) -> DataFrame:
         """RMSE on the fitting and the held-back rows after each `round`, of which 0 predicts the mean."""
         errors = self.ensembles[candidate].errors
         return local_table(
-            self.blocks.sparkSession,
+            self.rows.sparkSession,
             [(step, *point, step == len(errors) - 1) for step, point in enumerate(errors)],
             "round int, n_fit bigint, n_valid bigint, fit_rmse double, valid_rmse double, is_last boolean",
         )
 
 
 def boost(
-    rows: DataFrame, preprocessing: Preprocessing, candidates: Sequence[Boosting], held_back: Column | bool = False
+    rows: DataFrame,
+    preprocessing: Preprocessing,
+    candidates: Sequence[Boosting],
+    held_back: Column | bool = False,
+    side_by_side: int = 1,
 ) -> Boosted:
     """Fit every candidate to the rows that are not `held_back`, from which `preprocessing` was learned.
 
-    Held-back rows are only predicted, which costs no further pass.
+    Held-back rows are only predicted, which costs no further pass. If the partitions of `side_by_side`
+    such calls leave cores idle, the candidates form teams that make their passes at the same time.
     """
     preprocessing.require_rows()
-    held_back, label = F.lit(held_back), preprocessing.label
+    spark, spec, label, held_back = rows.sparkSession, preprocessing.spec, preprocessing.label, F.lit(held_back)
     unit = 2.0 ** math.floor(math.log2(label.scale)) * RESOLUTION
     baseline = round(label.mean / unit) * unit
     bins = learn_bins(rows.where(~held_back), preprocessing)
 
-    spec, partitions = preprocessing.spec, partitions_for(rows.sparkSession, preprocessing.n_rows, MIN_PARTITION_ROWS)
-    inputs = rows.repartition(partitions, spec.key).select(
-        F.expr(f"array({', '.join(preprocessing.standardized().values())}) AS numbers"),
-        F.col(spec.category).alias("category"),
-        F.col(spec.label).cast("double").alias("label"),
-        (F.rint((F.col(spec.label) - baseline) / unit) * unit).alias("residual"),
-        held_back.alias("held_back"),
-    )
-    blocks = passes.pack(inputs, bins.edges, bins.categories, len(candidates))
+    def to_bins(batches: Batches) -> Batches:
+        for sides, labels, numbers, categories in (batch.columns for batch in batches):
+            binned = from_matrix(bins.of_numbers(numbers).T.astype(np.int16)), bins.of_categories(categories)
+            yield pa.record_batch([sides, labels, *binned], ["held_back", "label", "bins", "category"])
+
+    partitions = partitions_for(spark, preprocessing.n_rows, MIN_PARTITION_ROWS, side_by_side)
+    inputs = rows.repartition(partitions, spec.key).select(held_back, F.col(spec.label).cast("double"), *bins.inputs())
+    stored = checkpoint(map_batches(inputs.toDF("held_back", "label", "numbers", "category"), to_bins, BINNED_SCHEMA))
+    start = stored.withColumn("residual", F.rint((F.col("label") - baseline) / unit) * unit)
+
     ensembles = [Ensemble(settings, preprocessing.n_rows, unit) for settings in candidates]
-    while not all(ensemble.is_complete for ensemble in ensembles):
-        with cached(checkpoint(blocks)) as stored:
-            blocks = _advance(stored, partitions, ensembles, bins)
-    return Boosted(preprocessing, bins, baseline, ensembles, blocks)
-
-
-def _advance(blocks: DataFrame, partitions: int, ensembles: Sequence[Ensemble], bins: Bins) -> DataFrame:
-    """Make the passes up to the next checkpoint, and return the blocks less the trees that they finished."""
-    subtracted = [len(ensemble.finished) for ensemble in ensembles]
-    finished: dict[int, list[passes.Outline]] = {}
-    for n_passes in count(1):
-        growing = {i: _outlines(ensemble.growing) for i, ensemble in enumerate(ensembles) if not ensemble.is_complete}
-        for i, (squares, *tallies) in passes.tally(blocks, partitions, bins.sizes, finished, growing).items():
-            ensembles[i].absorb(squares, tallies, bins)
-            finished[i] = _outlines(ensembles[i].finished[subtracted[i] :])
-
-        repeated_work = sum(map(len, finished.values())) * ensembles[0].n_rows / partitions
-        is_due = n_passes >= MIN_PASSES_PER_CHECKPOINT and repeated_work >= MAX_REPEATED_WORK
-        if is_due or all(ensemble.is_complete for ensemble in ensembles):
-            return passes.subtract(blocks, finished)
-
-
-def _outlines(trees: Sequence[Tree]) -> list[passes.Outline]:
-    return [(tree.splits, tree.values, tree.open) for tree in trees]
+    n_teams = min(math.ceil(spark.sparkContext.defaultParallelism / (partitions * side_by_side)), len(ensembles))
+    by_work = sorted(ensembles, key=lambda ensemble: -ensemble.settings.rounds * ensemble.settings.max_depth)
+    teams = [by_work[first::n_teams] for first in range(n_teams)]
+    map_concurrently(spark, lambda team: _grow(team, start, partitions, bins.layout()), teams)
+    return Boosted(bins, baseline, ensembles, start)
+
+
+def _with_residuals(rows: DataFrame, candidates: int) -> DataFrame:
+    return rows.withColumn("residuals", F.array_repeat("residual", candidates)).drop("residual")
+
+
+def _grow(ensembles: Sequence[Ensemble], start: DataFrame, partitions: int, layout: Layout) -> None:
+    """Make passes until all ensembles are complete.
+
+    The bins are never written again. Updated residuals are only cached: a lost executor's share
+    follows anew from the stored bins and the trees.
+    """
+    rows, started = _with_residuals(start.drop("label"), len(ensembles)), time.monotonic()
+    settings, subtracted, cached = [ensemble.settings for ensemble in ensembles], [0] * len(ensembles), []
+    try:
+        while active := {number: ensemble for number, ensemble in enumerate(ensembles) if not ensemble.is_complete}:
+            finished = {number: ensemble.finished[subtracted[number] :] for number, ensemble in active.items()}
+            if any(len(finished[number]) >= TREES_PER_UPDATE and active[number].growing for number in active):
+                rows, finished = subtract(rows, finished).persist(), {}
+                subtracted = [len(ensemble.finished) for ensemble in ensembles]
+                cached.append(rows)
+            growing = {number: [tree.outline for tree in ensemble.growing] for number, ensemble in active.items()}
+            found = Pass(layout, settings, finished, growing).run(rows, partitions)
+            for number, ensemble in active.items():
+                of_trees = [found[number, tree] for tree in range(len(ensemble.growing))]
+                ensemble.absorb(found[number, ERRORS].totals, of_trees, layout)
+                ensemble.seconds = time.monotonic() - started
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for table in reversed(cached):
+            table.unpersist()

@@ -1,180 +1,136 @@
-"""The passes that boosting makes over its rows.
+"""The passes that boosting makes over its rows. A task keeps nothing between them, and can be retried anywhere.
 
-The rows are packed into blocks of some ten thousand, so that a pass spends no time on converting
-them. A task keeps nothing between passes, and can be retried on any executor.
+The rows have `held_back`, `label`, the `bins` of the numeric features, the `category` bin and each candidate's
+`residuals`. In a task, a count and a sum are one complex number, rows + sum * i, so that one addition updates both.
 """
 
 from __future__ import annotations
 
-import gc
-import math
-import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
-
-# Tasks carry these functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Batches = Iterator[pa.RecordBatch]
-# Whether the rows are held back, their labels, a line of bins per feature and a line of residuals per candidate.
-Block = tuple[bool, np.ndarray, np.ndarray, np.ndarray]
-# A tree as tasks see it: its splits, its leaf values and the leaves that need a histogram.
-Outline = tuple[Sequence[tuple[int, int, int]], np.ndarray, Sequence[int]]
-TreesByCandidate = Mapping[int, Sequence[Outline]]
+from pyspark.sql import DataFrame, Row
 
-BLOCKS_SCHEMA = "held_back boolean, labels binary, bins binary, residuals binary"
-SUMS_SCHEMA = StructType().add("candidate", LongType()).add("sums", BinaryType())
-BATCHES_PER_BLOCK = 3
-CODEC = "zstd"
-MERGE_FAN_IN = 32
-MAX_FETCHED_BYTES = 128 * 2**20
+from flatworth.functions.arrays import as_matrix, from_matrix, sum_arrays
+from flatworth.ml.boosting.bins import Layout
+from flatworth.ml.boosting.trees import Boosting, Findings, Outline
+from flatworth.runtime import Batches, map_batches
 
+BATCHES_PER_BLOCK = 6
+SUMS_SCHEMA = "candidate bigint, tree bigint, sums array<double>"
+FINDINGS_SCHEMA = "candidate bigint, tree bigint, totals array<double>, cuts array<bigint>, moved array<double>"
+# In place of a tree's number: the count and the squared residuals of the fitting rows, then of the held-back ones.
+ERRORS = -1
 
-def pack(rows: DataFrame, edges: Sequence[np.ndarray], categories: Sequence[str], candidates: int) -> DataFrame:
-    """Blocks of the rows, which have `held_back`, `label`, `residual`, `category` and the array `numbers`."""
+TreesByCandidate = Mapping[int, Sequence[Outline]]
 
-    def block_of(held_back: bool, table: pa.Table) -> Block:
-        numbers = pc.list_flatten(table["numbers"]).to_numpy().reshape(len(table), -1).T
-        known = pc.index_in(table["category"], pa.array(categories, table["category"].type))
-        bins = np.array([*map(np.searchsorted, edges, numbers), known.fill_null(len(categories))], np.int16)
-        return held_back, table["label"].to_numpy(), bins, np.tile(table["residual"], (candidates, 1))
 
-    def pack_partition(batches: Batches) -> Batches:
-        for table in map(pa.Table.from_batches, batched(batches, BATCHES_PER_BLOCK)):
-            for held_back in table["held_back"].unique().to_pylist():
-                yield _packed(block_of(held_back, table.filter(pc.equal(table["held_back"], held_back))))
+class Block(NamedTuple):
+    """Some rows, with a line of bins per feature and a line of residuals per candidate."""
+
+    rows: pa.RecordBatch
+    held_back: bool
+    bins: list[np.ndarray]
+    residuals: np.ndarray
+
+
+@dataclass(frozen=True)
+class Pass:
+    """One look at what the `finished` trees leave of the residuals, for the `growing` trees of some candidates."""
+
+    layout: Layout
+    settings: Sequence[Boosting]
+    finished: TreesByCandidate
+    growing: TreesByCandidate
+
+    def run(self, rows: DataFrame, partitions: int) -> dict[tuple[int, int], Findings]:
+        """The findings by candidate and tree. A single partition has nothing to add up, and is spared the shuffle."""
+        if partitions == 1:
+            found = map_batches(rows, lambda batches: self._choose_cuts(self._sum(batches)), FINDINGS_SCHEMA)
+        else:
+            sums = map_batches(rows, self._sum, SUMS_SCHEMA).groupBy("candidate", "tree").agg(sum_arrays("sums"))
+            found = map_batches(sums, self._choose_cuts, FINDINGS_SCHEMA)
+        return {(row.candidate, row.tree): _findings(row) for row in found.collect()}
+
+    def _sum(self, batches: Batches) -> Batches:
+        """Per tree, the total of each leaf followed by the histogram of each open leaf."""
+        sums = {(candidate, ERRORS): np.zeros(2, complex) for candidate in self.growing}
+        for candidate, trees in self.growing.items():
+            for number, tree in enumerate(trees):
+                sums[candidate, number] = np.zeros(len(tree.values) + len(tree.open) * self.layout.width, complex)
+        for _, held_back, bins, residuals in _blocks(batches, self.finished):
+            for candidate, trees in self.growing.items():
+                remaining = residuals[candidate]
+                sums[candidate, ERRORS][int(held_back)] += complex(len(remaining), np.square(remaining).sum())
+                for number, tree in enumerate(() if held_back else trees):
+                    remaining = self._add_block(sums[candidate, number], tree, bins, remaining)
+        candidates, numbers = zip(*sums)
+        values = pa.array([values.view(float) for values in sums.values()], pa.list_(pa.float64()))
+        yield pa.record_batch({"candidate": candidates, "tree": numbers, "sums": values})
+
+    def _add_block(self, sums: np.ndarray, tree: Outline, bins: list[np.ndarray], residuals: np.ndarray) -> np.ndarray:
+        """Add a block to a tree's sums, and return the residuals that the tree leaves for the next."""
+        leaves, weights = tree.leaf_numbers(bins), 1 + 1j * residuals
+        np.add.at(sums, leaves, weights)
+
+        histogram_starts = np.zeros(len(tree.values), int)
+        histogram_starts[tree.open] = len(tree.values) + self.layout.width * np.arange(len(tree.open))
+        wanted = np.flatnonzero(histogram_starts.astype(bool).take(leaves))
+        offsets, weights = histogram_starts.take(leaves.take(wanted)), weights.take(wanted)
+        for start, feature in zip(self.layout.starts, bins):
+            np.add.at(sums[start:], offsets + feature.take(wanted), weights)
+        return residuals - tree.values.take(leaves)
+
+    def _choose_cuts(self, batches: Batches) -> Batches:
+        for batch in batches:
+            columns = {"totals": [], "cuts": [], "moved": []}
+            candidates, numbers = batch["candidate"].to_pylist(), batch["tree"].to_pylist()
+            for candidate, number, sums in zip(candidates, numbers, batch["sums"]):
+                n_totals = 2 if number == ERRORS else len(self.growing[candidate][number].values)
+                totals, histograms = np.split(sums.values.to_numpy().view(complex), [n_totals])
+                cuts, moved = self._best_cuts(histograms.reshape(-1, self.layout.width), self.settings[candidate])
+                for column, values in zip(columns.values(), (totals.view(float), cuts, moved.view(float))):
+                    column.append(values)
+            yield pa.record_batch({"candidate": batch["candidate"], "tree": batch["tree"], **columns})
+
+    def _best_cuts(self, histograms: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
+        """For each leaf, the place of its best cut and what that moves to a new leaf: nothing, if no cut is allowed."""
+        moved = self.layout.split_off(histograms)
+        kept = histograms[:, : self.layout.sizes[0]].sum(axis=1, keepdims=True) - moved
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = moved.imag**2 / (moved.real + settings.l2) + kept.imag**2 / (kept.real + settings.l2)
+        is_allowed = np.minimum(moved.real, kept.real) >= settings.min_leaf_rows
+        best = np.arange(len(histograms)), np.where(is_allowed, scores, -np.inf).argmax(axis=1)
+        return best[1], moved[best] * is_allowed[best]
+
+
+def subtract(rows: DataFrame, finished: TreesByCandidate) -> DataFrame:
+    """Take the predictions of each candidate's `finished` trees out of its residuals."""
 
-    return rows.mapInArrow(pack_partition, BLOCKS_SCHEMA)
+    def update(batches: Batches) -> Batches:
+        for block in _blocks(batches, finished):
+            yield block.rows.drop_columns("residuals").append_column("residuals", from_matrix(block.residuals.T))
 
+    return map_batches(rows, update, rows.schema)
 
-def subtract(blocks: DataFrame, finished: TreesByCandidate) -> DataFrame:
-    """Take the predictions of each candidate's `finished` trees out of its residuals."""
-    return blocks.mapInArrow(lambda batches: map(_packed, _unpacked(batches, finished)), BLOCKS_SCHEMA)
-
-
-def held_back_predictions(blocks: DataFrame) -> DataFrame:
-    """`candidate`, `label` and `prediction` for every candidate and held-back row."""
-
-    def unpack(batches: Batches) -> Batches:
-        for _, labels, _, residuals in _unpacked(batches, {}):
-            for candidate, line in enumerate(residuals):
-                numbers = np.full(len(line), candidate, np.int32)
-                yield pa.record_batch({"candidate": numbers, "label": labels, "prediction": labels - line})
-
-    return blocks.where("held_back").mapInArrow(unpack, "candidate int, label double, prediction double")
-
-
-def tally(
-    blocks: DataFrame, partitions: int, sizes: np.ndarray, finished: TreesByCandidate, growing: TreesByCandidate
-) -> dict[int, list[np.ndarray]]:
-    """Sum up what the `finished` trees leave of the residuals, for each candidate in `growing`.
-
-    A candidate's first array has the squares on the fitting and on the held-back rows. Then comes
-    one per growing tree: the total of each leaf, followed by the histogram of each open leaf over
-    features with `sizes` bins. Every entry is a complex number, rows + sum * i, so that one addition
-    updates both.
-    """
-    width, starts = int(sizes.sum()), np.cumsum(sizes) - sizes
-    ends = {
-        candidate: np.cumsum([2, *(len(values) + len(open_leaves) * width for _, values, open_leaves in trees)])
-        for candidate, trees in growing.items()
-    }
-    n_bytes = {candidate: int(found[-1]) * np.dtype(complex).itemsize for candidate, found in ends.items()}
-
-    def sum_partition(batches: Batches) -> Batches:
-        if not gc.get_freeze_count():
-            # A worker collects garbage after every task; spare it from walking its imported modules each time.
-            gc.freeze()
-        sums = {candidate: np.zeros(found[-1], complex) for candidate, found in ends.items()}
-        for held_back, _, bins, residuals in _unpacked(batches, finished):
-            for candidate, trees in growing.items():
-                squares, *tallies = np.split(sums[candidate], ends[candidate][:-1])
-                remaining = residuals[candidate]
-                squares[int(held_back)] += complex(len(remaining), np.square(remaining).sum())
-                if not held_back:
-                    for tree, tree_sums in zip(trees, tallies):
-                        remaining = _add_block(tree_sums, tree, bins, remaining, starts, width)
-        yield pa.record_batch({"candidate": list(sums), "sums": list(map(_compressed, sums.values()))})
-
-    merged = _merge(blocks.mapInArrow(sum_partition, SUMS_SCHEMA), partitions, n_bytes)
-    return {candidate: np.split(merged[candidate], found[:-1]) for candidate, found in ends.items()}
-
-
-def _add_block(
-    sums: np.ndarray, tree: Outline, bins: np.ndarray, residuals: np.ndarray, starts: np.ndarray, width: int
-) -> np.ndarray:
-    """Add a block to a tree's sums, and return the residuals that the tree leaves for the next."""
-    splits, values, open_leaves = tree
-    leaves, weights = _leaf_numbers(bins, splits), 1 + 1j * residuals
-    np.add.at(sums, leaves, weights)
-
-    histogram_starts = np.zeros(len(values), int)
-    histogram_starts[open_leaves] = len(values) + width * np.arange(len(open_leaves))
-    wanted = np.flatnonzero(histogram_starts[leaves])
-    offsets, weights = histogram_starts[leaves[wanted]], weights[wanted]
-    for start, feature in zip(starts, bins):
-        np.add.at(sums[start:], offsets + feature.take(wanted), weights)
-    return residuals - values[leaves]
-
-
-def _leaf_numbers(bins: np.ndarray, splits: Sequence[tuple[int, int, int]]) -> np.ndarray:
-    """The leaf of each row. The last feature is the category."""
-    leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(splits)))
-    for new_leaf, (leaf, feature, number) in enumerate(splits, start=1):
-        moves = bins[feature] == number if feature == len(bins) - 1 else bins[feature] > number
-        np.maximum(leaves, (moves & (leaves == leaf)) * leaves.dtype.type(new_leaf), out=leaves)
-    return leaves.astype(int)
-
-
-def _merge(partial: DataFrame, copies: int, n_bytes: Mapping[int, int]) -> dict[int, np.ndarray]:
-    """Add up the partitions' sums: by shuffles of bounded fan-in, until what is left is small enough to fetch."""
-
-    def add_up(table: pa.Table) -> dict[int, np.ndarray]:
-        totals = {}
-        for candidate, packed in zip(table["candidate"].to_pylist(), table["sums"]):
-            sums = np.frombuffer(pa.decompress(packed.as_buffer(), n_bytes[candidate], CODEC), complex)
-            totals[candidate] = totals[candidate] + sums if candidate in totals else sums
-        return totals
-
-    def add_group(group: pa.Table) -> pa.Table:
-        (total,) = add_up(group).values()
-        return group.select(["candidate", "copy"]).slice(0, 1).append_column("sums", [[_compressed(total)]])
-
-    while copies > 1 and copies * sum(n_bytes.values()) > MAX_FETCHED_BYTES:
-        copies = math.ceil(copies / MERGE_FAN_IN)
-        origin = F.col("copy") if "copy" in partial.columns else F.spark_partition_id()
-        groups = partial.withColumn("copy", origin % copies).groupBy("candidate", "copy")
-        partial = groups.applyInArrow(add_group, "candidate bigint, copy int, sums binary")
-    return add_up(partial.toArrow())
-
-
-def _compressed(sums: np.ndarray) -> bytes:
-    """Most bins of a deep leaf are empty, so sums travel compressed."""
-    return pa.compress(sums.view(np.uint8), CODEC, asbytes=True)
-
-
-def _packed(block: Block) -> pa.RecordBatch:
-    held_back, *arrays = block
-    columns = [[held_back], *([array.tobytes()] for array in arrays)]
-    return pa.record_batch(columns, ["held_back", "labels", "bins", "residuals"])
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch], finished: TreesByCandidate) -> Iterator[Block]:
-    """The blocks, with the `finished` trees taken out of their residuals."""
-    for batch in batches:
-        for held_back, *packed in zip(*batch.columns):
-            buffers = (part.as_buffer() for part in packed)
-            labels, bins, residuals = map(np.frombuffer, buffers, (float, np.int16, float))
-            bins, residuals = bins.reshape(-1, len(labels)), residuals.reshape(-1, len(labels)).copy()
+
+def _blocks(batches: Batches, finished: TreesByCandidate) -> Iterator[Block]:
+    """The fitting and the held-back rows apart, with the `finished` trees taken out of their residuals."""
+    for batch in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
+        sides = batch["held_back"].to_numpy(zero_copy_only=False)
+        for held_back in batch["held_back"].unique().to_pylist():
+            rows = batch.filter(sides == held_back)
+            bins = [*as_matrix(rows["bins"]).T.astype(np.uint8, order="C"), rows["category"].to_numpy()]
+            residuals = as_matrix(rows["residuals"]).T.copy()
             for candidate, trees in finished.items():
-                for splits, values, _ in trees:
-                    residuals[candidate] -= values[_leaf_numbers(bins, splits)]
-            yield held_back.as_py(), labels, bins, residuals
+                for tree in trees:
+                    residuals[candidate] -= tree.values.take(tree.leaf_numbers(bins))
+            yield Block(rows, held_back, bins, residuals)
+
+
+def _findings(row: Row) -> Findings:
+    return Findings(np.array(row.totals).view(complex).tolist(), row.cuts, np.array(row.moved).view(complex).tolist())

@@ -1,4 +1,4 @@
-"""Choosing splits from summed histograms. Nothing here ever sees a row.
+"""Growing trees from the best cuts of their leaves.
 
 Consecutive trees overlap: while one chooses its third level, the next chooses its second and the
 one after that its first, each on the residuals left by the earlier trees as far as they have grown.
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flatworth.ml.boosting.bins import Bins
+from flatworth.ml.boosting.bins import Layout
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,37 @@ class Boosting:
             raise ValueError(f"settings out of range: {self}")
 
 
+class Outline(NamedTuple):
+    """A tree as tasks see it: its splits, its leaf values and the leaves that need a histogram.
+
+    A split is (leaf, feature, bin); the i-th of them moves some rows of that leaf into leaf i + 1.
+    """
+
+    splits: Sequence[Sequence[int]]
+    values: np.ndarray
+    open: list[int]
+
+    def leaf_numbers(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        """The leaf of each row, from a line of bins per feature. The last feature is the category."""
+        leaves = np.zeros(len(bins[0]), np.min_scalar_type(len(self.splits)))
+        for new_leaf, (leaf, feature, number) in enumerate(self.splits, start=1):
+            moves = bins[feature] == number if feature == len(bins) - 1 else bins[feature] > number
+            moves &= leaves == leaf
+            leaves += moves.view(np.uint8) * leaves.dtype.type(new_leaf - leaf)
+        return leaves.astype(int)
+
+
+class Findings(NamedTuple):
+    """What a pass tells of a tree: the `totals` of its leaves, the best `cuts` of the open ones and what they move.
+
+    Totals and moved parts are rows + sum of residuals * i.
+    """
+
+    totals: list[complex]
+    cuts: list[int]
+    moved: list[complex]
+
+
 class Errors(NamedTuple):
     """An ensemble's RMSE on the fitting rows and on the held-back ones, if there are any."""
 
@@ -64,63 +95,52 @@ class Node:
 
 
 class Tree:
-    """A tree that grows by a level for each call of `absorb`.
-
-    `splits` lists (leaf, feature, bin); the i-th of them moves some rows of that leaf into leaf i + 1.
-    """
+    """A tree that grows by a level for each call of `absorb`."""
 
     def __init__(self, settings: Boosting, n_rows: int, unit: float) -> None:
         self.settings, self.unit = settings, unit
         self.root = Node(0, n_rows, 0.0)
         self._apply_best_cuts()
 
-    def absorb(self, tally: np.ndarray, bins: Bins) -> None:
-        """Take the totals of all leaves followed by the histograms of the `open` ones, each as rows + sum * i."""
-        totals, histograms = tally[: len(self.leaves)], tally[len(self.leaves) :]
-        for leaf, total in zip(self.leaves, totals.imag.tolist()):
-            leaf.total = total
+    def absorb(self, findings: Findings, layout: Layout) -> None:
+        """Take the findings of a pass."""
+        for leaf, total in zip(self.leaves, findings.totals, strict=True):
+            leaf.total = total.imag
         for branch in reversed(self.branches):
             branch.total = branch.children[0].total + branch.children[1].total
-        if self.open:
-            self._examine([self.leaves[i] for i in self.open], histograms.reshape(len(self.open), -1), bins)
+        for number, place, moved in zip(self.outline.open, findings.cuts, findings.moved, strict=True):
+            self._examine(self.leaves[number], layout.cut_at(place), moved)
         self._apply_best_cuts()
 
-    def _examine(self, nodes: Sequence[Node], histograms: np.ndarray, bins: Bins) -> None:
-        l2 = self.settings.l2
-        rows, total = np.array([[[node.rows], [node.total]] for node in nodes]).swapaxes(0, 1)
-        taken = bins.split_off(histograms)
-        moved_rows, moved = taken.real, taken.imag
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = moved**2 / (moved_rows + l2) + (total - moved) ** 2 / (rows - moved_rows + l2)
-        scores[np.minimum(moved_rows, rows - moved_rows) < self.settings.min_leaf_rows] = -np.inf
-
-        for i, (node, best) in enumerate(zip(nodes, scores.argmax(axis=1).tolist())):
-            right = Node(node.depth + 1, moved_rows.item(i, best), moved.item(i, best))
+    def _examine(self, node: Node, cut: tuple[int, int], moved: complex) -> None:
+        node.examined = True
+        if moved.real:
+            right = Node(node.depth + 1, moved.real, moved.imag)
             left = Node(node.depth + 1, node.rows - right.rows, node.total - right.total)
-            node.gain = scores.item(i, best) - node.total**2 / (node.rows + l2)
-            node.examined, node.cut, node.children = True, bins.cuts[best], (left, right)
+            whole, *parts = (side.total**2 / (side.rows + self.settings.l2) for side in (node, right, left))
+            node.gain, node.cut, node.children = sum(parts) - whole, cut, (left, right)
 
     def _apply_best_cuts(self) -> None:
         """Start again from the root, so that a deeper cut with more gain displaces a weaker one."""
         settings = self.settings
-        self.leaves, self.branches, self.splits, gains = [self.root], [], [], [self.root.gain]
+        self.leaves, self.branches, splits, gains = [self.root], [], [], [self.root.gain]
         while len(gains) < settings.max_leaves and (gain := max(gains)) > 0:
             number = gains.index(gain)
             branch = self.leaves[number]
             left, right = branch.children
             self.branches.append(branch)
-            self.splits.append((number, *branch.cut))
+            splits.append((number, *branch.cut))
             self.leaves[number], gains[number] = left, left.gain
             self.leaves.append(right)
             gains.append(right.gain)
 
-        self.open = [
+        open_leaves = [
             number
             for number, leaf in enumerate(self.leaves)
             if not leaf.examined and leaf.depth < settings.max_depth and leaf.rows >= 2 * settings.min_leaf_rows
         ]
         means = np.array([leaf.total / (leaf.rows + settings.l2) for leaf in self.leaves])
-        self.values = np.trunc(settings.learning_rate * means / self.unit) * self.unit
+        self.outline = Outline(splits, np.trunc(settings.learning_rate * means / self.unit) * self.unit, open_leaves)
 
 
 class Ensemble:
@@ -128,29 +148,30 @@ class Ensemble:
 
     def __init__(self, settings: Boosting, n_rows: int, unit: float) -> None:
         self.settings, self.n_rows, self.unit = settings, n_rows, unit
-        self.finished: list[Tree] = []
+        self.finished: list[Outline] = []
         self.growing = [Tree(settings, n_rows, unit)]
         self.errors: list[Errors] = []
+        self.seconds = 0.0
 
     @property
     def is_complete(self) -> bool:
         """Whether no further pass is needed."""
         return not self.growing and len(self.errors) > len(self.finished)
 
-    def absorb(self, squares: np.ndarray, tallies: Sequence[np.ndarray], bins: Bins) -> None:
-        """Take the results of a pass: the errors of the finished trees, and a tally per growing tree."""
+    def absorb(self, squares: Sequence[complex], findings: Sequence[Findings], layout: Layout) -> None:
+        """Take the results of a pass: the errors of the finished trees, and the findings of each growing tree."""
         if len(self.errors) == len(self.finished):
-            (n_fit, n_valid), (fit, valid) = squares.real, squares.imag
+            (n_fit, n_valid), (fit, valid) = np.real(squares), np.imag(squares)
             valid_rmse = math.sqrt(valid / n_valid) if n_valid else None
             self.errors.append(Errors(int(n_fit), int(n_valid), math.sqrt(fit / n_fit), valid_rmse))
         if has_stalled([point.valid_rmse for point in self.errors], self.settings.patience):
             self.growing = []
             return
 
-        for tree, tally in zip(self.growing, tallies, strict=True):
-            tree.absorb(tally, bins)
-        if self.growing and not self.growing[0].open:
-            self.finished.append(self.growing.pop(0))
+        for tree, found in zip(self.growing, findings, strict=True):
+            tree.absorb(found, layout)
+        if self.growing and not self.growing[0].outline.open:
+            self.finished.append(self.growing.pop(0).outline)
         if len(self.growing) < min(self.settings.overlap, self.settings.rounds - len(self.finished)):
             self.growing.append(Tree(self.settings, self.n_rows, self.unit))
 

@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Protocol
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.ml.boosting.fitting import boost
+from flatworth.ml.boosting.model import BoostedTrees
 from flatworth.ml.boosting.trees import Boosting
-from flatworth.ml.preprocessing import FEATURE_VECTOR, LABEL, FeatureSpec, Preprocessing, learn_preprocessing
+from flatworth.ml.preprocessing import (
+    FEATURE_VECTOR,
+    LABEL,
+    PREDICTION,
+    FeatureSpec,
+    Preprocessing,
+    learn_preprocessing,
+)
 from flatworth.operators.splitting import SEED
-from flatworth.runtime import checkpoint, partitions_for
+from flatworth.runtime import checkpoint, partitions_for, require_driver_memory
 
 MIN_PARTITION_ROWS = 5_000
-# From fewer rows Spark may draw an empty bootstrap sample, whose tree then predicts 0.
-MIN_BOOTSTRAP_ROWS = 20
-# The deepest tree that Spark grows, and about as many leaves as a model can have and still be broadcast.
+# The deepest tree that Spark grows, and about what a leaf and its parent take while it does.
 MAX_DEPTH = 30
-MAX_FOREST_LEAVES = 1_000_000
+BYTES_PER_LEAF = 500
+
+# Models whose predictions, times their weights, add up to the learner's.
+Parts = Iterator[tuple[float, Transformer]]
 
 
 class VectorLearner(Protocol):
-    """Settings from which a `pyspark.ml` estimator of `label` on `features` can be made."""
+    """Settings from which a `pyspark.ml` model of `label` on `features` can be made."""
 
-    def estimator(self, n_rows: int, seed: int) -> Estimator:
-        """A fresh estimator for that many rows."""
+    def fit(self, vectors: DataFrame, n_rows: int, seed: int) -> Parts:
+        """Fit the model one part after the other."""
 
 
 Learner = VectorLearner | Boosting
@@ -43,52 +55,88 @@ class Tree:
     min_leaf_rows: int = 10
     bins: int = 255
 
-    def estimator(self, n_rows: int, seed: int) -> DecisionTreeRegressor:
-        return DecisionTreeRegressor(
-            maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, maxBins=self.bins, seed=seed
-        )
+    def fit(self, vectors: DataFrame, n_rows: int, seed: int) -> Parts:
+        limits = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows, "maxBins": self.bins}
+        yield 1.0, DecisionTreeRegressor(seed=seed, **limits).fit(vectors)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of trees on full-size bootstrap samples, each free to use every feature at every split."""
+    """The mean of trees on full-size bootstrap samples, each free to use every feature at every split.
+
+    `trees_at_once` of them are grown together. Cross-validation holds no more than those in memory.
+    """
 
     trees: int = 80
     max_depth: int = 14
     min_leaf_rows: int = 5
     # A forest has very many small nodes, whose cost grows with the bins; finer ones gain it no accuracy.
     bins: int = 64
+    trees_at_once: int = 80
 
-    @classmethod
-    def fully_grown(cls, trees: int, n_rows: int) -> Forest:
-        """Trees grown down to single rows, or to the smallest leaves with which the model still fits in memory."""
-        return cls(trees, MAX_DEPTH, max(math.ceil(trees * n_rows / MAX_FOREST_LEAVES), 1))
-
-    def estimator(self, n_rows: int, seed: int) -> RandomForestRegressor:
+    def estimator(self, trees: int, seed: int) -> RandomForestRegressor:
+        """The estimator of so many of its trees."""
         return RandomForestRegressor(
-            numTrees=self.trees,
+            numTrees=trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             maxBins=self.bins,
-            bootstrap=n_rows >= MIN_BOOTSTRAP_ROWS,
+            bootstrap=True,
             cacheNodeIds=True,
             seed=seed,
         )
 
+    def fit(self, vectors: DataFrame, n_rows: int, seed: int) -> Parts:
+        """A tree whose sample came out empty adds 0 to every prediction, and another is grown in its place."""
+        lacking, most_leaves = self.trees, min(2**self.max_depth, n_rows // self.min_leaf_rows)
+        # Spark adds the partition's number to the seed of a sample, so the parts' seeds lie far apart.
+        seeds = count(seed, 2**24)
+        while lacking:
+            trees = min(lacking, self.trees_at_once)
+            require_driver_memory(vectors.sparkSession, trees * most_leaves * BYTES_PER_LEAF, f"{trees} trees at once")
+            part = self.estimator(trees, next(seeds)).fit(vectors)
+            lacking -= trees - _count_empty_trees(part, vectors)
+            yield trees / self.trees, part
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """Fitting rows as `features` and `label`, and the stages that turn other rows into the same."""
+
+    stages: list[Transformer]
+    vectors: DataFrame
+    n_rows: int
+
+    def fit(self, learner: VectorLearner, seed: int) -> PipelineModel:
+        """A model that takes the raw feature columns."""
+        weights, parts = zip(*learner.fit(self.vectors, self.n_rows, seed))
+        if len(parts) == 1:
+            return PipelineModel([*self.stages, *parts])
+        total = " + ".join(f"{weight!r}D * _part_{i}" for i, weight in enumerate(weights))
+        adding = SQLTransformer(statement=f"SELECT *, {total} AS {PREDICTION} FROM __THIS__")
+        numbered = (part.setPredictionCol(f"_part_{i}") for i, part in enumerate(parts))
+        return PipelineModel([*self.stages, *numbered, adding])
+
+    def fit_and_predict(self, learner: VectorLearner, seed: int, rows: DataFrame, label: str) -> DataFrame:
+        """The label and the `prediction` of other rows. Each part of the model is let go once it has predicted."""
+        totals = PipelineModel(self.stages).transform(rows).select(label, FEATURE_VECTOR, F.lit(0.0).alias("_total"))
+        for weight, part in learner.fit(self.vectors, self.n_rows, seed):
+            added = part.transform(totals).withColumn("_total", F.col("_total") + weight * F.col(PREDICTION))
+            totals = added.drop(PREDICTION) if weight == 1 else checkpoint(added.drop(PREDICTION))
+        return totals.select(label, F.col("_total").alias(PREDICTION))
+
 
 def fit_model(rows: DataFrame, spec: FeatureSpec, learner: Learner, seed: int = SEED) -> PipelineModel:
     """Learn preprocessing and model from `rows`, as one pipeline that takes the raw feature columns."""
     preprocessing = learn_preprocessing(rows, spec)
     if isinstance(learner, Boosting):
         return boost(rows, preprocessing, [learner]).model()
-    return fit_on_vectors(rows, preprocessing, learner, seed)
+    return prepare(rows, preprocessing).fit(learner, seed)
 
 
-def fit_on_vectors(
-    rows: DataFrame, preprocessing: Preprocessing, learner: VectorLearner, seed: int, side_by_side: int = 1
-) -> PipelineModel:
-    """Fit an estimator to the rows from which `preprocessing` was learned, as one of `side_by_side` fits.
+def prepare(rows: DataFrame, preprocessing: Preprocessing, side_by_side: int = 1) -> Prepared:
+    """Prepare the rows from which `preprocessing` was learned, for one of `side_by_side` fits.
 
     The rows are placed by their key, sorted and checkpointed. Bootstrap samples and split thresholds
     follow row order, so this makes a fit repeatable, also after an executor is lost. Sorting by the
@@ -103,4 +151,18 @@ def fit_on_vectors(
     plain = {"ml_attr": {"num_attrs": len(spec.numeric) + len(preprocessing.categories)}}
     columns = [F.col(FEATURE_VECTOR).alias(FEATURE_VECTOR, metadata=plain), F.col(spec.label).alias(LABEL)]
     vectors = checkpoint(PipelineModel(stages).transform(arranged).select(*columns))
-    return PipelineModel([*stages, learner.estimator(preprocessing.n_rows, seed).fit(vectors)])
+    return Prepared(stages, vectors, preprocessing.n_rows)
+
+
+def known_categories(model: PipelineModel) -> list[str]:
+    """The categories that a fitted or loaded model of `fit_model` was trained on."""
+    first = model.stages[0]
+    if isinstance(first, BoostedTrees):
+        return list(first.bins().categories)
+    return list(first.labelsArray[0]) if isinstance(first, StringIndexerModel) else []
+
+
+def _count_empty_trees(forest: RandomForestRegressionModel, vectors: DataFrame) -> int:
+    anywhere = Vectors.sparse(forest.numFeatures, {})
+    n_zeros = sum(tree.numNodes == 1 and tree.predict(anywhere) == 0 for tree in forest.trees)
+    return n_zeros if n_zeros and not vectors.where(F.col(LABEL) != 0).isEmpty() else 0

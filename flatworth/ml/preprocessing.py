@@ -1,8 +1,7 @@
 """From feature columns to a model's input vector: mean imputation, standardization and one-hot encoding.
 
-The statistics for a whole table, or for every fold of a cross-validation at once, come from one
-pass. They are then frozen into stock `pyspark.ml` stages, so a saved model loads in any Spark
-application, with or without this library.
+The statistics are learned for a whole table, or for every fold of a cross-validation at once, and
+can be frozen into stock `pyspark.ml` stages. The categories stay a table until a model has to list them.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.functions.missing import quoted
+from flatworth.operators.lookup import computed
+from flatworth.runtime import require_driver_memory, run_concurrently
 
 FEATURE_VECTOR = "features"
 LABEL = "label"
 PREDICTION = "prediction"
-# Each category is one entry of every input vector, so their number must stay far below that of the rows.
-MAX_CATEGORIES = 20_000
+# About what a listed category takes on the driver, beside its name.
+BYTES_PER_CATEGORY = 200
 
 
 @dataclass(frozen=True)
@@ -46,17 +48,38 @@ class Scaling:
     n_null: int
     mean: float
     scale: float
+    varies: bool
+
+    def sql(self, name: str) -> str:
+        """The SQL expression of a column's standardized value."""
+        return f"coalesce(({number_sql(name)} - ({self.mean!r}D)) / {self.scale!r}D, 0D)"
 
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """What was learned from `n_rows` fitting rows. Categories are in code point order."""
+    """What was learned from `n_rows` fitting rows, those outside the fold `held_out`.
+
+    `vocabulary` has each `category` of all folds, with its `only_fold` if it occurs in just one.
+    """
 
     spec: FeatureSpec
     n_rows: int
     label: Scaling
     scalings: dict[str, Scaling]
-    categories: tuple[str, ...]
+    vocabulary: DataFrame
+    held_out: int
+
+    def known(self) -> DataFrame:
+        """Each `category` of the fitting rows."""
+        return self.vocabulary.where(f"only_fold IS DISTINCT FROM {self.held_out}").select("category")
+
+    @cached_property
+    def categories(self) -> tuple[str, ...]:
+        """The categories in code point order, for a model that lists them."""
+        if not self.vocabulary.isLocal():
+            n_bytes = self.known().agg(F.sum(F.octet_length("category") + BYTES_PER_CATEGORY)).first()[0] or 0
+            require_driver_memory(self.vocabulary.sparkSession, n_bytes, f"the values of {self.spec.category}")
+        return tuple(sorted(row.category for row in self.known().collect()))
 
     def require_rows(self) -> None:
         """Refuse to go on with a fit that has nothing to learn from."""
@@ -65,10 +88,7 @@ class Preprocessing:
 
     def standardized(self) -> dict[str, str]:
         """For each numeric feature, the SQL expression of its standardized value."""
-        return {
-            name: f"coalesce(({number_sql(name)} - ({scaling.mean!r}D)) / {scaling.scale!r}D, 0D)"
-            for name, scaling in self.scalings.items()
-        }
+        return {name: scaling.sql(name) for name, scaling in self.scalings.items()}
 
     def stages(self, spark: SparkSession) -> list[Transformer]:
         """Stages that add `features`: the standardized numbers, then one entry per category.
@@ -98,15 +118,29 @@ class Preprocessing:
         return PipelineModel(self.stages(rows.sparkSession)).transform(rows).select(*rows.columns, FEATURE_VECTOR)
 
 
+def learn_scalings(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Scaling]]:
+    """The number of rows, and the mean and population deviation of each column."""
+    n_rows, scalings = _pool(_summarize(rows, columns, F.lit(0)), len(columns))
+    return n_rows, dict(zip(columns, scalings))
+
+
 def learn_preprocessing(rows: DataFrame, spec: FeatureSpec) -> Preprocessing:
     """Learn means, population deviations and categories from all of `rows`."""
-    return _merge(_summarize(rows, spec, F.lit(0), 1), spec)
+    return learn_fold_preprocessing(rows, spec, F.lit(-1), 1)[0]
 
 
 def learn_fold_preprocessing(rows: DataFrame, spec: FeatureSpec, fold: Column, folds: int) -> list[Preprocessing]:
     """For each fold, what is learned from the rows outside it."""
-    cells = _summarize(rows, spec, fold, folds)
-    return [_merge([cell for cell in cells if cell.fold != held_out], spec) for held_out in range(folds)]
+    spark, columns = rows.sparkSession, (spec.label, *spec.numeric)
+    only_fold = F.when(F.min(fold) == F.max(fold), F.min(fold)).alias("only_fold")
+    values = rows.groupBy(F.col(quoted(spec.category)).alias("category")).agg(only_fold).dropna(subset="category")
+    cells, values = run_concurrently(spark, lambda: _summarize(rows, columns, fold), lambda: computed(values))
+
+    def outside(held_out: int) -> Preprocessing:
+        n_rows, (label, *numbers) = _pool([cell for cell in cells if cell.fold != held_out], len(columns))
+        return Preprocessing(spec, n_rows, label, dict(zip(spec.numeric, numbers)), values, held_out)
+
+    return [outside(held_out) for held_out in range(folds)]
 
 
 def predict(model: Transformer, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
@@ -114,47 +148,31 @@ def predict(model: Transformer, rows: DataFrame, name: str = PREDICTION) -> Data
     return model.transform(rows).select(*map(quoted, rows.columns), F.col(PREDICTION).alias(name))
 
 
-def known_categories(model: PipelineModel) -> list[str]:
-    """The categories that a fitted or loaded model was trained on."""
-    indexers = (stage for stage in model.stages if isinstance(stage, StringIndexerModel))
-    return [label for indexer in indexers for label in indexer.labelsArray[0]]
-
-
 def number_sql(name: str) -> str:
     """The SQL expression of a column as a double, with NaN as null."""
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
 
 
-def _summarize(rows: DataFrame, spec: FeatureSpec, fold: Column, folds: int) -> list[Row]:
-    """Count, mean, variance and range for each fold and `column`; for column 0, the label, also per category.
+def _summarize(rows: DataFrame, columns: Sequence[str], fold: Column) -> list[Row]:
+    """Count, mean, variance and range for each fold and numbered `column`.
 
     The columns are stacked because Spark's generated code for this many aggregates side by side
     would be too long for the JVM to compile.
     """
-    numbers = ", ".join(map(number_sql, (spec.label, *spec.numeric)))
-    stacked = rows.withColumn("fold", fold).selectExpr(
-        "fold", f"{quoted(spec.category)} AS category", f"posexplode(array({numbers})) AS (column, value)"
-    )
+    each = F.expr(f"posexplode(array({', '.join(map(number_sql, columns))})) AS (column, value)")
     moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    most_cells = folds * (MAX_CATEGORIES + 1 + len(spec.numeric))
-    cells = (
-        stacked.groupBy("fold", "column", F.expr("IF(column = 0, category, NULL) AS category"))
+    return (
+        rows.select(fold.alias("fold"), each)
+        .groupBy("fold", "column")
         .agg(F.count("*").alias("n_rows"), *(moment("value").alias(name) for name, moment in moments.items()))
-        .take(most_cells + 1)
+        .collect()
     )
-    if len({cell.category for cell in cells} - {None}) > MAX_CATEGORIES:
-        raise ValueError(f"{spec.category} has over {MAX_CATEGORIES} values; fold the rare ones before training")
-    return cells
 
 
-def _merge(cells: Sequence[Row], spec: FeatureSpec) -> Preprocessing:
+def _pool(cells: Sequence[Row], n_columns: int) -> tuple[int, list[Scaling]]:
     n_rows = sum(cell.n_rows for cell in cells if cell.column == 0)
-    label, *numbers = (
-        _scaling([cell for cell in cells if cell.column == column and cell.n], n_rows)
-        for column in range(1 + len(spec.numeric))
-    )
-    categories = tuple(sorted({cell.category for cell in cells} - {None}))
-    return Preprocessing(spec, n_rows, label, dict(zip(spec.numeric, numbers)), categories)
+    parts = ([cell for cell in cells if cell.column == column and cell.n] for column in range(n_columns))
+    return n_rows, [_scaling(part, n_rows) for part in parts]
 
 
 def _scaling(parts: Sequence[Row], n_rows: int) -> Scaling:
@@ -162,7 +180,7 @@ def _scaling(parts: Sequence[Row], n_rows: int) -> Scaling:
     n = sum(part.n for part in parts)
     low, high = min((part.low for part in parts), default=0.0), max((part.high for part in parts), default=0.0)
     if low == high:
-        return Scaling(n_rows - n, low, 1.0)
+        return Scaling(n_rows - n, low, 1.0, False)
     mean = math.fsum(part.n * part.mean for part in parts) / n
     squares = math.fsum(part.n * (part.variance + (part.mean - mean) ** 2) for part in parts)
-    return Scaling(n_rows - n, mean, math.sqrt(squares / n_rows) or 1.0)
+    return Scaling(n_rows - n, mean, math.sqrt(squares / n_rows) or 1.0, True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from flatworth.ml.boosting.trees import Boosting
-from flatworth.ml.learners import Forest, Tree
+from flatworth.ml.learners import MAX_DEPTH, Forest, Tree
 from flatworth.ml.ridge import Ridge
 from flatworth.ml.search import SearchSpace
 from flatworth.ml.support_vectors import SupportVectors
@@ -27,7 +27,7 @@ class Recipe:
     search_folds: int = 3
     tuned: Boosting = TUNED
     patience: int = 10
-    fully_grown_trees: int = 20
+    full_forest: Forest = Forest(max_depth=MAX_DEPTH, min_leaf_rows=1, trees_at_once=20)
     support_vectors: SupportVectors = SupportVectors()
 
 

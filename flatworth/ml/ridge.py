@@ -1,23 +1,34 @@
 """The linear baseline: ridge regression from aggregated sums of products.
 
 It minimizes the sum of squared errors plus `penalty` times the sum of squared weights, with a free
-intercept. The sums are taken per fold and category, so one aggregation serves all folds of a
-cross-validation, where `LinearRegression` would read the rows twice for each. What is left to
-solve is one equation per numeric feature, however many rows and categories there are.
+intercept. Each row becomes a vector: 1, its centred features and label, and which features it has.
+Imputing and standardizing are linear in that vector, so one pass that sums its products per fold,
+and the vector itself per fold and category, serves all folds of a cross-validation.
+
+Given the other weights, a category's best offset is the sum of its residuals over n + penalty.
+Putting that back in leaves one equation per numeric feature, however many rows and categories there
+are. The categories' sums and offsets are tables, which are fetched only if they are small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatworth.functions.arrays import as_matrix, from_matrix, sum_arrays
 from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, Preprocessing, learn_preprocessing, number_sql
-from flatworth.operators.correlation import cross_products
-from flatworth.runtime import local_table
+from flatworth.operators.lookup import computed, lookup_table
+from flatworth.runtime import Batches, local_table, map_batches
+
+CELLS_PER_TASK = 100_000
+# The fold of the rows of a plain fit, whose one model holds out fold 0.
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -28,124 +39,140 @@ class Ridge:
 
 
 @dataclass(frozen=True)
-class RidgeModel:
-    """An intercept, one weight per standardized numeric feature and one offset per known category."""
+class Line:
+    """An intercept and one weight per standardized numeric feature."""
 
     preprocessing: Preprocessing
     intercept: float
     weights: dict[str, float]
-    offsets: dict[str, float]
 
-    def terms(self) -> dict[str, float]:
-        """All coefficients by name."""
-        category = self.preprocessing.spec.category
-        offsets = {f"{category}={value}": offset for value, offset in self.offsets.items()}
-        return {"intercept": self.intercept, **self.weights, **offsets}
+    def sql(self) -> str:
+        """The expression of its value."""
+        terms = (f"{self.weights[name]!r}D * {value}" for name, value in self.preprocessing.standardized().items())
+        return " + ".join([f"{self.intercept!r}D", *terms])
+
+
+@dataclass(frozen=True)
+class RidgeModel:
+    """A line for each held-out fold, and a table with the `_offset` of each `_fold` and known `_category`."""
+
+    spec: FeatureSpec
+    lines: dict[int, Line]
+    offsets: DataFrame
+
+    def terms(self, fold: int = 0) -> DataFrame:
+        """All coefficients, as `term` and `weight`."""
+        numeric = {"intercept": self.lines[fold].intercept, **self.lines[fold].weights}
+        name = F.concat(F.lit(f"{self.spec.category}="), "_category")
+        categories = self.offsets.where(F.col("_fold") == fold).select(name, "_offset")
+        return local_table(self.offsets.sparkSession, numeric.items(), "term string, weight double").union(categories)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows with their `prediction`."""
-        return predict_by_fold(rows.withColumn("_fold", F.lit(0)), {0: self}, "_fold").drop("_fold")
+    def transform(self, rows: DataFrame, fold: str = "0") -> DataFrame:
+        """The rows with the `prediction` of the line that the SQL expression `fold` picks; null if there is none."""
+        matches = [F.expr(fold) == F.col("_fold"), F.col(self.spec.category) == F.col("_category")]
+        cases = " ".join(f"WHEN {number} THEN {line.sql()}" for number, line in self.lines.items())
+        prediction = F.expr(f"CASE {fold} {cases} END + coalesce(_offset, 0D)")
+        return rows.join(self.offsets, matches, "left").withColumn(PREDICTION, prediction).drop(*self.offsets.columns)
 
 
 def fit_ridge(rows: DataFrame, spec: FeatureSpec, ridge: Ridge) -> RidgeModel:
     """Learn preprocessing and weights from all of `rows`."""
     preprocessing = learn_preprocessing(rows, spec)
     preprocessing.require_rows()
-    return _solve(_sum_cells(rows, preprocessing, F.lit(0)), preprocessing, preprocessing, ridge.penalty)
-
-
-def fit_ridge_folds(
-    rows: DataFrame, fold: str, preprocessing: Mapping[int, Preprocessing], ridge: Ridge
-) -> dict[int, RidgeModel]:
-    """For each given fold, the model of the rows outside it, under that fold's own preprocessing."""
-    if not preprocessing:
-        return {}
-    origin = next(iter(preprocessing.values()))
-    cells = _sum_cells(rows, origin, F.col(fold))
-    return {
-        held_out: _solve([cell for cell in cells if cell.fold != held_out], origin, learned, ridge.penalty)
-        for held_out, learned in preprocessing.items()
-    }
-
-
-def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel], fold: str) -> DataFrame:
-    """Add the `prediction` of each row's own fold's model, in one pass; null where there is none."""
-    if not models:
-        return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-    spec = next(iter(models.values())).preprocessing.spec
-
-    def of_own_fold(pick: Callable[[RidgeModel], float]) -> str:
-        values = (f"{pick(models[number])!r}D" if number in models else "NULL" for number in range(max(models) + 1))
-        return f"get(array({', '.join(values)}), {fold})"
-
-    def term(name: str) -> str:
-        mean = of_own_fold(lambda model: model.preprocessing.scalings[name].mean)
-        slope = of_own_fold(lambda model: model.weights[name] / model.preprocessing.scalings[name].scale)
-        return f"{slope} * coalesce({number_sql(name)} - {mean}, 0D)"
-
-    lines = [(number, *offset) for number, model in models.items() for offset in model.offsets.items()]
-    offsets = local_table(rows.sparkSession, lines, "_model int, _value string, _offset double")
-    joined = rows.join(offsets, [F.col(fold) == F.col("_model"), F.col(spec.category) == F.col("_value")], "left")
-    terms = [of_own_fold(lambda model: model.intercept), "coalesce(_offset, 0D)", *map(term, spec.numeric)]
-    return joined.withColumn(PREDICTION, F.expr(" + ".join(terms))).drop(*offsets.columns)
-
-
-def _means(preprocessing: Preprocessing) -> dict[str, float]:
-    means = {name: scaling.mean for name, scaling in preprocessing.scalings.items()}
-    return means | {preprocessing.spec.label: preprocessing.label.mean}
-
-
-def _sum_cells(rows: DataFrame, origin: Preprocessing, fold: Column) -> list[Row]:
-    """Sums around the means of `origin`, per fold, category and pattern of missing values."""
-    centres = _means(origin)
-    narrow = rows.select(fold.alias("fold"), F.col(origin.spec.category).alias("category"), *centres)
-    return cross_products(narrow, centres, ["fold", "category"]).collect()
-
-
-def _solve(cells: Sequence[Row], origin: Preprocessing, learned: Preprocessing, penalty: float) -> RidgeModel:
-    """Solve the normal equations after eliminating the category offsets.
-
-    Given the other weights, a category's best offset is its mean residual times n / (n + penalty).
-    Putting that back in leaves the scatter within categories, plus each category's mean at a small weight.
-    """
-    counts = np.array([cell.n for cell in cells], dtype=float)
-    cell_means, scatter = _standardized_moments(cells, origin, learned)
-
-    # Rows with a null category form one more group, which gets no offset.
-    slots = {value: slot for slot, value in enumerate((*learned.categories, None))}
-    group = np.array([slots[cell.category] for cell in cells])
-    sizes = np.bincount(group, counts, len(slots))
-    means = np.zeros((len(slots), cell_means.shape[1]))
-    np.add.at(means, group, cell_means * (counts / sizes[group])[:, None])
-    absorbed = np.append(sizes[:-1] / (sizes[:-1] + penalty), 0.0)
-    remaining = np.append(penalty * absorbed[:-1], sizes[-1])
-
-    # From here on the order is: intercept, numeric features, label.
-    gaps = cell_means - means[group]
-    means = np.insert(means, 0, 1.0, axis=1)
-    moments = np.pad(scatter + (gaps.T * counts) @ gaps, (1, 0)) + (means.T * remaining) @ means
-    penalties = np.diag([0.0] + [penalty] * len(learned.scalings))
-    solution = np.linalg.solve(moments[:-1, :-1] + penalties, moments[:-1, -1])
-    offsets = absorbed * (means[:, -1] - means[:, :-1] @ solution)
-    return RidgeModel(
-        learned,
-        intercept=float(solution[0]) + learned.label.mean,
-        weights=dict(zip(learned.scalings, solution[1:].tolist())),
-        offsets=dict(zip(learned.categories, offsets.tolist())),
-    )
-
-
-def _standardized_moments(
-    cells: Sequence[Row], origin: Preprocessing, learned: Preprocessing
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's mean and the scatter within all cells, of the standardized features and the centred label."""
-    counts = np.array([[cell.n] for cell in cells], dtype=float)
-    sums = np.array([cell.sums for cell in cells])
-    shift = np.array([*_means(origin).values()]) - np.array([*_means(learned).values()])
-    scale = np.array([scaling.scale for scaling in learned.scalings.values()] + [1.0])
-
-    products = np.zeros((len(scale), len(scale)))
-    products[np.triu_indices(len(scale))] = np.sum([cell.products for cell in cells], axis=0)
-    products += np.triu(products, 1).T
-    means = np.array([cell.present for cell in cells]) * (sums / counts + shift) / scale
-    return means, (products - sums.T @ (sums / counts)) / np.outer(scale, scale)
+    return fit_ridge_folds(rows, F.lit(NO_FOLD), {0: preprocessing}, ridge)
+
+
+def fit_ridge_folds(rows: DataFrame, fold: Column, learned: Mapping[int, Preprocessing], ridge: Ridge) -> RidgeModel:
+    """For each of at least one fold, the line of the rows outside it, under that fold's own preprocessing."""
+    origin, folds, penalty = next(iter(learned.values())), list(learned), ridge.penalty
+    sums = computed(_sum_vectors(rows, origin, fold))
+
+    def unexplained(cells: pa.Table) -> pa.Table:
+        """The products outside each fold, less what the offsets of these categories take up."""
+        products = cells.filter(cells["category"].is_null()).to_pylist()
+        moments = [
+            sum(np.array(cell["sums"]) for cell in products if cell["fold"] != held_out)
+            - (vectors.T / (vectors[:, 0] + penalty) @ vectors).ravel()
+            for held_out, _, vectors in _outside_each_fold(cells, folds, width)
+        ]
+        return pa.table({"fold": folds, "sums": from_matrix(np.array(moments))})
+
+    width = 2 * len(origin.scalings) + 2
+    parts = _by_category(sums, unexplained, "fold bigint, sums array<double>")
+    moments = dict((parts if parts.isLocal() else parts.groupBy("fold").agg(sum_arrays("sums"))).collect())
+    solved = {n: _solve(np.reshape(moments[n], (width, -1)), origin, learned[n], penalty) for n in folds}
+    to_residual = {number: vector for number, (_, vector) in solved.items()}
+
+    def offsets(cells: pa.Table) -> pa.Table:
+        return pa.concat_tables(
+            pa.table(
+                [np.full(len(names), held_out), names, vectors @ to_residual[held_out] / (vectors[:, 0] + penalty)],
+                ["_fold", "_category", "_offset"],
+            )
+            for held_out, names, vectors in _outside_each_fold(cells, folds, width)
+        )
+
+    table = lookup_table(_by_category(sums, offsets, "_fold bigint, _category string, _offset double"))
+    return RidgeModel(origin.spec, {number: line for number, (line, _) in solved.items()}, table)
+
+
+def _sum_vectors(rows: DataFrame, origin: Preprocessing, fold: Column) -> DataFrame:
+    """The `sums` of the rows' vectors per `fold` and `category`; under a null category, those of their products."""
+    spec = origin.spec
+    centres = np.array([scaling.mean for scaling in (*origin.scalings.values(), origin.label)])
+
+    def sum_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            folds, numbers = batch["fold"].to_numpy(), as_matrix(batch["numbers"])
+            present = ~np.isnan(numbers)
+            vectors = np.column_stack([np.ones(len(batch)), np.where(present, numbers - centres, 0), present[:, :-1]])
+            for number in np.unique(folds):
+                own, names = vectors[folds == number], batch["category"].filter(folds == number).dictionary_encode()
+                codes, n_names = names.indices.fill_null(len(names.dictionary)).to_numpy(), len(names.dictionary)
+                totals = np.array([np.bincount(codes, column)[:n_names] for column in own.T]).T
+                products = np.einsum("ri,rj->ij", own, own).reshape(1, -1)
+                for keys, values in ((names.dictionary, totals), (pa.nulls(1, pa.string()), products)):
+                    columns = {"fold": np.full(len(keys), number), "category": keys, "sums": from_matrix(values)}
+                    yield pa.record_batch(columns)
+
+    numbers = F.expr(f"array({', '.join(map(number_sql, (*spec.numeric, spec.label)))}) AS numbers")
+    narrow = rows.select(fold.cast("bigint").alias("fold"), F.col(spec.category).alias("category"), numbers)
+    partial = map_batches(narrow, sum_batches, "fold bigint, category string, sums array<double>")
+    return partial.groupBy("fold", "category").agg(sum_arrays("sums"))
+
+
+def _by_category(sums: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to the sums: at once if they have been fetched, else in tasks that get whole categories."""
+    if sums.isLocal():
+        return sums.sparkSession.createDataFrame(function(sums.toArrow()), schema)
+    share = F.pmod(F.xxhash64("category"), F.lit(math.ceil(sums.count() / CELLS_PER_TASK)))
+    return sums.groupBy(share).applyInArrow(function, schema)
+
+
+def _outside_each_fold(cells: pa.Table, folds: Iterable[int], width: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """Each fold with the categories that have rows outside it, and the summed vectors of those rows."""
+    cells = cells.drop_null()
+    names = cells["category"].combine_chunks().dictionary_encode()
+    vectors = cells["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    for held_out in folds:
+        totals, is_outside = np.zeros((len(names.dictionary), width)), cells["fold"].to_numpy() != held_out
+        np.add.at(totals, names.indices.to_numpy()[is_outside], vectors[is_outside])
+        yield held_out, names.dictionary.filter(totals[:, 0] > 0), totals[totals[:, 0] > 0]
+
+
+def _solve(
+    moments: np.ndarray, origin: Preprocessing, learned: Preprocessing, penalty: float
+) -> tuple[Line, np.ndarray]:
+    """The line, and the factors that turn a row's vector into its residual."""
+    n = len(learned.scalings)
+    centres, means = (np.array([scaling.mean for scaling in side.scalings.values()]) for side in (origin, learned))
+    scales = np.array([scaling.scale for scaling in learned.scalings.values()])
+    # From a row's vector to 1, its standardized features and its centred label.
+    prepare = np.eye(n + 2, len(moments))
+    prepare[1:-1, n + 2 :] = np.diag(centres - means)
+    prepare[1:-1] /= scales[:, None]
+
+    prepared = prepare @ moments @ prepare.T
+    solution = np.linalg.solve(prepared[:-1, :-1] + np.diag([0.0] + [penalty] * n), prepared[:-1, -1])
+    line = Line(learned, float(solution[0]) + origin.label.mean, dict(zip(learned.scalings, solution[1:].tolist())))
+    return line, np.append(-solution, 1) @ prepare

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import fmean
+from statistics import fmean, pstdev
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,8 @@ from flatworth.runtime import local_table
 
 RESULTS_SCHEMA = """
     candidate int, learning_rate double, rounds int, max_leaves int, min_leaf_rows int, l2 double, max_depth int,
-    n_train bigint, cv_rmse double
+    n_train bigint, cv_rmse double, rmse_std double,
+    folds array<struct<fold: int, n_fit: bigint, n_held: bigint, rmse: double, seconds: double>>
 """
 
 
@@ -53,13 +54,14 @@ class SearchSpace:
 
 
 def rank_candidates(folds: Folds, candidates: Sequence[Boosting]) -> DataFrame:
-    """Each candidate's number and settings, with its mean RMSE over the folds and its rank."""
+    """Each candidate's number and settings, the mean and deviation of its RMSE, its `folds` and its rank."""
     if not folds.usable:
         raise ValueError("there are too few rows to cross-validate")
-    errors = [fmean(score.rmse for score in scores) for scores in folds.score_boosting(candidates)]
-    lines = [
-        (number, c.learning_rate, c.rounds, c.max_leaves, c.min_leaf_rows, c.l2, c.max_depth, folds.n_rows, error)
-        for number, (c, error) in enumerate(zip(candidates, errors))
-    ]
+    lines = []
+    for number, (c, fits) in enumerate(zip(candidates, folds.score_boosting(candidates))):
+        settings = c.learning_rate, c.rounds, c.max_leaves, c.min_leaf_rows, c.l2, c.max_depth
+        errors = [score.rmse for score, _ in fits]
+        details = [(score.fold, score.n_fit, score.n_held, score.rmse, seconds) for score, seconds in fits]
+        lines.append((number, *settings, folds.n_rows, fmean(errors), pstdev(errors), details))
     results = local_table(folds.rows.sparkSession, lines, RESULTS_SCHEMA)
-    return results.withColumn("rank", F.rank().over(Window.orderBy("cv_rmse")))
+    return results.withColumn("rank", F.rank().over(Window.orderBy("cv_rmse"))).orderBy("rank", "candidate")

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatworth.ml.learners import Parts
 from flatworth.ml.preprocessing import FEATURE_VECTOR, LABEL, PREDICTION
 
 
@@ -31,8 +32,25 @@ class SupportVectors:
     penalty: float = 1e-4
     passes: int = 150
 
-    def estimator(self, n_rows: int, seed: int) -> Estimator:
-        return _SupportVectorRegression(self, seed)
+    def fit(self, vectors: DataFrame, n_rows: int, seed: int) -> Parts:
+        random = np.random.RandomState(seed)
+        width = F.max(F.size(vector_to_array(F.col(FEATURE_VECTOR))))
+        n_features, mean, deviation = vectors.agg(width, F.avg(LABEL), F.stddev_pop(LABEL)).first()
+        waves = _Waves(
+            random.normal(0, np.sqrt(2 * self.gamma), (n_features, self.waves)),
+            random.uniform(0, 2 * np.pi, self.waves),
+        )
+
+        height = (F.col(LABEL) - mean) / (deviation or 1.0) + self.shift * (2 * F.col("is_up") - 1)
+        shifted = (
+            vectors.withColumn("lifted", waves.lift())
+            .withColumn("is_up", F.explode(F.lit([0, 1])))
+            .select(array_to_vector(F.concat("lifted", F.array(height))).alias(FEATURE_VECTOR), "is_up")
+        )
+        plane = LinearSVC(labelCol="is_up", regParam=self.penalty, maxIter=self.passes).fit(shifted)
+        *weights, height_weight = plane.coefficients.toArray().tolist()
+        to_label = -deviation / height_weight
+        yield 1.0, _SupportVectorModel(waves, [w * to_label for w in weights], mean + plane.intercept * to_label)
 
 
 @dataclass(frozen=True)
@@ -53,32 +71,6 @@ class _Waves:
         return lifted(vector_to_array(F.col(FEATURE_VECTOR)))
 
 
-class _SupportVectorRegression(Estimator):
-    def __init__(self, settings: SupportVectors, seed: int) -> None:
-        super().__init__()
-        self.settings, self.seed = settings, seed
-
-    def _fit(self, dataset: DataFrame) -> Model:
-        settings, random = self.settings, np.random.RandomState(self.seed)
-        width = F.max(F.size(vector_to_array(F.col(FEATURE_VECTOR))))
-        n_features, mean, deviation = dataset.agg(width, F.avg(LABEL), F.stddev_pop(LABEL)).first()
-        waves = _Waves(
-            random.normal(0, np.sqrt(2 * settings.gamma), (n_features, settings.waves)),
-            random.uniform(0, 2 * np.pi, settings.waves),
-        )
-
-        height = (F.col(LABEL) - mean) / (deviation or 1.0) + settings.shift * (2 * F.col("is_up") - 1)
-        shifted = (
-            dataset.withColumn("lifted", waves.lift())
-            .withColumn("is_up", F.explode(F.lit([0, 1])))
-            .select(array_to_vector(F.concat("lifted", F.array(height))).alias(FEATURE_VECTOR), "is_up")
-        )
-        plane = LinearSVC(labelCol="is_up", regParam=settings.penalty, maxIter=settings.passes).fit(shifted)
-        *weights, height_weight = plane.coefficients.toArray().tolist()
-        to_label = -deviation / height_weight
-        return _SupportVectorModel(waves, [w * to_label for w in weights], mean + plane.intercept * to_label)
-
-
 class _SupportVectorModel(Model):
     def __init__(self, waves: _Waves, weights: list[float], intercept: float) -> None:
         super().__init__()

@@ -9,7 +9,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.listings.cleaning import POLICY, cleaning
+from flatworth.listings.cleaning import POLICY, CleaningPolicy, cleaning
 from flatworth.listings.parsing import RAW_COLUMNS, parse_listings
 from flatworth.listings.terms import FLAGS, OTHER_DISTRICT
 from flatworth.operators.audit import missing_counts
@@ -28,14 +28,16 @@ CLEAN_TABLE = "apartments"
 CLEANING_LOG = "cleaning_log"
 
 
-def publish_clean_table(store: Store, raw: DataFrame, carry: Sequence[str] = ("row_id",)) -> DataFrame:
+def publish_clean_table(
+    store: Store, raw: DataFrame, carry: Sequence[str] = ("row_id",), policy: CleaningPolicy = POLICY
+) -> DataFrame:
     """Clean `raw`, store the result and its log, and return the stored table.
 
     The log has one row per step; each also carries the raw row count, the final shape and the
     nulls left per column.
     """
     require_columns(raw, SCHEMAS["raw_listings"], [*carry, *RAW_COLUMNS])
-    with cleaning(raw) as run:
+    with cleaning(raw, policy) as run:
         clean, funnel = store.write(CLEAN_TABLE, run.apartments(carry)), run.funnel()
 
     counts = missing_counts(clean).collect()
@@ -51,27 +53,31 @@ def publish_clean_table(store: Store, raw: DataFrame, carry: Sequence[str] = ("r
     return clean
 
 
-def clean_apartments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_apartments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: CleaningPolicy = POLICY
+) -> DataFrame:
     """Turn raw listings into the apartment table of 15 features and price.
 
     Stores `apartments` and `cleaning_log`.
     """
-    return publish_clean_table(Store(spark, out_dir), read_table(spark, data_dir, "raw_listings"))
+    return publish_clean_table(Store(spark, out_dir), read_table(spark, data_dir, "raw_listings"), policy=policy)
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
     """Rows going in, dropped and left at each cleaning step, with the price limits used."""
-    with cleaning(read_table(spark, data_dir, "raw_listings")) as run:
+    with cleaning(read_table(spark, data_dir, "raw_listings"), policy) as run:
         return run.funnel()
 
 
-def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rejected_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: CleaningPolicy = POLICY
+) -> DataFrame:
     """Quarantine every row that cleaning drops, with the first rule it broke.
 
     Stores `rejected_listings` with all raw columns.
     """
     raw = read_table(spark, data_dir, "raw_listings")
-    with cleaning(raw) as run:
+    with cleaning(raw, policy) as run:
         rejected = run.rejected().select(*raw.columns, "reason")
     return Store(spark, out_dir).write("rejected_listings", rejected).select("row_id", "estate_id", "reason")
 
@@ -82,23 +88,23 @@ def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("row_id", "area_m2", "floor", "total_floors", "price_per_m2", *FLAGS)
 
 
-def parsed_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_field_summary(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
     """Area, floors and rooms of apartments before any filter, to see which sanity limits are needed."""
     fields = ["area_m2", "floor", "total_floors", "rooms"]
-    with cached(_parsed_apartments(spark, data_dir).select(*fields)) as parsed:
+    with cached(_parsed_apartments(spark, data_dir, policy).select(*fields)) as parsed:
         return computed(describe(parsed, fields))
 
 
-def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_violation_counts(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
     """How many apartments break each required-field and sanity rule, and how many break only that one."""
-    counts = violation_counts(_parsed_apartments(spark, data_dir), POLICY.detailed_rules(), "row_id")
+    counts = violation_counts(_parsed_apartments(spark, data_dir, policy), policy.detailed_rules(), "row_id")
     return counts.withColumnRenamed("first_key", "first_row_id")
 
 
-def fold_rare_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_rare_locations(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
     """The lookup from location to district: frequent locations keep their name, rare ones share one."""
-    apartments = read_table(spark, data_dir, "raw_listings").where(POLICY.in_scope())
-    frequent = F.col("n") >= POLICY.min_district_rows
+    apartments = read_table(spark, data_dir, "raw_listings").where(policy.in_scope())
+    frequent = F.col("n") >= policy.min_district_rows
     district = F.when(frequent, F.col("location")).otherwise(OTHER_DISTRICT)
     locations = computed(value_counts(apartments, "location")).withColumns(
         {"frequent": frequent, "district": district}
@@ -114,29 +120,29 @@ def fold_rare_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trim_outliers_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_outliers_by_district(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
     """Mark price-per-square-metre outliers within each district, so that no area is cut for being dear."""
     usable = (
-        _parsed_apartments(spark, data_dir)
+        _parsed_apartments(spark, data_dir, policy)
         .dropna(subset=["price", "location"])
-        .where(F.col("area_m2").between(*POLICY.area_m2))
+        .where(F.col("area_m2").between(*policy.area_m2))
     )
     priced = checkpoint(usable.select("row_id", "location", "price_per_m2"))
-    districts = frequent_values(priced, "location", POLICY.min_district_rows)
+    districts = frequent_values(priced, "location", policy.min_district_rows)
     located = fold_values(priced, "district", "location", districts, OTHER_DISTRICT)
     return with_quantile_cuts(
-        located.select("row_id", "district", "price_per_m2"), "price_per_m2", *POLICY.ratio_quantiles, by=["district"]
+        located.select("row_id", "district", "price_per_m2"), "price_per_m2", *policy.ratio_quantiles, by=["district"]
     )
 
 
-def approx_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_trim(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
     """The two price trims with sketched limits, which take one pass each however large the export is."""
-    policy = replace(POLICY, exact_quantiles=False)
+    policy = replace(policy, exact_quantiles=False)
     with cleaning(read_table(spark, data_dir, "raw_listings"), policy) as run:
         limits = [F.lit(limit).cast("double").alias(name) for name, limit in asdict(run.limits).items()]
         kept = first_broken(run.limits.rules()).isNull()
         return policy.plausible(run.parsed).select("row_id", "area_m2", "price", *limits, kept.alias("kept"))
 
 
-def _parsed_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_listings(read_table(spark, data_dir, "raw_listings").where(POLICY.in_scope()))
+def _parsed_apartments(spark: SparkSession, data_dir: str, policy: CleaningPolicy) -> DataFrame:
+    return parse_listings(read_table(spark, data_dir, "raw_listings").where(policy.in_scope()))

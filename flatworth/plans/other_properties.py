@@ -83,6 +83,6 @@ def _fit_price_model(train: DataFrame, learner: Learner, seed: int) -> PipelineM
     locations = frequent_values(train, "location", POLICY.min_district_rows)
     labelled = train.withColumn(PRICE_PER_SIZE.label, F.log("price_per_size"))
     rows = fold_values(labelled, "location", "location", locations, None)
-    *preparation, trees = fit_model(rows, PRICE_PER_SIZE, learner, seed).stages
-    to_price = SQLTransformer(statement=f"SELECT *, size * exp(_log_estimate) AS {PREDICTION} FROM __THIS__")
-    return PipelineModel([*preparation, trees.setPredictionCol("_log_estimate"), to_price])
+    price = f"size * exp({PREDICTION}) AS {PREDICTION}"
+    to_price = SQLTransformer(statement=f"SELECT * EXCEPT ({PREDICTION}), {price} FROM __THIS__")
+    return PipelineModel([*fit_model(rows, PRICE_PER_SIZE, learner, seed).stages, to_price])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.listings.terms import APARTMENT_PRICE
-from flatworth.ml.preprocessing import FEATURE_VECTOR, learn_preprocessing
+from flatworth.ml.preprocessing import FEATURE_VECTOR, learn_preprocessing, learn_scalings
 from flatworth.ml.recipe import RECIPE
 from flatworth.ml.validation import Folds
 from flatworth.operators.categories import with_one_hot
@@ -78,10 +78,9 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of all rows, standardized with statistics from the train rows alone."""
     apartments = apartments_with_split(spark, data_dir)
-    learned = learn_preprocessing(split_sides(apartments)[0], APARTMENT_PRICE)
-    return apartments.select(
-        "row_id", "split", *(F.expr(expression).alias(name) for name, expression in learned.standardized().items())
-    )
+    _, scalings = learn_scalings(split_sides(apartments)[0], APARTMENT_PRICE.numeric)
+    scaled = (f"{scaling.sql(name)} AS {name}" for name, scaling in scalings.items())
+    return apartments.selectExpr("row_id", "split", *scaled)
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +100,11 @@ def one_hot_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_preprocessing_stats(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The scaling statistics of each cross-validation fit, learned without its held-out fold."""
     train, _ = apartment_sides(spark, data_dir)
+    folds = Folds(train, APARTMENT_PRICE, RECIPE.comparison_folds, seed).preprocessing
+    n_districts = [learned.known().count() for learned in folds]
     lines = [
-        (fold, feature, learned.n_rows, scaling.n_null, scaling.mean, scaling.scale, len(learned.categories))
-        for fold, learned in enumerate(Folds(train, APARTMENT_PRICE, RECIPE.comparison_folds, seed).preprocessing)
+        (fold, feature, learned.n_rows, scaling.n_null, scaling.mean, scaling.scale, n_districts[fold])
+        for fold, learned in enumerate(folds)
         for feature, scaling in learned.scalings.items()
     ]
     schema = "fold int, feature string, n_fit bigint, n_null bigint, mean double, scale double, n_districts int"

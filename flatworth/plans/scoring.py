@@ -12,7 +12,8 @@ from flatworth.listings.cleaning import POLICY, to_apartments
 from flatworth.listings.parsing import parse_listings
 from flatworth.listings.terms import FEATURES
 from flatworth.listings.valuation import check_requests, estimate_prices, literal_listings, with_price_gap
-from flatworth.ml.preprocessing import known_categories, predict
+from flatworth.ml.learners import known_categories
+from flatworth.ml.preprocessing import predict
 from flatworth.ml.recipe import RECIPE, Recipe
 from flatworth.operators.categories import frequent_values
 from flatworth.operators.lookup import attach
@@ -44,9 +45,13 @@ def score_new_listings(
     out_dir: str | None = None,
     model_dir: str | None = None,
     recipe: Recipe = RECIPE,
+    listings: Iterable[Mapping[str, object]] | None = None,
 ) -> DataFrame:
-    """Give every valuation request an estimated market price. Stores `estimates`."""
-    requests = _distinct_requests(spark, data_dir)
+    """Give every valuation request an estimated market price. Stores `estimates`.
+
+    With `listings`, dictionaries of the 15 features, those are priced instead and numbered from 0.
+    """
+    requests = _distinct_requests(spark, data_dir) if listings is None else literal_listings(spark, listings)
     scored = estimate_prices(saved_model(spark, data_dir, model_dir, recipe), requests)
     estimates = scored.select("request_id", "scored", "known_district", "estimate")
     return Store(spark, out_dir).write("estimates", estimates)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flatworth.listings.terms import APARTMENT_PRICE
 from flatworth.ml.learners import fit_model
-from flatworth.ml.preprocessing import learn_preprocessing
+from flatworth.ml.preprocessing import learn_preprocessing, predict
 from flatworth.ml.recipe import RECIPE, Recipe
 from flatworth.operators.splitting import split_sides
 from flatworth.plans.cleaning import CLEAN_TABLE, CLEANING_LOG, publish_clean_table
@@ -60,7 +60,7 @@ def training_stages(data_dir: str, recipe: Recipe = RECIPE) -> list[Stage]:
 
     def evaluate(store: Store) -> None:
         _, rows = split_sides(stored_split(store))
-        publish_test_results(store, store.load_model(MODEL), rows)
+        publish_test_results(store, predict(store.load_model(MODEL), rows, "y_pred"))
 
     return [
         Stage("clean", (), (CLEAN_TABLE, CLEANING_LOG), clean),

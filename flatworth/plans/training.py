@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatworth.listings.terms import APARTMENT_PRICE
+from flatworth.listings.cleaning import POLICY, CleaningPolicy, clean_listings
+from flatworth.listings.terms import APARTMENT_PRICE, FEATURES, NUMERIC_FEATURES
 from flatworth.ml.boosting.fitting import boost
-from flatworth.ml.learners import Forest, Learner, fit_model
+from flatworth.ml.learners import Learner, fit_model
+from flatworth.ml.linear import fit_linear
 from flatworth.ml.preprocessing import learn_preprocessing, predict
 from flatworth.ml.recipe import RECIPE, Recipe
 from flatworth.ml.ridge import fit_ridge
 from flatworth.ml.search import rank_candidates
 from flatworth.ml.validation import SCORE_SCHEMA, Folds, leaderboard
-from flatworth.operators.splitting import SEED, fold_of, split_sides
+from flatworth.operators.splitting import SEED, fold_of, split_sides, with_split
 from flatworth.plans.preparation import apartment_sides, apartments_with_split, publish_split
-from flatworth.runtime import local_table, run_concurrently
+from flatworth.runtime import checkpoint, local_table, run_concurrently
 from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
 
 MODEL = "model"
+CUSTOM_MODEL = "custom_model"
 
 
 def actual_and_predicted(model: Transformer, apartments: DataFrame, *carry: str) -> DataFrame:
@@ -37,13 +41,17 @@ def publish_leaderboard(store: Store, train: DataFrame, seed: int, recipe: Recip
     return store.write("leaderboard", leaderboard(folds, learners))
 
 
+def publish_candidates(store: Store, train: DataFrame, seed: int, recipe: Recipe) -> DataFrame:
+    """Cross-validate the candidates of a search, and store them in rank order with each fold's score and run time."""
+    folds = Folds(train, APARTMENT_PRICE, recipe.search_folds, seed)
+    return store.write("search_results", rank_candidates(folds, recipe.search.draw(seed)))
+
+
 def publish_search(store: Store, train: DataFrame, seed: int, recipe: Recipe) -> tuple[DataFrame, PipelineModel]:
     """Store the ranked candidates of a search, and return them with the best one refitted on all of `train`."""
-    candidates = recipe.search.draw(seed)
-    folds = Folds(train, APARTMENT_PRICE, recipe.search_folds, seed)
-    results = store.write("search_results", rank_candidates(folds, candidates))
+    results = publish_candidates(store, train, seed, recipe)
     best = results.orderBy("rank", "candidate").first()
-    return results, fit_model(train, APARTMENT_PRICE, candidates[best.candidate], seed)
+    return results, fit_model(train, APARTMENT_PRICE, recipe.search.draw(seed)[best.candidate], seed)
 
 
 def compare_models(
@@ -65,8 +73,7 @@ def heavy_model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED,
     """
     train, _ = apartment_sides(spark, data_dir)
     folds = Folds(train, APARTMENT_PRICE, recipe.comparison_folds, seed)
-    n_fit = max(learned.n_rows for learned in folds.preprocessing)
-    learners = {"full_forest": Forest.fully_grown(recipe.fully_grown_trees, n_fit), "svr": recipe.support_vectors}
+    learners = {"full_forest": recipe.full_forest, "svr": recipe.support_vectors}
     settings = local_table(spark, zip(learners, map(repr, learners.values())), "model string, settings string")
     return leaderboard(folds, learners).drop("n_folds", "seconds").join(settings, "model")
 
@@ -79,7 +86,45 @@ def tune_boosting(
     train, _ = apartment_sides(spark, data_dir)
     results, model = publish_search(store, train, seed, recipe)
     store.save_model(MODEL, model)
-    return results
+    return results.drop("rmse_std", "folds")
+
+
+def search_fold_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED, recipe: Recipe = RECIPE
+) -> DataFrame:
+    """The search of `tune_boosting` fold by fold, to tell a real winner from noise. Stores `search_results`.
+
+    `gap` is the RMSE above the winner's on the same fold. A candidate is `within_noise` if its mean is at
+    most one of the winner's deviations above the winner's.
+    """
+    results = publish_candidates(Store(spark, out_dir), apartment_sides(spark, data_dir)[0], seed, recipe)
+    winner = results.orderBy("rank", "candidate").first()
+    best = F.create_map(*(F.lit(value) for fit in winner.folds for value in (fit.fold, fit.rmse)))
+    fits = results.select("candidate", F.inline("folds"), "cv_rmse", "rmse_std", "rank").drop("seconds")
+    within_noise = F.col("cv_rmse") <= winner.cv_rmse + winner.rmse_std
+    return fits.withColumns({"gap": F.col("rmse") - best[F.col("fold")], "within_noise": within_noise})
+
+
+def custom_feature_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = ("district", "shop_name", "owner_title"),
+    policy: CleaningPolicy = POLICY,
+    recipe: Recipe = RECIPE,
+) -> DataFrame:
+    """Train the linear price model on your own lists of clean or raw columns, and predict the test rows.
+
+    Stores `custom_model` with its preprocessing.
+    """
+    carry = dict.fromkeys(name for name in ("row_id", *numeric, *categorical) if name not in (*FEATURES, "price"))
+    clean = checkpoint(clean_listings(read_table(spark, data_dir, "raw_listings"), [*carry], policy))
+    train, test = split_sides(with_split(clean, "row_id"))
+    model = fit_linear(train, "price", numeric, categorical, recipe.ridge.penalty)
+    Store(spark, out_dir).save_model(CUSTOM_MODEL, model)
+    columns = "row_id", "price AS y_true", "prediction AS y_pred", "n_unseen", "n_weights"
+    return model.transform(test).selectExpr(*columns)
 
 
 def tuning_effect(spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE) -> DataFrame:
@@ -103,8 +148,7 @@ def tuning_effect(spark: SparkSession, data_dir: str, seed: int = SEED, recipe:
 def ridge_coefficients(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """The weights of the linear baseline: AZN per deviation for numeric features, and per district."""
     train, _ = apartment_sides(spark, data_dir)
-    terms = fit_ridge(train, APARTMENT_PRICE, recipe.ridge).terms()
-    return local_table(spark, terms.items(), "term string, weight double")
+    return fit_ridge(train, APARTMENT_PRICE, recipe.ridge).terms()
 
 
 def ridge_predictions(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
@@ -146,8 +190,9 @@ def boosted_predictions(spark: SparkSession, data_dir: str, recipe: Recipe = REC
 def boosting_early_stopping(
     spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE
 ) -> DataFrame:
-    """The learning curve of boosting that stops once ten trees bring a held-back tenth no gain."""
+    """The learning curve of boosting, tree by tree, that stops once ten trees bring a held-back tenth no gain."""
     train, _ = apartment_sides(spark, data_dir)
-    held_back, settings = fold_of("row_id", 10, seed) == 0, replace(recipe.boosting, patience=recipe.patience)
+    held_back = fold_of("row_id", 10, seed) == 0
+    settings = replace(recipe.boosting, patience=recipe.patience, overlap=1)
     preprocessing = learn_preprocessing(train.where(~held_back), APARTMENT_PRICE)
     return boost(train, preprocessing, [settings], held_back).learning_curve()

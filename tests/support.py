@@ -46,7 +46,7 @@ TINY = Recipe(
     boosting=Boosting(rounds=3, max_depth=2),
     search=SearchSpace(candidates=2, max_depth=(2, 3), rounds=(2, 3)),
     tuned=Boosting(learning_rate=0.2, rounds=3, max_depth=4),
-    fully_grown_trees=1,
+    full_forest=Forest(trees=2, max_depth=30, min_leaf_rows=1, trees_at_once=1),
     support_vectors=SupportVectors(waves=20, passes=30),
 )
 

@@ -5,14 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from flatworth.ml.boosting.bins import learn_bins
 from flatworth.ml.boosting.fitting import boost
 from flatworth.ml.boosting.trees import Boosting, has_stalled
-from flatworth.ml.importance import shuffled_variants
-from flatworth.ml.learners import MAX_FOREST_LEAVES, Forest, Tree, fit_model
+from flatworth.ml.importance import permutation_importance, shuffled_variants
+from flatworth.ml.learners import Forest, Tree, fit_model, prepare
 from flatworth.ml.preprocessing import FEATURE_VECTOR, FeatureSpec, learn_preprocessing, predict
 from flatworth.ml.recipe import RECIPE
 from flatworth.ml.ridge import Ridge, fit_ridge
@@ -93,19 +94,24 @@ def test_vectors_use_only_the_statistics_of_the_fitting_rows(rows, frame):
     np.testing.assert_allclose(vectors.to_pylist(), expected, atol=1e-12)
 
 
-def test_too_many_categories_are_refused(rows, monkeypatch):
-    monkeypatch.setattr("flatworth.ml.preprocessing.MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="fold the rare ones"):
-        learn_preprocessing(rows, SPEC)
+def test_any_number_of_categories_can_be_learned(spark, no_broadcasts):
+    columns = "id % 7 + IF(id % 25000 = 3, 300, 0) AS y", "id % 7 AS a", "0 AS b", "0 AS gaps", "0 AS constant"
+    table = spark.range(50_000).selectExpr("id", "string(id % 25000) AS kind", *columns)
+    assert len(learn_preprocessing(table, SPEC).categories) == 25_000
+    terms = dict(fit_ridge(table, SPEC, Ridge()).terms().collect())
+    assert len(terms) == 25_005 and terms["kind=3"] == pytest.approx(200, abs=0.1)
 
 
 def test_ridge_equals_its_closed_form(rows, frame):
-    terms = fit_ridge(rows, SPEC, Ridge(penalty=3.0)).terms()
-    assert list(terms) == ["intercept", *SPEC.numeric, "kind=", "kind=p", "kind=q"]
-    np.testing.assert_allclose(list(terms.values()), ridge_solution(frame, 3.0), atol=1e-8)
+    terms = dict(fit_ridge(rows, SPEC, Ridge(penalty=3.0)).terms().collect())
+    names = ["intercept", *SPEC.numeric, "kind=", "kind=p", "kind=q"]
+    assert terms == pytest.approx(dict(zip(names, ridge_solution(frame, 3.0))), abs=1e-8)
 
 
-def test_ridge_folds_learn_nothing_from_their_own_rows(rows, frame):
+@pytest.mark.parametrize("fetched_rows", [0, 1000])
+def test_ridge_folds_learn_nothing_from_their_own_rows(rows, frame, monkeypatch, fetched_rows):
+    monkeypatch.setattr("flatworth.operators.lookup.MAX_BROADCAST_ROWS", fetched_rows)
+    monkeypatch.setattr("flatworth.ml.ridge.CELLS_PER_TASK", 3)
     scores, fold = Folds(rows, SPEC, 3).score(Ridge()), fold_numbers(frame.id, 3)
     assert len(scores) == 3
     for score in scores:
@@ -122,7 +128,7 @@ def test_bins_are_even_whatever_the_offset_outliers_or_storage(spark):
         table = numbers.selectExpr("id", "id AS y", "'p' AS kind", *(f"{v} AS {name}" for name, v in columns.items()))
         learned = learn_preprocessing(table, SPEC)
         found = zip(learn_bins(table, learned, max_bins=4).edges, learned.scalings.values())
-        return [(edges * scaling.scale + scaling.mean).round(6).tolist() for edges, scaling in found]
+        return [(np.array(edges) * scaling.scale + scaling.mean).round(6).tolist() for edges, scaling in found]
 
     a, b, rare, constant = edges_of(spark.range(0, 4000, 1, 1))
     assert a == pytest.approx([40.401, 40.402, 40.403], abs=1e-5) and b == pytest.approx([1000, 2000, 3000], abs=10)
@@ -139,8 +145,10 @@ def test_boosting_without_overlap_equals_brute_force(rows, frame):
 def test_overlapping_trees_keep_their_limits_and_exact_leaf_values(rows, frame):
     settings = replace(SMALL, rounds=8)
     model = fit_model(rows, SPEC, settings)
-    model.stages[-1].setLeafCol("leaves")
-    leaves = np.array([row.leaves for row in model.transform(rows).orderBy("id").select("leaves").collect()])
+    bins, trees = model.stages[-1].bins(), model.stages[-1].trees()
+    numbers, kinds = rows.orderBy("id").select(*bins.inputs()).toArrow().combine_chunks().to_batches()[0].columns
+    binned = [*bins.of_numbers(numbers), bins.of_categories(kinds)]
+    leaves = np.column_stack([tree.leaf_numbers(binned) for tree in trees])
     assert leaves.shape[1] == settings.rounds
 
     expected = pd.Series(frame.y.mean(), frame.index)
@@ -153,7 +161,7 @@ def test_overlapping_trees_keep_their_limits_and_exact_leaf_values(rows, frame):
     assert r2(frame.y, expected) > r2(frame.y, one_by_one) - 0.02
 
 
-def test_boosted_trees_do_not_depend_on_partitions_checkpoints_or_company(rows, monkeypatch):
+def test_boosted_trees_do_not_depend_on_partitions_updates_or_company(rows, monkeypatch):
     def trees_of(candidates):
         finished = boost(rows, learned, candidates).ensembles[-1].finished
         return [(tree.splits, tree.values.tolist()) for tree in finished]
@@ -161,10 +169,7 @@ def test_boosted_trees_do_not_depend_on_partitions_checkpoints_or_company(rows,
     learned = learn_preprocessing(rows, SPEC)
     alone = trees_of([SMALL])
     monkeypatch.setattr("flatworth.runtime.MAX_PARTITION_ROWS", 70)
-    monkeypatch.setattr("flatworth.ml.boosting.passes.MAX_FETCHED_BYTES", 0)
-    monkeypatch.setattr("flatworth.ml.boosting.passes.MERGE_FAN_IN", 3)
-    monkeypatch.setattr("flatworth.ml.boosting.fitting.MAX_REPEATED_WORK", 0)
-    monkeypatch.setattr("flatworth.ml.boosting.fitting.MIN_PASSES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr("flatworth.ml.boosting.fitting.TREES_PER_UPDATE", 1)
     assert trees_of([Boosting(rounds=1, max_depth=2), SMALL]) == alone
 
 
@@ -205,9 +210,33 @@ def test_support_vectors_learn_a_curve_that_a_line_cannot(rows, frame):
     assert r2(frame.y[450:], predictions_of(curved, held)) > 0.95 > r2(frame.y[450:], predictions_of(straight, held))
 
 
-def test_a_fully_grown_forest_stays_small_enough_to_ship():
-    assert Forest.fully_grown(20, 1_000).min_leaf_rows == 1
-    assert 20 * 10**9 / Forest.fully_grown(20, 10**9).min_leaf_rows <= MAX_FOREST_LEAVES
+def test_the_full_forest_has_as_many_trees_as_the_light_one_and_single_row_leaves(spark):
+    forest = RECIPE.full_forest.estimator(1, seed=0)
+    assert (forest.getMinInstancesPerNode(), forest.getMaxDepth(), forest.getBootstrap()) == (1, 30, True)
+    assert RECIPE.full_forest.trees == RECIPE.forest.trees == 80
+    with pytest.raises(MemoryError, match="spark.driver.memory"):
+        next(RECIPE.full_forest.fit(spark.range(1), 10**9, seed=0))
+
+
+def test_a_forest_grown_in_parts_is_the_mean_of_all_its_trees(rows, frame):
+    prepared, forest = prepare(rows, learn_preprocessing(rows, SPEC)), Forest(trees=3, max_depth=2, trees_at_once=2)
+    model = prepared.fit(forest, 1)
+    trees = [tree for stage in model.stages for tree in getattr(stage, "trees", [])]
+    row = model.transform(rows).first()
+    assert len(trees) == 3 and row.prediction == pytest.approx(np.mean([tree.predict(row.features) for tree in trees]))
+    summed = prepared.fit_and_predict(forest, 1, rows, "id").toPandas().sort_values("id").prediction
+    np.testing.assert_allclose(summed, predictions_of(model, rows))
+
+
+def test_importances_of_a_known_line_follow_its_weights(rows, frame):
+    line = SQLTransformer(statement="SELECT *, 3 * a + b AS prediction FROM __THIS__")
+    labelled = rows.withColumn("y", F.expr("3 * a + b + 2"))
+    found = permutation_importance(line, labelled, SPEC).toPandas().set_index("feature")
+    # A shuffle adds an error whose variance is twice that of the feature's term.
+    rises = {name: np.hypot(2, weight * frame[name].std() * 2**0.5) - 2 for name, weight in (("a", 3), ("b", 1))}
+    assert found.importance_mean.to_dict() == pytest.approx(dict.fromkeys(SPEC.features, 0) | rises, rel=0.05)
+    assert set(found.base_rmse) == {2} and found["rank"][list(SPEC.features)].tolist() == [1, 2, 3, 3, 3]
+    assert found.importance_std["kind"] == 0 < found.importance_std["a"] < 0.1 * rises["a"]
 
 
 def test_the_search_draws_the_tuned_settings_among_its_candidates():

@@ -56,7 +56,7 @@ def test_the_search_saves_its_winner_and_never_sees_test_prices(spark, small_dir
     altered = training.tune_boosting(spark, str(tmp_path), recipe=TINY).orderBy("rank").toPandas()
     assert results.cv_rmse.is_monotonic_increasing
     assert results.cv_rmse.tolist() == pytest.approx(altered.cv_rmse.tolist())
-    assert store.load_model("model").stages[-1].getNumTrees == results.rounds[0]
+    assert len(store.load_model("model").stages[-1].trees()) == results.rounds[0]
 
 
 def test_tuning_effect_is_measured_against_untuned_boosting(spark, small_dir):
@@ -65,6 +65,25 @@ def test_tuning_effect_is_measured_against_untuned_boosting(spark, small_dir):
     np.testing.assert_allclose(effect.change_pct, 100 * (effect.cv_rmse / effect.cv_rmse["boosting"] - 1))
 
 
+def test_the_production_model_meets_the_success_criteria(spark, medium_dir):
+    rows = evaluation.evaluate_final_model(spark, medium_dir).toPandas()
+    assert r2(rows.y_true, rows.y_pred) >= 0.85 and mape(rows.y_true, rows.y_pred) <= 15
+    raw = scoring.score_raw_listings(spark, medium_dir).where("price > 0").toPandas()
+    assert (raw.estimate / raw.price - 1).abs().median() < 0.15
+
+
+def test_the_comparison_ranks_four_models(spark, small_dir):
+    recipe = replace(TINY, comparison_folds=2)
+    board = training.compare_models(spark, small_dir, recipe=recipe).orderBy("rank").toPandas()
+    assert board["rank"].tolist() == [1, 2, 3, 4] and board.rmse_mean.is_monotonic_increasing
+
+
+def test_the_learning_curve_is_that_of_one_tree_after_the_other(spark, small_dir):
+    recipes = TINY, replace(TINY, boosting=replace(TINY.boosting, overlap=1))
+    curves = [training.boosting_early_stopping(spark, small_dir, recipe=recipe).toPandas() for recipe in recipes]
+    assert curves[0].equals(curves[1]) and curves[0].fit_rmse.is_monotonic_decreasing
+
+
 def test_heavy_models_beat_the_mean(spark, small_dir):
     board = training.heavy_model_comparison(spark, small_dir, recipe=replace(TINY, comparison_folds=2)).toPandas()
     assert set(board.model) == {"full_forest", "svr"} and (board.r2_mean > 0.3).all()
@@ -101,8 +120,9 @@ def test_a_reloaded_model_predicts_alike(spark, small_dir):
 
 def test_a_model_that_changes_on_reloading_is_not_published(spark, store):
     erratic = PipelineModel([SQLTransformer(statement="SELECT *, rand() AS prediction FROM __THIS__")])
+    rows = spark.range(5).selectExpr("id AS row_id", "1 AS price")
     with pytest.raises(RuntimeError, match="differently"):
-        evaluation.publish_model(store, erratic, spark.range(5))
+        evaluation.publish_model(store, erratic, evaluation.score_once(erratic, rows))
     assert not store.has("model")
 
 
@@ -152,7 +172,7 @@ def test_a_refresh_replaces_the_model_only_by_a_better_one(spark, medium_dir, mo
     recipe = replace(TINY, tuned=replace(TINY.tuned, rounds=rounds))
     report = refresh.quarterly_model_refresh(spark, medium_dir, store.root, model_dir, recipe)
     assert tuples(report.where("chosen").select("model")) == {(chosen,)}
-    assert store.load_model("model").stages[-1].getNumTrees == max(rounds, TINY.tuned.rounds)
+    assert len(store.load_model("model").stages[-1].trees()) == max(rounds, TINY.tuned.rounds)
 
 
 def test_a_stopped_run_loses_and_doubles_no_row(spark, small_dir):
