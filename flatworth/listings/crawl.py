@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.missing import nan_to_null
 from flatworth.functions.text import strict_decimal
+from flatworth.operators.lookup import lookup_table
 from flatworth.operators.merging import latest_per_key
 from flatworth.runtime import checkpoint
 
@@ -23,28 +24,31 @@ ATTRIBUTES = {
 }
 CARD_COLUMNS = ("price", "location", "vip", "featured")
 PAGE_COLUMNS = ("total_price", "lat", "lng", "views", "owner_title")
+CARD_TEXTS = ("estate_rel_url",)
+PAGE_TEXTS = ("owner_name", "shop_name", "description")
 
 
-def assemble(cards: DataFrame, pages: DataFrame, attributes: DataFrame) -> DataFrame:
+def assemble(cards: DataFrame, pages: DataFrame, attributes: DataFrame, with_texts: bool = False) -> DataFrame:
     """One wide row per listing that has both a card and a page, from the latest of each.
 
     Every feed is reduced to one row per key before it is joined, so a listing seen a million
-    times weighs no more in the joins than any other.
+    times weighs no more in the joins than any other. The texts that cleaning ignores are optional.
     """
+    of_card, of_page = CARD_COLUMNS + CARD_TEXTS * with_texts, PAGE_COLUMNS + PAGE_TEXTS * with_texts
     card = latest_per_key(
-        cards.select("estate_id", "card_id", F.col("scraped_at").alias("card_at"), *CARD_COLUMNS),
+        cards.select("estate_id", "card_id", F.col("scraped_at").alias("card_at"), *of_card),
         "estate_id",
         ["card_at", "card_id"],
     )
     page = latest_per_key(
-        pages.select("estate_id", "details_id", F.col("scraped_at").alias("page_at"), *PAGE_COLUMNS),
+        pages.select("estate_id", "details_id", F.col("scraped_at").alias("page_at"), *of_page),
         "estate_id",
         ["page_at", "details_id"],
     )
     wide = card.join(page, "estate_id").join(_page_attributes(attributes), "details_id", "left")
     seen = F.greatest("card_at", "page_at").alias("scraped_at")
     return nan_to_null(
-        wide.select("estate_id", "card_id", "details_id", seen, *CARD_COLUMNS, *PAGE_COLUMNS, *ATTRIBUTES.values())
+        wide.select("estate_id", "card_id", "details_id", seen, *of_card, *of_page, *ATTRIBUTES.values())
     )
 
 
@@ -86,10 +90,9 @@ def fold_in(known: DataFrame, crawl: DataFrame) -> DataFrame:
     listing = F.col("estate_id")
     last_seen = known.groupBy("estate_id").agg(F.max("scraped_at").alias("last_seen"))
     is_newer = F.col("last_seen").isNull() | (F.col("scraped_at") > F.col("last_seen"))
-    # Used twice. The checkpoint also lets adaptive execution split a much-seen listing in the join below.
     newer = checkpoint(crawl.join(last_seen, "estate_id", "left").where(is_newer))
     # Rows without a listing can match nothing, and would all meet in one task of the join.
-    untouched = known.where(listing.isNotNull()).join(newer.select("estate_id"), "estate_id", "left_anti")
+    untouched = known.where(listing.isNotNull()).join(lookup_table(newer.select("estate_id")), "estate_id", "left_anti")
     page = F.col("details_id")
     added = newer.withColumns({"source": F.lit("crawl"), "source_id": page, "row_id": F.bitwise_not(page)})
     merged = known.where(listing.isNull()).unionByName(untouched).unionByName(added, allowMissingColumns=True)

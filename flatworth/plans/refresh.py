@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.periods import utc_quarter
 from flatworth.listings import crawl
-from flatworth.listings.cleaning import clean_listings
-from flatworth.listings.parsing import RAW_COLUMNS
+from flatworth.listings.cleaning import POLICY, CleaningPolicy, clean_listings
 from flatworth.listings.terms import APARTMENT_PRICE
 from flatworth.ml.learners import fit_model
 from flatworth.ml.preprocessing import PREDICTION, predict
@@ -20,13 +19,14 @@ from flatworth.operators.merging import merge_newer
 from flatworth.operators.metrics import SUCCESS, regression_metrics
 from flatworth.operators.splitting import split_sides, with_split
 from flatworth.plans.cleaning import publish_clean_table
-from flatworth.plans.evaluation import publish_model, saved_model
+from flatworth.plans.evaluation import publish_model, saved_model, score_once
 from flatworth.plans.training import MODEL
 from flatworth.runtime import local_table, map_concurrently, run_concurrently
 from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
 
 LISTING_PRICES = "listing_prices"
+MERGED_LISTINGS = "merged_listings"
 
 
 def assemble_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,12 +53,15 @@ def upsert_listing_prices(spark: SparkSession, data_dir: str, out_dir: str | Non
     return store.write(LISTING_PRICES, merged.withColumn("old_price", F.col("previous.price")).drop("previous"))
 
 
-def refresh_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_clean_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: CleaningPolicy = POLICY
+) -> DataFrame:
     """Fold the new crawl into the raw export and rebuild the clean table from the result.
 
-    Stores `merged_listings`, `apartments` and `cleaning_log`.
+    Stores `apartments`, `cleaning_log` and `merged_listings`, which has all raw columns. If `out_dir` has that
+    already, the crawl is folded into it, so that earlier crawls are kept.
     """
-    return _refreshed_clean_table(Store(spark, out_dir), data_dir).drop("row_id", "estate_id")
+    return _refreshed_clean_table(Store(spark, out_dir), data_dir, policy).drop("row_id", "estate_id")
 
 
 def quarterly_model_refresh(
@@ -67,6 +70,7 @@ def quarterly_model_refresh(
     out_dir: str | None = None,
     model_dir: str | None = None,
     recipe: Recipe = RECIPE,
+    policy: CleaningPolicy = POLICY,
 ) -> DataFrame:
     """Retrain on the refreshed data, and replace the serving model if that lowers the error on the new crawl.
 
@@ -77,7 +81,7 @@ def quarterly_model_refresh(
     """
     store = Store(spark, out_dir)
     listing = F.coalesce(F.col("estate_id").cast("string"), F.concat_ws(":", "source", "source_id"))
-    clean = _refreshed_clean_table(store, data_dir).withColumn("listing", listing)
+    clean = _refreshed_clean_table(store, data_dir, policy).withColumn("listing", listing)
     train, held_out = split_sides(with_split(clean, "listing"))
     test = held_out.where(F.col("source") == "crawl")
 
@@ -92,7 +96,7 @@ def quarterly_model_refresh(
     is_better = scores["serving"].n > 0 and scores["retrained"].rmse < scores["serving"].rmse
     chosen = "retrained" if is_better else "serving"
     if is_better or not has_own_model:
-        publish_model(store, models[chosen], held_out)
+        publish_model(store, models[chosen], score_once(models[chosen], held_out))
 
     report = local_table(
         spark,
@@ -134,10 +138,11 @@ def _crawl_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("crawl_cards", "crawl_details", "crawl_attributes")]
 
 
-def _refreshed_clean_table(store: Store, data_dir: str) -> DataFrame:
-    """The merged table has the columns that both sources share, which keeps free text out of its shuffle."""
-    raw = read_table(store.spark, data_dir, "raw_listings")
-    known = raw.select("row_id", "estate_id", "scraped_at", "total_price", "land_text", *RAW_COLUMNS)
-    merged = crawl.fold_in(crawl.as_source_rows(known), crawl.assemble(*_crawl_feeds(store.spark, data_dir)))
+def _refreshed_clean_table(store: Store, data_dir: str, policy: CleaningPolicy) -> DataFrame:
+    if store.has(MERGED_LISTINGS):
+        known = store.read(MERGED_LISTINGS)
+    else:
+        known = crawl.as_source_rows(read_table(store.spark, data_dir, "raw_listings"))
+    merged = crawl.fold_in(known, crawl.assemble(*_crawl_feeds(store.spark, data_dir), with_texts=True))
     keys = ["row_id", "estate_id", "source", "source_id"]
-    return publish_clean_table(store, store.write("merged_listings", merged), keys)
+    return publish_clean_table(store, store.write(MERGED_LISTINGS, merged), keys, policy)

@@ -5,23 +5,29 @@ Readers take the newest complete version. So a job that stops halfway leaves the
 readable, and a job may read the very table that it replaces. No rename is needed, which suits
 object stores. Each output should have one writer at a time.
 
+A large table that changes a little at a time is kept in parts. Its versions hold only the parts that
+changed, and list under `_parts` in which version each of the others lies.
+
 Versions from earlier runs are never deleted; `superseded` lists them for a retention job.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flatworth.functions.missing import quoted
-from flatworth.runtime import map_concurrently, scratch_root
+from flatworth.runtime import local_table, map_concurrently, scratch_root
 
 COMPLETE_MARK = "_COMPLETE"
+PART = "part"
+PARTS_LIST = "_parts"
+PARTS_SCHEMA = "folder string, version string"
 VERSION_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
@@ -51,14 +57,30 @@ class Store:
         stored = map_concurrently(self.spark, lambda name: self.write(f"{folder}/{name}", builders[name]()), builders)
         return dict(zip(builders, stored))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to the current version. Readers may see a part of them, and a retry repeats them."""
-        df.write.mode("append").parquet(self.path(name))
+    def replace_parts(self, name: str, df: DataFrame, part: Column) -> None:
+        """Replace those numbered parts of a table that occur in `df`, all at once. The others are not copied."""
+        parts = self._parts(self.path(name)) if self.has(name) else {}
+        with self.publishing(name) as path:
+            df.withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(path)
+            written = (folder for folder in self._entries(path) if folder.startswith(f"{PART}="))
+            listing = parts | dict.fromkeys(written, path.rpartition("/")[2])
+            local_table(self.spark, listing.items(), PARTS_SCHEMA).coalesce(1).write.json(f"{path}/{PARTS_LIST}")
+
+    def read_parts(self, name: str, schema: str, numbers: Iterable[int]) -> DataFrame:
+        """Those parts of a table of `replace_parts` that exist."""
+        parts, wanted = self._parts(self.path(name)) if self.has(name) else {}, (f"{PART}={n}" for n in numbers)
+        paths = [f"{self.root}/{name}/{parts[folder]}/{folder}" for folder in wanted if folder in parts]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The current version of a table. A partitioned table needs `schema` if it may be empty."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        reader, path = self.spark.read.schema(schema) if schema else self.spark.read, self.path(name)
+        parts = [f"{self.root}/{name}/{version}/{folder}" for folder, version in self._parts(path).items()]
+        return reader.parquet(*parts or [path])
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder on the store's file system."""
+        return self._files.exists(self._hadoop_path(path))
 
     def write_json(self, name: str, df: DataFrame) -> None:
         """Replace a JSON output, one document per row."""
@@ -89,7 +111,7 @@ class Store:
     def version(self, name: str) -> str | None:
         """The newest complete version, if there is one. Later versions sort after earlier ones."""
         for version in self._versions(name):
-            if self._files.exists(self._hadoop_path(f"{self.root}/{name}/{version}/{COMPLETE_MARK}")):
+            if self.exists(f"{self.root}/{name}/{version}/{COMPLETE_MARK}"):
                 return version
         return None
 
@@ -110,21 +132,40 @@ class Store:
         return f"{self.root}/{name}/{version}"
 
     def superseded(self, name: str) -> list[str]:
-        """The folders of all versions, complete or not, that are older than the current one."""
+        """The folders of all versions, complete or not, that are older than the current one and hold no part of it."""
         current = self.version(name) or ""
-        return [f"{self.root}/{name}/{version}" for version in self._versions(name) if version < current]
+        needed = set(self._parts(f"{self.root}/{name}/{current}").values())
+        return [f"{self.root}/{name}/{v}" for v in self._versions(name) if v < current and v not in needed]
 
     def drop_own_versions(self, name: str, keep: int = 10) -> None:
-        """Remove all but the last `keep` versions that this very object wrote, for streams that write many."""
-        written = self._written.get(name, [])
-        while len(written) > max(keep, 1):
-            self._files.delete(self._hadoop_path(written.pop(0)), True)
+        """Remove all but the last `keep` versions that this very object wrote, for streams that write many.
+
+        Parts that one of the kept versions still lists are spared.
+        """
+        written, keep = self._written.get(name, []), max(keep, 1)
+        listed = {part for path in written[-keep:] for part in self._parts(path).items()} if written[:-keep] else set()
+        for path in written[:-keep]:
+            needed = {folder for folder, version in listed if path.endswith(version)}
+            if needed:
+                for folder in set(self._entries(path)) - needed:
+                    self._files.delete(self._hadoop_path(f"{path}/{folder}"), True)
+            else:
+                self._files.delete(self._hadoop_path(path), True)
+                written.remove(path)
+
+    def _parts(self, path: str) -> dict[str, str]:
+        """For a version that `replace_parts` wrote, the version that holds each part's folder."""
+        folder = f"{path}/{PARTS_LIST}"
+        files = [f"{folder}/{file}" for file in self._entries(folder) if file.endswith(".json")]
+        return dict(self.spark.read.json(files, PARTS_SCHEMA).collect()) if files else {}
+
+    def _entries(self, folder: str) -> list[str]:
+        entries = self._files.listStatus(self._hadoop_path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def _versions(self, name: str) -> list[str]:
         """All versions, newest first."""
-        folder = self._hadoop_path(f"{self.root}/{name}")
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        return sorted(filter(_is_version, (entry.getPath().getName() for entry in entries)), reverse=True)
+        return sorted(filter(_is_version, self._entries(f"{self.root}/{name}")), reverse=True)
 
 
 def _is_version(folder_name: str) -> bool:

@@ -30,6 +30,7 @@ SCHEMAS = {
         estate_details_id_y bigint, estate_rel_url string
     """,
     "export_records": "record_id bigint, file_name string, record string",
+    "export_files": "file_id bigint, file_name string, content string",
     "apartments": f"row_id bigint, {FEATURES_SCHEMA}, price double",
     "valuation_requests": f"request_id bigint, requested_at timestamp, {FEATURES_SCHEMA}, asking_price double",
     "estimate_log": """
@@ -59,9 +60,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table's files as a stream with the declared schema; files added later become new batches."""
+    """The files that `read_table` would read, as a stream with the declared schema; later ones become new batches."""
+    store = Store(spark, data_dir)
+    path = store.path(name) if store.has(name) else f"{data_dir}/{name}.parquet"
+    if not store.exists(path):
+        raise FileNotFoundError(f"{data_dir} has no table named {name!r}")
     # As a pattern the path may name a single file, which the file source otherwise refuses.
-    path = f"{data_dir}/{{{name}}}.parquet"
+    folder, _, last = path.rpartition("/")
+    path = f"{folder}/{{{last}}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

@@ -12,6 +12,7 @@ from flatworth.listings.parsing import parse_listings
 from flatworth.operators.categories import frequent_values
 from flatworth.operators.merging import latest_per_key
 from flatworth.operators.rules import keep_passing
+from flatworth.runtime import checkpoint
 from flatworth.sources import export
 from flatworth.sources.store import Store
 from flatworth.sources.tables import SCHEMAS, read_table, stream_table
@@ -24,7 +25,7 @@ LATEST_CARDS_SCHEMA = """
     estate_id bigint, card_id bigint, scraped_at timestamp, price double, location string,
     first_seen timestamp, price_min double, price_max double
 """
-BATCHES_PER_COMPACTION = 20
+CARD_PARTS = 32
 
 
 def start_export_ingest(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -57,33 +58,33 @@ def stream_clean_listings(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_appended(store, CLEAN_STREAM, SCHEMAS["apartments"])
 
 
-def upsert_cards(store: Store, cards: DataFrame, batch_id: int) -> None:
-    """Fold a batch of cards into `latest_cards`.
+def upsert_cards(store: Store, cards: DataFrame, parts: int = CARD_PARTS) -> None:
+    """Fold a batch of cards into `latest_cards`, which always has one row per listing.
 
-    Most batches only append their own listings' rows, so their cost does not grow with the table;
-    now and then one rewrites it to a single row per listing. Every column is a minimum or a
+    The table is kept in `parts` by a hash of the listing, and only those that the batch touches are
+    merged and replaced; their number must stay the same for a table. Every column is a minimum or a
     maximum, so a batch that is replayed, whole or in part, changes nothing.
     """
     sightings = nan_to_null(cards.select("estate_id", "card_id", "scraped_at", "price", "location"))
-    changes = sightings.withColumns(
-        {"first_seen": F.col("scraped_at"), "price_min": F.col("price"), "price_max": F.col("price")}
-    )
-    if store.has(LATEST_CARDS) and batch_id % BATCHES_PER_COMPACTION:
-        store.append(LATEST_CARDS, _one_per_listing(changes))
-    else:
-        stored = read_current(store, LATEST_CARDS, LATEST_CARDS_SCHEMA)
-        store.write(LATEST_CARDS, _one_per_listing(changes.unionByName(stored)))
+    extremes = {"first_seen": F.col("scraped_at"), "price_min": F.col("price"), "price_max": F.col("price")}
+    changes = checkpoint(_one_per_listing(sightings.withColumns(extremes)))
+    part = F.pmod(F.xxhash64("estate_id"), parts)
+    if touched := [row[0] for row in changes.select(part).distinct().collect()]:
+        stored = store.read_parts(LATEST_CARDS, LATEST_CARDS_SCHEMA, touched)
+        store.replace_parts(LATEST_CARDS, _one_per_listing(changes.unionByName(stored)), part)
         store.drop_own_versions(LATEST_CARDS, keep=2)
 
 
 def latest_cards(store: Store) -> DataFrame:
     """One row per listing: its current card, when it was first seen, and its lowest and highest price."""
-    return _one_per_listing(read_current(store, LATEST_CARDS, LATEST_CARDS_SCHEMA))
+    return read_current(store, LATEST_CARDS, LATEST_CARDS_SCHEMA)
 
 
-def start_card_tracking(cards: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_card_tracking(
+    cards: DataFrame, store: Store, interval: str | None = None, parts: int = CARD_PARTS
+) -> StreamingQuery:
     """Keep `latest_cards` current. The table is the only state, and no card is too late to count."""
-    writer = cards.writeStream.foreachBatch(lambda batch, batch_id: upsert_cards(store, batch, batch_id))
+    writer = cards.writeStream.foreachBatch(lambda batch, _: upsert_cards(store, batch, parts))
     return start(writer, store, LATEST_CARDS, interval)
 
 
