@@ -1,4 +1,4 @@
-"""Strict RFC 4180 handling of one CSV record held in a column.
+"""Strict RFC 4180 handling of CSV records held in a column.
 
 Spark's own `from_csv` repairs stray quotes silently, so it cannot tell which records to
 quarantine. These patterns accept exactly the standard. All their repeats are possessive, which
@@ -11,6 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+# Whatever stands between two commas of a file: only a quote at its start opens one, perhaps never to be closed.
+ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+(?>[^,\r\n]++|\r(?!\n))*+'
+
+
+def split_file(content: Column) -> Column:
+    """The records of a whole file, well-formed or not, without a byte order mark, line endings and empty lines."""
+    record = rf"(?:\A\uFEFF)?+({ANY_FIELD}(?:,{ANY_FIELD})*+)(?:\r?\n|\z)"
+    return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
 
 
 def split_record(record: Column, field_count: int) -> Column:

@@ -44,3 +44,9 @@ def flag_equals(value: Column, expected: str) -> Column:
 def flag_present(value: Column) -> Column:
     """1 where there is any value, for badges whose absence means "no"."""
     return value.isNotNull().cast("int")
+
+
+def strict_utc_time(text: Column) -> Column:
+    """A real UTC time written like '2026-01-31 09:05:00', else null."""
+    is_written_so = text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(is_written_so, F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatworth.listings.cleaning import POLICY, CleaningPolicy
 from flatworth.plans.cleaning import publish_clean_table
 from flatworth.sources import export
 from flatworth.sources.csv_files import read_csv, write_csv
@@ -12,12 +13,26 @@ from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
 
 
-def import_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert the site's CSV files, all `*.csv` in the data folder, to the raw table.
+def import_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, header: str = export.WIDE_HEADER
+) -> DataFrame:
+    """Load whole CSV files into the raw table, and quarantine the records that are malformed or hold a bad number.
 
-    Stores `raw_listings`. A file with quoted line breaks is read by one task, so this is worth doing once.
+    The files are the data folder's table `export_files`, or else its `*.csv`. Fields without a raw column
+    are dropped, and columns without a field are null. Stores `raw_listings`, `import_quarantine` and
+    `imported_records`, from which both are taken. Returns every record but the headers.
     """
-    return Store(spark, out_dir).write("raw_listings", export.read_export_files(spark, data_dir))
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    is_table = source.has("export_files") or source.exists(f"{data_dir}/export_files.parquet")
+    files = read_table(spark, data_dir, "export_files") if is_table else export.read_export_files(spark, data_dir)
+    parsed = export.parse_records(export.file_records(files, header), header)
+    absent = {name: F.lit(None).cast(kind) for name, kind in export.RAW_TYPES.items() if name not in parsed.columns}
+    records = store.write("imported_records", export.route_records(parsed.withColumns(absent)), partition_by=["route"])
+
+    raw_columns, is_ok = ["row_id", *export.RAW_TYPES], F.col("route") == "listings"
+    store.write("import_quarantine", records.where(~is_ok).select("file_name", "record_no", "record", "status"))
+    store.write("raw_listings", records.where(is_ok).select(*raw_columns))
+    return records.select("file_id", "record_no", "status", *raw_columns)
 
 
 def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,14 +47,16 @@ def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.select("record_id", "file_name", "status", *export.COLUMNS)
 
 
-def clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: CleaningPolicy = POLICY
+) -> DataFrame:
     """Go from the records of a CSV export to a clean apartment table, in which `row_id` is the record's id.
 
     Stores `export`, `apartments` and `cleaning_log`.
     """
     store = Store(spark, out_dir)
     typed = ingest_export(spark, data_dir, store.root).where(F.col("status") == "ok")
-    return publish_clean_table(store, typed.withColumnRenamed("record_id", "row_id"))
+    return publish_clean_table(store, typed.withColumnRenamed("record_id", "row_id"), policy=policy)
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of `ingest.py` in DuckDB SQL, written independently as a check on the Spark jobs."""
 
 from flatworth.plans.cleaning_sql import CLEAN_COLUMNS, cleaning_steps, without_nan
-from flatworth.sources.export import FIELDS, HEADER
+from flatworth.sources.export import HEADER, fields_of
 
 CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 IS_NUMBER = {
@@ -10,12 +10,12 @@ IS_NUMBER = {
 }
 HAS_BAD_NUMBER = " OR ".join(
     f"(texts[{i}] IS NOT NULL AND NOT ({IS_NUMBER[field.type].format(i)}))"
-    for i, field in enumerate(FIELDS, start=1)
+    for i, field in enumerate(fields_of(HEADER), start=1)
     if field.type in IS_NUMBER
 )
 TYPED_FIELDS = ", ".join(
     f"if(status = 'ok', try_cast(texts[{i}] AS {field.type}), NULL) AS {field.column}"
-    for i, field in enumerate(FIELDS, start=1)
+    for i, field in enumerate(fields_of(HEADER), start=1)
 )
 
 TYPED_RECORDS = f"""

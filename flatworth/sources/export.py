@@ -2,101 +2,112 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from flatworth.functions.csv_records import split_record, unquote
-from flatworth.functions.missing import quoted
-from flatworth.functions.text import DECIMAL, INTEGER, strict_decimal, strict_integer
+from flatworth.functions.csv_records import split_file, split_record, unquote
+from flatworth.functions.text import DECIMAL, INTEGER, strict_decimal, strict_integer, strict_utc_time
+from flatworth.operators.lookup import attach, lookup_table
 from flatworth.operators.projection import with_columns_once
-from flatworth.runtime import local_table
+from flatworth.operators.ranking import with_rank, with_running_total
+from flatworth.runtime import checkpoint, local_table
 from flatworth.sources.tables import SCHEMAS
 
 
 class Field(NamedTuple):
-    """One field of the export: its title in the header, its column in our tables, and its type."""
+    """One field of the export: its place in the header, its column in our tables, and its type."""
 
-    title: str
+    place: int
     column: str
     type: str
 
 
-# The fields of the export, in file order.
-FIELDS = (
-    Field("id_x", "id_x", "bigint"),
-    Field("Kateqoriya", "category", "string"),
-    Field("Sahə", "area_text", "string"),
-    Field("Mərtəbə", "floor_text", "string"),
-    Field("Otaq sayı", "rooms", "double"),
-    Field("Təmir", "repair_state", "string"),
-    Field("Çıxarış", "deed_state", "string"),
-    Field("İpoteka", "mortgage_state", "string"),
-    Field("owner_title", "owner_title", "string"),
-    Field("vip", "vip", "string"),
-    Field("featured", "featured", "string"),
-    Field("price", "price", "double"),
-    Field("lat", "lat", "double"),
-    Field("lng", "lng", "double"),
-    Field("location", "location", "string"),
-    Field("views", "views", "bigint"),
-    Field("description", "description", "string"),
+# The site's titles that are not the name of their column.
+COLUMN_OF_TITLE = {
+    "Kateqoriya": "category",
+    "Sahə": "area_text",
+    "Mərtəbə": "floor_text",
+    "Otaq sayı": "rooms",
+    "Torpaq sahəsi": "land_text",
+    "Binanın növü": "building_type",
+    "Təmir": "repair_state",
+    "Çıxarış": "deed_state",
+    "İpoteka": "mortgage_state",
+}
+# The header of the export of single records, and that of whole files.
+HEADER = (
+    "id_x,Kateqoriya,Sahə,Mərtəbə,Otaq sayı,Təmir,Çıxarış,İpoteka,owner_title,vip,featured,price,lat,lng,location,"
+    "views,description"
+)
+WIDE_HEADER = (
+    "id_x,estate_rel_url_x,scraped_at,price,currency_x,location,card_title,result_page,card_position,thumbnail,repair,"
+    "bill_of_sale,mortgage,vip,featured,products_label,hour_x,id_y,estate_id,estate_rel_url_y,description,unit_price,"
+    "total_price,currency_y,owner_name,owner_title,shop_name,shop_title,address,lat,lng,views,photo_count,day_y,hour_y,"
+    "estate_details_id_x,Kateqoriya,Sahə,Mərtəbə,Otaq sayı,Torpaq sahəsi,Binanın növü,Təmir,Çıxarış,İpoteka,deal_type,"
+    "language,http_status,crawler,estate_details_id_y,estate_rel_url"
 )
-# Further titles of the wide export, and their columns.
-WIDE_EXPORT_TITLES = {"Torpaq sahəsi": "land_text", "Binanın növü": "building_type"}
 # What the export writes for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
-HEADER = ",".join(field.title for field in FIELDS)
-COLUMNS = tuple(field.column for field in FIELDS)
-NUMBER_PARSERS = {"bigint": strict_integer, "double": strict_decimal}
+# The raw columns that come from the site, so all but `row_id`.
+RAW_TYPES = dict(declaration.split() for declaration in SCHEMAS["raw_listings"].split(",")[1:])
+PARSERS = {"bigint": strict_integer, "double": strict_decimal, "timestamp": strict_utc_time}
 STATUSES = ("header", "ok", "malformed", "bad_number")
 
 
+def fields_of(header: str) -> list[Field]:
+    """The fields of a header that fill a column of the raw table."""
+    columns = (COLUMN_OF_TITLE.get(title, title) for title in header.split(","))
+    return [Field(place, column, RAW_TYPES[column]) for place, column in enumerate(columns) if column in RAW_TYPES]
+
+
+COLUMNS = tuple(field.column for field in fields_of(HEADER))
+
+
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's `*.csv` files from the site, with any number of columns, as a table like `raw_listings`.
+    """A folder's non-empty `*.csv` files as `file_id`, in the order of their names, `file_name` and `content`."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select("_metadata.file_name", "value")
+    names = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv").select("_metadata.file_name")
+    numbered = files.join(lookup_table(with_rank(names, "file_id", ["file_name"])), "file_name")
+    return numbered.selectExpr("bigint(file_id)", "file_name", "value AS content")
+
 
-    Known columns are renamed and typed, and are null where a file lacks them or a value does not
-    fit; other columns stay text. `row_id` numbers the rows with gaps, so store the table before relying on it.
+def file_records(files: DataFrame, header: str) -> DataFrame:
+    """Each `record` of the files but the headers, with its `record_no` in its file and its `row_id` overall, from 1.
+
+    Only a file's start tells where its quoted fields are, so one task cuts it into records. Those are
+    then spread out, and a large file does not hold up their parsing.
     """
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "pathGlobFilter": "*.csv"}
-    texts = spark.read.options(**options).csv(folder)
-    names = {field.title: field.column for field in FIELDS} | WIDE_EXPORT_TITLES
-    values = {names.get(title, title): F.col(quoted(title)) for title in texts.columns}
-    values = {name: F.when(~text.isin(*MISSING_TOKENS), text) for name, text in values.items()}
-    values.setdefault("row_id", F.monotonically_increasing_id())
-
-    known = []
-    for field in StructType.fromDDL(SCHEMAS["raw_listings"]):
-        text = values.pop(field.name, F.lit(None)).cast("string")
-        if isinstance(field.dataType, LongType):
-            # Tools that mark gaps as NaN write the whole numbers of such a column like '250.0'.
-            text = F.regexp_replace(text, r"\.0+\z", "")
-        known.append(text.try_cast(field.dataType).alias(field.name))
-    return texts.select(*known, *(value.alias(name) for name, value in values.items()))
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add `status` and the typed columns to a batch or stream of CSV records in `record`.
-
-    The status is 'header', 'malformed' (broken quoting or another field count), 'bad_number' or
-    'ok'. The typed columns are null unless it is 'ok'.
+    cut = F.posexplode(F.array_remove(split_file(F.col("content")), header)).alias("place", "record")
+    records = checkpoint(files.select("file_id", "file_name", cut).repartition("file_id", "place"))
+    sizes = records.groupBy("file_id").count()
+    offsets = lookup_table(with_running_total(sizes, "before", F.col("count"), ["file_id"]))
+    numbers = "place + 1L AS record_no", "before + place + 1 AS row_id"
+    return attach(records, offsets, ["file_id"]).selectExpr("file_id", "file_name", "record", *numbers)
+
+
+def parse_records(records: DataFrame, header: str = HEADER) -> DataFrame:
+    """Add `status` and the typed columns of a header to a batch or stream of CSV records in `record`.
+
+    The status is 'header', 'malformed' (broken quoting or another field count), 'bad_number', which
+    also covers times, or 'ok'. The typed columns are null unless it is 'ok'.
     """
-    texts = {field: F.get("_texts", i) for i, field in enumerate(FIELDS)}
-    numbers = {field: NUMBER_PARSERS[field.type](texts[field]) for field in FIELDS if field.type != "string"}
-    unreadable = F.greatest(*(texts[field].isNotNull() & F.col(field.column).isNull() for field in numbers))
+    texts = {field: F.get("_texts", field.place) for field in fields_of(header)}
+    numbers = {field: PARSERS[field.type](text) for field, text in texts.items() if field.type != "string"}
+    faults = (texts[field].isNotNull() & F.col(field.column).isNull() for field in numbers)
     status = (
-        F.when(F.col("record") == HEADER, "header")
+        F.when(F.col("record") == header, "header")
         .when(F.col("_texts").isNull(), "malformed")
-        .when(unreadable, "bad_number")
+        .when(reduce(or_, faults, F.lit(False)), "bad_number")
         .otherwise("ok")
     )
-    typed = with_columns_once(_with_texts(records), {f.column: value for f, value in (texts | numbers).items()})
-    return typed.withColumn("status", status).select(
-        *records.columns, "status", *(F.when(F.col("status") == "ok", F.col(c)).alias(c) for c in COLUMNS)
-    )
+    typed = with_columns_once(_with_texts(records, header), {f.column: value for f, value in (texts | numbers).items()})
+    if_ok = (F.when(F.col("status") == "ok", F.col(field.column)).alias(field.column) for field in texts)
+    return typed.withColumn("status", status).select(*records.columns, "status", *if_ok)
 
 
 def route_records(parsed: DataFrame) -> DataFrame:
@@ -121,16 +132,14 @@ def infer_types(records: DataFrame) -> DataFrame:
     )
     kinds = ["n_missing", "n_integer", "n_decimal", "n_text"]
     counts = (
-        _with_texts(records.where(F.col("record") != HEADER))
+        _with_texts(records.where(F.col("record") != HEADER), HEADER)
         .select(F.posexplode("_texts"))
         .select((F.col("pos") + 1).alias("position"), kind.alias("kind"))
         .groupBy("position")
         .pivot("kind", kinds)
         .count()
     )
-    titles = local_table(
-        records.sparkSession, enumerate((field.title for field in FIELDS), 1), "position int, field string"
-    )
+    titles = local_table(records.sparkSession, enumerate(HEADER.split(","), 1), "position int, field string")
     inferred = (
         F.when(F.col("n_text") > 0, "string")
         .when(F.col("n_decimal") > 0, "double")
@@ -140,11 +149,12 @@ def infer_types(records: DataFrame) -> DataFrame:
     return titles.join(counts, "position", "left").fillna(0, kinds).withColumn("inferred_type", inferred)
 
 
-def _with_texts(records: DataFrame) -> DataFrame:
+def _with_texts(records: DataFrame, header: str) -> DataFrame:
     """Add `_texts`: each field's text or null where missing; null as a whole for a malformed record."""
 
     def text_of(field: Column) -> Column:
         is_missing = field.isin(*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS))
         return F.when(~is_missing, unquote(field))
 
-    return with_columns_once(records, {"_texts": F.transform(split_record(F.col("record"), len(FIELDS)), text_of)})
+    fields = split_record(F.col("record"), len(header.split(",")))
+    return with_columns_once(records, {"_texts": F.transform(fields, text_of)})

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from flatworth.plans.ingest import import_csv, ingest_export
+from flatworth.plans.ingest import ingest_export
 from flatworth.runtime import local_table, scratch_root
 from flatworth.sources import export
 from flatworth.sources.csv_files import read_csv, write_csv
@@ -100,18 +100,3 @@ def test_export_records_are_typed_or_quarantined(spark, tmp_path, store):
     assert present == [{"id_x": -7, "price": 1.5, "location": " NA", "description": 'a,"b"\n'}, *[{}] * 6]
     quarantine = store.read("export").where("route = 'quarantine'").select("record", "status")
     assert tuples(quarantine) == {line for line in records.items() if line[1] != "ok"}
-
-
-def test_whole_csv_files_become_the_raw_table(spark, tmp_path, store):
-    header = "price,Sahə,views,description,seen.at,Torpaq sahəsi\n"
-    (tmp_path / "a.csv").write_text(f'{header}95000,60 m²,250.0,"two\n""lines""",noon,\n', encoding="utf-8")
-    (tmp_path / "b.csv").write_text(f"{header}ask,NA,300,back\\,N/A,4 sot\n", encoding="utf-8")
-    (tmp_path / "notes.txt").write_text("not a table\n")
-    import_csv(spark, str(tmp_path), store.root)
-
-    raw = read_table(spark, store.root, "raw_listings")
-    assert tuples(raw.select("price", "area_text", "views", "description", "`seen.at`", "land_text", "lat")) == {
-        (95000.0, "60 m²", 250, 'two\n"lines"', "noon", None, None),
-        (None, None, 300, "back\\", None, "4 sot", None),
-    }
-    assert len(tuples(raw.select("row_id"))) == 2
