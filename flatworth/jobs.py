@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from flatworth.plans import (
     audit,
     cleaning,
+    diagnostics,
     end_to_end,
     evaluation,
     ingest,
@@ -34,6 +35,7 @@ MODULES = (
     preparation,
     training,
     evaluation,
+    diagnostics,
     end_to_end,
     staged,
     other_properties,

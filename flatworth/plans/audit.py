@@ -18,6 +18,7 @@ from flatworth.operators.quantiles import quantile_rows
 from flatworth.operators.ranking import with_rank
 from flatworth.operators.sketches import sketch, sketched_quantiles
 from flatworth.operators.summaries import stack_numbers
+from flatworth.runtime import checkpoint
 from flatworth.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -122,7 +123,7 @@ def price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of raw price and price per square metre, to see how far entry errors reach."""
     measures, per_milles = ["price", "price_per_m2"], [0, *PRICE_PER_MILLES, 1000]
-    parsed = parse_listings(read_table(spark, data_dir, "raw_listings"))
+    parsed = checkpoint(parse_listings(read_table(spark, data_dir, "raw_listings")).select(*measures))
     values = stack_numbers(parsed, measures).withColumnRenamed("column_name", "measure")
     found = quantile_rows(values, "value", [per_mille / 1000 for per_mille in per_milles], ["measure"])
     wanted = spark.range(1).select(F.explode(F.lit(measures)).alias("measure"))

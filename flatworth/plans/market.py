@@ -5,29 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatworth.functions.geo import great_circle_km
 from flatworth.functions.missing import nan_to_null
 from flatworth.functions.numbers import percent
 from flatworth.functions.periods import utc_quarter
-from flatworth.listings.cleaning import clean_listings
+from flatworth.listings.cleaning import POLICY, CleaningPolicy, clean_listings
 from flatworth.listings.parsing import with_price_per_m2
 from flatworth.operators.categories import most_frequent
 from flatworth.operators.lookup import attach, lookup_table
 from flatworth.operators.neighbours import nearest_neighbours
-from flatworth.operators.quantiles import quantile_rows, quantile_values
+from flatworth.operators.quantiles import quantile_columns, quantile_rows, quantile_values
 from flatworth.operators.ranking import with_count_below
-from flatworth.runtime import cached
+from flatworth.runtime import cached, checkpoint, map_concurrently
 from flatworth.sources.tables import read_table
 
 CELLS_PER_DEGREE = 100
 COMPARABLES = 5
+STRAY_KM = 50
 
 
 def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price per square metre on a map grid of 0.01 degrees, also as an index against the whole city."""
     cell = ["lat_cell", "lng_cell"]
-    apartments = with_price_per_m2(read_table(spark, data_dir, "apartments")).withColumns(
+    placed = with_price_per_m2(read_table(spark, data_dir, "apartments")).withColumns(
         {f"{axis}_cell": F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in ("lat", "lng")}
     )
+    apartments = checkpoint(placed.select(*cell, "district", "price_per_m2"))
     (city_median,) = quantile_values(apartments, "price_per_m2", [0.5])
     medians = quantile_rows(apartments, "price_per_m2", [0.5], cell)
     means = apartments.groupBy(*cell).agg(F.avg("price_per_m2").alias("mean_price_per_m2"))
@@ -45,6 +48,25 @@ def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stray_map_pins(spark: SparkSession, data_dir: str, policy: CleaningPolicy = POLICY) -> DataFrame:
+    """The clean rows whose pin lies over 50 km from the median pin of their district.
+
+    The `kind` is 'zero' at 0, 0, 'swapped' if exchanging the coordinates brings the pin home, else 'far'.
+    One such row can ruin the linear baseline. They are only reported; cleaning keeps them.
+    """
+    clean = clean_listings(read_table(spark, data_dir, "raw_listings"), policy=policy)
+    pins = located = checkpoint(clean.select("row_id", "district", "lat", "lng"))
+    for centres in map_concurrently(
+        spark, lambda axis: quantile_columns(pins, axis, {f"centre_{axis}": 0.5}, ["district"]), ["lat", "lng"]
+    ):
+        located = attach(located, centres, ["district"])
+    lat, lng, *centre = map(F.col, ("lat", "lng", "centre_lat", "centre_lng"))
+    is_swapped = great_circle_km(lng, lat, *centre) <= STRAY_KM
+    kind = F.when((lat == 0) & (lng == 0), "zero").when(is_swapped, "swapped").otherwise("far")
+    measured = located.withColumns({"distance_km": great_circle_km(lat, lng, *centre), "kind": kind})
+    return measured.where(F.col("distance_km") > STRAY_KM)
+
+
 def quarterly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per square metre by district and quarter, with its growth over the quarter before."""
     clean = clean_listings(read_table(spark, data_dir, "raw_listings"), carry=["scraped_at"])

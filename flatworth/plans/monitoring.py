@@ -15,7 +15,7 @@ from flatworth.operators import metrics
 from flatworth.operators.histograms import agreement_grid, histogram
 from flatworth.operators.lookup import attach, computed, lookup_table
 from flatworth.operators.ranking import with_rank
-from flatworth.runtime import cached
+from flatworth.runtime import cached, checkpoint
 from flatworth.sources.tables import read_table
 
 VERSION = "model_version"
@@ -40,13 +40,13 @@ def headline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of price minus estimate per model version, to see whether errors are symmetric."""
-    residuals = _judged(spark, data_dir).withColumn("residual", F.col("price") - F.col("estimate"))
+    residuals = checkpoint(_judged(spark, data_dir).selectExpr(VERSION, "price - estimate AS residual"))
     return histogram(residuals, "residual", [VERSION])
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices against estimates per model version, as counts on a square grid."""
-    return agreement_grid(_judged(spark, data_dir), "price", "estimate", [VERSION])
+    return agreement_grid(checkpoint(_judged(spark, data_dir)), "price", "estimate", [VERSION])
 
 
 def error_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +82,11 @@ def retrain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each estimate into a range as wide as its model's mean error, and place the listed price against it."""
-    margins = _version_metrics(spark, data_dir).select(VERSION, (F.col("mape") / 100).alias("margin"))
     log = read_table(spark, data_dir, "estimate_log").select("estimate_id", VERSION, "estimate", "price")
-    estimates = nan_to_null(log).where(F.col("estimate") > 0).distinct()
-    banded = with_price_band(attach(estimates, lookup_table(margins), [VERSION], "left"))
+    estimates = checkpoint(nan_to_null(log).dropna(subset="estimate").distinct())
+    errors = metrics.regression_metrics(estimates.where("price > 0"), "price", "estimate", [VERSION])
+    margins = errors.select(VERSION, (F.col("mape") / 100).alias("margin"))
+    banded = with_price_band(attach(estimates.where("estimate > 0"), lookup_table(margins), [VERSION], "left"))
     placed = F.when(F.col("price") > 0, verdict(F.col("price"), F.col("band_low"), F.col("band_high")))
     return banded.select("estimate_id", VERSION, "estimate", "margin", "band_low", "band_high", placed.alias("verdict"))
 

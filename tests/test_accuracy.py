@@ -1,11 +1,14 @@
 """Held-out accuracy with the production settings. Run with `pytest -m full_size`."""
 
+from dataclasses import replace
+
 import pytest
 
-from flatworth.plans import refresh, scoring, training
+from flatworth.ml.recipe import RECIPE
+from flatworth.plans import diagnostics, evaluation, refresh, scoring, training
 from flatworth.plans.end_to_end import train_end_to_end
 from flatworth.plans.other_properties import other_property_models
-from tests.support import mape, r2
+from tests.support import is_test, mape, r2, read_pandas
 
 pytestmark = pytest.mark.full_size
 
@@ -34,6 +37,27 @@ def test_boosting_removes_most_of_the_error(spark, medium_dir):
     assert curve.fit_rmse.is_monotonic_decreasing and curve.valid_rmse.iloc[-1] < 0.4 * curve.valid_rmse[0]
 
 
+def test_overlapping_trees_are_as_accurate_as_trees_grown_one_by_one(spark, medium_dir):
+    recipes = RECIPE, replace(RECIPE, tuned=replace(RECIPE.tuned, overlap=1))
+    errors = [evaluation.evaluate_final_model(spark, medium_dir, recipe=recipe).first().rmse for recipe in recipes]
+    assert errors[0] < 1.05 * errors[1]
+
+
+def test_tuned_models_leave_under_two_fifths_of_the_deviation(spark, medium_dir):
+    apartments = read_pandas(medium_dir, "apartments")
+    limit = 0.39 * apartments.price[~is_test(apartments.row_id)].std()
+    assert training.tune_boosting(spark, medium_dir).where("rank = 1").first().cv_rmse < limit
+    assert training.tuning_effect(spark, medium_dir).where("model = 'tuned'").first().cv_rmse < limit
+
+
+def test_the_final_model_generalizes_and_follows_the_market(spark, medium_dir):
+    parts = diagnostics.overfitting_check(spark, medium_dir).toPandas().set_index("part")
+    assert parts.rmse_ratio["train"] < 1.05 and 0.7 <= parts.rmse_ratio["test"] <= 1.3 and parts.mape["test_new"] <= 15
+    points = diagnostics.price_response_curves(spark, medium_dir).toPandas().sort_values("point")
+    rises = points.groupby("feature").mean_estimate.last() / points.groupby("feature").mean_estimate.first()
+    assert rises["area_m2"] > 2 and 1.05 <= rises["has_repair"] <= 1.25 and 0.97 <= rises["is_vip"] <= 1.03
+
+
 def test_estimates_lie_near_asking_prices(spark, medium_dir):
     verdicts = scoring.price_gap_verdicts(spark, medium_dir).toPandas()
     assert verdicts.margin[0] <= 0.15 and verdicts.gap_pct.abs().median() < 15

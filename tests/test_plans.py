@@ -2,11 +2,12 @@
 
 import pytest
 
-from flatworth.plans import audit, cleaning, ingest, monitoring, preparation, profiling
-from flatworth.sources.tables import SCHEMAS
+from flatworth.plans import audit, cleaning, ingest, market, monitoring, preparation, profiling
+from flatworth.sources.tables import SCHEMAS, read_table
 from tests.support import add_file, arrow_rows, plan_lines
 
 ROWS_WITHOUT_INPUT = {
+    ingest.import_csv: 0,
     ingest.infer_export_schema: 17,
     audit.table_overview: 38 + 17,
     audit.column_equivalence: 6,
@@ -53,3 +54,31 @@ def test_each_text_is_parsed_in_one_place(spark, small_dir):
 )
 def test_audits_of_all_columns_read_the_table_once(spark, small_dir, job):
     assert len(plan_lines(job(spark, small_dir), "ReadSchema")) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        audit.raw_price_quantiles,
+        market.price_map_grid,
+        monitoring.actual_vs_predicted,
+        monitoring.estimate_price_bands,
+        monitoring.residual_histogram,
+    ],
+)
+def test_reports_of_several_passes_read_each_input_row_once(spark, small_dir, monkeypatch, job):
+    rows_read, sizes = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counting(*arguments):
+        table = read_table(*arguments)
+        sizes.append(table.count())
+        return table.mapInArrow(count, table.schema)
+
+    monkeypatch.setattr(f"{job.__module__}.read_table", read_counting)
+    job(spark, small_dir).collect()
+    assert [rows_read.value] == sizes
