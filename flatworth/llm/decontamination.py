@@ -89,7 +89,8 @@ class ItemIndex:
             firsts, lasts = known.searchsorted(keys[likely]), known.searchsorted(keys[likely], "right")
             hits, steps = spread(lasts - firsts)
             probe, entry = probes[likely[hits]], numbers[firsts[hits] + steps]
-            found.append(np.unique(np.column_stack([owners[probe], items[entry], places[probe] * length - offsets[entry]]), axis=0))
+            windows = np.column_stack([owners[probe], items[entry], places[probe] * length - offsets[entry]])
+            found.append(np.unique(windows, axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
 
@@ -100,10 +101,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakP
     repeated rows on either side repeat their leaks. The documents are not shuffled.
     """
     spark = docs.sparkSession
-    texts, leaks = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")), local_table(spark, [], LEAKS_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    leaks = local_table(spark, [], LEAKS_SCHEMA)
     for block in _blocks(benchmark, policy):
         indexes = spark.sparkContext.broadcast(list(_indexes(block, policy)))
-        leaks = leaks.union(stored(map_batches(texts, lambda batches: _search(batches, indexes.value, policy), LEAKS_SCHEMA)))
+        found = map_batches(texts, lambda batches: _search(batches, indexes.value, policy), LEAKS_SCHEMA)
+        leaks = leaks.union(stored(found))
         indexes.unpersist()
     return leaks
 

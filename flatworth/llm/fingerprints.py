@@ -114,7 +114,9 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.distinct(words.hashes())
 
 
-def _fingerprints(owners: np.ndarray, terms: np.ndarray, in_band: np.ndarray, n_texts: int, settings: IMatch) -> pa.Array:
+def _fingerprints(
+    owners: np.ndarray, terms: np.ndarray, in_band: np.ndarray, n_texts: int, settings: IMatch
+) -> pa.Array:
     """From the distinct terms of each text, in ascending order."""
     used = in_band | (np.bincount(owners[in_band], minlength=n_texts) < settings.min_terms)[owners]
     owners, terms = owners[used], terms[used].view(np.uint64)
@@ -149,7 +151,8 @@ def _with_fingerprint_by_join(rows: DataFrame, lexicon: Lexicon, name: str, colu
     listed = rows.select(F.md5(text_or_empty(column)).alias("digest"), F.explode_outer(terms).alias("term"))
     looked_up = listed.join(lexicon.terms.withColumn("in_band", F.lit(1)), "term", "left")
     marked = F.sort_array(F.collect_set(2 * F.col("term") + F.coalesce("in_band", F.lit(0)))).alias("marked")
-    found = stored(looked_up.groupBy("digest").agg(marked).withColumn("marked", F.arrow_udf(of_marked_terms, "string")("marked")))
-    joined = rows.alias("row").join(found.alias("found"), F.md5(text_or_empty(f"row.{column}")) == F.col("found.digest"))
+    by_text = looked_up.groupBy("digest").agg(marked)
+    found = stored(by_text.withColumn("marked", F.arrow_udf(of_marked_terms, "string")("marked"))).alias("found")
+    joined = rows.alias("row").join(found, F.md5(text_or_empty(f"row.{column}")) == F.col("found.digest"))
     columns = {known: F.col(f"row.{quoted(known)}") for known in rows.columns} | {name: F.col("found.marked")}
     return joined.select(*(value.alias(known) for known, value in columns.items()))

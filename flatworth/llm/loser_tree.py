@@ -28,7 +28,9 @@ def as_strings(matrix: np.ndarray) -> np.ndarray:
     return matrix.view(f"S{matrix.shape[1]}").ravel()
 
 
-def common_prefixes(matrix: np.ndarray, a: np.ndarray, b: np.ndarray, length: int, known: np.ndarray | int = 0) -> np.ndarray:
+def common_prefixes(
+    matrix: np.ndarray, a: np.ndarray, b: np.ndarray, length: int, known: np.ndarray | int = 0
+) -> np.ndarray:
     """How many leading bytes, up to `length`, the rows `a` and `b` share, given that they share `known`."""
     data, width = matrix.ravel(), matrix.shape[1]
     view, a, b = eight_bytes(data), a * width + known, b * width + known
@@ -50,7 +52,9 @@ def neighbour_prefixes(matrix: np.ndarray, order: np.ndarray, length: int) -> np
     return np.append(0, differs.argmax(axis=1))
 
 
-def merge_runs(matrix: np.ndarray, prefixes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_runs(
+    matrix: np.ndarray, prefixes: np.ndarray, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted order of all rows and its `neighbour_prefixes`, given those within the runs between `bounds`."""
     cuts = _cut_into_lanes(matrix, bounds)
     (n_runs, n_lanes), is_filled = cuts[:, 1:].shape, cuts[:, :-1] < cuts[:, 1:]
@@ -96,4 +100,5 @@ def _cut_into_lanes(matrix: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     n_lanes = min(max(2 * len(matrix) // len(bounds), 1), MAX_LANES)
     sample = np.sort(strings[np.random.default_rng(0).integers(0, len(matrix), n_lanes * SAMPLES_PER_LANE)])
     splitters = sample[SAMPLES_PER_LANE::SAMPLES_PER_LANE]
-    return np.array([np.r_[start, start + strings[start:end].searchsorted(splitters), end] for start, end in pairwise(bounds)])
+    within = np.array([start + strings[start:end].searchsorted(splitters) for start, end in pairwise(bounds)])
+    return np.column_stack([bounds[:-1], within, bounds[1:]])

@@ -77,7 +77,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows, with all their columns, that `near_duplicate_groups` keeps."""
     with releasing_shuffles(docs.sparkSession):
         _, components = _summaries_and_components(docs, similarity)
-    return docs.join(components.select(F.col("id").alias("doc_id")), "doc_id", "anti").select(*map(quoted, docs.columns))
+    dropped = components.select(F.col("id").alias("doc_id"))
+    return docs.join(dropped, "doc_id", "anti").select(*map(quoted, docs.columns))
 
 
 def _summaries_and_components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -32,7 +32,7 @@ class DisclosurePolicy:
     """When a term gives an entity away.
 
     It must stand within `reach` characters of the entity in `min_texts` different texts or more, as in a single text
-    every rare word would seem to, and have a disclosure of `threshold` or more. Generalising keeps `stem_length` letters.
+    every rare word would seem to, and have a disclosure of `threshold` or more. A stem has `stem_length` letters.
     """
 
     threshold: float = 0.9
@@ -169,7 +169,8 @@ def _with_result(
         return span(match, F.lit("term"), F.coalesce(F.try_element_at(terms, F.lower(match["value"])), F.lit("")))
 
     whole_term = f"(?iu)(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})"
-    term_spans = F.transform(matches(text, F.format_string(whole_term, F.array_join(F.map_keys(terms), "|"))), term_span)
+    any_term = F.format_string(whole_term, F.array_join(F.map_keys(terms), "|"))
+    term_spans = F.transform(matches(text, any_term), term_span)
     spans = F.concat(
         F.transform(identifiers(text), identifier_span), F.when(terms.isNotNull(), term_spans).otherwise(F.array())
     )

@@ -12,7 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.llm import bpe, decontamination, near_duplicates, pii, quality, repeats, token_files, toxicity, url_filter
+from flatworth.llm import (
+    bpe,
+    decontamination,
+    near_duplicates,
+    pii,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from flatworth.llm.labels import is_in_fold
 from flatworth.llm.tasks import list_bounds
 from flatworth.runtime import local_table

@@ -121,7 +121,8 @@ def _gather(batches: Batches, windowing: Windowing, penalties: np.ndarray, per_s
 
 def _sort(suffixes: Suffixes, n_buckets: int, windowing: Windowing) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """A run for each bucket, and the ranges of the suffixes that are settled here."""
-    fields = suffixes.after[:, : windowing.length], suffixes.before[:, : windowing.slack], suffixes.n_after, suffixes.n_before
+    after, before = suffixes.after[:, : windowing.length], suffixes.before[:, : windowing.slack]
+    fields = after, before, suffixes.n_after, suffixes.n_before
     keys = as_strings(np.column_stack(fields))
     order = np.argsort(keys)
     twins = run_bounds(keys[order])
@@ -134,7 +135,8 @@ def _sort(suffixes: Suffixes, n_buckets: int, windowing: Windowing) -> tuple[pa.
     by_bucket = np.argsort(buckets, kind="stable")
     runs = encode_runs(suffixes.take(order[by_bucket]), buckets[by_bucket], windowing)
     offsets = suffixes.offsets[settled]
-    return runs, _by_document(suffixes.doc_ids[settled], offsets - suffixes.n_before[settled], offsets + suffixes.n_after[settled])
+    starts, ends = offsets - suffixes.n_before[settled], offsets + suffixes.n_after[settled]
+    return runs, _by_document(suffixes.doc_ids[settled], starts, ends)
 
 
 def _repeated_ranges(runs: list[dict], windowing: Windowing) -> pa.RecordBatch:
@@ -171,7 +173,8 @@ def _repeated_ranges(runs: list[dict], windowing: Windowing) -> pa.RecordBatch:
         longest[repeated], shortest[repeated] = lead, np.minimum(shortest[repeated], lead)
     # All windows of a suffix hold its seed, so together they cover one range.
     hit = longest >= 0
-    return _by_document(suffixes.doc_ids[hit], (suffixes.offsets - longest)[hit], (suffixes.offsets - shortest + length)[hit])
+    starts, ends = suffixes.offsets - longest, suffixes.offsets - shortest + length
+    return _by_document(suffixes.doc_ids[hit], starts[hit], ends[hit])
 
 
 def _best_neighbour(shared: np.ndarray) -> np.ndarray:
@@ -204,4 +207,5 @@ def _cut_out(rows: pa.RecordBatch) -> pa.RecordBatch:
         for text, (first, last) in zip(texts, pairwise(bounds.tolist()))
     ]
     spans = as_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), bounds)
-    return pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": sizes, "spans": spans, "kept": pa.array(kept, pa.binary())})
+    columns = {"doc_id": rows["doc_id"], "n_bytes": sizes, "spans": spans, "kept": pa.array(kept, pa.binary())}
+    return pa.record_batch(columns)

@@ -135,7 +135,8 @@ def _best_cut(
         order = np.argsort(columns[name][rows])
         values = columns[name][rows[order]]
         below, above = values[n_below - 1], values[n_below]
-        gains = (below < above) * np.cumsum(centred[order])[n_below - 1] ** 2 * (1 / n_below + 1 / (len(rows) - n_below))
+        sums_below = np.cumsum(centred[order])[n_below - 1]
+        gains = (below < above) * sums_below**2 * (1 / n_below + 1 / (len(rows) - n_below))
         if gains[place := gains.argmax()] > best_gain:
             best, best_gain = Condition(name, True, float(below[place] + above[place]) / 2), gains[place]
     return best

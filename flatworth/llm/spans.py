@@ -69,6 +69,7 @@ def replaced(text: Column, spans: Column) -> Column:
 
     def sortable(span: Column) -> Column:
         fields = {"start": span["start"], "longest": -span["end"], "end": span["end"]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), span["replacement"].alias("replacement"))
+        fields["replacement"] = span["replacement"]
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return F.when(F.size(spans) > 0, let(F.sort_array(F.transform(spans, sortable)), in_order)).otherwise(text)

@@ -72,8 +72,10 @@ def seed_hashes(first_eight: np.ndarray, last_eight: np.ndarray) -> np.ndarray:
     return (spread ^ (spread >> np.uint64(32)) ^ last_eight) * GOLDEN_RATIO
 
 
-def sample_suffixes(doc_ids: np.ndarray, texts: pa.Array, windowing: Windowing, penalties: np.ndarray) -> Iterator[Suffixes]:
-    """The anchored suffixes of all windows, a bounded number at a time. `penalties` go by a seed's upper `SLOT_BITS`."""
+def sample_suffixes(
+    doc_ids: np.ndarray, texts: pa.Array, windowing: Windowing, penalties: np.ndarray
+) -> Iterator[Suffixes]:
+    """The anchored suffixes of all windows, a bounded number at a time. `penalties` go by a seed's upper bits."""
     length, slack = windowing.length, windowing.slack
     content, bounds = joined(texts)
     margin = length + 8
@@ -81,7 +83,8 @@ def sample_suffixes(doc_ids: np.ndarray, texts: pa.Array, windowing: Windowing,
     view, bounds = eight_bytes(data), bounds + margin
     forwards, backwards = sliding_window_view(data, length + 8), sliding_window_view(data[::-1].copy(), slack + 8)
     n_windows = np.maximum(np.diff(bounds) - length, 0)
-    fits = np.repeat(np.tile([True, False], len(texts)), np.column_stack([n_windows, np.diff(bounds) - n_windows]).ravel())
+    stretches = np.column_stack([n_windows, np.diff(bounds) - n_windows])
+    fits = np.repeat(np.tile([True, False], len(texts)), stretches.ravel())
 
     piece = 2**PLACE_BITS - length
     for first in range(0, len(fits), piece):

@@ -2,13 +2,7 @@
 
 from __future__ import annotations
 
-import gc
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, lru_cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatworth.runtime import scratch_root
+from flatworth import runtime
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,18 +26,13 @@ CHUNK_ROWS = 2**14
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable on the executors, and limit the session's Arrow batches to `BATCH_BYTES`."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    _ship_package(spark.sparkContext, f"{scratch_root(spark)}/flatworth-llm.zip")
+    runtime.ship_package(spark)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` on prepared workers."""
     prepare_workers(df.sparkSession)
-
-    def on_batches(batches: Batches) -> Batches:
-        _settle_worker()
-        return function(batches)
-
-    return df.mapInArrow(on_batches, schema)
+    return runtime.map_batches(df, function, schema)
 
 
 def text_function(
@@ -53,7 +42,7 @@ def text_function(
     prepare_workers(spark)
 
     def on_texts(texts: pa.Array) -> pa.Array:
-        _settle_worker()
+        runtime.settle_worker()
         return pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
 
     return lambda column: F.arrow_udf(on_texts, return_type)(text_or_empty(column))
@@ -109,34 +98,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
         waiting.append(batch[last_start:])
     if waiting:
         yield pa.concat_batches(waiting)
-
-
-@cache
-def _settle_worker() -> None:
-    # A worker collects garbage after every task; spare it from walking its imported modules each time.
-    gc.freeze()
-    # Once malloc has taken back a block this large, it reuses freed arrays instead of mapping fresh pages for each.
-    np.empty(30 * 2**20, np.uint8)
-
-
-@lru_cache(maxsize=1)
-def _ship_package(context, path: str) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("flatworth"), "flatworth"):
-            archive.writestr(name, source)
-    target = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    stream = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

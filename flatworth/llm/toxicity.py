@@ -16,21 +16,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatworth.functions.arrays import as_matrix, from_matrix
 from flatworth.llm import gru
 from flatworth.llm.labels import labelled_sample
 from flatworth.llm.scratch import stored
-from flatworth.llm.tasks import Batches, bounds_of, map_batches, spread, text_chunks, text_function
+from flatworth.llm.tasks import BATCH_BYTES, Batches, map_batches, run_bounds, spread, text_chunks, text_function
 from flatworth.llm.words import FIRST_BYTES, Words, eight_bytes, mix
 
 # The lengths of a word's character n-grams, in UTF-8 bytes.
 PREFIXES = (3, 4, 5, 6, 7, 8)
 SUFFIXES = (4, 6)
 WINDOWS_PER_PASS = 512
+EXAMPLES_SCHEMA = "key bigint, label int, is_worst boolean, logit float, length bigint, features array<int>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_training_rows` bounds the sample of labelled documents, which is fitted on the driver.
+    """`max_training_rows` bounds the sample of labelled documents, two windows of each of which reach the driver.
 
     The words and n-grams that go most clearly with the label get an embedding, up to `telling_features` of them, and
     so do the `common_words`, as their context.
@@ -55,7 +57,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Windows:
-    """Window i is the `lengths[i]` words from `starts[i]` on; text j has the windows from `bounds[j]` to the next.
+    """Window i is the `lengths[i]` words from `starts[i]` on, and belongs to text `owners[i]`.
 
     `words` points at a line of `features` for each word: its row in the embedding table, then those of its n-grams.
     """
@@ -64,7 +66,7 @@ class Windows:
     words: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
-    bounds: np.ndarray
+    owners: np.ndarray
 
     def cut(self, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The words of the chosen windows as (steps, windows), with -1 after a window's end, and where they are not."""
@@ -84,13 +86,9 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text's worst window; 0 without words."""
-        return gru.sigmoid(self.worst_logits(self.windows(texts)))
-
-    def worst_logits(self, windows: Windows) -> np.ndarray:
-        """The highest logit of each text."""
-        worst = np.full(len(windows.bounds) - 1, -np.inf)
-        np.maximum.at(worst, spread(np.diff(windows.bounds))[0], self.logits(windows).astype(float))
-        return worst
+        windows, worst = self.windows(texts), np.full(len(texts), -np.inf)
+        np.maximum.at(worst, windows.owners, self.logits(windows).astype(float))
+        return gru.sigmoid(worst)
 
     def windows(self, texts: pa.Array) -> Windows:
         """All windows of the texts. The last of a text ends with its last word."""
@@ -102,7 +100,7 @@ class ToxicityModel:
         owners, places = spread(n_windows)
         starts = words.bounds[owners] + np.minimum(places * stride, slack[owners])
         lengths = np.minimum(words.counts, size)[owners]
-        return Windows(np.pad(features, ((0, 1), (0, 0))), codes.astype(np.int32), starts, lengths, bounds_of(n_windows))
+        return Windows(np.pad(features, ((0, 1), (0, 0))), codes, starts, lengths, owners)
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """The vector of each line of features."""
@@ -126,10 +124,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Unless both labels occur on texts with words there is nothing to tell apart, and every text scores about 0.
     """
     sample = labelled_sample(docs, labels, "toxic", settings.max_training_rows)
-    sample = stored(sample.groupBy("text").agg(F.max("label").alias("label")))
-    rows = sample.toArrow().sort_by("text")
-    texts, toxic = rows["text"].combine_chunks(), rows["label"].to_numpy() == 1
-    keys, evidence = _choose_vocabulary(sample, float(toxic.sum() / max(len(toxic), 1)), settings)
+    sample = stored(sample.groupBy("text").agg(F.max("label").alias("label")).withColumn("key", F.xxhash64("text")))
+    keys, evidence = _choose_vocabulary(sample, settings)
 
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((len(keys) + 1, settings.embedding_size), np.float32)
@@ -137,14 +133,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     weights = gru.initial_weights(2 * settings.embedding_size, settings.units, random)
     model = ToxicityModel(settings, pd.Index(keys), embeddings, weights)
 
-    chunks = [(model.windows(texts[chunk]), toxic[chunk]) for chunk in text_chunks(texts)]
-    if len({label for windows, marks in chunks for label in marks[np.diff(windows.bounds) > 0].tolist()}) < 2:
+    examples = _examples(sample, model, 0)
+    if len(examples["label"].unique()) < 2:
         weights["bias"][:] = -20
         return model
-    for number in range(settings.rounds):
-        examples = [_examples(model, windows, marks, number > 0, random) for windows, marks in chunks]
-        _train(model, *map(np.concatenate, zip(*examples)), random)
-    weights["bias"] += _calibration(np.concatenate([model.worst_logits(windows) for windows, _ in chunks]), toxic)
+    for rounds_done in range(1, settings.rounds + 1):
+        _train(model, examples, random)
+        examples = _examples(sample, model, rounds_done)
+    weights["bias"] += _calibration(examples.filter(examples["is_worst"]))
     return model
 
 
@@ -175,74 +171,89 @@ def _feature_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.stack([hashes, *keys], axis=1).view(np.int64)
 
 
-def _choose_vocabulary(sample: DataFrame, share: float, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The features that get an embedding, and how far each raises the `share` of toxic texts towards 1, cautiously."""
+def _count_features(batches: Batches) -> Batches:
+    """In how many texts, and in how many toxic ones, each feature occurs."""
+    for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], BATCH_BYTES // 2)):
+        words = Words.terms(rows["text"])
+        codes, keys = _feature_keys(words)
+        numbers, distinct = pd.factorize(keys.ravel())
+        codes, owners = np.divmod(pd.unique(codes * len(rows) + words.owners), len(rows))
+        pairs = np.sort(numbers.reshape(keys.shape)[codes] * len(rows) + owners[:, None], axis=None)
+        features, owners = np.divmod(pairs[run_bounds(pairs)[:-1]], len(rows))
+        n_toxic = np.bincount(features[rows["label"].to_numpy()[owners] == 1], minlength=len(distinct))
+        is_word = np.bincount(numbers[:: keys.shape[1]], minlength=len(distinct)) > 0
+        yield pa.record_batch({"key": distinct, "is_word": is_word, "n": np.bincount(features), "toxic": n_toxic})
+
+
+def _choose_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The features that get an embedding, and cautious evidence from 0 to 1 that each makes a text toxic."""
+    n, toxic, share = F.col("n"), F.col("toxic"), sample.agg(F.avg("label")).first()[0] or 0.0
+    partial = map_batches(sample, _count_features, "key bigint, is_word boolean, n bigint, toxic bigint")
+    totals = partial.groupBy("key", "is_word").agg(F.sum(n).alias("n"), F.sum(toxic).alias("toxic"))
+    counts = stored(totals.where("key != 0 AND n > 2"))
+
+    def surprise(observed: Column, chance: float) -> Column:
+        return F.coalesce(observed * F.log(F.try_divide(observed, n * chance)), F.lit(0))
 
-    def count(batches: Batches) -> Batches:
-        for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
-            words = Words.terms(rows["text"])
-            codes, keys = _feature_keys(words)
-            numbers, distinct = pd.factorize(keys.ravel())
-            codes, owners = np.divmod(pd.unique(codes * len(rows) + words.owners), len(rows))
-            pairs = numbers.reshape(keys.shape)[codes] * len(rows) + owners[:, None]
-            features, owners = np.divmod(pd.unique(pairs.ravel()), len(rows))
-            n_toxic = np.bincount(features[rows["label"].to_numpy()[owners] == 1], minlength=len(distinct))
-            is_word = np.bincount(numbers[:: keys.shape[1]], minlength=len(distinct)) > 0
-            yield pa.record_batch({"key": distinct, "is_word": is_word, "n": np.bincount(features), "toxic": n_toxic})
-
-    partial = map_batches(sample, count, "key bigint, is_word boolean, n bigint, toxic bigint").where("key != 0")
-    n, toxic = F.col("n"), F.col("toxic")
-    counts = stored(partial.groupBy("key", "is_word").agg(F.sum(n).alias("n"), F.sum(toxic).alias("toxic")).where(n > 2))
     # The signed root of the G statistic, which reads like a normal deviate also for rare features.
-    surprise = sum(F.coalesce(k * F.log(F.try_divide(k, n * p)), F.lit(0)) for k, p in ((toxic, share), (n - toxic, 1 - share)))
-    significance = F.signum(toxic - n * share) * F.sqrt(2 * F.abs(surprise))
+    excess = toxic - n * share
+    significance = F.signum(excess) * F.sqrt(2 * F.abs(surprise(toxic, share) + surprise(n - toxic, 1 - share)))
     telling = counts.where(significance >= settings.min_significance).orderBy(significance.desc(), "key")
+    evidence = telling.limit(settings.telling_features).select("key", (excess / (n * (1 - share) + 5)) ** 2)
     common = counts.where("is_word").orderBy(n.desc(), "key").limit(settings.common_words).select("key", F.lit(0.0))
-    evidence = telling.limit(settings.telling_features).select("key", ((toxic - n * share) / (n * (1 - share) + 5)) ** 2)
     chosen = dict(common.collect()) | dict(evidence.collect())
     return np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float)
 
 
-def _calibration(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The shift that fits the logits best to the labels of whole texts, as training saw too many toxic windows."""
-    shifts, signs = np.linspace(-6, 6, 121), np.where(toxic, -1, 1)
-    losses = np.logaddexp(0, signs * (logits + shifts[:, None]))
-    return shifts[losses[:, np.isfinite(logits)].sum(axis=1).argmin()]
+def _examples(sample: DataFrame, model: ToxicityModel, rounds_done: int) -> pa.Table:
+    """Each text's worst window, and a random one of each clean text, in an order that no partitioning changes.
 
-
-def _examples(
-    model: ToxicityModel, windows: Windows, toxic: np.ndarray, is_trained: bool, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, presence and label of each text's worst window, and of a random one of each clean text.
-
-    Before any training, the worst is the one with the most telling word.
+    Before the first round, the worst is the one with the most telling word.
     """
-    owners, size = spread(np.diff(windows.bounds))[0], model.settings.window
-    if is_trained:
-        badness = model.logits(windows)
-    else:
-        badness = model.embeddings[windows.features, 0].max(axis=1)[windows.cut(np.arange(len(owners)), size)[0]].max(axis=0)
-    firsts = np.unique(windows.bounds)[:-1]
-    worst = np.lexsort((-badness, owners))[firsts]
-    drawn = np.lexsort((random.random(len(owners)), owners))[firsts]
-    chosen = np.concatenate([worst, drawn[~toxic[owners[drawn]]]])
-    words, present = windows.cut(chosen, size)
-    return windows.features[words.T], present.T, toxic[owners[chosen]]
-
-
-def _train(
-    model: ToxicityModel, features: np.ndarray, present: np.ndarray, toxic: np.ndarray, random: np.random.Generator
-) -> None:
+    size = model.settings.window
+
+    def choose(batches: Batches) -> Batches:
+        for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
+            windows = model.windows(rows["text"])
+            if rounds_done:
+                logits = model.logits(windows)
+            else:
+                evidence = model.embeddings[windows.features, 0].max(axis=1)
+                logits = evidence[windows.cut(np.arange(len(windows.owners)), size)[0]].max(axis=0)
+            bounds = run_bounds(windows.owners)
+            firsts, texts = bounds[:-1], rows.take(windows.owners[bounds[:-1]])
+            drawn = firsts + (texts["key"].to_numpy() >> rounds_done) % np.diff(bounds)
+            chosen = np.append(np.lexsort((-logits, windows.owners))[firsts], drawn[texts["label"].to_numpy() == 0])
+            features = windows.features[windows.cut(chosen, size)[0].T]
+            yield pa.record_batch(
+                {
+                    "key": rows["key"].take(windows.owners[chosen]),
+                    "label": rows["label"].take(windows.owners[chosen]),
+                    "is_worst": np.arange(len(chosen)) < len(firsts),
+                    "logit": logits[chosen],
+                    "length": windows.lengths[chosen],
+                    "features": from_matrix(features.reshape(len(chosen), size * features.shape[2])),
+                }
+            )
+
+    examples = map_batches(sample, choose, EXAMPLES_SCHEMA).toArrow()
+    return examples.sort_by([("key", "ascending"), ("is_worst", "ascending")])
+
+
+def _train(model: ToxicityModel, examples: pa.Table, random: np.random.Generator) -> None:
     """One round of gradient steps, a quarter of whose windows are toxic.
 
     Embeddings take plain steps. Adaptive ones would let a chance neighbour of an insult learn as fast as the insult.
     """
-    settings, optimizer = model.settings, gru.Adam()
+    settings, optimizer, toxic = model.settings, gru.Adam(), examples["label"].to_numpy() == 1
+    features = as_matrix(examples["features"].combine_chunks()).reshape(len(toxic), settings.window, -1)
+    present = np.arange(settings.window)[:, None] < examples["length"].to_numpy()
     chances = np.where(toxic, 0.25 / toxic.sum(), 0.75 / (~toxic).sum())
-    for number, chosen in enumerate(random.choice(len(toxic), (settings.steps_per_round, settings.windows_per_step), p=chances)):
+    draws = random.choice(len(toxic), (settings.steps_per_round, settings.windows_per_step), p=chances)
+    for number, chosen in enumerate(draws):
         rows = features[chosen].swapaxes(0, 1)
         rows = rows * (random.random(rows.shape, np.float32) >= settings.word_dropout)
-        forward = gru.Pass(model.weights, model.inputs(rows), present[chosen].T, for_training=True)
+        forward = gru.Pass(model.weights, model.inputs(rows), present[:, chosen], for_training=True)
         gradients, d_inputs = forward.gradients((gru.sigmoid(forward.logits) - toxic[chosen]) / len(chosen))
 
         remaining = 1 - number / settings.steps_per_round
@@ -250,3 +261,9 @@ def _train(
         steps, windows, kinds = np.nonzero(rows)
         d_rows = d_inputs.reshape(*rows.shape[:2], 2, -1)[steps, windows, np.minimum(kinds, 1)]
         np.subtract.at(model.embeddings, rows[steps, windows, kinds], settings.embedding_rate * remaining * d_rows)
+
+
+def _calibration(worst: pa.Table) -> float:
+    """The shift that best fits the worst windows' logits to their texts' labels, as training saw too many toxic."""
+    shifts, signs = np.linspace(-6, 6, 121), 1 - 2 * worst["label"].to_numpy()
+    return shifts[np.logaddexp(0, signs * (worst["logit"].to_numpy() + shifts[:, None])).sum(axis=1).argmin()]

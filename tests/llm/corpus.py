@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 from flatworth.runtime import local_table
 
-ODD_TEXTS = [None, "", " \n\t ", "a", "two words", "\x00 nul \x00", "😀 İstanbul ΟΔΟΣ e\u0301\u00a0x\u2028y 漢字", "x" * 5000]
+SCRIPTS = "😀 İstanbul ΟΔΟΣ é x y 漢字"
+ODD_TEXTS = [None, "", " \n\t ", "a", "two words", "\x00 nul \x00", SCRIPTS, "x" * 5000]
 
 
 def documents(spark, texts, ids=None, partitions=3):

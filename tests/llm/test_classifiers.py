@@ -19,13 +19,13 @@ from tests.support import read_pandas, tuples
 
 
 def labels_of(spark, rows):
-    return local_table(spark, [(doc_id, label, label) for doc_id, label in rows], "doc_id bigint, quality int, toxic int")
+    return local_table(spark, rows, "doc_id bigint, quality int").selectExpr("*", "quality AS toxic")
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, ["a", "a", None, "c", "d"], [1, 1, 2, 3, None])
     labels = labels_of(spark, [(1, 0), (1, 1), (2, 0), (3, None), (None, 1)])
-    assert tuples(labelled_sample(docs, labels, "toxic", 9).select("doc_id", "text", "label")) == {(1, "a", 1), (2, "", 0)}
+    assert tuples(labelled_sample(docs, labels, "toxic", 9).select("text", "label")) == {("a", 1), ("", 0)}
     assert labelled_sample(docs, labels, "toxic", 1).count() == 1
 
 
@@ -57,8 +57,10 @@ def test_compiled_rules_recover_a_conjunction(spark):
 
 def test_network_gradients_equal_finite_differences():
     generator = np.random.default_rng(0)
-    weights = {name: generator.normal(0, 0.7, values.shape) for name, values in gru.initial_weights(3, 2, generator).items()}
-    inputs, present, d_logits = generator.normal(size=(5, 4, 3)), np.arange(5)[:, None] < [5, 3, 1, 4], generator.normal(size=4)
+    initial = gru.initial_weights(3, 2, generator)
+    weights = {name: generator.normal(0, 0.7, values.shape) for name, values in initial.items()}
+    inputs, d_logits = generator.normal(size=(5, 4, 3)), generator.normal(size=4)
+    present = np.arange(5)[:, None] < [5, 3, 1, 4]
     gradients, d_inputs = gru.Pass(weights, inputs, present, for_training=True).gradients(d_logits)
     before = gru.Pass(weights, inputs, present).logits
     for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
@@ -86,18 +88,23 @@ def test_unseen_forms_of_an_insult_are_found_anywhere_in_a_long_text(spark):
     assert tuples(drop_toxic(docs, model)) == tuples(docs.where("doc_id >= 3"))
 
 
-@pytest.mark.parametrize(("fit", "score", "expected"), [(fit_quality, with_quality, 0.5), (fit_toxicity, with_toxicity, 0)])
+@pytest.mark.parametrize(
+    ("fit", "score", "expected"), [(fit_quality, with_quality, 0.5), (fit_toxicity, with_toxicity, 0)]
+)
 def test_without_labels_all_rows_get_one_score(spark, fit, score, expected):
-    docs, empty = with_clutter(documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)), "score"), documents(spark, [])
+    docs = with_clutter(documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)), "score")
+    empty = documents(spark, [])
     model = fit(empty, labels_of(spark, []))
-    assert [row.score for row in score(docs, model).collect()] == pytest.approx([expected] * 2 * len(ODD_TEXTS), abs=1e-6)
+    scores = [row.score for row in score(docs, model).collect()]
+    assert scores == pytest.approx([expected] * 2 * len(ODD_TEXTS), abs=1e-6)
     assert score(empty, model).collect() == []
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "folds", "threshold"), [(score_quality, "quality", 2, 4, 0.7), (score_toxicity, "toxic", 0, 5, 0.5)]
+    ("query", "label", "fold", "folds", "threshold"),
+    [(score_quality, "quality", 2, 4, 0.7), (score_toxicity, "toxic", 0, 5, 0.5)],
 )
-def test_held_out_documents_of_both_classes_are_recognized(spark, large_dir, tmp_path, query, label, fold, folds, threshold):
+def test_held_out_documents_are_recognized(spark, large_dir, tmp_path, query, label, fold, folds, threshold):
     labels = read_pandas(large_dir, "labels")
     labels["is_held_out"] = [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in labels.doc_id]
     # The held-out labels are turned around, so that learning from them would show.

@@ -5,7 +5,13 @@ import random
 import numpy as np
 
 from flatworth.llm.cgk import Walk
-from flatworth.llm.decontamination import LeakPolicy, contamination_report, drop_contaminated, find_leaks, infix_distance
+from flatworth.llm.decontamination import (
+    LeakPolicy,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    infix_distance,
+)
 from flatworth.llm.queries import find_benchmark_leaks
 from flatworth.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, with_clutter
@@ -57,7 +63,8 @@ def test_edited_items_are_found_at_the_target_rate_with_their_exact_distance(spa
     texts = [planted(items[number % 40]) for number in range(400)]
     distances = [(n, n % 40, plain_distance(normal(items[n % 40]), normal(text))) for n, text in enumerate(texts)]
     expected = {leak for leak in distances if 10 * leak[2] <= len(normal(items[leak[1]]))}
-    found = tuples(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), LeakPolicy(block_bytes=5000)))
+    in_two_blocks = LeakPolicy(block_bytes=5000)
+    found = tuples(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), in_two_blocks))
     assert {leak for leak in expected if leak[2] == 0} < found <= expected
     assert 0.95 * len(expected) <= len(found) < len(texts)
 
@@ -67,7 +74,8 @@ def test_odd_rows_on_both_sides(spark):
     item = prose.text(30)
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "two words")])
     texts = [f"{prose.text(200_000)} {item}", item.upper().replace(" ", " \n"), item, item, item[:60], *ODD_TEXTS]
-    docs = with_clutter(documents(spark, texts, [0, None, 2, 2, *range(4, len(texts))]), "item_id", "distance", "leaked")
+    ids = [0, None, 2, 2, *range(4, len(texts))]
+    docs = with_clutter(documents(spark, texts, ids), "item_id", "distance", "leaked")
     report = [tuple(row) for row in contamination_report(docs, items).orderBy("doc_id").collect()]
     assert report == [(n, True, 2, 0) for n in (None, 0, 2, 2)] + [(n, False, 0, None) for n in range(4, len(texts))]
     assert tuples(drop_contaminated(docs, items)) == tuples(docs.where("doc_id >= 4"))
@@ -77,5 +85,6 @@ def test_odd_rows_on_both_sides(spark):
 
 def test_the_query_finds_what_a_plain_search_finds(spark, medium_dir):
     items, found = read_pandas(medium_dir, "benchmark").text, by_id(find_benchmark_leaks(spark, medium_dir))
-    expected = {doc.doc_id: sum(item in doc.text for item in items) for doc in read_pandas(medium_dir, "documents").itertuples()}
+    docs = read_pandas(medium_dir, "documents")
+    expected = {doc.doc_id: sum(item in doc.text for item in items) for doc in docs.itertuples()}
     assert any(expected.values()) and {doc_id: row.n_items for doc_id, row in found.items()} == expected

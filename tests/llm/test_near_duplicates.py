@@ -47,9 +47,11 @@ def test_a_crowd_a_chain_and_odd_texts_in_small_blocks_without_broadcasts(spark,
     for _ in range(25):
         chain.append(prose.edited(chain[-1], 2))
     numbered = [f"w{number}" for number in range(22)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\vwords", "É", "é", long, prose.edited(long, 50), *[base] * 40, *chain, *outskirts]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\vwords", "É", "é", long, prose.edited(long, 50)]
+    texts += [base] * 40 + chain + outskirts
     texts += [" ".join(words) for words in (numbered, numbered[:19], numbered[4:])]
-    texts += [prose.edited(base, prose.randint(1, 5)) for _ in range(80)] + [prose.edited(text, 1) for text in outskirts]
+    texts += [prose.edited(base, prose.randint(1, 5)) for _ in range(80)]
+    texts += [prose.edited(text, 1) for text in outskirts]
     ids = prose.sample(range(-(2**61), 2**61), len(texts))
     docs = with_clutter(documents(spark, texts, ids), "id", "root", "group", "summary", "kept")
     assert tuples(near_duplicate_groups(docs, Similarity(3, 85, block_rows=8))) == plain_groups(zip(ids, texts), 3, 85)
@@ -59,11 +61,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     path = Prose().sample(range(1, 200), 199)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(999, number) for number in range(500, 600)] * 2
     found = connected_components(local_table(spark, [*links, (7, 7)], "id bigint, root bigint"))
-    assert tuples(found) == {(number, 1) for number in range(2, 200)} | {(number, 500) for number in [*range(501, 600), 999]}
+    assert dict(tuples(found)) == dict.fromkeys(range(2, 200), 1) | dict.fromkeys([*range(501, 600), 999], 500)
 
 
 def test_shared_and_missing_ids(spark):
-    docs = with_clutter(documents(spark, ["the same words"] * 6, [None, None, 1, 1, 2, 2]), "id", "root").select("text", "id", "root", "doc_id")
+    copies = documents(spark, ["the same words"] * 6, [None, None, 1, 1, 2, 2])
+    docs = with_clutter(copies, "id", "root").select("text", "id", "root", "doc_id")
     kept = drop_near_duplicates(docs)
     assert (kept.columns, sorted(row.doc_id or 0 for row in kept.collect())) == (docs.columns, [0, 0, 1, 1])
 

@@ -41,7 +41,8 @@ def plain_spans(text):
 
 def test_identifiers_equal_those_of_plain_patterns(spark):
     draw = random.Random(3)
-    fragments = [*"@@...--+ _()é😀\n", "a", "b.c", "0", "1", "25", "256", "007", "1.2.3", "4111 1111 1111 1111", "555 01"]
+    numbers = ["0", "1", "25", "256", "007", "1.2.3", "4111 1111 1111 1111", "555 01"]
+    fragments = [*"@@...--+ _()é😀\n", "a", "b.c", *numbers]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", f"{'0' * 30}1.2.3.4", "+1 (234) 555-0100"]
     texts += ["".join(draw.choices(fragments, k=40)) for _ in range(1500)]
     found = by_id(with_personal_spans(documents(spark, texts)))

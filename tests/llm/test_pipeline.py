@@ -24,7 +24,8 @@ def test_planted_documents_go_or_change_and_clean_and_odd_ones_stay(spark, mediu
         **dict(enumerate(ODD_TEXTS)),
     }
     ids = {name: 10**6 + number for number, name in enumerate(planted)}
-    extra = pd.DataFrame({"doc_id": pd.array([*ids.values(), None, -1, -1], "Int64"), "text": [*planted.values(), "no id", "twice", "twice"]})
+    texts = [*planted.values(), "no id", "twice", "twice"]
+    extra = pd.DataFrame({"doc_id": pd.array([*ids.values(), None, -1, -1], "Int64"), "text": texts})
     table = pd.concat([docs, extra]).astype({"n_chars": "Int64"}).assign(score="own", spans="own", root="own", id="own")
     for name, rows in {"documents": table, "labels": labels, "benchmark": items}.items():
         rows.to_parquet(tmp_path / f"{name}.parquet", index=False)
@@ -39,7 +40,8 @@ def test_planted_documents_go_or_change_and_clean_and_odd_ones_stay(spark, mediu
     found = by_id(result.where("doc_id IS NULL OR doc_id >= 0"))
     cleaned = f"{filler('d')} mail <EMAIL>"
     row = found[ids["personal"]]
-    assert (row.text, row.n_chars, row.ids, row.score) == (cleaned, len(cleaned), library_tokenizer().encode(cleaned).ids, "own")
+    assert (row.text, row.n_chars, row.score) == (cleaned, len(cleaned), "own")
+    assert row.ids == library_tokenizer().encode(cleaned).ids
     assert [found[ids[number]].text for number in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert None in found and result.where("doc_id = -1").count() == 2
     assert labels[labels.toxic == 0].doc_id.isin(present[0]).mean() > 0.98

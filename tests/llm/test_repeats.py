@@ -24,7 +24,8 @@ def plain_removal(rows, length=50):
     seen, result = set(), {}
     for doc_id, text in sorted(rows):
         data = (text or "").encode()
-        windows, removed = [data[start : start + length] for start in range(len(data) - length + 1)], bytearray(len(data))
+        windows = [data[start : start + length] for start in range(len(data) - length + 1)]
+        removed = bytearray(len(data))
         for start, window in enumerate(windows):
             if window in seen:
                 removed[start : start + length] = b"\1" * length
@@ -35,7 +36,8 @@ def plain_removal(rows, length=50):
 
 
 def removal(docs, *settings):
-    return {key: (row.n_bytes, list(map(tuple, row.spans)), row.kept) for key, row in by_id(remove_repeats(docs, *settings)).items()}
+    found = by_id(remove_repeats(docs, *settings))
+    return {doc_id: (row.n_bytes, list(map(tuple, row.spans)), row.kept) for doc_id, row in found.items()}
 
 
 def prefix_lengths(strings):
@@ -45,7 +47,8 @@ def prefix_lengths(strings):
 @pytest.mark.parametrize("n_runs", [1, 2, 3, 8, 37])
 def test_loser_trees_give_the_sorted_order_and_its_common_prefixes(n_runs):
     draw = random.Random(n_runs)
-    runs = [sorted(bytes(draw.choices(b"\0a\xff", [1, 30, 1], k=30)) for _ in range(draw.randint(1, 80))) for _ in range(n_runs)]
+    sizes = [draw.randint(1, 80) for _ in range(n_runs)]
+    runs = [sorted(bytes(draw.choices(b"\0a\xff", [1, 30, 1], k=30)) for _ in range(size)) for size in sizes]
     strings = sum(runs, [])
     matrix = np.frombuffer(b"".join(string + bytes(8) for string in strings), np.uint8).reshape(-1, 38)
     prefixes = np.concatenate(list(map(prefix_lengths, runs)))
@@ -58,7 +61,8 @@ def test_copies_passages_and_odd_texts(spark):
     prose = Prose(5)
     passage, long = prose.text(60), prose.text(30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, prose.edited(long, 900), "ab" * 4000, "ba" * 30, "\0" * 60, "\0" * 50 + "a"]
-    texts += [f"{prose.text(20)} {passage[prose.randrange(200):][:prose.randrange(40, 200)]}{prose.text(9)}" for _ in range(150)]
+    quotes = [passage[prose.randrange(200) :][: prose.randrange(40, 200)] for _ in range(150)]
+    texts += [f"{prose.text(20)} {quote}{prose.text(9)}" for quote in quotes]
     texts += ["q" * 49, "q" * 49, "q" * 25, "z" * 50, "z" * 50]
     ids = prose.sample(range(-(2**61), 2**61), len(texts))
     docs = with_clutter(documents(spark, texts, ids), "ranges", "bucket", "spans", "kept")
@@ -75,7 +79,8 @@ def test_texts_of_two_letters_that_repeat_everywhere(spark, windowing):
 def test_shared_and_missing_ids_and_empty_tables(spark):
     text = Prose().text(30)
     rows = remove_repeats(documents(spark, [text] * 5 + ["short"], [None, 1, 1, 2, 2, 2])).collect()
-    assert sorted((row.doc_id or 0, row.kept.decode()) for row in rows) == [(0, text), (1, text), (1, text), *[(2, "")] * 3]
+    kept = sorted((row.doc_id or 0, row.kept.decode()) for row in rows)
+    assert kept == [(0, text), (1, text), (1, text), *[(2, "")] * 3]
     assert remove_repeats(documents(spark, [])).collect() == []
 
 

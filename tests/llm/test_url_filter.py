@@ -17,7 +17,7 @@ def plain_verdict(host, path, rules, blocked):
     def is_under(domain):
         return host == domain or host.endswith(f".{domain}")
 
-    fitting = [(domain + start, verdict) for verdict, domain, start in rules if is_under(domain) and path.startswith(start)]
+    fitting = [(site + start, verdict) for verdict, site, start in rules if is_under(site) and path.startswith(start)]
     otherwise = (None, "block" if any(map(is_under, blocked)) else "allow")
     return max(fitting, key=lambda rule: len(rule[0]), default=otherwise)
 
@@ -65,6 +65,7 @@ def test_the_query_needs_no_join_shuffle_or_python(spark, medium_dir):
     result = judge_urls(spark, medium_dir)
     assert not [line for word in ("Join", "Exchange", "Python", "html") for line in plan_lines(result, word)]
     rows = result.collect()
-    blocked = {row.host for row in rows if any(word in row.host for word in "casino bets pills adult spam ads-".split())}
+    unwanted = "casino bets pills adult spam ads-".split()
+    blocked = {row.host for row in rows if any(word in row.host for word in unwanted)}
     assert all((row.rule, row.verdict) == plain_verdict(row.host, row.path, URL_RULES, blocked) for row in rows)
     assert any(row.rule is None and row.verdict == "block" for row in rows)
