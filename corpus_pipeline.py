@@ -36,11 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that reveal them, and bring `n_chars` up to date. A null text stays as it is."""
+    """Replace identifiers and the terms that reveal them, and bring `n_chars` up to date. A null text stays null."""
     sanitized = pii.sanitize(docs)
     if "n_chars" not in docs.columns:
         return sanitized
-    return sanitized.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return sanitized.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
