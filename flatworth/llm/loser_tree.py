@@ -95,10 +95,20 @@ def merge_runs(
 
 
 def _cut_into_lanes(matrix: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each run, the row at which each lane starts, followed by the run's end."""
+    """For each run, the row at which each lane starts, followed by the run's end.
+
+    Equal strings are cut in the same proportion as in the sample, so that a frequent one fills several lanes.
+    """
     strings = as_strings(matrix)
     n_lanes = min(max(2 * len(matrix) // len(bounds), 1), MAX_LANES)
     sample = np.sort(strings[np.random.default_rng(0).integers(0, len(matrix), n_lanes * SAMPLES_PER_LANE)])
-    splitters = sample[SAMPLES_PER_LANE::SAMPLES_PER_LANE]
-    within = np.array([start + strings[start:end].searchsorted(splitters) for start, end in pairwise(bounds)])
-    return np.column_stack([bounds[:-1], within, bounds[1:]])
+    places = np.arange(1, n_lanes) * SAMPLES_PER_LANE
+
+    def equal_ranges(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = ordered.searchsorted(sample[places])
+        return firsts, ordered.searchsorted(sample[places], "right") - firsts
+
+    sample_firsts, sample_counts = equal_ranges(sample)
+    ranges = (equal_ranges(strings[start:end]) for start, end in pairwise(bounds))
+    within = np.array([firsts + counts * (places - sample_firsts) // sample_counts for firsts, counts in ranges])
+    return np.column_stack([bounds[:-1], bounds[:-1, None] + within, bounds[1:]])
