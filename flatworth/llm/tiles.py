@@ -1,6 +1,6 @@
 """Finding which members of a group are connected, without listing pairs and without a whole group in one task.
 
-A group is dealt into blocks, each of which first meets the group's pivot, its most typical member. Members that turn
+A large group is dealt into small pieces, each of which meets its pivot, the most typical member. Members that turn
 out to be connected to the pivot need not meet each other, which settles a crowd of near copies in linear time. The
 loose rest then meets every member, a pair of blocks at a time. Such a tile hands on one link per member at most.
 """
@@ -21,6 +21,8 @@ from flatworth.llm.tasks import Batches, map_batches, run_bounds, whole_groups
 
 # Takes the rows of some tiles and the bounds between them; returns the smallest `root` that each row is connected to.
 Connector = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+# Blocks are large, as a loose member is copied once for each. Pieces need not be: they only copy the pivot.
+PIECES_PER_BLOCK = 8
 
 
 def spanning_links(members: DataFrame, connect: Connector) -> DataFrame:
@@ -30,12 +32,13 @@ def spanning_links(members: DataFrame, connect: Connector) -> DataFrame:
     `weight`, and whatever `connect` needs.
     """
     n_blocks = F.least(F.ceil(F.sum("weight")), F.count("*")).alias("n_blocks")
-    crowds = members.groupBy("group").agg(n_blocks, F.max_by("id", "typicality").alias("pivot"))
-    crowds = stored_for_join(crowds.where("n_blocks > 1"))
-    own_block = F.array(_block(F.coalesce("n_blocks", F.lit(1))))
-    blocks = F.when(F.col("id") == F.col("pivot"), _numbers_below(F.col("n_blocks"))).otherwise(own_block)
-    dealt = members.join(crowds, "group", "left").withColumns({"root": F.col("id"), "block": F.explode(blocks)})
-    first = stored(_connect_tiles(dealt.withColumn("tile", F.xxhash64("group", "block")), connect))
+    n_pieces = F.least(F.ceil(F.sum("weight") * PIECES_PER_BLOCK), F.count("*")).alias("n_pieces")
+    crowds = members.groupBy("group").agg(n_blocks, n_pieces, F.max_by("id", "typicality").alias("pivot"))
+    crowds = stored_for_join(crowds.where("n_pieces > 2"))
+    own_piece = F.array(_block(F.coalesce("n_pieces", F.lit(1))))
+    pieces = F.when(F.col("id") == F.col("pivot"), _numbers_below(F.col("n_pieces"))).otherwise(own_piece)
+    dealt = members.join(crowds, "group", "left").withColumns({"root": F.col("id"), "piece": F.explode(pieces)})
+    first = stored(_connect_tiles(dealt.withColumn("tile", F.xxhash64("group", "piece")), connect))
 
     loose = first.where("is_loose").select("group", "id", "is_loose")
     if loose.isEmpty():
