@@ -23,3 +23,8 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """A list for each line."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def as_one_value(matrix: np.ndarray) -> pa.Array:
+    """A single list, of the matrix's lines."""
+    return pa.ListArray.from_arrays([0, len(matrix)], from_matrix(matrix))

@@ -6,6 +6,7 @@ import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +14,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.functions.arrays import from_matrix
+from flatworth.functions.arrays import as_one_value, from_matrix
 from flatworth.ml.boosting.bins import Bins, Layout, learn_bins
 from flatworth.ml.boosting.model import BoostedTrees
 from flatworth.ml.boosting.passes import ERRORS, Pass, subtract
 from flatworth.ml.boosting.trees import Boosting, Ensemble
 from flatworth.ml.preprocessing import Preprocessing
-from flatworth.runtime import Batches, checkpoint, local_table, map_batches, map_concurrently, partitions_for
+from flatworth.runtime import Batches, cached, checkpoint, local_table, map_batches, map_concurrently, partitions_for
 
-BINNED_SCHEMA = "held_back boolean, label double, bins array<smallint>, category int"
+BLOCKS_SCHEMA = "held_back boolean, labels array<double>, bins array<array<int>>, centred array<double>"
+BATCHES_PER_BLOCK = 6
 MIN_PARTITION_ROWS = 100_000
 # Each pass applies the trees that were finished since the cached residuals were last brought up to date.
-TREES_PER_UPDATE = 25
+PASSES_PER_UPDATE = 30
 # Residuals are whole multiples of this share of the label's deviation. Sums of up to half a billion
 # deviations are then exact, and do not depend on the order in which rows and partitions are added up.
 RESOLUTION = 2.0**-24
@@ -32,12 +34,12 @@ RESOLUTION = 2.0**-24
 
 @dataclass(frozen=True)
 class Boosted:
-    """The ensembles of `boost`, in the order of the candidates, and the binned `rows` before any tree."""
+    """The ensembles of `boost`, in the order of the candidates, and the binned `blocks` before any tree."""
 
     bins: Bins
     baseline: float
     ensembles: list[Ensemble]
-    rows: DataFrame
+    blocks: DataFrame
 
     def model(self, candidate: int = 0) -> PipelineModel:
         """A model that takes the raw feature columns."""
@@ -46,16 +48,17 @@ class Boosted:
 
     def held_back_predictions(self) -> DataFrame:
         """`candidate`, `label` and `prediction` for every candidate and held-back row."""
-        rows = _with_residuals(self.rows.where("held_back"), len(self.ensembles))
-        left = subtract(rows, dict(enumerate(ensemble.finished for ensemble in self.ensembles)))
-        each = left.select("label", F.posexplode("residuals").alias("candidate", "residual"))
-        return each.select("candidate", "label", (F.col("label") - F.col("residual")).alias("prediction"))
+        blocks = _with_residuals(self.blocks.where("held_back"), len(self.ensembles))
+        left = subtract(blocks, dict(enumerate(ensemble.finished for ensemble in self.ensembles)))
+        lines = left.select("labels", F.posexplode("residuals").alias("candidate", "residuals"))
+        pairs = lines.select("candidate", F.inline(F.arrays_zip("labels", "residuals")))
+        return pairs.selectExpr("candidate", "labels AS label", "labels - residuals AS prediction")
 
     def learning_curve(self, candidate: int = 0) -> DataFrame:
         """RMSE on the fitting and the held-back rows after each `round`, of which 0 predicts the mean."""
         errors = self.ensembles[candidate].errors
         return local_table(
-            self.rows.sparkSession,
+            self.blocks.sparkSession,
             [(step, *point, step == len(errors) - 1) for step, point in enumerate(errors)],
             "round int, n_fit bigint, n_valid bigint, fit_rmse double, valid_rmse double, is_last boolean",
         )
@@ -79,15 +82,18 @@ def boost(
     baseline = round(label.mean / unit) * unit
     bins = learn_bins(rows.where(~held_back), preprocessing)
 
-    def to_bins(batches: Batches) -> Batches:
-        for sides, labels, numbers, categories in (batch.columns for batch in batches):
-            binned = from_matrix(bins.of_numbers(numbers).T.astype(np.int16)), bins.of_categories(categories)
-            yield pa.record_batch([sides, labels, *binned], ["held_back", "label", "bins", "category"])
+    def to_blocks(batches: Batches) -> Batches:
+        for batch in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
+            sides = batch["held_back"].to_numpy(zero_copy_only=False)
+            for side in np.unique(sides):
+                _, labels, numbers, categories = batch.filter(sides == side).columns
+                binned, line = np.vstack([bins.of_numbers(numbers), bins.of_categories(categories)]), np.array([labels])
+                columns = {"held_back": [side], "labels": from_matrix(line), "bins": as_one_value(binned)}
+                yield pa.record_batch(columns | {"centred": from_matrix(np.rint((line - baseline) / unit) * unit)})
 
     partitions = partitions_for(spark, preprocessing.n_rows, MIN_PARTITION_ROWS, side_by_side)
     inputs = rows.repartition(partitions, spec.key).select(held_back, F.col(spec.label).cast("double"), *bins.inputs())
-    stored = checkpoint(map_batches(inputs.toDF("held_back", "label", "numbers", "category"), to_bins, BINNED_SCHEMA))
-    start = stored.withColumn("residual", F.rint((F.col("label") - baseline) / unit) * unit)
+    start = checkpoint(map_batches(inputs.toDF("held_back", "label", "numbers", "category"), to_blocks, BLOCKS_SCHEMA))
 
     ensembles = [Ensemble(settings, preprocessing.n_rows, unit) for settings in candidates]
     n_teams = min(math.ceil(spark.sparkContext.defaultParallelism / (partitions * side_by_side)), len(ensembles))
@@ -97,8 +103,8 @@ def boost(
     return Boosted(bins, baseline, ensembles, start)
 
 
-def _with_residuals(rows: DataFrame, candidates: int) -> DataFrame:
-    return rows.withColumn("residuals", F.array_repeat("residual", candidates)).drop("residual")
+def _with_residuals(blocks: DataFrame, candidates: int) -> DataFrame:
+    return blocks.withColumn("residuals", F.array_repeat("centred", candidates)).drop("centred")
 
 
 def _grow(ensembles: Sequence[Ensemble], start: DataFrame, partitions: int, layout: Layout) -> None:
@@ -107,23 +113,19 @@ def _grow(ensembles: Sequence[Ensemble], start: DataFrame, partitions: int, layo
     The bins are never written again. Updated residuals are only cached: a lost executor's share
     follows anew from the stored bins and the trees.
     """
-    rows, started = _with_residuals(start.drop("label"), len(ensembles)), time.monotonic()
-    settings, subtracted, cached = [ensemble.settings for ensemble in ensembles], [0] * len(ensembles), []
-    try:
-        while active := {number: ensemble for number, ensemble in enumerate(ensembles) if not ensemble.is_complete}:
-            finished = {number: ensemble.finished[subtracted[number] :] for number, ensemble in active.items()}
-            if any(len(finished[number]) >= TREES_PER_UPDATE and active[number].growing for number in active):
-                rows, finished = subtract(rows, finished).persist(), {}
-                subtracted = [len(ensemble.finished) for ensemble in ensembles]
-                cached.append(rows)
-            growing = {number: [tree.outline for tree in ensemble.growing] for number, ensemble in active.items()}
-            found = Pass(layout, settings, finished, growing).run(rows, partitions)
-            for number, ensemble in active.items():
-                of_trees = [found[number, tree] for tree in range(len(ensemble.growing))]
-                ensemble.absorb(found[number, ERRORS].totals, of_trees, layout)
-                ensemble.seconds = time.monotonic() - started
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-    finally:
-        for table in reversed(cached):
-            table.unpersist()
+    initial, started = _with_residuals(start.drop("labels"), len(ensembles)), time.monotonic()
+    settings = [ensemble.settings for ensemble in ensembles]
+
+    def unfinished() -> dict[int, Ensemble]:
+        return {number: ensemble for number, ensemble in enumerate(ensembles) if not ensemble.is_complete}
+
+    while subtracted := {number: ensemble.finished[:] for number, ensemble in unfinished().items()}:
+        with cached(subtract(initial, subtracted)) as blocks:
+            for active in islice(iter(unfinished, {}), PASSES_PER_UPDATE):
+                finished = {number: fit.finished[len(subtracted[number]) :] for number, fit in active.items()}
+                growing = {number: [tree.outline for tree in fit.growing] for number, fit in active.items()}
+                found = Pass(layout, settings, finished, growing).run(blocks, partitions)
+                for number, ensemble in active.items():
+                    of_trees = [found[number, tree] for tree in range(len(ensemble.growing))]
+                    ensemble.absorb(found[number, ERRORS].totals, of_trees, layout)
+                    ensemble.seconds = time.monotonic() - started

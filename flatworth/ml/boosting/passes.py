@@ -1,26 +1,25 @@
 """The passes that boosting makes over its rows. A task keeps nothing between them, and can be retried anywhere.
 
-The rows have `held_back`, `label`, the `bins` of the numeric features, the `category` bin and each candidate's
-`residuals`. In a task, a count and a sum are one complex number, rows + sum * i, so that one addition updates both.
+Handing a row to Python costs more than a pass spends on it, so a row here is a block of some ten thousand, all
+`held_back` or none: an array of `bins` per feature and one of `residuals` per candidate. In a task, a count and a
+sum are one complex number, rows + sum * i, so that one addition updates both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from flatworth.functions.arrays import as_matrix, from_matrix, sum_arrays
+from flatworth.functions.arrays import as_matrix, as_one_value, sum_arrays
 from flatworth.ml.boosting.bins import Layout
 from flatworth.ml.boosting.trees import Boosting, Findings, Outline
 from flatworth.runtime import Batches, map_batches
 
-BATCHES_PER_BLOCK = 6
 SUMS_SCHEMA = "candidate bigint, tree bigint, sums array<double>"
 FINDINGS_SCHEMA = "candidate bigint, tree bigint, totals array<double>, cuts array<bigint>, moved array<double>"
 # In place of a tree's number: the count and the squared residuals of the fitting rows, then of the held-back ones.
@@ -30,9 +29,9 @@ TreesByCandidate = Mapping[int, Sequence[Outline]]
 
 
 class Block(NamedTuple):
-    """Some rows, with a line of bins per feature and a line of residuals per candidate."""
+    """A block's row, with a line of bins per feature and a line of residuals per candidate."""
 
-    rows: pa.RecordBatch
+    row: pa.RecordBatch
     held_back: bool
     bins: list[np.ndarray]
     residuals: np.ndarray
@@ -113,23 +112,20 @@ def subtract(rows: DataFrame, finished: TreesByCandidate) -> DataFrame:
 
     def update(batches: Batches) -> Batches:
         for block in _blocks(batches, finished):
-            yield block.rows.drop_columns("residuals").append_column("residuals", from_matrix(block.residuals.T))
+            yield block.row.drop_columns("residuals").append_column("residuals", as_one_value(block.residuals))
 
     return map_batches(rows, update, rows.schema)
 
 
 def _blocks(batches: Batches, finished: TreesByCandidate) -> Iterator[Block]:
-    """The fitting and the held-back rows apart, with the `finished` trees taken out of their residuals."""
-    for batch in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
-        sides = batch["held_back"].to_numpy(zero_copy_only=False)
-        for held_back in batch["held_back"].unique().to_pylist():
-            rows = batch.filter(sides == held_back)
-            bins = [*as_matrix(rows["bins"]).T.astype(np.uint8, order="C"), rows["category"].to_numpy()]
-            residuals = as_matrix(rows["residuals"]).T.copy()
-            for candidate, trees in finished.items():
-                for tree in trees:
-                    residuals[candidate] -= tree.values.take(tree.leaf_numbers(bins))
-            yield Block(rows, held_back, bins, residuals)
+    """The blocks, with the `finished` trees taken out of their residuals."""
+    for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+        *numeric, categories = as_matrix(row["bins"].flatten())
+        bins, residuals = [*np.array(numeric, np.uint8), categories], as_matrix(row["residuals"].flatten()).copy()
+        for candidate, trees in finished.items():
+            for tree in trees:
+                residuals[candidate] -= tree.values.take(tree.leaf_numbers(bins))
+        yield Block(row, row["held_back"][0].as_py(), bins, residuals)
 
 
 def _findings(row: Row) -> Findings:

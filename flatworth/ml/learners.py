@@ -26,7 +26,7 @@ from flatworth.ml.preprocessing import (
     learn_preprocessing,
 )
 from flatworth.operators.splitting import SEED
-from flatworth.runtime import checkpoint, partitions_for, require_driver_memory
+from flatworth.runtime import checkpoint, partitions_for, require_heap
 
 MIN_PARTITION_ROWS = 5_000
 # The deepest tree that Spark grows, and about what a leaf and its parent take while it does.
@@ -94,7 +94,7 @@ class Forest:
         seeds = count(seed, 2**24)
         while lacking:
             trees = min(lacking, self.trees_at_once)
-            require_driver_memory(vectors.sparkSession, trees * most_leaves * BYTES_PER_LEAF, f"{trees} trees at once")
+            require_heap(vectors.sparkSession, trees * most_leaves * BYTES_PER_LEAF, f"{trees} trees at once")
             part = self.estimator(trees, next(seeds)).fit(vectors)
             lacking -= trees - _count_empty_trees(part, vectors)
             yield trees / self.trees, part

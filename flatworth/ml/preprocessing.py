@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.missing import quoted
 from flatworth.operators.lookup import computed
-from flatworth.runtime import require_driver_memory, run_concurrently
+from flatworth.runtime import require_heap, run_concurrently
 
 FEATURE_VECTOR = "features"
 LABEL = "label"
 PREDICTION = "prediction"
-# About what a listed category takes on the driver, beside its name.
+# About what a listed category takes in memory, beside its name.
 BYTES_PER_CATEGORY = 200
 
 
@@ -78,7 +78,7 @@ class Preprocessing:
         """The categories in code point order, for a model that lists them."""
         if not self.vocabulary.isLocal():
             n_bytes = self.known().agg(F.sum(F.octet_length("category") + BYTES_PER_CATEGORY)).first()[0] or 0
-            require_driver_memory(self.vocabulary.sparkSession, n_bytes, f"the values of {self.spec.category}")
+            require_heap(self.vocabulary.sparkSession, n_bytes, f"the values of {self.spec.category}")
         return tuple(sorted(row.category for row in self.known().collect()))
 
     def require_rows(self) -> None:

@@ -26,6 +26,7 @@ from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, Preprocessing, l
 from flatworth.operators.lookup import computed, lookup_table
 from flatworth.runtime import Batches, local_table, map_batches
 
+OFFSETS_SCHEMA = "_fold bigint, _category string, _offset double"
 CELLS_PER_TASK = 100_000
 # The fold of the rows of a plain fit, whose one model holds out fold 0.
 NO_FOLD = -1
@@ -46,11 +47,6 @@ class Line:
     intercept: float
     weights: dict[str, float]
 
-    def sql(self) -> str:
-        """The expression of its value."""
-        terms = (f"{self.weights[name]!r}D * {value}" for name, value in self.preprocessing.standardized().items())
-        return " + ".join([f"{self.intercept!r}D", *terms])
-
 
 @dataclass(frozen=True)
 class RidgeModel:
@@ -69,9 +65,19 @@ class RidgeModel:
 
     def transform(self, rows: DataFrame, fold: str = "0") -> DataFrame:
         """The rows with the `prediction` of the line that the SQL expression `fold` picks; null if there is none."""
+
+        def of_own_line(pick: Callable[[Line], float]) -> str:
+            values = (f"{pick(self.lines[n])!r}D" if n in self.lines else "NULL" for n in range(max(self.lines) + 1))
+            return f"get(array({', '.join(values)}), {fold})"
+
+        def term(name: str) -> str:
+            mean = of_own_line(lambda line: line.preprocessing.scalings[name].mean)
+            slope = of_own_line(lambda line: line.weights[name] / line.preprocessing.scalings[name].scale)
+            return f"{slope} * coalesce({number_sql(name)} - {mean}, 0D)"
+
+        terms = [of_own_line(lambda line: line.intercept), "coalesce(_offset, 0D)", *map(term, self.spec.numeric)]
         matches = [F.expr(fold) == F.col("_fold"), F.col(self.spec.category) == F.col("_category")]
-        cases = " ".join(f"WHEN {number} THEN {line.sql()}" for number, line in self.lines.items())
-        prediction = F.expr(f"CASE {fold} {cases} END + coalesce(_offset, 0D)")
+        prediction = F.expr(" + ".join(terms))
         return rows.join(self.offsets, matches, "left").withColumn(PREDICTION, prediction).drop(*self.offsets.columns)
 
 
@@ -85,7 +91,8 @@ def fit_ridge(rows: DataFrame, spec: FeatureSpec, ridge: Ridge) -> RidgeModel:
 def fit_ridge_folds(rows: DataFrame, fold: Column, learned: Mapping[int, Preprocessing], ridge: Ridge) -> RidgeModel:
     """For each of at least one fold, the line of the rows outside it, under that fold's own preprocessing."""
     origin, folds, penalty = next(iter(learned.values())), list(learned), ridge.penalty
-    sums = computed(_sum_vectors(rows, origin, fold))
+    sums, width = computed(_sum_vectors(rows, origin, fold)), 2 * len(origin.scalings) + 2
+    fetched = sums.toArrow() if sums.isLocal() else None
 
     def unexplained(cells: pa.Table) -> pa.Table:
         """The products outside each fold, less what the offsets of these categories take up."""
@@ -97,9 +104,11 @@ def fit_ridge_folds(rows: DataFrame, fold: Column, learned: Mapping[int, Preproc
         ]
         return pa.table({"fold": folds, "sums": from_matrix(np.array(moments))})
 
-    width = 2 * len(origin.scalings) + 2
-    parts = _by_category(sums, unexplained, "fold bigint, sums array<double>")
-    moments = dict((parts if parts.isLocal() else parts.groupBy("fold").agg(sum_arrays("sums"))).collect())
+    if fetched is None:
+        parts = _by_category(sums, unexplained, "fold bigint, sums array<double>")
+        moments = dict(parts.groupBy("fold").agg(sum_arrays("sums")).collect())
+    else:
+        moments = dict(zip(folds, unexplained(fetched)["sums"].to_numpy()))
     solved = {n: _solve(np.reshape(moments[n], (width, -1)), origin, learned[n], penalty) for n in folds}
     to_residual = {number: vector for number, (_, vector) in solved.items()}
 
@@ -112,8 +121,11 @@ def fit_ridge_folds(rows: DataFrame, fold: Column, learned: Mapping[int, Preproc
             for held_out, names, vectors in _outside_each_fold(cells, folds, width)
         )
 
-    table = lookup_table(_by_category(sums, offsets, "_fold bigint, _category string, _offset double"))
-    return RidgeModel(origin.spec, {number: line for number, (line, _) in solved.items()}, table)
+    if fetched is None:
+        table = _by_category(sums, offsets, OFFSETS_SCHEMA)
+    else:
+        table = rows.sparkSession.createDataFrame(offsets(fetched), OFFSETS_SCHEMA)
+    return RidgeModel(origin.spec, {number: line for number, (line, _) in solved.items()}, lookup_table(table))
 
 
 def _sum_vectors(rows: DataFrame, origin: Preprocessing, fold: Column) -> DataFrame:
@@ -142,9 +154,7 @@ def _sum_vectors(rows: DataFrame, origin: Preprocessing, fold: Column) -> DataFr
 
 
 def _by_category(sums: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply a function to the sums: at once if they have been fetched, else in tasks that get whole categories."""
-    if sums.isLocal():
-        return sums.sparkSession.createDataFrame(function(sums.toArrow()), schema)
+    """Apply a function to sums that are too many to fetch, in tasks that get whole categories."""
     share = F.pmod(F.xxhash64("category"), F.lit(math.ceil(sums.count() / CELLS_PER_TASK)))
     return sums.groupBy(share).applyInArrow(function, schema)
 

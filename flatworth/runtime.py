@@ -145,8 +145,8 @@ def partitions_for(spark: SparkSession, n_rows: int, min_rows: int, side_by_side
     return max(min(cores, math.ceil(n_rows / min_rows)), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
-def require_driver_memory(spark: SparkSession, n_bytes: int, what: str) -> None:
-    """Fail at once, rather than after hours of work, if part of a model cannot fit in the driver's heap."""
+def require_heap(spark: SparkSession, n_bytes: int, what: str) -> None:
+    """Fail at once, rather than after hours of work, if part of a model cannot fit in the application's heap."""
     heap = spark._jvm.Runtime.getRuntime().maxMemory()
     if n_bytes > heap:
         raise MemoryError(f"{what} may take {n_bytes >> 20} MB, but spark.driver.memory allows {heap >> 20} MB")

@@ -169,7 +169,7 @@ def test_boosted_trees_do_not_depend_on_partitions_updates_or_company(rows, monk
     learned = learn_preprocessing(rows, SPEC)
     alone = trees_of([SMALL])
     monkeypatch.setattr("flatworth.runtime.MAX_PARTITION_ROWS", 70)
-    monkeypatch.setattr("flatworth.ml.boosting.fitting.TREES_PER_UPDATE", 1)
+    monkeypatch.setattr("flatworth.ml.boosting.fitting.PASSES_PER_UPDATE", 3)
     assert trees_of([Boosting(rounds=1, max_depth=2), SMALL]) == alone
 
 
