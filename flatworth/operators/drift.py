@@ -1,7 +1,7 @@
-"""How far the values of new rows lie from those of reference rows, exactly and without sorting a group in one task.
+"""How far the values of new rows lie from those of baseline rows, exactly and without sorting a group in one task.
 
 Both functions take one row per present value: its `feature`, its `value` and its `period`, which is null for the
-reference rows. They return `feature`, `period`, the `distance` from 0 to 1, and `n_outside`.
+baseline rows. They return `feature`, `period`, the `distance` from 0 to 1, and `n_outside`.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from flatworth.runtime import checkpoint
 
 
 def number_drift(values: DataFrame) -> DataFrame:
-    """The Kolmogorov-Smirnov distance, and how many new values lie beyond the range of the reference.
+    """The Kolmogorov-Smirnov distance, and how many new values lie beyond the range of the baseline.
 
-    Between two new values only the reference's share rises, so the widest gap is at one of them or just before it.
+    Between two new values only the baseline's share rises, so the widest gap is at one of them or just before it.
     """
-    new, reference = _counts(values)
+    new, baseline = _counts(values)
     new = with_running_total(new, "below", F.col("n"), ["value"], ["feature", "period"])
-    reference = with_running_total(reference, "known_below", F.col("known"), ["value"], ["feature"])
+    baseline = with_running_total(baseline, "known_below", F.col("known"), ["value"], ["feature"])
     before = F.expr("try_divide(known_below, n_known) - below / n_new")
     at = F.expr("try_divide(known_below + known, n_known) - (below + n) / n_new")
     is_outside = F.expr("known_below + known = 0 OR known_below = n_known")
-    return _paired(new, reference).agg(
+    return _paired(new, baseline).agg(
         F.max(F.greatest(F.abs(before), F.abs(at))).alias("distance"),
         F.sum(is_outside.cast("int") * F.col("n")).alias("n_outside"),
     )
@@ -44,9 +44,9 @@ def _counts(values: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts.dropna(subset="period"), counts.groupBy("feature", "value").agg(known)
 
 
-def _paired(new: DataFrame, reference: DataFrame) -> GroupedData:
+def _paired(new: DataFrame, baseline: DataFrame) -> GroupedData:
     periods = lookup_table(new.groupBy("feature", "period").agg(F.sum("n").alias("n_new")))
-    features = lookup_table(reference.groupBy("feature").agg(F.sum("known").alias("n_known")))
-    paired = attach(new.join(reference, ["feature", "value"]), periods, ["feature", "period"])
+    features = lookup_table(baseline.groupBy("feature").agg(F.sum("known").alias("n_known")))
+    paired = attach(new.join(baseline, ["feature", "value"]), periods, ["feature", "period"])
     paired = attach(paired, features, ["feature"])
     return paired.where("n_known > 0").groupBy("feature", "period")
