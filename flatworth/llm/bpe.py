@@ -19,13 +19,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from flatworth.llm.tasks import BATCH_BYTES, as_lists, bounds_of, list_bounds, prepare_workers, text_function
 from flatworth.llm.tokenizing import ID_LISTS, Memo, read_tokenizer, text_encoder
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 NO_SYMBOL = -1
+# A byte-level vocabulary writes the bytes that are not printable in Latin-1 as the characters from 256 on.
+BYTE_OF_STAND_IN = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=256))
 ROUND_TRIP = {"ids": "array<int>", "decoded": "string", "n_tokens": "bigint", "ids_sha256": "string"}
 
 
@@ -92,9 +94,10 @@ def with_bpe_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add `decoded`: the vocabulary strings of `ids`, word ends and special tokens included, with spaces between.
+    """Add `decoded`: the vocabulary strings of `ids`, special tokens included, one after the other.
 
-    That is what a tokenizer without a decoder gives. Null and unknown ids are left out, and a null list is empty.
+    With a byte-level decoder they give back the very text. Without a decoder they keep their word ends and have spaces
+    between them. Null and unknown ids are left out, and a null list is empty.
     """
     prepare_workers(rows.sparkSession)
     decode = _decoder(rows.sparkSession, read_tokenizer(tokenizer_path))
@@ -121,7 +124,12 @@ def with_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataF
 
 
 def _decoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
-    tokens = {number: token for token, number in Tokenizer.from_str(definition).get_vocab().items()}
+    tokenizer = Tokenizer.from_str(definition)
+    is_byte_level = isinstance(tokenizer.decoder, decoders.ByteLevel)
+    if tokenizer.decoder and not is_byte_level:
+        raise ValueError("the tokenizer must have a byte-level decoder or none")
+    to_bytes, separator = (_bytes_of_token, b"") if is_byte_level else (str.encode, b" ")
+    tokens = {number: to_bytes(token) for token, number in tokenizer.get_vocab().items()}
     vocabulary = spark.sparkContext.broadcast(pa.array([tokens.get(number) for number in range(-1, max(tokens) + 2)]))
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -130,6 +138,13 @@ def _decoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Ar
         strings, bounds = vocabulary.value.take(places), list_bounds(ids)
         if strings.null_count:
             strings, bounds = strings.drop_null(), bounds_of(strings.is_valid().to_numpy(False))[bounds]
-        return pc.binary_join(as_lists(strings, bounds), " ")
+        texts = pc.binary_join(as_lists(strings, bounds), separator)
+        if is_byte_level:
+            return pa.array([text.as_py().decode(errors="replace") for text in texts], pa.string())
+        return texts.cast(pa.string())
 
     return decode
+
+
+def _bytes_of_token(token: str) -> bytes:
+    return token.translate(BYTE_OF_STAND_IN).encode("latin-1", "replace")

@@ -1,6 +1,7 @@
 """What all encoders share: a text is encoded word by word, and a worker remembers the words that it has seen.
 
-That equals encoding the whole text only for tokenizers that drop white space, which `read_tokenizer` checks.
+That equals encoding the whole text if the tokenizer drops white space, or starts a piece at the space before a word,
+as byte-level ones do. A probe tells which, and other tokenizers are refused.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flatworth.llm.tasks import as_lists, list_bounds
+from flatworth.llm.tasks import as_lists, bounds_of, list_bounds
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
 MEMO_ENTRIES = 700_000
 STRINGS_PER_CALL = 5_000
+PROBE = " It's  one of the\n\n 12 , tabs\tand\u00a0 é. "
+# In UTF-8, every white space character starts with one of these bytes.
+SPACE_STARTS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 # Gives each of some strings its list of ids.
 Encoder = Callable[[list[str]], pa.ListArray]
@@ -29,12 +33,18 @@ Encoder = Callable[[list[str]], pa.ListArray]
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON text of a tokenizer file, by default `DEFAULT_TOKENIZER` in the folder that TOKENIZER_DIR names."""
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (" a \n\tb ", "a", "b"))
-    if whole != sum(words, []):
-        raise ValueError("the tokenizer must split at white space and drop it")
-    return definition
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+
+
+def split_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut each text, without losing a byte, before the spaces that are surely followed by no further white space."""
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    bounds, spaces = bounds_of(pc.binary_length(texts).to_numpy()), np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[spaces[~np.isin(data[spaces + 1], SPACE_STARTS)]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return as_lists(words, cuts.searchsorted(bounds))
 
 
 class Memo:
@@ -83,8 +93,11 @@ def text_encoder(
     spark: SparkSession, definition: str, make_encoder: Callable[[str], Encoder] = library_encoder
 ) -> Callable[[pa.Array], pa.ListArray]:
     """A function for tasks that gives whole texts their ids; none to a null, empty or blank one."""
-    shared = spark.sparkContext.broadcast(definition)
-    return lambda texts: _word_memo(make_encoder, shared.value).concatenated(pc.ascii_split_whitespace(texts))
+    shared, encode = spark.sparkContext.broadcast(definition), library_encoder(definition)
+    for split in (pc.ascii_split_whitespace, split_before_spaces):
+        if Memo(encode).concatenated(split(pa.array([PROBE]))) == encode([PROBE]):
+            return lambda texts: _word_memo(make_encoder, shared.value).concatenated(split(texts.fill_null("")))
+    raise ValueError("the tokenizer does not encode a text word by word")
 
 
 @lru_cache(maxsize=1)

@@ -7,6 +7,7 @@ import struct
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, models
 
 from flatworth.llm.bpe import with_bpe_ids, with_decoded_text, with_round_trip
 from flatworth.llm.queries import encode_and_decode
@@ -49,9 +50,18 @@ def test_a_full_memo_forgets_but_stays_right():
         assert ids.to_pylist() == [[number for number in numbers for _ in range(2)]]
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="white space"):
-        read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+def test_a_byte_level_tokenizer_gives_back_the_very_text(spark):
+    draw, path = random.Random(2), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = [*ODD_TEXTS, *("".join(draw.choices(FRAGMENTS + [" "] * 12, k=40)) for _ in range(500))]
+    found, tokenizer = by_id(with_round_trip(documents(spark, texts), path)), Tokenizer.from_file(path)
+    for number, text in enumerate(text or "" for text in texts):
+        assert (found[number].ids, found[number].decoded) == (tokenizer.encode(text).ids, text)
+
+
+def test_a_tokenizer_that_merges_across_words_is_refused(spark):
+    model = models.BPE({"f": 0, " ": 1, "f ": 2}, [("f", " ")])
+    with pytest.raises(ValueError, match="word by word"):
+        text_encoder(spark, Tokenizer(model).to_str())
 
 
 def test_the_query_reports_digests_without_a_shuffle(spark, small_dir):
