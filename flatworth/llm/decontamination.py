@@ -156,7 +156,7 @@ def _normalized(texts: pa.Array) -> list[bytes]:
 
 
 def _blocks(benchmark: DataFrame, policy: LeakPolicy) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The ids and normalized texts of the items. The driver holds one block of about `block_bytes` at a time."""
+    """The ids and normalized texts of the items. They are fetched one block of about `block_bytes` at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / policy.block_bytes)
     min_bytes = max(policy.min_item_bytes, 3 * SEGMENT_LENGTHS[-1])

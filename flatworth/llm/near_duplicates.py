@@ -29,7 +29,7 @@ from flatworth.functions.missing import quoted
 from flatworth.llm.components import connected_components
 from flatworth.llm.minhash import match_threshold, shingle_sets, signatures
 from flatworth.llm.scratch import releasing_shuffles, stored, stored_for_join
-from flatworth.llm.tasks import as_lists, text_function
+from flatworth.llm.tasks import as_lists, text_function, text_or_empty
 from flatworth.llm.tiles import connect_pairs, spanning_links
 from flatworth.llm.words import mix
 
@@ -82,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _summaries_and_components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty().alias("text"))
     summarize = text_function(docs.sparkSession, partial(_summarize, similarity), SUMMARY_TYPE)
     summaries = stored(texts.select("id", summarize("text").alias("summary")).select("id", "summary.*"))
 

@@ -77,7 +77,8 @@ def remove_repeats(docs: DataFrame, windowing: Windowing = Windowing(), per_sort
         if runs:
             yield _repeated_ranges(runs, windowing)
 
-    sent = map_batches(texts.dropna(), sort, from_arrow_schema(EXCHANGE_SCHEMA))
+    # The fixed order makes a retried task settle the same suffixes as the attempt that was lost.
+    sent = map_batches(texts.dropna().sortWithinPartitions("doc_id", "text"), sort, from_arrow_schema(EXCHANGE_SCHEMA))
     sent = sent.withColumn("bucket", F.coalesce("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(n_buckets))))
     exchanged = sent.repartitionById(n_buckets, F.col("bucket").cast("int"))
     found = map_batches(exchanged, merge, "doc_id bigint, ranges array<bigint>")

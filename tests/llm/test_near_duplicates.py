@@ -65,7 +65,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def test_shared_and_missing_ids(spark):
-    copies = documents(spark, ["the same words"] * 6, [None, None, 1, 1, 2, 2])
+    text = Prose().text(50)
+    copies = documents(spark, [text] * 4 + [f"{text} more", None], [None, None, 1, 1, 2, 2])
     docs = with_clutter(copies, "id", "root").select("text", "id", "root", "doc_id")
     kept = drop_near_duplicates(docs)
     assert (kept.columns, sorted(row.doc_id or 0 for row in kept.collect())) == (docs.columns, [0, 0, 1, 1])
