@@ -121,7 +121,8 @@ def _summarize(similarity: Similarity, texts: pa.Array) -> pa.Array:
 def _prefixes(summaries: DataFrame, similarity: Similarity) -> DataFrame:
     """For documents that share enough lists to have a partner, the `prefix` of the shared ones that must be merged."""
     postings = summaries.select("id", F.explode("postings").alias("list"))
-    lengths = stored_for_join(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
+    # The shared lists outnumber the documents, so they are joined by shuffle at every size.
+    lengths = stored(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
     shortest_first = F.sort_array(F.collect_set(F.struct("length", "list")))["list"].alias("lists")
     shared = postings.join(lengths, "list").groupBy("id").agg(shortest_first, F.sum("length").alias("typicality"))
     n_merged = F.size("lists") - similarity.min_collisions + 1
