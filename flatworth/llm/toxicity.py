@@ -32,7 +32,7 @@ EXAMPLES_SCHEMA = "key bigint, label int, is_worst boolean, logit float, length
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_training_rows` bounds the sample of labelled documents, two windows of each of which reach the driver.
+    """`max_training_rows` bounds the sample of labelled documents, of each of which two windows are fetched.
 
     The words and n-grams that go most clearly with the label get an embedding, up to `telling_features` of them, and
     so do the `common_words`, as their context.
@@ -52,6 +52,7 @@ class ToxicitySettings:
     learning_rate: float = 0.02
     embedding_rate: float = 2.0
     word_dropout: float = 0.1
+    shortened_share: float = 0.15
     seed: int = 42
 
 
@@ -243,17 +244,20 @@ def _examples(sample: DataFrame, model: ToxicityModel, rounds_done: int) -> pa.T
 def _train(model: ToxicityModel, examples: pa.Table, random: np.random.Generator) -> None:
     """One round of gradient steps, a quarter of whose windows are toxic.
 
+    Some clean windows are cut short, or else the few very short texts would decide how all such texts score.
     Embeddings take plain steps. Adaptive ones would let a chance neighbour of an insult learn as fast as the insult.
     """
     settings, optimizer, toxic = model.settings, gru.Adam(), examples["label"].to_numpy() == 1
     features = as_matrix(examples["features"].combine_chunks()).reshape(len(toxic), settings.window, -1)
-    present = np.arange(settings.window)[:, None] < examples["length"].to_numpy()
+    lengths, places = examples["length"].to_numpy(), np.arange(settings.window)[:, None]
     chances = np.where(toxic, 0.25 / toxic.sum(), 0.75 / (~toxic).sum())
     draws = random.choice(len(toxic), (settings.steps_per_round, settings.windows_per_step), p=chances)
     for number, chosen in enumerate(draws):
-        rows = features[chosen].swapaxes(0, 1)
+        is_cut = ~toxic[chosen] & (random.random(len(chosen)) < settings.shortened_share)
+        present = places < lengths[chosen] ** np.where(is_cut, random.random(len(chosen)), 1) // 1
+        rows = features[chosen].swapaxes(0, 1) * present[:, :, None]
         rows = rows * (random.random(rows.shape, np.float32) >= settings.word_dropout)
-        forward = gru.Pass(model.weights, model.inputs(rows), present[:, chosen], for_training=True)
+        forward = gru.Pass(model.weights, model.inputs(rows), present, for_training=True)
         gradients, d_inputs = forward.gradients((gru.sigmoid(forward.logits) - toxic[chosen]) / len(chosen))
 
         remaining = 1 - number / settings.steps_per_round
