@@ -31,13 +31,15 @@ LUHN_DOUBLES = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    It must stand within `reach` characters of the entity in `min_texts` different texts or more, as in a single text
-    every rare word would seem to, and have a disclosure of `threshold` or more. A stem has `stem_length` letters.
+    Its disclosure must reach `threshold`. As that of every rare word in a single text does, it must also stand within
+    `reach` characters of the entity in `min_texts` different texts, or once within `close_reach`, like a surname beside
+    an address. A generalised term keeps `stem_length` letters.
     """
 
     threshold: float = 0.9
     min_texts: int = 2
     reach: int = 120
+    close_reach: int = 24
     stem_length: int = 2
 
 
@@ -98,17 +100,26 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
     """
     texts, n_docs = docs.select(text_or_empty().alias("text")), docs.count()
     mentions = texts.select(F.xxhash64("text").alias("text_hash"), F.inline(identifiers(F.col("text"), policy.reach)))
-    per_mention = mentions.groupBy("text_hash", "kind", "start", "value", "context").agg(F.count("*").alias("copies"))
+    per_mention = mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies"))
     is_number = F.col("kind").isin("card", "phone")
     entity = F.xxhash64("kind", F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value")))
-    contexts = stored(per_mention.select("text_hash", entity.alias("entity"), "copies", "context"))
-
-    entity_counts = contexts.drop("context").distinct().groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    beside = contexts.withColumn("term", F.explode(_terms(F.col("context")))).drop("context").distinct()
+    contexts = stored(per_mention.select("text_hash", entity.alias("entity"), "copies", "before", "after"))
+
+    def terms_within(reach: int) -> Column:
+        return _terms(F.concat_ws(" ", F.right("before", F.lit(reach)), F.left("after", F.lit(reach))))
+
+    text_of_entity = ["text_hash", "entity", "copies"]
+    entity_counts = contexts.select(text_of_entity).distinct().groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    beside = (
+        contexts.withColumn("close", terms_within(policy.close_reach))
+        .withColumn("term", F.explode(terms_within(policy.reach)))
+        .groupBy(*text_of_entity, "term")
+        .agg(F.bool_or(F.array_contains("close", F.col("term"))).alias("is_close"))
+    )
     pair_counts = (
         beside.groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"), F.bool_or("is_close").alias("was_close"))
+        .where((F.col("n_texts") >= policy.min_texts) | F.col("was_close"))
     )
     stem = F.left(F.col("term"), F.lit(policy.stem_length))
     terms = texts.select(F.explode(_terms(F.col("text"))).alias("term"))

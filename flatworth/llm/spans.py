@@ -28,9 +28,9 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def matches(text: Column, pattern: Column, reach: int = 0) -> Column:
-    """The leftmost matches that do not overlap, as an array of `start`, `end`, `value` and `context`.
+    """The leftmost matches that do not overlap, as an array of `start`, `end`, `value`, `before` and `after`.
 
-    The context is up to `reach` characters on either side, as far as the neighbouring matches, with a space between.
+    The last two are up to `reach` characters on either side, as far as the neighbouring matches.
     """
 
     def locate(parts: Column) -> Column:
@@ -42,7 +42,8 @@ def matches(text: Column, pattern: Column, reach: int = 0) -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.concat_ws(" ", F.right(gaps[i], F.lit(reach)), F.left(gaps[i + 1], F.lit(reach))).alias("context"),
+                F.right(gaps[i], F.lit(reach)).alias("before"),
+                F.left(gaps[i + 1], F.lit(reach)).alias("after"),
             ),
         )
 

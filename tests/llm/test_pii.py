@@ -53,7 +53,7 @@ def test_identifiers_equal_those_of_plain_patterns(spark):
 
 def test_very_long_runs_and_very_many_identifiers(spark):
     texts = ["1" * 300_000 + ".", "1 " * 200_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]
-    found = by_id(sanitize(documents(spark, texts)))
+    found = by_id(sanitize(documents(spark, [*texts, "é"])))
     assert [found[number].text for number in range(5)] == [*texts[:3], "<EMAIL>", "é <EMAIL> " * 20_000]
 
 
@@ -62,16 +62,16 @@ def letters(spark):
     texts = [
         "Write to Quenby Zxyl at qz@example.org, as QUENBY said",
         "😀 Quenby Zxyl is at QZ@example.org today",
-        "A hapax beside 10.0.0.1 is no evidence",
-        "A hapax beside 10.0.0.1 is no evidence",
+        *["A hapax, as she said to the queen, is no evidence, as she said to Vorth 10.0.0.1"] * 2,
         None,
     ]
-    return documents(spark, texts + [f"Write to the queen {'x' * n}, as she said, who is at home" for n in range(35)])
+    return documents(spark, texts + [f"Write to the queen {'x' * n} today, as she said, is at home" for n in range(35)])
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(spark, letters):
     found = {row.term: row.disclosure for row in revealing_terms(letters, DisclosurePolicy(threshold=0)).collect()}
-    assert found == pytest.approx({"quenby": 1, "zxyl": 1, "at": math.log(40 / 37) / math.log(40 / 2)})
+    expected = {"quenby": 1, "zxyl": 1, "vorth": 1, "at": math.log(40 / 37) / math.log(40 / 2)}
+    assert {term: found[term] for term in expected} == pytest.approx(expected) and "hapax" not in found
 
 
 def test_revealing_terms_are_generalised_or_removed_and_other_texts_kept(spark, letters):
@@ -82,7 +82,7 @@ def test_revealing_terms_are_generalised_or_removed_and_other_texts_kept(spark,
     assert [after[number].text for number in range(3)] == [
         "Write to qu*  at <EMAIL>, as qu* said",
         "😀 qu*  is at <EMAIL> today",
-        "A hapax beside <IP> is no evidence",
+        "A hapax, as she said to the queen, is no evidence, as she said to  <IP>",
     ]
     assert all(after[number] == before[number] for number in range(4, 40))
 
