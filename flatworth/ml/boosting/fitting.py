@@ -96,7 +96,7 @@ def boost(
     start = checkpoint(map_batches(inputs.toDF("held_back", "label", "numbers", "category"), to_blocks, BLOCKS_SCHEMA))
 
     ensembles = [Ensemble(settings, preprocessing.n_rows, unit) for settings in candidates]
-    n_teams = min(math.ceil(spark.sparkContext.defaultParallelism / (partitions * side_by_side)), len(ensembles))
+    n_teams = min(spark.sparkContext.defaultParallelism // (partitions * side_by_side), len(ensembles)) or 1
     by_work = sorted(ensembles, key=lambda ensemble: -ensemble.settings.rounds * ensemble.settings.max_depth)
     teams = [by_work[first::n_teams] for first in range(n_teams)]
     map_concurrently(spark, lambda team: _grow(team, start, partitions, bins.layout()), teams)
