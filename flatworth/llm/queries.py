@@ -5,10 +5,6 @@ Bulky outputs, such as ids and texts, are reported by their size and a digest, b
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +20,6 @@ from flatworth.llm import (
     url_filter,
 )
 from flatworth.llm.labels import is_in_fold
-from flatworth.llm.tasks import list_bounds
 from flatworth.runtime import local_table
 from flatworth.sources.store import Store
 from flatworth.sources.tables import read_table
@@ -114,12 +109,8 @@ def export_token_ids(
     """Store the corpus as shards under `token_ids`; per document, the start, length and checksum read back."""
     with Store(spark, out_dir).publishing("token_ids") as folder:
         token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32"),
-    )
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", n_tokens, "ids_crc32")
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +122,3 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _checksums(lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list's ids as little-endian unsigned 32-bit numbers."""
-    ids, bounds = lists.flatten().to_numpy().view("<u4"), list_bounds(lists).tolist()
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())

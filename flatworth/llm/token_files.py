@@ -10,7 +10,9 @@ names only the files of tasks that succeeded, so what a lost executor left behin
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -96,7 +98,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`doc_id`, `ids` and `start`, the number of ids before them, for each document in a folder of shards."""
+    """Each document of a folder of shards: `doc_id`, its `ids`, and as `start` the number of ids before them.
+
+    `ids_crc32` is the checksum of the decoded ids as little-endian unsigned 32-bit numbers.
+    """
 
     def read(batches: Batches) -> Batches:
         files, path = FileSystem.from_uri(f"{folder}/shards")
@@ -106,7 +111,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     dealt = manifest.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
-    return map_batches(dealt, read, "doc_id bigint, start bigint, ids array<int>")
+    return map_batches(dealt, read, "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint")
 
 
 def _shard_rows(batches: Batches, shard_ids: int) -> Iterator[pa.RecordBatch]:
@@ -131,6 +136,13 @@ def _documents(shard: Shard, start: int) -> Batches:
     while first < n_docs:
         last = min(int(np.searchsorted(shard.doc_bounds, shard.doc_bounds[first] + IDS_PER_READ)), n_docs)
         bounds = shard.doc_bounds[first : last + 1]
-        ids = as_lists(simple8b.decode(shard.coded, int(bounds[0]), int(bounds[-1])).view(np.int32), bounds - bounds[0])
-        yield pa.record_batch({"doc_id": doc_ids[first:last], "start": start + bounds[:-1], "ids": ids})
+        ids, places = simple8b.decode(shard.coded, int(bounds[0]), int(bounds[-1])), bounds - bounds[0]
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids[first:last],
+                "start": start + bounds[:-1],
+                "ids": as_lists(ids.view(np.int32), places),
+                "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in pairwise(places.tolist())],
+            }
+        )
         first = last

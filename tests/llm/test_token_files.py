@@ -44,7 +44,7 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, many_slic
     rows.sort(key=lambda row: (row[0] is None, row[0], row[1] or ""))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for _, text in rows]
     expected = list(zip([doc_id for doc_id, _ in rows], accumulate(map(len, ids), initial=0), ids))
-    assert [tuple(row) for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()] == expected
+    assert [row[:3] for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()] == expected
     assert len(list((tmp_path / "shards").iterdir())) > 10
 
 
