@@ -3,7 +3,8 @@
 It minimizes the sum of squared errors plus `penalty` times the sum of squared weights, with a free
 intercept. Each row becomes a vector: 1, its centred features and label, and which features it has.
 Imputing and standardizing are linear in that vector, so one pass that sums its products per fold,
-and the vector itself per fold and category, serves all folds of a cross-validation.
+and the vector itself per fold and category, serves all folds of a cross-validation. The means and
+deviations of the features follow from the same sums.
 
 Given the other weights, a category's best offset is the sum of its residuals over n + penalty.
 Putting that back in leaves one equation per numeric feature, however many rows and categories there
@@ -13,16 +14,17 @@ are. The categories' sums and offsets are tables, which are fetched only if they
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.functions.arrays import as_matrix, from_matrix, sum_arrays
-from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, Preprocessing, learn_preprocessing, number_sql
+from flatworth.ml.preprocessing import PREDICTION, FeatureSpec, number_sql
 from flatworth.operators.lookup import computed, lookup_table
 from flatworth.runtime import Batches, local_table, map_batches
 
@@ -30,6 +32,10 @@ OFFSETS_SCHEMA = "_fold bigint, _category string, _offset double"
 CELLS_PER_TASK = 100_000
 # The fold of the rows of a plain fit, whose one model holds out fold 0.
 NO_FOLD = -1
+# Sums are taken around the medians of so many rows. Any centre gives the same line; a typical one keeps rounding small.
+CENTRE_ROWS = 25
+# A feature is constant if its squared deviations are no more than this share of its squares, which rounding can leave.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -41,11 +47,13 @@ class Ridge:
 
 @dataclass(frozen=True)
 class Line:
-    """An intercept and one weight per standardized numeric feature."""
+    """An intercept and one weight per numeric feature, standardized by the `means` and `scales` of `n_rows` rows."""
 
-    preprocessing: Preprocessing
+    n_rows: int
     intercept: float
     weights: dict[str, float]
+    means: dict[str, float]
+    scales: dict[str, float]
 
 
 @dataclass(frozen=True)
@@ -71,8 +79,8 @@ class RidgeModel:
             return f"get(array({', '.join(values)}), {fold})"
 
         def term(name: str) -> str:
-            mean = of_own_line(lambda line: line.preprocessing.scalings[name].mean)
-            slope = of_own_line(lambda line: line.weights[name] / line.preprocessing.scalings[name].scale)
+            mean = of_own_line(lambda line: line.means[name])
+            slope = of_own_line(lambda line: line.weights[name] / line.scales[name])
             return f"{slope} * coalesce({number_sql(name)} - {mean}, 0D)"
 
         terms = [of_own_line(lambda line: line.intercept), "coalesce(_offset, 0D)", *map(term, self.spec.numeric)]
@@ -82,35 +90,47 @@ class RidgeModel:
 
 
 def fit_ridge(rows: DataFrame, spec: FeatureSpec, ridge: Ridge) -> RidgeModel:
-    """Learn preprocessing and weights from all of `rows`."""
-    preprocessing = learn_preprocessing(rows, spec)
-    preprocessing.require_rows()
-    return fit_ridge_folds(rows, F.lit(NO_FOLD), {0: preprocessing}, ridge)
+    """Learn preprocessing and weights from all rows that have a label, in one pass."""
+    model = fit_ridge_folds(rows, spec, F.lit(NO_FOLD), 1, ridge)
+    if not model.lines:
+        raise ValueError("there are no rows to learn from")
+    return model
 
 
-def fit_ridge_folds(rows: DataFrame, fold: Column, learned: Mapping[int, Preprocessing], ridge: Ridge) -> RidgeModel:
-    """For each of at least one fold, the line of the rows outside it, under that fold's own preprocessing."""
-    origin, folds, penalty = next(iter(learned.values())), list(learned), ridge.penalty
-    sums, width = computed(_sum_vectors(rows, origin, fold)), 2 * len(origin.scalings) + 2
+def fit_ridge_folds(rows: DataFrame, spec: FeatureSpec, fold: Column, n_folds: int, ridge: Ridge) -> RidgeModel:
+    """For each fold that has labelled rows outside it, the line of those rows under their own preprocessing."""
+    folds, penalty, width = list(range(n_folds)), ridge.penalty, 2 * len(spec.numeric) + 2
+    numbers = F.expr(f"array({', '.join(map(number_sql, (*spec.numeric, spec.label)))}) AS numbers")
+    labelled = rows.where(f"{number_sql(spec.label)} IS NOT NULL")
+    narrow = labelled.select(fold.cast("bigint").alias("fold"), F.col(spec.category).alias("category"), numbers)
+    first = pd.DataFrame([row.numbers for row in narrow.take(CENTRE_ROWS)], columns=[*spec.numeric, spec.label])
+    centres = first.astype(float).median().fillna(0).to_numpy()
+    sums = computed(_sum_vectors(narrow, centres))
     fetched = sums.toArrow() if sums.isLocal() else None
 
-    def unexplained(cells: pa.Table) -> pa.Table:
-        """The products outside each fold, less what the offsets of these categories take up."""
+    def outside_folds(cells: pa.Table) -> pa.Table:
+        """The products outside each fold, followed by the part of them that these categories' offsets take up."""
         products = cells.filter(cells["category"].is_null()).to_pylist()
         moments = [
-            sum(np.array(cell["sums"]) for cell in products if cell["fold"] != held_out)
-            - (vectors.T / (vectors[:, 0] + penalty) @ vectors).ravel()
+            np.append(
+                sum((np.array(cell["sums"]) for cell in products if cell["fold"] != held_out), np.zeros(width**2)),
+                vectors.T / (vectors[:, 0] + penalty) @ vectors,
+            )
             for held_out, _, vectors in _outside_each_fold(cells, folds, width)
         ]
         return pa.table({"fold": folds, "sums": from_matrix(np.array(moments))})
 
     if fetched is None:
-        parts = _by_category(sums, unexplained, "fold bigint, sums array<double>")
+        parts = _by_category(sums, outside_folds, "fold bigint, sums array<double>")
         moments = dict(parts.groupBy("fold").agg(sum_arrays("sums")).collect())
     else:
-        moments = dict(zip(folds, unexplained(fetched)["sums"].to_numpy()))
-    solved = {n: _solve(np.reshape(moments[n], (width, -1)), origin, learned[n], penalty) for n in folds}
-    to_residual = {number: vector for number, (_, vector) in solved.items()}
+        moments = dict(zip(folds, outside_folds(fetched)["sums"].to_numpy()))
+    solved = {
+        number: _solve(*np.reshape(outside, (2, width, width)), spec, centres, penalty)
+        for number, outside in moments.items()
+        if outside[0] > 0
+    }
+    to_residual = dict.fromkeys(folds, np.zeros(width)) | {number: vector for number, (_, vector) in solved.items()}
 
     def offsets(cells: pa.Table) -> pa.Table:
         return pa.concat_tables(
@@ -125,13 +145,11 @@ def fit_ridge_folds(rows: DataFrame, fold: Column, learned: Mapping[int, Preproc
         table = _by_category(sums, offsets, OFFSETS_SCHEMA)
     else:
         table = rows.sparkSession.createDataFrame(offsets(fetched), OFFSETS_SCHEMA)
-    return RidgeModel(origin.spec, {number: line for number, (line, _) in solved.items()}, lookup_table(table))
+    return RidgeModel(spec, {number: line for number, (line, _) in solved.items()}, lookup_table(table))
 
 
-def _sum_vectors(rows: DataFrame, origin: Preprocessing, fold: Column) -> DataFrame:
+def _sum_vectors(narrow: DataFrame, centres: np.ndarray) -> DataFrame:
     """The `sums` of the rows' vectors per `fold` and `category`; under a null category, those of their products."""
-    spec = origin.spec
-    centres = np.array([scaling.mean for scaling in (*origin.scalings.values(), origin.label)])
 
     def sum_batches(batches: Batches) -> Batches:
         for batch in batches:
@@ -147,8 +165,6 @@ def _sum_vectors(rows: DataFrame, origin: Preprocessing, fold: Column) -> DataFr
                     columns = {"fold": np.full(len(keys), number), "category": keys, "sums": from_matrix(values)}
                     yield pa.record_batch(columns)
 
-    numbers = F.expr(f"array({', '.join(map(number_sql, (*spec.numeric, spec.label)))}) AS numbers")
-    narrow = rows.select(fold.cast("bigint").alias("fold"), F.col(spec.category).alias("category"), numbers)
     partial = map_batches(narrow, sum_batches, "fold bigint, category string, sums array<double>")
     return partial.groupBy("fold", "category").agg(sum_arrays("sums"))
 
@@ -171,18 +187,21 @@ def _outside_each_fold(cells: pa.Table, folds: Iterable[int], width: int) -> Ite
 
 
 def _solve(
-    moments: np.ndarray, origin: Preprocessing, learned: Preprocessing, penalty: float
+    products: np.ndarray, taken_up: np.ndarray, spec: FeatureSpec, centres: np.ndarray, penalty: float
 ) -> tuple[Line, np.ndarray]:
     """The line, and the factors that turn a row's vector into its residual."""
-    n = len(learned.scalings)
-    centres, means = (np.array([scaling.mean for scaling in side.scalings.values()]) for side in (origin, learned))
-    scales = np.array([scaling.scale for scaling in learned.scalings.values()])
+    n, n_rows = len(spec.numeric), products[0, 0]
+    totals, squares, n_present = products[0, 1 : n + 1], products.diagonal()[1 : n + 1], products[0, n + 2 :]
+    shifts = totals / np.maximum(n_present, 1)
+    deviations = squares - totals * shifts
+    varies = deviations > ROUNDING * squares
+    scales = np.sqrt(np.where(varies, deviations / n_rows, 1))
     # From a row's vector to 1, its standardized features and its centred label.
-    prepare = np.eye(n + 2, len(moments))
-    prepare[1:-1, n + 2 :] = np.diag(centres - means)
-    prepare[1:-1] /= scales[:, None]
+    prepare = np.eye(n + 2, len(products))
+    prepare[1:-1, n + 2 :] = np.diag(-shifts)
+    prepare[1:-1] *= (varies / scales)[:, None]
 
-    prepared = prepare @ moments @ prepare.T
+    prepared = prepare @ (products - taken_up) @ prepare.T
     solution = np.linalg.solve(prepared[:-1, :-1] + np.diag([0.0] + [penalty] * n), prepared[:-1, -1])
-    line = Line(learned, float(solution[0]) + origin.label.mean, dict(zip(learned.scalings, solution[1:].tolist())))
-    return line, np.append(-solution, 1) @ prepare
+    by_feature = (dict(zip(spec.numeric, values.tolist())) for values in (solution[1:], centres[:-1] + shifts, scales))
+    return Line(int(n_rows), float(solution[0] + centres[-1]), *by_feature), np.append(-solution, 1) @ prepare

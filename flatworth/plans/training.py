@@ -18,7 +18,7 @@ from flatworth.ml.preprocessing import learn_preprocessing, predict
 from flatworth.ml.recipe import RECIPE, Recipe
 from flatworth.ml.ridge import fit_ridge
 from flatworth.ml.search import rank_candidates
-from flatworth.ml.validation import SCORE_SCHEMA, Folds, leaderboard
+from flatworth.ml.validation import SCORE_SCHEMA, Folds, leaderboard, score_ridge, with_folds
 from flatworth.operators.splitting import SEED, fold_of, split_sides, with_split
 from flatworth.plans.preparation import apartment_sides, apartments_with_split, publish_split
 from flatworth.runtime import checkpoint, local_table, run_concurrently
@@ -160,8 +160,8 @@ def ridge_predictions(spark: SparkSession, data_dir: str, recipe: Recipe = RECIP
 def ridge_cross_validation(spark: SparkSession, data_dir: str, seed: int = SEED, recipe: Recipe = RECIPE) -> DataFrame:
     """Five-fold scores of the linear baseline, with preprocessing learned anew in each fold."""
     train, _ = apartment_sides(spark, data_dir)
-    folds = Folds(train, APARTMENT_PRICE, recipe.comparison_folds, seed)
-    return local_table(spark, folds.score(recipe.ridge), SCORE_SCHEMA)
+    rows = with_folds(train, APARTMENT_PRICE, recipe.comparison_folds, seed)
+    return local_table(spark, score_ridge(rows, APARTMENT_PRICE, recipe.comparison_folds, recipe.ridge), SCORE_SCHEMA)
 
 
 def decision_tree_predictions(

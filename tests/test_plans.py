@@ -2,7 +2,7 @@
 
 import pytest
 
-from flatworth.plans import audit, cleaning, ingest, market, monitoring, preparation, profiling
+from flatworth.plans import audit, cleaning, ingest, market, monitoring, preparation, profiling, training
 from flatworth.sources.tables import SCHEMAS, read_table
 from tests.support import add_file, arrow_rows, plan_lines
 
@@ -23,6 +23,7 @@ ROWS_WITHOUT_INPUT = {
     profiling.describe_apartments: 15,
     preparation.fold_preprocessing_stats: 70,
     monitoring.regression_metrics: 0,
+    training.ridge_cross_validation: 0,
 }
 
 
@@ -34,6 +35,26 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+def count_scans(spark, data_dir, monkeypatch, job, module):
+    """How often the job reads each row of the one table that `module` opens for it."""
+    rows_read, sizes = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counting(*arguments):
+        table = read_table(*arguments)
+        sizes.append(table.count())
+        return table.mapInArrow(count, table.schema)
+
+    monkeypatch.setattr(f"{module}.read_table", read_counting)
+    job(spark, data_dir).collect()
+    [size] = sizes
+    return rows_read.value / size
+
+
 @pytest.mark.parametrize("job", ROWS_WITHOUT_INPUT)
 def test_reports_keep_a_row_per_column_or_rule(spark, empty_dir, job):
     assert len(job(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT[job]
@@ -67,18 +88,11 @@ def test_audits_of_all_columns_read_the_table_once(spark, small_dir, job):
     ],
 )
 def test_reports_of_several_passes_read_each_input_row_once(spark, small_dir, monkeypatch, job):
-    rows_read, sizes = spark.sparkContext.accumulator(0), []
-
-    def count(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
+    assert count_scans(spark, small_dir, monkeypatch, job, job.__module__) == 1
 
-    def read_counting(*arguments):
-        table = read_table(*arguments)
-        sizes.append(table.count())
-        return table.mapInArrow(count, table.schema)
 
-    monkeypatch.setattr(f"{job.__module__}.read_table", read_counting)
-    job(spark, small_dir).collect()
-    assert [rows_read.value] == sizes
+@pytest.mark.parametrize(("job", "scans"), [(training.ridge_coefficients, 1), (training.ridge_cross_validation, 2)])
+def test_ridge_needs_no_scan_of_its_own_to_standardize(spark, small_dir, monkeypatch, job, scans):
+    # The few rows that give the centres would count as a scan here, since this table is a single batch.
+    monkeypatch.setattr("flatworth.ml.ridge.CENTRE_ROWS", 0)
+    assert count_scans(spark, small_dir, monkeypatch, job, preparation.__name__) == scans
