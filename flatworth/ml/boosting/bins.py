@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -21,10 +23,37 @@ MAX_BINS = 255
 
 
 class Layout:
-    """A histogram has the bins of all features side by side, those of the category last."""
+    """A histogram has the bins of all features side by side, those of the category last.
+
+    Features with few bins form bundles, with a cell for each combination of their bins. A row is added to one cell
+    per bundle, not to one bin per feature, and the histogram follows from the cells.
+    """
 
     def __init__(self, sizes: Sequence[int]) -> None:
-        self.sizes, self.starts, self.width = sizes, [0, *accumulate(sizes[:-1])], sum(sizes)
+        self.sizes, self.starts = sizes, [0, *accumulate(sizes[:-1])]
+        self.bundles: list[dict[int, int]] = []
+        for feature, size in sorted(enumerate(sizes), key=lambda pair: pair[1]):
+            if not self.bundles or math.prod(self.bundles[-1].values()) * size > MAX_BINS:
+                self.bundles.append({})
+            self.bundles[-1][feature] = size
+        *self.first_cells, self.n_cells = accumulate((math.prod(bundle.values()) for bundle in self.bundles), initial=0)
+
+    def cells(self, bins: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The cell of each row in each bundle, from a line of bins per feature."""
+
+        def refined(cells: np.ndarray, feature: int) -> np.ndarray:
+            return cells * self.sizes[feature] + bins[feature]
+
+        return [reduce(refined, others, bins[first]) for first, *others in self.bundles]
+
+    def histograms(self, cells: np.ndarray) -> np.ndarray:
+        """The histogram of each line of sums per cell."""
+        by_feature = {}
+        for bundle, sums in zip(self.bundles, np.split(cells, self.first_cells[1:], axis=1)):
+            for feature, size in bundle.items():
+                sums = sums.reshape(len(cells), size, sums.shape[1] // size)
+                by_feature[feature], sums = sums.sum(axis=2), sums.sum(axis=1)
+        return np.hstack([by_feature[feature] for feature in range(len(self.sizes))])
 
     def cut_at(self, place: int) -> tuple[int, int]:
         """The feature and the bin at a place."""

@@ -60,29 +60,34 @@ class Pass:
         sums = {(candidate, ERRORS): np.zeros(2, complex) for candidate in self.growing}
         for candidate, trees in self.growing.items():
             for number, tree in enumerate(trees):
-                sums[candidate, number] = np.zeros(len(tree.values) + len(tree.open) * self.layout.width, complex)
+                sums[candidate, number] = np.zeros(len(tree.values) + len(tree.open) * self.layout.n_cells, complex)
         for _, held_back, bins, residuals in _blocks(batches, self.finished):
+            cells = self.layout.cells(bins)
             for candidate, trees in self.growing.items():
                 remaining = residuals[candidate]
                 sums[candidate, ERRORS][int(held_back)] += complex(len(remaining), np.square(remaining).sum())
+                weights = 1 + 1j * remaining
                 for number, tree in enumerate(() if held_back else trees):
-                    remaining = self._add_block(sums[candidate, number], tree, bins, remaining)
+                    leaves = tree.leaf_numbers(bins)
+                    self._add_block(sums[candidate, number], tree, leaves, cells, weights)
+                    weights.imag -= tree.values.take(leaves, mode="clip")
         candidates, numbers = zip(*sums)
         values = pa.array([values.view(float) for values in sums.values()], pa.list_(pa.float64()))
         yield pa.record_batch({"candidate": candidates, "tree": numbers, "sums": values})
 
-    def _add_block(self, sums: np.ndarray, tree: Outline, bins: list[np.ndarray], residuals: np.ndarray) -> np.ndarray:
-        """Add a block to a tree's sums, and return the residuals that the tree leaves for the next."""
-        leaves, weights = tree.leaf_numbers(bins), 1 + 1j * residuals
+    def _add_block(
+        self, sums: np.ndarray, tree: Outline, leaves: np.ndarray, cells: list[np.ndarray], weights: np.ndarray
+    ) -> None:
+        """Add the rows of a block to the totals of their leaves, and to the cells of those that are open."""
         np.add.at(sums, leaves, weights)
-
-        histogram_starts = np.zeros(len(tree.values), int)
-        histogram_starts[tree.open] = len(tree.values) + self.layout.width * np.arange(len(tree.open))
-        wanted = np.flatnonzero(histogram_starts.astype(bool).take(leaves))
-        offsets, weights = histogram_starts.take(leaves.take(wanted)), weights.take(wanted)
-        for start, feature in zip(self.layout.starts, bins):
-            np.add.at(sums[start:], offsets + feature.take(wanted), weights)
-        return residuals - tree.values.take(leaves)
+        first_cells = np.zeros(len(tree.values), int)
+        first_cells[tree.open] = len(tree.values) + self.layout.n_cells * np.arange(len(tree.open))
+        offsets = first_cells.take(leaves, mode="clip")
+        if len(tree.open) < len(tree.values):
+            wanted = np.flatnonzero(offsets > 0)
+            offsets, weights, *cells = (line.take(wanted, mode="clip") for line in (offsets, weights, *cells))
+        for start, bundle in zip(self.layout.first_cells, cells):
+            np.add.at(sums[start:], offsets + bundle, weights)
 
     def _choose_cuts(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -90,8 +95,9 @@ class Pass:
             candidates, numbers = batch["candidate"].to_pylist(), batch["tree"].to_pylist()
             for candidate, number, sums in zip(candidates, numbers, batch["sums"]):
                 n_totals = 2 if number == ERRORS else len(self.growing[candidate][number].values)
-                totals, histograms = np.split(sums.values.to_numpy().view(complex), [n_totals])
-                cuts, moved = self._best_cuts(histograms.reshape(-1, self.layout.width), self.settings[candidate])
+                totals, cells = np.split(sums.values.to_numpy().view(complex), [n_totals])
+                histograms = self.layout.histograms(cells.reshape(-1, self.layout.n_cells))
+                cuts, moved = self._best_cuts(histograms, self.settings[candidate])
                 for column, values in zip(columns.values(), (totals.view(float), cuts, moved.view(float))):
                     column.append(values)
             yield pa.record_batch({"candidate": batch["candidate"], "tree": batch["tree"], **columns})
@@ -124,7 +130,7 @@ def _blocks(batches: Batches, finished: TreesByCandidate) -> Iterator[Block]:
         bins, residuals = [*np.array(numeric, np.uint8), categories], as_matrix(row["residuals"].flatten()).copy()
         for candidate, trees in finished.items():
             for tree in trees:
-                residuals[candidate] -= tree.values.take(tree.leaf_numbers(bins))
+                residuals[candidate] -= tree.values.take(tree.leaf_numbers(bins), mode="clip")
         yield Block(row, row["held_back"][0].as_py(), bins, residuals)
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from flatworth.ml.boosting.bins import learn_bins
+from flatworth.ml.boosting.bins import Layout, learn_bins
 from flatworth.ml.boosting.fitting import boost
 from flatworth.ml.boosting.trees import Boosting, has_stalled
 from flatworth.ml.importance import permutation_importance, shuffled_variants
@@ -108,6 +108,18 @@ def test_ridge_equals_its_closed_form(rows, frame):
     assert terms == pytest.approx(dict(zip(names, ridge_solution(frame, 3.0))), abs=1e-8)
 
 
+@pytest.mark.parametrize("centre_rows", [0, 1])
+def test_ridge_ignores_its_centres_and_rows_without_a_label(rows, frame, monkeypatch, centre_rows):
+    monkeypatch.setattr("flatworth.ml.ridge.CENTRE_ROWS", centre_rows)
+    unlabelled = rows.where("id < 50").withColumn("y", F.lit(None).cast("double"))
+    weights = [row.weight for row in fit_ridge(rows.union(unlabelled), SPEC, Ridge()).terms().collect()]
+    assert sorted(weights) == pytest.approx(sorted(ridge_solution(frame, 1.0)), abs=1e-8)
+
+
+def test_a_lone_row_leaves_ridge_no_fold_to_score(rows):
+    assert Folds(rows.where("id = 1"), SPEC, 3).score(Ridge()) == []
+
+
 @pytest.mark.parametrize("fetched_rows", [0, 1000])
 def test_ridge_folds_learn_nothing_from_their_own_rows(rows, frame, monkeypatch, fetched_rows):
     monkeypatch.setattr("flatworth.operators.lookup.MAX_BROADCAST_ROWS", fetched_rows)
@@ -136,6 +148,16 @@ def test_bins_are_even_whatever_the_offset_outliers_or_storage(spark):
     assert edges_of(spark.range(3999, -1, -1, 7))[0] == a
 
 
+@pytest.mark.parametrize("sizes", [(240, 2, 8, 2, 28, 255, 2, 32), (1, 1, 256), (3, 5, 17, 1)])
+def test_bundled_features_keep_their_own_histograms(sizes):
+    random, layout = np.random.default_rng(1), Layout(sizes)
+    bins = [*(random.integers(size, size=5000, dtype=np.uint8) for size in sizes[:-1]), np.arange(5000) % sizes[-1]]
+    places = [start + cells.astype(int) for start, cells in zip(layout.first_cells, layout.cells(bins))]
+    [histogram] = layout.histograms(np.bincount(np.concatenate(places), minlength=layout.n_cells)[None])
+    assert len(layout.bundles) < len(sizes)
+    assert histogram.tolist() == [n for line, size in zip(bins, sizes) for n in np.bincount(line, minlength=size)]
+
+
 def test_boosting_without_overlap_equals_brute_force(rows, frame):
     settings = replace(SMALL, overlap=1)
     expected = boost_by_brute_force(design(frame, frame), frame.y.to_numpy(), settings)
