@@ -23,6 +23,10 @@ SHRINKAGE = 1 / 16
 MAX_CASCADE_BYTES = 64 * 2**20
 
 
+class CascadeTooLarge(ValueError):
+    """The list has more keys than a cascade can carry to every task."""
+
+
 @dataclass(frozen=True)
 class Level:
     """One Bloom filter, whose hash functions depend on its `depth` in the cascade."""
@@ -61,7 +65,7 @@ def build_cascade(
 ) -> Cascade:
     """The cascade of two tables with a column `key`, in which nulls and repeats are ignored.
 
-    It travels to every task, so `ValueError` is raised before it would outgrow `max_bytes`, some ten million keys.
+    It travels to every task, so `CascadeTooLarge` is raised before it outgrows `max_bytes`, some ten million keys.
     """
     listed, universe = (keys.select("key").dropna() for keys in (listed, universe))
     inside, n_inside = stored_and_counted(listed.distinct())
@@ -71,7 +75,7 @@ def build_cascade(
         n_hashes = math.ceil(-math.log2(shrinkage * n_inside / max(n_inside, n_outside)))
         n_bytes = 8 * math.ceil(n_inside * n_hashes / math.log(2) / 64)
         if n_bytes + sum(len(level.bits) for level in levels) > max_bytes:
-            raise ValueError(f"the cascade needs over {max_bytes} bytes; raise the limit or split the list")
+            raise CascadeTooLarge(f"the cascade needs over {max_bytes} bytes")
         levels.append(_build_level(inside, len(levels), n_hashes, n_bytes))
         passing = outside.where(levels[-1].passes(F.col("key")))
         outside, n_outside = inside, n_inside

@@ -2,17 +2,20 @@
 
 A rule or a blocked domain is a key: a host followed by the start of a path. The keys that any URL of the corpus could
 match form the universe of a `bloom_cascade` for each list, and each URL then looks its own keys up in the cascades.
+Only lists too long for a cascade that fits in a task are joined instead, with the same verdicts.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.llm.bloom_cascade import build_cascade
+from flatworth.functions.missing import quoted
+from flatworth.llm.bloom_cascade import MAX_CASCADE_BYTES, CascadeTooLarge, build_cascade
 from flatworth.llm.scratch import stored
 from flatworth.llm.spans import let
 from flatworth.llm.tasks import text_or_empty
@@ -23,6 +26,9 @@ URL_PARTS = "://([^/?#]*)([^?#]*)"
 # Words by which a host name advertises gambling, pills, pornography, spam or tracking.
 UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
+# Whether one of a URL's keys is in a list.
+Membership = Callable[[Column], Column]
+
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Add the `host` of `url`, with A to Z in lower case, and its `path`; both are empty without a "://"."""
@@ -36,7 +42,9 @@ def hosts_named_after(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -
     return hosts.where(F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(words)))).distinct()
 
 
-def with_url_verdicts(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> DataFrame:
+def with_url_verdicts(
+    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, max_cascade_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` or null, and the `verdict`, "allow" or "block".
 
     A rule of `RULES_SCHEMA` fits its host and all subdomains where the path starts with its own, which is null, empty
@@ -51,18 +59,40 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, blocklist: DataFrame)
     located = with_host_and_path(pages)
     universe = stored(located.select(F.explode(keys).alias("key")).distinct())
     lists = [rules.where(F.col("verdict") == "allow"), rules.where(F.col("verdict") == "block"), blocklist]
-    allows, blocks, banned = map_concurrently(pages.sparkSession, lambda keys: build_cascade(keys, universe), lists)
+    try:
+        build = partial(build_cascade, universe=universe, max_bytes=max_cascade_bytes)
+        allows, blocks, bans = map_concurrently(pages.sparkSession, lambda listed: build(listed).contains, lists)
+    except CascadeTooLarge:
+        located, (allows, blocks, bans) = _joined_with_lists(located, keys, lists)
 
     def longer(best: Column, key: Column) -> Column:
         return F.when(F.length(best) >= F.length(key), best).otherwise(key)
 
-    fitting = F.filter(keys, lambda key: allows.contains(key) | blocks.contains(key))
+    fitting = F.filter(keys, lambda key: allows(key) | blocks(key))
     rule = F.col("rule")
-    is_blocked = F.when(rule.isNull(), F.exists(keys, banned.contains)).otherwise(blocks.contains(rule))
+    is_blocked = F.when(rule.isNull(), F.exists(keys, bans)).otherwise(blocks(rule))
     ruled = located.withColumn("rule", F.aggregate(fitting, F.lit(None).cast("string"), longer))
     return ruled.withColumn("verdict", F.when(is_blocked, "block").otherwise("allow"))
 
 
+def _joined_with_lists(pages: DataFrame, keys: Column, lists: list[DataFrame]) -> tuple[DataFrame, list[Membership]]:
+    """The pages with their listed keys, and a test for each list. `rule` and `verdict` serve as working columns.
+
+    Each distinct set of keys is looked up once. All sides come from a scan, so adaptive execution splits hot sites.
+    """
+    numbered = (listed.select("key", F.lit(number).alias("list")) for number, listed in enumerate(lists))
+    entries, sites = reduce(DataFrame.union, numbered).distinct(), pages.select(keys.alias("rule")).distinct()
+    hits = stored(sites).withColumn("key", F.explode("rule")).join(stored(entries), "key")
+    found = stored(hits.groupBy("rule").agg(F.collect_list(F.struct("key", "list")).alias("verdict")))
+    joined = pages.drop("verdict").withColumn("rule", keys).join(found, "rule", "left")
+
+    def membership(number: int) -> Membership:
+        return lambda key: F.exists("verdict", lambda hit: (hit.key == key) & (hit.list == number)).eqNullSafe(True)
+
+    columns = dict.fromkeys([*pages.columns, "rule", "verdict"])
+    return joined.select(*map(quoted, columns)), [membership(number) for number in range(len(lists))]
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -5,13 +5,15 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from flatworth.llm.bloom_cascade import build_cascade
+from flatworth.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
 from flatworth.llm.queries import URL_RULES, judge_urls
 from flatworth.llm.url_filter import RULES_SCHEMA, with_url_verdicts
 from flatworth.runtime import local_table
 from tests.llm.corpus import with_clutter
 from tests.support import plan_lines
 
+by_cascade_and_by_join = pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 0])
+
 
 def plain_verdict(host, path, rules, blocked):
     def is_under(domain):
@@ -22,10 +24,11 @@ def plain_verdict(host, path, rules, blocked):
     return max(fitting, key=lambda rule: len(rule[0]), default=otherwise)
 
 
-def judged(spark, urls, rules, blocked=()):
+def judged(spark, max_bytes, urls, rules, blocked=()):
     pages = with_clutter(local_table(spark, [(url,) for url in urls], "url string"), "key", "rule", "host", "labels")
     blocklist = local_table(spark, [(host,) for host in blocked], "host string")
-    result = with_url_verdicts(pages, local_table(spark, rules, RULES_SCHEMA), blocklist)
+    result = with_url_verdicts(pages, local_table(spark, rules, RULES_SCHEMA), blocklist, max_bytes)
+    assert result.columns == [*pages.columns, "path", "verdict"]
     return [tuple(row) for row in result.select("host", "path", "rule", "verdict").collect()]
 
 
@@ -39,26 +42,29 @@ def test_a_cascade_is_exact_where_its_first_level_is_not(spark):
         build_cascade(universe, universe, max_bytes=100)
 
 
-def test_verdicts_equal_those_of_a_plain_search(spark):
+@by_cascade_and_by_join
+def test_verdicts_equal_those_of_a_plain_search(spark, max_bytes):
     hosts = ["com", "example.com", "notexample.com", "a.www.example.com", "x.net", "bad.net", "a.bad.org", "notbad.org"]
     hosts += ["example.com:80", "example.com.", ".com", "", "a." * 5000 + "net"]
     places = list(product(hosts, ["", "/", "/en", "/en/", "/EN/1", "/es/é", "/fr/" + "x" * 9000]))
     blocked = ["bad.net", "bad.org", "example.com"]
     expected = [(host, path, *plain_verdict(host, path, URL_RULES, blocked)) for host, path in places]
-    assert judged(spark, [f"http://{host}{path}?a=/en/#b" for host, path in places], URL_RULES, blocked) == expected
+    urls = [f"http://{host}{path}?a=/en/#b" for host, path in places]
+    assert judged(spark, max_bytes, urls, URL_RULES, blocked) == expected
 
 
-def test_odd_urls_and_rules(spark):
+@by_cascade_and_by_join
+def test_odd_urls_and_rules(spark, max_bytes):
     rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", None, "/"), (None, "b.org", "/")]
     urls = [None, "", "a.org/x", "x://ÉA.Org#/y", "x://A.ORG/P\nq?r://s", "x://A.ORG/P\nq", "x://b.org/"]
-    assert judged(spark, urls, rules, [None, ""]) == [
+    assert judged(spark, max_bytes, urls, rules, [None, ""]) == [
         *[("", "", None, "allow")] * 3,
         ("Éa.org", "", None, "allow"),
         *[("a.org", "/P\nq", "a.org", "block")] * 2,
         ("b.org", "/", None, "allow"),
     ]
-    assert judged(spark, ["x://a.org/"], []) == [("a.org", "/", None, "allow")]
-    assert judged(spark, [], URL_RULES) == []
+    assert judged(spark, max_bytes, ["x://a.org/"], []) == [("a.org", "/", None, "allow")]
+    assert judged(spark, max_bytes, [], URL_RULES) == []
 
 
 def test_the_query_needs_no_join_shuffle_or_python(spark, medium_dir):
