@@ -13,26 +13,29 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.llm.cgk import Walk, keys_in_parts
 from flatworth.llm.scratch import stored, stored_for_join
-from flatworth.llm.tasks import Batches, bounds_of, map_batches, spread, text_chunks, text_or_empty
+from flatworth.llm.tasks import Batches, bounds_of, map_batches, run_bounds, spread, text_chunks, text_or_empty
 from flatworth.runtime import local_table
 
 log = logging.getLogger(__name__)
 
-LEAKS_SCHEMA = "doc_id bigint, item_id bigint, distance bigint"
+LEAKS_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, distance bigint"
 # An item is searched with the longest of these of which it holds three.
 SEGMENT_LENGTHS = (24, 16, 10, 6, 3)
 TEST_COPIES = 1000
 FILTER_BITS = 24
+HITS_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
@@ -76,53 +79,56 @@ class ItemIndex:
         may_be_key[keys & (2**FILTER_BITS - 1)] = True
         return may_be_key, keys[order], numbers[order].astype(np.int32), owners, offsets
 
-    def candidates(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Lines of text, item and the start of an item-sized window in the text that shares a key with it."""
+    def candidates(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """Per segment and item that share a key: text, item, and the first and last start of the item-sized windows.
+
+        They come in the order of the segments, from about `HITS_PER_STEP` hits at a time however crowded a key is.
+        """
         may_be_key, known, numbers, items, offsets = self._table
         length = self.segment_length
         owners, places = spread(np.array([len(text) // length for text in texts]))
         segments = np.frombuffer(b"".join(text[: len(text) // length * length] for text in texts), np.uint8)
-        found = [np.empty((0, 3), np.int64)]
         for keys, probes in keys_in_parts(self.walks, segments.reshape(-1, length)):
             likely = np.flatnonzero(may_be_key.take(keys & (2**FILTER_BITS - 1)))
             likely = likely[np.argsort(keys[likely])]
-            firsts, lasts = known.searchsorted(keys[likely]), known.searchsorted(keys[likely], "right")
-            hits, steps = spread(lasts - firsts)
-            probe, entry = probes[likely[hits]], numbers[firsts[hits] + steps]
-            windows = np.column_stack([owners[probe], items[entry], places[probe] * length - offsets[entry]])
-            found.append(np.unique(windows, axis=0))
-        return np.unique(np.concatenate(found), axis=0)
+            probes, firsts = probes[likely], known.searchsorted(keys[likely])
+            counts, ranks = known.searchsorted(keys[likely], "right") - firsts, np.unique_inverse(probes)[1]
+            steps = (np.cumsum(np.bincount(ranks, counts)) // HITS_PER_STEP)[ranks]
+            for step in np.unique(steps):
+                hits, later = spread(counts * (steps == step))
+                probe, entry = probes[hits], numbers[firsts[hits] + later]
+                pairs, windows = probe * len(self.items) + items[entry], places[probe] * length - offsets[entry]
+                order = np.lexsort((windows, pairs))
+                bounds = run_bounds(pairs[order])
+                first, last = order[bounds[:-1]], order[bounds[1:] - 1]
+                yield np.column_stack([owners[probe[first]], items[entry[first]], windows[first], windows[last]])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
     """`doc_id`, `item_id` and the least edit `distance` for each row of `docs` and each item that it contains.
 
-    `benchmark` has `item_id` and `text`. Null texts contain nothing and are in nothing; null ids are passed on, and
-    repeated rows on either side repeat their leaks. The documents are not shuffled.
+    `benchmark` has `item_id` and `text`. Null texts contain nothing and are in nothing; null ids are passed on.
+    Repeated documents repeat their leaks, and a repeated item counts once. The documents are not shuffled.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    leaks = local_table(spark, [], LEAKS_SCHEMA)
-    for block in _blocks(benchmark, policy):
-        indexes = spark.sparkContext.broadcast(list(_indexes(block, policy)))
-        found = map_batches(texts, lambda batches: _search(batches, indexes.value, policy), LEAKS_SCHEMA)
-        leaks = leaks.union(stored(found))
-        indexes.unpersist()
-    return leaks
+    return _leaks_by_text(docs, benchmark, policy).drop("text_hash")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, by how many items (`n_items`), and their `least_distance`."""
+    """Per row: `doc_id`, whether it is `contaminated`, by how many items (`n_items`), and their `least_distance`.
+
+    Each row is judged by its own text, also if its id is shared or null.
+    """
     counts = F.count_distinct(F.struct("item_id")).alias("n_items"), F.min("distance").alias("least_distance")
-    leaked = stored_for_join(find_leaks(docs, benchmark, policy).groupBy("doc_id").agg(*counts))
+    leaked = _leaks_by_text(docs, benchmark, policy).groupBy("doc_id", "text_hash").agg(*counts)
     n_items = F.coalesce("leaked.n_items", F.lit(0))
-    joined = _join_by_id(docs.select("doc_id"), leaked, "left")
+    joined = _join_leaks(docs.select("doc_id", _text_hash().alias("hash")), F.col("doc.hash"), leaked, "left")
     return joined.select("doc.doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "least_distance")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
-    """The documents, with all their columns, that contain no item. Rows with the same id, or none, go together."""
-    return _join_by_id(docs, stored_for_join(find_leaks(docs, benchmark, policy).select("doc_id")), "anti")
+    """The rows, with all their columns, whose own text contains no item, whatever other rows have the same id."""
+    leaked = _leaks_by_text(docs, benchmark, policy).select("doc_id", "text_hash").distinct()
+    return _join_leaks(docs, _text_hash("doc.text"), leaked, "anti")
 
 
 def infix_distance(item: bytes, passage: bytes) -> int:
@@ -147,8 +153,25 @@ def infix_distance(item: bytes, passage: bytes) -> int:
     return least
 
 
-def _join_by_id(docs: DataFrame, leaked: DataFrame, how: str) -> DataFrame:
-    return docs.alias("doc").join(leaked.alias("leaked"), F.col("doc.doc_id").eqNullSafe(F.col("leaked.doc_id")), how)
+def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("bigint"), _text_hash().alias("text_hash"), text_or_empty().alias("text"))
+    leaks = local_table(spark, [], LEAKS_SCHEMA)
+    for block in _blocks(benchmark, policy):
+        indexes = spark.sparkContext.broadcast(list(_indexes(block, policy)))
+        found = map_batches(texts, lambda batches: _search(batches, indexes.value, policy), LEAKS_SCHEMA)
+        leaks = leaks.union(stored(found))
+        indexes.unpersist()
+    return leaks
+
+
+def _text_hash(column: str = "text") -> Column:
+    return F.xxhash64(text_or_empty(column))
+
+
+def _join_leaks(docs: DataFrame, text_hash: Column, leaked: DataFrame, how: str) -> DataFrame:
+    same = [F.expr("doc.doc_id <=> leaked.doc_id"), text_hash == F.col("leaked.text_hash")]
+    return docs.alias("doc").join(stored_for_join(leaked).alias("leaked"), same, how)
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:
@@ -184,8 +207,9 @@ def _enough_walks(items: Sequence[bytes], segment_length: int, policy: LeakPolic
     walks, is_found = [], np.zeros(TEST_COPIES, bool)
     while not walks or (is_found.mean() < policy.target_recall and len(walks) < policy.max_walks):
         walks.append(Walk.draw(segment_length, random))
-        copy, item, _ = ItemIndex((), tested, segment_length, walks[-1:]).candidates(copies).T
-        is_found[copy[sources[copy] == item]] = True
+        for lines in ItemIndex((), tested, segment_length, walks[-1:]).candidates(copies):
+            copy, item = lines[:, :2].T
+            is_found[copy[sources[copy] == item]] = True
     level = logging.INFO if is_found.mean() >= policy.target_recall else logging.WARNING
     log.log(level, "%d walks find %.1f %% of the most edited copies", len(walks), 100 * is_found.mean())
     return walks
@@ -205,9 +229,11 @@ def _search(batches: Batches, indexes: Sequence[ItemIndex], policy: LeakPolicy)
         texts = _normalized(rows["text"])
         for index in indexes:
             leaks = _verified(texts, index, policy)
+            leaking = pa.array([text for text, _ in leaks], pa.int64())
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"].take(pa.array([text for text, _ in leaks], pa.int64())),
+                    "doc_id": rows["doc_id"].take(leaking),
+                    "text_hash": rows["text_hash"].take(leaking),
                     "item_id": pa.array([index.item_ids[number] for _, number in leaks], pa.int64()),
                     "distance": pa.array(leaks.values(), pa.int64()),
                 }
@@ -215,24 +241,31 @@ def _search(batches: Batches, indexes: Sequence[ItemIndex], policy: LeakPolicy)
 
 
 def _verified(texts: Sequence[bytes], index: ItemIndex, policy: LeakPolicy) -> dict[tuple[int, int], int]:
-    """The distance of each text and item within the limit. Overlapping windows are verified as one passage."""
-    passages: dict[tuple[int, int], list[list[int]]] = {}
-    for text, number, window in index.candidates(texts).tolist():
-        slack, known = policy.max_edits(index.items[number]), passages.setdefault((text, number), [])
-        start, end = max(window - slack, 0), window + len(index.items[number]) + slack
-        if known and start <= known[-1][1]:
-            known[-1][1] = end
-        else:
-            known.append([start, end])
+    """The distance of each text and item within the limit."""
     distances = {}
-    for (text, number), ranges in passages.items():
-        item, limit = index.items[number], policy.max_edits(index.items[number])
-        hopeful = (part for start, end in ranges if _least_edits(item, part := texts[text][start:end]) <= limit)
-        if (distance := min((infix_distance(item, part) for part in hopeful), default=limit + 1)) <= limit:
+    for text, number, passage in _passages(texts, index, policy):
+        item = index.items[number]
+        best = distances.get((text, number), policy.max_edits(item) + 1)
+        if best and _least_edits(item, passage) < best and (distance := infix_distance(item, passage)) < best:
             distances[text, number] = distance
     return distances
 
 
+def _passages(texts: Sequence[bytes], index: ItemIndex, policy: LeakPolicy) -> Iterator[tuple[int, int, bytes]]:
+    """Text, item and a passage that may hold it. Candidate windows that overlap make one passage."""
+    lines = (line for step in index.candidates(texts) for line in step.tolist())
+    for text, windows in groupby(lines, itemgetter(0)):
+        growing: dict[int, slice] = {}
+        for _, number, first, last in windows:
+            slack = policy.max_edits(index.items[number])
+            new = slice(max(first - slack, 0), last + len(index.items[number]) + slack)
+            if new.start > growing.get(number, new).stop:
+                yield text, number, texts[text][growing.pop(number)]
+            known = growing.get(number, new)
+            growing[number] = slice(min(known.start, new.start), max(known.stop, new.stop))
+        yield from ((text, number, texts[text][passage]) for number, passage in growing.items())
+
+
 def _least_edits(item: bytes, passage: bytes, piece: int = 5) -> int:
     """A quick lower bound of the distance: each piece of the item that the passage lacks takes an edit."""
     return sum([item[start : start + piece] not in passage for start in range(0, len(item), piece)])

@@ -6,6 +6,7 @@ import numpy as np
 
 from flatworth.llm.cgk import Walk
 from flatworth.llm.decontamination import (
+    ItemIndex,
     LeakPolicy,
     contamination_report,
     drop_contaminated,
@@ -83,6 +84,24 @@ def test_odd_rows_on_both_sides(spark):
     assert contamination_report(documents(spark, []), items).collect() == []
 
 
+def test_clean_rows_stay_beside_leaks_with_the_same_id_or_none(spark):
+    item, clean = Prose(5).text(30), Prose(6).text(30)
+    docs, items = documents(spark, [item, clean, None] * 2, [None] * 3 + [1] * 3), benchmark(spark, [(1, item)])
+    assert tuples(drop_contaminated(docs, items)) == {(None, clean), (None, None), (1, clean), (1, None)}
+    assert sorted(row.n_items for row in contamination_report(docs, items).collect()) == [0, 0, 0, 0, 1, 1]
+
+
+def test_a_phrase_in_all_items_is_worked_off_in_bounded_steps_that_lose_nothing(monkeypatch):
+    prose, phrase = Prose(7), "which of the following statements about the passage is true"
+    items = [f"{phrase} {prose.text(20)}".encode() for _ in range(100)]
+    index = ItemIndex(range(100), items, 24, [Walk.draw(24, np.random.default_rng(0))])
+    texts = [f"{phrase} ".encode() * 300, b"", items[7]]
+    whole = np.concatenate(list(index.candidates(texts)))
+    monkeypatch.setattr("flatworth.llm.decontamination.HITS_PER_STEP", 1000)
+    steps = list(index.candidates(texts))
+    assert np.array_equal(np.concatenate(steps), whole) and max(map(len, steps)) < 1100 < 30_000 < len(whole)
+
+
 def test_the_query_finds_what_a_plain_search_finds(spark, medium_dir):
     items, found = read_pandas(medium_dir, "benchmark").text, by_id(find_benchmark_leaks(spark, medium_dir))
     docs = read_pandas(medium_dir, "documents")
