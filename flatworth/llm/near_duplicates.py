@@ -34,6 +34,7 @@ from flatworth.llm.tiles import connect_pairs, spanning_links
 from flatworth.llm.words import mix
 
 SUMMARY_TYPE = "struct<n_shingles: bigint, digest: binary, postings: array<bigint>, sketch: binary>"
+LINKABLE = "id IS NOT NULL AND n_shingles > 0"
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, that `near_duplicate_groups` keeps."""
+    """The rows, with all their columns, that `near_duplicate_groups` keeps.
+
+    Of rows that repeat both an id and a text with words, one stays. Only those rows are shuffled for that.
+    """
     with releasing_shuffles(docs.sparkSession):
-        _, components = _summaries_and_components(docs, similarity)
-    dropped = components.select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "anti").select(*map(quoted, docs.columns))
+        summaries, components = _summaries_and_components(docs, similarity)
+        counts = summaries.where(LINKABLE).groupBy(F.col("id").alias("doc_id")).count()
+        repeated = stored_for_join(counts.where("count > 1").select("doc_id"))
+    kept = docs.join(components.select(F.col("id").alias("doc_id")), "doc_id", "anti")
+    if not repeated.isEmpty():
+        has_words, shared = text_or_empty().rlike(r"\S"), kept.join(repeated, "doc_id", "semi")
+        once = shared.where(has_words).dropDuplicates(["doc_id", "text"]).union(shared.where(~has_words))
+        kept = kept.join(repeated, "doc_id", "anti").union(once)
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _summaries_and_components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +96,7 @@ def _summaries_and_components(docs: DataFrame, similarity: Similarity) -> tuple[
     summarize = text_function(docs.sparkSession, partial(_summarize, similarity), SUMMARY_TYPE)
     summaries = stored(texts.select("id", summarize("text").alias("summary")).select("id", "summary.*"))
 
-    linkable = summaries.where("id IS NOT NULL AND n_shingles > 0")
+    linkable = summaries.where(LINKABLE)
     firsts = linkable.groupBy("digest").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
     copies = linkable.join(stored_for_join(firsts), "digest").where("id != root").select("id", "digest", "root")
     prefixes = stored(_prefixes(linkable.join(stored_for_join(copies), ["id", "digest"], "anti"), similarity))

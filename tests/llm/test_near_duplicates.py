@@ -69,7 +69,12 @@ def test_shared_and_missing_ids(spark):
     copies = documents(spark, [text] * 4 + [f"{text} more", None], [None, None, 1, 1, 2, 2])
     docs = with_clutter(copies, "id", "root").select("text", "id", "root", "doc_id")
     kept = drop_near_duplicates(docs)
-    assert (kept.columns, sorted(row.doc_id or 0 for row in kept.collect())) == (docs.columns, [0, 0, 1, 1])
+    assert (kept.columns, sorted(row.doc_id or 0 for row in kept.collect())) == (docs.columns, [0, 0, 1])
+
+
+def test_a_repeated_row_stays_once_and_other_texts_under_its_id_stay_too(spark):
+    docs = documents(spark, ["same"] * 50 + ["other", " ", " ", "alone"], [1] * 53 + [2])
+    assert sorted(row.text for row in drop_near_duplicates(docs).collect()) == [" ", " ", "alone", "other", "same"]
 
 
 def test_the_query_groups_the_table_like_all_pairs(spark, small_dir):

@@ -1,4 +1,4 @@
-"""Every stage of the corpus pipeline takes effect. The planted insults and the address are made up."""
+"""Every stage of the corpus pipeline takes effect. The planted insults, the name and the address are made up."""
 
 import pandas as pd
 import pytest
@@ -20,7 +20,7 @@ def test_planted_documents_go_or_change_and_clean_and_odd_ones_stay(spark, mediu
         "copy": filler("b"),
         "near copy": filler("b").replace("bx100", "changed"),
         "leak": f"{filler('c')} {items.text[3]}",
-        "personal": f"{filler('d')} mail nobody@example.org",
+        "personal": f"{filler('d')} {'-' * 30} Zxyl: nobody@example.org",
         **dict(enumerate(ODD_TEXTS)),
     }
     ids = {name: 10**6 + number for number, name in enumerate(planted)}
@@ -38,12 +38,12 @@ def test_planted_documents_go_or_change_and_clean_and_odd_ones_stay(spark, mediu
     assert gone == [["toxic"], ["toxic", "copy", "near copy"], *[["toxic", "copy", "near copy", "leak"]] * 3]
 
     found = by_id(result.where("doc_id IS NULL OR doc_id >= 0"))
-    cleaned = f"{filler('d')} mail <EMAIL>"
+    cleaned = f"{filler('d')} {'-' * 30} : <EMAIL>"
     row = found[ids["personal"]]
     assert (row.text, row.n_chars, row.score) == (cleaned, len(cleaned), "own")
     assert row.ids == library_tokenizer().encode(cleaned).ids
     assert [found[ids[number]].text for number in range(len(ODD_TEXTS))] == ODD_TEXTS
-    assert None in found and result.where("doc_id = -1").count() == 2
+    assert None in found and result.where("doc_id = -1").count() == 1
     assert labels[labels.toxic == 0].doc_id.isin(present[0]).mean() > 0.98
 
 
