@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.functions.missing import quoted
-from flatworth.llm.scratch import stored
+from flatworth.llm.scratch import stored, stored_for_join
 from flatworth.llm.spans import let, matches, replaced
 from flatworth.llm.tasks import text_or_empty
 from flatworth.operators.lookup import lookup_table
@@ -31,14 +31,13 @@ LUHN_DOUBLES = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    Its disclosure must reach `threshold`. As that of every rare word in a single text does, it must also stand within
-    `reach` characters of the entity in `min_texts` different texts, or once within `close_reach`, like a surname beside
-    an address. A generalised term keeps `stem_length` letters.
+    Its disclosure must reach `threshold`. As that of every rare word in a single text does, it must also share
+    `min_texts` different texts with the entity, at any distance, or stand within `close_reach` characters of it once,
+    like a surname beside an address. A generalised term keeps `stem_length` letters.
     """
 
     threshold: float = 0.9
     min_texts: int = 2
-    reach: int = 120
     close_reach: int = 24
     stem_length: int = 2
 
@@ -94,54 +93,56 @@ def identifiers(text: Column, reach: int = 0) -> Column:
 
 
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Each `term` that gives away an identifier near it, with its `disclosure` and `replacement`, per `text_hash`.
+    """Each `term` that gives away an identifier of its text, with its `disclosure` and `replacement`, per `text_hash`.
 
-    All counts are taken over the whole of `docs`, and are summed within tasks before they are shuffled.
+    All counts are of whole texts and the whole of `docs`, and are summed within tasks before they are shuffled.
+    A term is not listed for a text that has it only inside identifiers, as it goes with those.
     """
     texts, n_docs = docs.select(text_or_empty().alias("text")), docs.count()
-    mentions = texts.select(F.xxhash64("text").alias("text_hash"), F.inline(identifiers(F.col("text"), policy.reach)))
-    per_mention = mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies"))
-    is_number = F.col("kind").isin("card", "phone")
-    entity = F.xxhash64("kind", F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value")))
-    contexts = stored(per_mention.select("text_hash", entity.alias("entity"), "copies", "before", "after"))
-
-    def terms_within(reach: int) -> Column:
-        return _terms(F.concat_ws(" ", F.right("before", F.lit(reach)), F.left("after", F.lit(reach))))
-
-    text_of_entity = ["text_hash", "entity", "copies"]
-    entity_counts = contexts.select(text_of_entity).distinct().groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    beside = (
-        contexts.withColumn("close", terms_within(policy.close_reach))
-        .withColumn("term", F.explode(terms_within(policy.reach)))
-        .groupBy(*text_of_entity, "term")
-        .agg(F.bool_or(F.array_contains("close", F.col("term"))).alias("is_close"))
-    )
-    pair_counts = (
-        beside.groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"), F.bool_or("is_close").alias("was_close"))
-        .where((F.col("n_texts") >= policy.min_texts) | F.col("was_close"))
-    )
+    holders = stored(_texts_with_identifiers(texts, policy.close_reach))
+    mentions = holders.select("text_hash", "copies", F.inline("mentions"))
+    entities = mentions.drop("close").distinct()
+    totals = F.sum("copies").alias("n_entity"), F.count("*").alias("n_entity_texts")
+    entity_counts = stored_for_join(entities.groupBy("entity").agg(*totals))
+
     stem = F.left(F.col("term"), F.lit(policy.stem_length))
     terms = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-    term_counts = stored(terms.groupBy("term").agg(F.count("*").alias("n_term"))).withColumn("stem", stem)
+    term_counts = stored(terms.groupBy("term").agg(F.count("*").alias("n_term")))
     # A stem is in at least as many documents as its commonest term, which bounds what it can reveal.
-    stem_counts = term_counts.groupBy("stem").agg(F.max("n_term").alias("n_stem"))
+    stem_counts = term_counts.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
 
     def information(count: str) -> Column:
         return F.log(F.lit(n_docs) / F.col(count))
 
-    mutual = information("n_entity") + information("n_term") - information("n_both")
+    def disclosure(n_both: str) -> Column:
+        mutual = information("n_entity") + information("n_term") - information(n_both)
+        return F.try_divide(mutual, information("n_entity"))
+
+    text_terms = holders.select("text_hash", F.inline("terms")).join(term_counts, "term")
+    close = mentions.withColumn("term", F.explode("close")).drop("close").join(entity_counts, "entity")
+    recurring = entities.join(entity_counts, "entity").where(F.col("n_entity_texts") >= min(policy.min_texts, 2))
+    together = stored(
+        close.join(text_terms, ["text_hash", "term"])
+        .withColumn("is_close", F.lit(True))
+        .unionByName(recurring.join(text_terms, "text_hash").withColumn("is_close", F.lit(False)))
+        # Commoner terms would stay under the threshold even if they were in every document of the entity.
+        .where(disclosure("n_entity") >= policy.threshold)
+        .groupBy("text_hash", "copies", "entity", "n_entity", "term", "n_term", "is_outside")
+        .agg(F.bool_or("is_close").alias("is_close"))
+    )
     is_stem_safe = information("n_stem") < policy.threshold * information("n_entity")
     revealing = (
-        pair_counts.join(term_counts, "term")
-        .join(stored(entity_counts), "entity")
-        .withColumn("disclosure", F.try_divide(mutual, information("n_entity")))
+        together.groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"), F.bool_or("is_close").alias("was_close"))
+        .where((F.col("n_texts") >= policy.min_texts) | F.col("was_close"))
+        .withColumns({"disclosure": disclosure("n_both"), "stem": stem})
         .where(F.col("disclosure") >= policy.threshold)
         .join(stored(stem_counts), "stem")
         .withColumn("replacement", F.when(is_stem_safe, F.concat("stem", F.lit("*"))).otherwise(""))
     )
     return (
-        beside.join(revealing, ["entity", "term"])
+        together.where("is_outside")
+        .join(revealing, ["entity", "term"])
         .groupBy("text_hash", "term")
         .agg(F.max("disclosure").alias("disclosure"), F.min("replacement").alias("replacement"))
     )
@@ -189,5 +190,42 @@ def _with_result(
     return joined.select(*(value.alias(column) for column, value in columns.items()))
 
 
+def _texts_with_identifiers(texts: DataFrame, reach: int) -> DataFrame:
+    """Per different text that has an identifier: `text_hash`, its number of `copies`, its `mentions` and `terms`.
+
+    A mention is an `entity` and the terms that are `close` to it. A `term` `is_outside` if it stands anywhere but
+    in the identifiers.
+    """
+
+    def uncut(side: Column, far_term: str) -> Column:
+        return F.when(F.length(side) > reach, F.regexp_replace(side, far_term, "")).otherwise(side)
+
+    def mention(match: Column) -> Column:
+        kind, value = match["kind"], match["value"]
+        entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
+        sides = uncut(match["before"], rf"\A{TERM_CHARACTER}+"), uncut(match["after"], rf"{TERM_CHARACTER}+\z")
+        close = _terms(F.concat_ws(" ", *sides))
+        return F.struct(entity.alias("entity"), close.alias("close"))
+
+    def marked(terms: Column, is_outside: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_outside).alias("is_outside")))
+
+    text = F.col("text")
+    if_any = F.filter(F.array(identifiers(text, reach + 1)), lambda found: F.size(found) > 0)
+    blanked = replaced(text, F.transform("found", lambda match: match.withField("replacement", F.lit(" "))))
+    rows = texts.select("text", F.explode(if_any).alias("found")).select(
+        F.xxhash64(text).alias("text_hash"),
+        F.transform("found", mention).alias("mentions"),
+        _terms(text).alias("whole"),
+        _terms(blanked).alias("rest"),
+    )
+    terms = F.concat(marked(F.array_intersect("whole", "rest"), True), marked(F.array_except("whole", "rest"), False))
+    return (
+        rows.select("text_hash", "mentions", terms.alias("terms"))
+        .groupBy("text_hash")
+        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("mentions", "terms")))
+    )
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{TERM_CHARACTER}+"), 0))

@@ -87,6 +87,18 @@ def test_revealing_terms_are_generalised_or_removed_and_other_texts_kept(spark,
     assert all(after[number] == before[number] for number in range(4, 40))
 
 
+def test_a_name_is_counted_with_its_address_at_any_distance(spark):
+    body = "and so on " * 30
+    far = [f"Dear Quenby, {body * n} qz@example.org" for n in (1, 2)]
+    mixed = [f"{body * n} Vorth 10.0.0.1" if n <= 4 else f"Vorth {body * n} 10.0.0.1" for n in range(1, 11)]
+    once = [f"Dear Hapax, {body} once@example.org"] * 2
+    docs = documents(spark, [*far, *mixed, *once, *[f"Dear {body}"] * 100])
+    found = revealing_terms(docs).collect()
+    assert sorted(row.term for row in found) == ["quenby"] * 2 + ["vorth"] * 10
+    assert [row.disclosure for row in found] == pytest.approx([1] * 12)
+    assert by_id(sanitize(docs))[0].text == f"Dear , {body} <EMAIL>"
+
+
 def test_overlapping_identifiers_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["x 1.2.3.4@example.org y +4222222222222 z"] * 3, [1, 1, None])
     assert [row.text for row in sanitize(docs).collect()] == ["x <EMAIL> y <PHONE> z"] * 3
