@@ -3,7 +3,8 @@
 Texts are compared in lower case with single spaces, as UTF-8 bytes. Every window of a document that is as long as an
 item is a candidate for it once they share a `cgk` key in any segment. Documents are cut into segments one way and
 items in every way, so the windows at all offsets are covered. Walks are added until test copies of the items, with
-all the edits allowed, are found at the target rate. Each candidate is then verified by its exact edit distance.
+all the edits allowed, are found at the target rate in every class of length. Each candidate is then verified by its
+exact edit distance.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 LEAKS_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, distance bigint"
 # An item is searched with the longest of these of which it holds three.
 SEGMENT_LENGTHS = (24, 16, 10, 6, 3)
+# The lengths, in segments, at which a new class of items begins. Each class has test copies of its own.
+LENGTH_CLASSES = (3.5, 4, 5, 6, 8, 12)
 TEST_COPIES = 1000
 FILTER_BITS = 24
 HITS_PER_STEP = 2**18
@@ -199,22 +202,33 @@ def _indexes(block: Sequence[tuple[int | None, bytes]], policy: LeakPolicy) -> I
 
 
 def _enough_walks(items: Sequence[bytes], segment_length: int, policy: LeakPolicy) -> list[Walk]:
-    """Draw walks until they find the target share of test copies, which have the most edits allowed."""
-    random = np.random.default_rng(policy.seed)
-    tested = items[:: math.ceil(len(items) / TEST_COPIES)]
-    sources = np.arange(TEST_COPIES) % len(tested)
-    copies = [_test_copy(tested[source], segment_length, policy, random) for source in sources]
-    walks, is_found = [], np.zeros(TEST_COPIES, bool)
-    while not walks or (is_found.mean() < policy.target_recall and len(walks) < policy.max_walks):
+    """Draw walks until they find the target share of test copies, with the most edits allowed, in every length class.
+
+    A short item spans few segments of a document and is missed more often, which a mean over all items would hide.
+    """
+    random, trials = np.random.default_rng(policy.seed), []
+    for _, (*members,) in groupby(sorted(items, key=len), lambda item: _length_class(item, segment_length)):
+        tested = members[:: math.ceil(len(members) / TEST_COPIES)]
+        sources = np.arange(TEST_COPIES) % len(tested)
+        copies = [_test_copy(tested[source], segment_length, policy, random) for source in sources]
+        trials.append((tested, sources, copies, np.zeros(TEST_COPIES, bool)))
+    walks, recall = [], 0.0
+    while not walks or (recall < policy.target_recall and len(walks) < policy.max_walks):
         walks.append(Walk.draw(segment_length, random))
-        for lines in ItemIndex((), tested, segment_length, walks[-1:]).candidates(copies):
-            copy, item = lines[:, :2].T
-            is_found[copy[sources[copy] == item]] = True
-    level = logging.INFO if is_found.mean() >= policy.target_recall else logging.WARNING
-    log.log(level, "%d walks find %.1f %% of the most edited copies", len(walks), 100 * is_found.mean())
+        for tested, sources, copies, is_found in trials:
+            for lines in ItemIndex((), tested, segment_length, walks[-1:]).candidates(copies):
+                copy, item = lines[:, :2].T
+                is_found[copy[sources[copy] == item]] = True
+        recall = min(is_found.mean() for *_, is_found in trials)
+    level = logging.INFO if recall >= policy.target_recall else logging.WARNING
+    log.log(level, "%d walks find %.1f %% of the most edited copies in the hardest class", len(walks), 100 * recall)
     return walks
 
 
+def _length_class(item: bytes, segment_length: int) -> int:
+    return sum(len(item) >= n_segments * segment_length for n_segments in LENGTH_CLASSES)
+
+
 def _test_copy(item: bytes, margin: int, policy: LeakPolicy, random: np.random.Generator) -> bytes:
     """The item at a random offset, with bytes inserted, deleted and replaced at random."""
     copy, n_edits = bytearray(item), policy.max_edits(item)

@@ -70,6 +70,22 @@ def test_edited_items_are_found_at_the_target_rate_with_their_exact_distance(spa
     assert 0.95 * len(expected) <= len(found) < len(texts)
 
 
+def test_long_items_do_not_hide_the_misses_of_a_short_one(spark):
+    prose = Prose(4)
+    short, *long = (" ".join(prose.sample(prose.vocabulary, 80)).replace("ä", "y") for _ in range(60))
+    short = short[:80].strip()
+
+    def planted():
+        characters = list(short)
+        for place in prose.sample(range(len(short)), len(short) // 10):
+            characters[place] = prose.choice(["", "x", characters[place] + "z"])
+        return f"{prose.text(prose.randrange(20))} {''.join(characters)} {prose.text(20)}"
+
+    docs = documents(spark, [planted() for _ in range(1000)])
+    # The target of 95 %, less three standard errors of so many copies.
+    assert find_leaks(docs, benchmark(spark, enumerate([short, *long]))).count() >= 930
+
+
 def test_odd_rows_on_both_sides(spark):
     prose = Prose(3)
     item = prose.text(30)
