@@ -22,6 +22,7 @@ from flatworth.llm.labels import labelled_sample
 from flatworth.llm.scratch import stored
 from flatworth.llm.tasks import BATCH_BYTES, Batches, map_batches, run_bounds, spread, text_chunks, text_function
 from flatworth.llm.words import FIRST_BYTES, Words, eight_bytes, mix
+from flatworth.runtime import local_table
 
 # The lengths of a word's character n-grams, in UTF-8 bytes.
 PREFIXES = (3, 4, 5, 6, 7, 8)
@@ -34,8 +35,8 @@ EXAMPLES_SCHEMA = "key bigint, label int, is_worst boolean, logit float, length
 class ToxicitySettings:
     """`max_training_rows` bounds the sample of labelled documents, of each of which two windows are fetched.
 
-    The words and n-grams that go most clearly with the label get an embedding, up to `telling_features` of them, and
-    so do the `common_words`, as their context.
+    Every word and n-gram has an embedding. Those that go most clearly with the label have their own, up to
+    `telling_features` of them, and so do the `common_words`. All others share `hashed_rows` by their hash.
     """
 
     max_training_rows: int = 8_000
@@ -46,6 +47,7 @@ class ToxicitySettings:
     telling_features: int = 4_000
     min_significance: float = 4.5
     common_words: int = 100
+    hashed_rows: int = 2**18
     rounds: int = 3
     steps_per_round: int = 100
     windows_per_step: int = 128
@@ -78,7 +80,7 @@ class Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row i + 1 of `embeddings` belongs to entry i of `vocabulary`; row 0, all zeros, to everything else."""
+    """Row i + 1 of `embeddings` belongs to entry i of `vocabulary`, and the hashed rows follow. Row 0 is padding."""
 
     settings: ToxicitySettings
     vocabulary: pd.Index
@@ -95,7 +97,9 @@ class ToxicityModel:
         """All windows of the texts. The last of a text ends with its last word."""
         words, size, stride = Words.terms(texts), self.settings.window, self.settings.stride
         codes, keys = _feature_keys(words)
-        features = (self.vocabulary.get_indexer(keys.ravel()) + 1).astype(np.int32).reshape(keys.shape)
+        own = self.vocabulary.get_indexer(keys.ravel()).reshape(keys.shape)
+        rows = np.where(own >= 0, own, len(self.vocabulary) + keys % self.settings.hashed_rows)
+        features = ((rows + 1) * (keys != 0)).astype(np.int32)
         slack = np.maximum(words.counts - size, 0)
         n_windows = -(-slack // stride) + (words.counts > 0)
         owners, places = spread(n_windows)
@@ -129,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     keys, evidence = _choose_vocabulary(sample, settings)
 
     random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros((len(keys) + 1, settings.embedding_size), np.float32)
+    embeddings = np.zeros((len(evidence) + 1, settings.embedding_size), np.float32)
     embeddings[1:, 0] = evidence
     weights = gru.initial_weights(2 * settings.embedding_size, settings.units, random)
     model = ToxicityModel(settings, pd.Index(keys), embeddings, weights)
@@ -187,11 +191,12 @@ def _count_features(batches: Batches) -> Batches:
 
 
 def _choose_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The features that get an embedding, and cautious evidence from 0 to 1 that each makes a text toxic."""
+    """The features with a row of their own; for those and the hashed rows, cautious evidence of toxicity, 0 to 1."""
     n, toxic, share = F.col("n"), F.col("toxic"), sample.agg(F.avg("label")).first()[0] or 0.0
     partial = map_batches(sample, _count_features, "key bigint, is_word boolean, n bigint, toxic bigint")
-    totals = partial.groupBy("key", "is_word").agg(F.sum(n).alias("n"), F.sum(toxic).alias("toxic"))
-    counts = stored(totals.where("key != 0 AND n > 2"))
+    sums = F.sum(n).alias("n"), F.sum(toxic).alias("toxic")
+    all_counts = stored(partial.where("key != 0").groupBy("key", "is_word").agg(*sums))
+    counts = all_counts.where("n > 2")
 
     def surprise(observed: Column, chance: float) -> Column:
         return F.coalesce(observed * F.log(F.try_divide(observed, n * chance)), F.lit(0))
@@ -200,10 +205,17 @@ def _choose_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> tuple[n
     excess = toxic - n * share
     significance = F.signum(excess) * F.sqrt(2 * F.abs(surprise(toxic, share) + surprise(n - toxic, 1 - share)))
     telling = counts.where(significance >= settings.min_significance).orderBy(significance.desc(), "key")
-    evidence = telling.limit(settings.telling_features).select("key", (excess / (n * (1 - share) + 5)) ** 2)
+    strength = (excess / (n * (1 - share) + 5)) ** 2
+    evidence = telling.limit(settings.telling_features).select("key", strength)
     common = counts.where("is_word").orderBy(n.desc(), "key").limit(settings.common_words).select("key", F.lit(0.0))
     chosen = dict(common.collect()) | dict(evidence.collect())
-    return np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float)
+
+    others = all_counts.join(local_table(sample.sparkSession, zip(chosen), "key bigint"), "key", "anti")
+    pooled = others.groupBy(F.pmod("key", F.lit(settings.hashed_rows)).alias("row")).agg(*sums)
+    leaning = pooled.where(excess > 0).select("row", strength.alias("strength")).toArrow()
+    hashed = np.zeros(settings.hashed_rows)
+    hashed[leaning["row"].to_numpy()] = leaning["strength"].to_numpy()
+    return np.fromiter(chosen, np.int64), np.append(np.fromiter(chosen.values(), float), hashed)
 
 
 def _examples(sample: DataFrame, model: ToxicityModel, rounds_done: int) -> pa.Table:

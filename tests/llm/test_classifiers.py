@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from flatworth.llm import gru
@@ -88,6 +89,19 @@ def test_unseen_forms_of_an_insult_are_found_anywhere_in_a_long_text(spark):
     assert tuples(drop_toxic(docs, model)) == tuples(docs.where("doc_id >= 3"))
 
 
+def test_an_insult_of_only_four_training_texts_is_learned(spark):
+    prose = Prose(9)
+
+    def with_word(word):
+        return f"{prose.text(prose.randrange(60))} {word} {prose.text(prose.randrange(60))}"
+
+    texts = [with_word(word) for word in ["zwixo"] * 60 + ["quovvex"] * 4 + [""] * 236]
+    labels = labels_of(spark, [(number, int(number < 64)) for number in range(300)])
+    model = fit_toxicity(documents(spark, texts), labels, ToxicitySettings(rounds=2))
+    scores = model.scores(pa.array([with_word(word) for word in ["quovvex"] * 10 + [""] * 10]))
+    assert scores[:10].min() > 0.5 > scores[10:].max()
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "expected"), [(fit_quality, with_quality, 0.5), (fit_toxicity, with_toxicity, 0)]
 )
