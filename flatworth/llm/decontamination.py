@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -39,6 +41,8 @@ LENGTH_CLASSES = (3.5, 4, 5, 6, 8, 12)
 TEST_COPIES = 1000
 FILTER_BITS = 24
 HITS_PER_STEP = 2**18
+# A word, or any other character. In scripts without spaces, such as Thai, kana and Han, each character is one.
+TOKEN = re.compile(r"[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff\U00020000-\U0003ffff]+|.")
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,9 @@ class LeakPolicy:
     """An item has leaked if a passage differs from it by at most `max_edit_share` of its length.
 
     Exact copies are always found, and those with the most edits allowed at about `target_recall`. Items under
-    `min_item_bytes` are ignored, as such short phrases occur by chance. The benchmark is searched in blocks of
-    `block_bytes`, each in one pass over the documents; a block's index takes some 300 times its size in a task.
+    `min_item_bytes` must match exactly and on word boundaries, as edited or within words they occur by chance.
+    The benchmark is searched in blocks of `block_bytes`, each in one pass over the documents; a block's index takes
+    some 300 times its size in a task.
     """
 
     max_edit_share: float = 0.1
@@ -107,6 +112,33 @@ class ItemIndex:
                 yield np.column_stack([owners[probe[first]], items[entry[first]], windows[first], windows[last]])
 
 
+@dataclass(frozen=True)
+class PhraseIndex:
+    """Items that are too short for walks, and are looked up by the token that the fewest of them share."""
+
+    item_ids: Sequence[int | None]
+    items: Sequence[bytes]
+
+    @cached_property
+    def _table(self) -> dict[str, list[tuple[int, set[str], str]]]:
+        phrases, table = [TOKEN.findall(item.decode()) for item in self.items], {}
+        counts = Counter(token for tokens in phrases for token in tokens)
+        for number, tokens in enumerate(phrases):
+            rarest = min(tokens, key=lambda token: (counts[token], -len(token)))
+            table.setdefault(rarest, []).append((number, set(tokens), _delimited(tokens)))
+        return table
+
+    def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+        """Each text and item whose tokens follow one another in it."""
+        for place, text in enumerate(texts):
+            tokens = TOKEN.findall(text.decode())
+            present, whole = set(tokens), _delimited(tokens)
+            for token in self._table.keys() & present:
+                for number, needed, phrase in self._table[token]:
+                    if needed <= present and phrase in whole:
+                        yield place, number
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
     """`doc_id`, `item_id` and the least edit `distance` for each row of `docs` and each item that it contains.
 
@@ -181,21 +213,29 @@ def _normalized(texts: pa.Array) -> list[bytes]:
     return [b" ".join(text.split()) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
 
 
+def _delimited(tokens: Sequence[str]) -> str:
+    """The tokens between line breaks, of which a normalized text has none."""
+    return "\n".join(["", *tokens, ""])
+
+
 def _blocks(benchmark: DataFrame, policy: LeakPolicy) -> Iterator[list[tuple[int | None, bytes]]]:
     """The ids and normalized texts of the items. They are fetched one block of about `block_bytes` at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / policy.block_bytes)
-    min_bytes = max(policy.min_item_bytes, 3 * SEGMENT_LENGTHS[-1])
     for number in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow().sort_by("text")
         pairs = zip(rows["item_id"].to_pylist(), _normalized(rows["text"]))
-        yield [(item_id, item) for item_id, item in pairs if len(item) >= min_bytes]
+        yield [(item_id, item) for item_id, item in pairs if item]
 
 
-def _indexes(block: Sequence[tuple[int | None, bytes]], policy: LeakPolicy) -> Iterator[ItemIndex]:
+def _indexes(block: Sequence[tuple[int | None, bytes]], policy: LeakPolicy) -> Iterator[ItemIndex | PhraseIndex]:
+    min_bytes = max(policy.min_item_bytes, 3 * SEGMENT_LENGTHS[-1])
+    if short := [(item_id, item) for item_id, item in block if len(item) < min_bytes]:
+        yield PhraseIndex(*zip(*short))
     by_length: dict[int, list] = {}
     for item_id, item in block:
-        by_length.setdefault(next(n for n in SEGMENT_LENGTHS if 3 * n <= len(item)), []).append((item_id, item))
+        if len(item) >= min_bytes:
+            by_length.setdefault(next(n for n in SEGMENT_LENGTHS if 3 * n <= len(item)), []).append((item_id, item))
     for length, pairs in by_length.items():
         item_ids, items = zip(*pairs)
         yield ItemIndex(item_ids, items, length, _enough_walks(items, length, policy))
@@ -238,7 +278,7 @@ def _test_copy(item: bytes, margin: int, policy: LeakPolicy, random: np.random.G
     return random.bytes(random.integers(margin)) + copy + random.bytes(margin)
 
 
-def _search(batches: Batches, indexes: Sequence[ItemIndex], policy: LeakPolicy) -> Batches:
+def _search(batches: Batches, indexes: Sequence[ItemIndex | PhraseIndex], policy: LeakPolicy) -> Batches:
     for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
         texts = _normalized(rows["text"])
         for index in indexes:
@@ -254,8 +294,10 @@ def _search(batches: Batches, indexes: Sequence[ItemIndex], policy: LeakPolicy)
             )
 
 
-def _verified(texts: Sequence[bytes], index: ItemIndex, policy: LeakPolicy) -> dict[tuple[int, int], int]:
+def _verified(texts: Sequence[bytes], index: ItemIndex | PhraseIndex, policy: LeakPolicy) -> dict[tuple[int, int], int]:
     """The distance of each text and item within the limit."""
+    if isinstance(index, PhraseIndex):
+        return dict.fromkeys(index.matches(texts), 0)
     distances = {}
     for text, number, passage in _passages(texts, index, policy):
         item = index.items[number]

@@ -94,12 +94,20 @@ def test_odd_rows_on_both_sides(spark):
     ids = [0, None, 2, 2, *range(4, len(texts))]
     docs = with_clutter(documents(spark, texts, ids), "item_id", "distance", "leaked")
     report = [tuple(row) for row in contamination_report(docs, items).orderBy("doc_id").collect()]
-    assert report == [(n, True, 2, 0) for n in (None, 0, 2, 2)] + [(n, False, 0, None) for n in range(4, len(texts))]
-    assert tuples(drop_contaminated(docs, items)) == tuples(docs.where("doc_id >= 4"))
+    short = texts.index("two words")
+    others = [(n, True, 1, 0) if n == short else (n, False, 0, None) for n in range(4, len(texts))]
+    assert report == [(n, True, 2, 0) for n in (None, 0, 2, 2)] + others
+    assert tuples(drop_contaminated(docs, items)) == tuples(docs.where(f"doc_id >= 4 AND doc_id != {short}"))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(texts)
     assert contamination_report(documents(spark, []), items).collect() == []
 
 
+def test_short_items_are_matched_exactly_on_word_boundaries(spark):
+    items = benchmark(spark, enumerate(["Two words", "42", "c++", "漢字"]))
+    texts = ["“TWO \n words”, 42.", "two wordsmiths 142 é42", "two wards", "in c++", "これは漢字です", "words two", None]
+    assert tuples(find_leaks(documents(spark, texts), items)) == {(0, 0, 0), (0, 1, 0), (3, 2, 0), (4, 3, 0)}
+
+
 def test_clean_rows_stay_beside_leaks_with_the_same_id_or_none(spark):
     item, clean = Prose(5).text(30), Prose(6).text(30)
     docs, items = documents(spark, [item, clean, None] * 2, [None] * 3 + [1] * 3), benchmark(spark, [(1, item)])
