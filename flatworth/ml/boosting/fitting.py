@@ -25,6 +25,8 @@ from flatworth.runtime import Batches, cached, checkpoint, local_table, map_batc
 BLOCKS_SCHEMA = "held_back boolean, labels array<double>, bins array<array<int>>, centred array<double>"
 BATCHES_PER_BLOCK = 6
 MIN_PARTITION_ROWS = 100_000
+# Small tables are split as well, so that tables of every size are added up the same way.
+MIN_PARTITIONS = 2
 # Each pass applies the trees that were finished since the cached residuals were last brought up to date.
 PASSES_PER_UPDATE = 30
 # Residuals are whole multiples of this share of the label's deviation. Sums of up to half a billion
@@ -91,7 +93,7 @@ def boost(
                 columns = {"held_back": [side], "labels": from_matrix(line), "bins": as_one_value(binned)}
                 yield pa.record_batch(columns | {"centred": from_matrix(np.rint((line - baseline) / unit) * unit)})
 
-    partitions = partitions_for(spark, preprocessing.n_rows, MIN_PARTITION_ROWS, side_by_side)
+    partitions = max(partitions_for(spark, preprocessing.n_rows, MIN_PARTITION_ROWS, side_by_side), MIN_PARTITIONS)
     inputs = rows.repartition(partitions, spec.key).select(held_back, F.col(spec.label).cast("double"), *bins.inputs())
     start = checkpoint(map_batches(inputs.toDF("held_back", "label", "numbers", "category"), to_blocks, BLOCKS_SCHEMA))
 
@@ -99,7 +101,7 @@ def boost(
     n_teams = min(spark.sparkContext.defaultParallelism // (partitions * side_by_side), len(ensembles)) or 1
     by_work = sorted(ensembles, key=lambda ensemble: -ensemble.settings.rounds * ensemble.settings.max_depth)
     teams = [by_work[first::n_teams] for first in range(n_teams)]
-    map_concurrently(spark, lambda team: _grow(team, start, partitions, bins.layout()), teams)
+    map_concurrently(spark, lambda team: _grow(team, start, bins.layout()), teams)
     return Boosted(bins, baseline, ensembles, start)
 
 
@@ -107,7 +109,7 @@ def _with_residuals(blocks: DataFrame, candidates: int) -> DataFrame:
     return blocks.withColumn("residuals", F.array_repeat("centred", candidates)).drop("centred")
 
 
-def _grow(ensembles: Sequence[Ensemble], start: DataFrame, partitions: int, layout: Layout) -> None:
+def _grow(ensembles: Sequence[Ensemble], start: DataFrame, layout: Layout) -> None:
     """Make passes until all ensembles are complete.
 
     The bins are never written again. Updated residuals are only cached: a lost executor's share
@@ -124,7 +126,7 @@ def _grow(ensembles: Sequence[Ensemble], start: DataFrame, partitions: int, layo
             for active in islice(iter(unfinished, {}), PASSES_PER_UPDATE):
                 finished = {number: fit.finished[len(subtracted[number]) :] for number, fit in active.items()}
                 growing = {number: [tree.outline for tree in fit.growing] for number, fit in active.items()}
-                found = Pass(layout, settings, finished, growing).run(blocks, partitions)
+                found = Pass(layout, settings, finished, growing).run(blocks)
                 for number, ensemble in active.items():
                     of_trees = [found[number, tree] for tree in range(len(ensemble.growing))]
                     ensemble.absorb(found[number, ERRORS].totals, of_trees, layout)

@@ -46,13 +46,10 @@ class Pass:
     finished: TreesByCandidate
     growing: TreesByCandidate
 
-    def run(self, rows: DataFrame, partitions: int) -> dict[tuple[int, int], Findings]:
-        """The findings by candidate and tree. A single partition has nothing to add up, and is spared the shuffle."""
-        if partitions == 1:
-            found = map_batches(rows, lambda batches: self._choose_cuts(self._sum(batches)), FINDINGS_SCHEMA)
-        else:
-            sums = map_batches(rows, self._sum, SUMS_SCHEMA).groupBy("candidate", "tree").agg(sum_arrays("sums"))
-            found = map_batches(sums, self._choose_cuts, FINDINGS_SCHEMA)
+    def run(self, rows: DataFrame) -> dict[tuple[int, int], Findings]:
+        """The findings by candidate and tree, from the sums of all partitions."""
+        sums = map_batches(rows, self._sum, SUMS_SCHEMA).groupBy("candidate", "tree").agg(sum_arrays("sums"))
+        found = map_batches(sums, self._choose_cuts, FINDINGS_SCHEMA)
         return {(row.candidate, row.tree): _findings(row) for row in found.collect()}
 
     def _sum(self, batches: Batches) -> Batches:

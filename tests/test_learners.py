@@ -195,6 +195,11 @@ def test_boosted_trees_do_not_depend_on_partitions_updates_or_company(rows, monk
     assert trees_of([Boosting(rounds=1, max_depth=2), SMALL]) == alone
 
 
+def test_a_small_fit_is_added_up_from_several_partitions(rows):
+    blocks = boost(rows, learn_preprocessing(rows, SPEC), [Boosting(rounds=1, max_depth=1)]).blocks
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_boosting_stops_when_held_back_rows_stop_gaining(rows):
     held_back = F.col("id") % 4 == 0
     contrary = rows.withColumn("y", F.when(held_back, 2250 - F.col("y")).otherwise(F.col("y")))
