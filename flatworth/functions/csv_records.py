@@ -21,6 +21,13 @@ def split_file(content: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line of a file."""
+    opened = r'"[^"]*+(?:""[^"]*+)*+'
+    pattern = rf'\A(?:(?>{opened}"|(?!"))[^,]*+,)*+{opened}\z'
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(pattern)
+
+
 def split_record(record: Column, field_count: int) -> Column:
     """The fields, still quoted; null unless the record is well-formed and has that many."""
     well_formed = record.rlike(rf"\A{FIELD}(?:,{FIELD}){{{field_count - 1}}}+\z")

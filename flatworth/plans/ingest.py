@@ -23,9 +23,11 @@ def import_csv(
     `imported_records`, from which both are taken. Returns every record but the headers.
     """
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-    is_table = source.has("export_files") or source.exists(f"{data_dir}/export_files.parquet")
-    files = read_table(spark, data_dir, "export_files") if is_table else export.read_export_files(spark, data_dir)
-    parsed = export.parse_records(export.file_records(files, header), header)
+    if source.has("export_files") or source.exists(f"{data_dir}/export_files.parquet"):
+        numbered = export.file_records(read_table(spark, data_dir, "export_files"), header)
+    else:
+        numbered = export.folder_records(spark, data_dir, header)
+    parsed = export.parse_records(numbered, header)
     absent = {name: F.lit(None).cast(kind) for name, kind in export.RAW_TYPES.items() if name not in parsed.columns}
     records = store.write("imported_records", export.route_records(parsed.withColumns(absent)), partition_by=["route"])
 

@@ -6,10 +6,10 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flatworth.functions.csv_records import split_file, split_record, unquote
+from flatworth.functions.csv_records import ends_in_quotes, split_file, split_record, unquote
 from flatworth.functions.text import DECIMAL, INTEGER, strict_decimal, strict_integer, strict_utc_time
 from flatworth.operators.lookup import attach, lookup_table
 from flatworth.operators.projection import with_columns_once
@@ -68,18 +68,34 @@ def fields_of(header: str) -> list[Field]:
 COLUMNS = tuple(field.column for field in fields_of(HEADER))
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's non-empty `*.csv` files as `file_id`, in the order of their names, `file_name` and `content`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select("_metadata.file_name", "value")
+def folder_records(spark: SparkSession, folder: str, header: str) -> DataFrame:
+    """Like `file_records`, for a folder's non-empty `*.csv` files, whose `file_id` follows the order of their names.
+
+    Files are read as lines, in splits, so no task holds more of one than a split or a record.
+    """
+    lines = _with_record_starts(_read_lines(spark, folder))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    last = F.max_by(F.struct("ends_open", "has_break"), "place")
+    joined = lines.groupBy("file_name", "start").agg(text.alias("text"), last.alias("last"))
+    record = (
+        F.when(~F.col("last.has_break"), F.col("text"))
+        .when(F.col("last.ends_open"), F.concat("text", F.lit("\n")))
+        .otherwise(F.regexp_replace("text", r"\r\z", ""))
+    )
+    records = joined.select("file_name", "start", record.alias("record")).where(~F.col("record").isin("", header))
+
     names = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv").select("_metadata.file_name")
-    numbered = files.join(lookup_table(with_rank(names, "file_id", ["file_name"])), "file_name")
-    return numbered.selectExpr("bigint(file_id)", "file_name", "value AS content")
+    ranked = with_running_total(records, "before", F.lit(1), ["file_name", "start"])
+    firsts = ranked.groupBy("file_name").agg(F.min("before").alias("first"))
+    files = lookup_table(with_rank(names, "file_id", ["file_name"]).join(firsts, "file_name"))
+    numbers = "before - first + 1 AS record_no", "before + 1 AS row_id"
+    return ranked.join(files, "file_name").selectExpr("bigint(file_id)", "file_name", "record", *numbers)
 
 
 def file_records(files: DataFrame, header: str) -> DataFrame:
     """Each `record` of the files but the headers, with its `record_no` in its file and its `row_id` overall, from 1.
 
-    Only a file's start tells where its quoted fields are, so one task cuts it into records. Those are
+    A file is one value of the table, so one task cuts it into records. Those are
     then spread out, and a large file does not hold up their parsing.
     """
     cut = F.posexplode(F.array_remove(split_file(F.col("content")), header)).alias("place", "record")
@@ -149,6 +165,72 @@ def infer_types(records: DataFrame) -> DataFrame:
     return titles.join(counts, "position", "left").fillna(0, kinds).withColumn("inferred_type", inferred)
 
 
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `line` with its file, its `split`, a `place` that orders it, and whether it leaves a quoted field open.
+
+    That depends on how it starts, so there are two answers: `if_closed` and `if_open`. The reader drops line feeds
+    and a byte order mark.
+    """
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
+        "_metadata.file_name",
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+        ends_in_quotes(F.col("value"), False).alias("if_closed"),
+        ends_in_quotes(F.col("value"), True).alias("if_open"),
+    )
+    return checkpoint(lines).withColumn("place", F.array("split", "number"))
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Add the place where a line's record has its `start`, whether the line `ends_open`, and whether it `has_break`.
+
+    Each split is worked out for both ways in which it may start. One row per split then settles which holds.
+    """
+    keys, so_far = ["file_name", "split"], (Window.unboundedPreceding, Window.currentRow)
+    in_split, in_file = Window.partitionBy(*keys).orderBy("number"), Window.partitionBy("file_name").orderBy("split")
+    lines = _chained(lines, in_split.rowsBetween(*so_far))
+    splits = lines.groupBy(keys).agg(
+        *(F.max_by(name, "number").alias(name) for name in ("if_closed", "if_open")),
+        *(F.max(F.when(~F.col(name), F.col("place"))).alias(f"end_{name}") for name in ("if_closed", "if_open")),
+        F.max("place").alias("last_place"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+    )
+    splits = _chained(splits, in_file.rowsBetween(*so_far))
+    splits = splits.withColumn("starts_open", F.lag("if_closed", 1, False).over(in_file))
+
+    def actual(prefix: str) -> Column:
+        return F.when(F.col("starts_open"), F.col(f"{prefix}if_open")).otherwise(F.col(f"{prefix}if_closed"))
+
+    earlier, whole_file = (Window.unboundedPreceding, -1), Window.partitionBy("file_name")
+    carried = splits.select(
+        *keys,
+        "starts_open",
+        F.max(actual("end_")).over(in_file.rowsBetween(*earlier)).alias("earlier_end"),
+        F.max("last_place").over(whole_file).alias("last_place"),
+        F.sum("n_bytes").over(whole_file).alias("n_bytes"),
+    )
+    lines = lines.join(lookup_table(carried), keys).withColumn("ends_open", actual(""))
+    # A record starts behind the last line that ended one; null, which sorts first, stands for a file's start.
+    last_end = F.max(F.when(~F.col("ends_open"), F.col("place"))).over(in_split.rowsBetween(*earlier))
+    # With a line feed each, the lines fill the file but for the three bytes of a byte order mark.
+    has_break = (F.col("place") != F.col("last_place")) | (F.col("file_size") - F.col("n_bytes")).isin(0, 3)
+    return lines.withColumns({"start": F.coalesce(last_end, "earlier_end"), "has_break": has_break})
+
+
+def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Turn each row's own `if_closed` and `if_open` into those of all rows so far.
+
+    A row keeps the state, flips it, or sets it whatever it was. So the last that set it counts, and the flips since.
+    """
+    if_closed, if_open, flipped = F.col("if_closed"), F.col("if_open"), F.col("flipped")
+    steps = steps.withColumn("flipped", F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1)
+    steps = steps.withColumn("set", F.last(F.when(if_closed == if_open, if_open != flipped), True).over(so_far))
+    states = {"if_closed": F.coalesce("set", F.lit(False)), "if_open": F.coalesce("set", F.lit(True))}
+    return steps.withColumns({name: state != flipped for name, state in states.items()}).drop("flipped", "set")
+
+
 def _with_texts(records: DataFrame, header: str) -> DataFrame:
     """Add `_texts`: each field's text or null where missing; null as a whole for a malformed record."""
 

@@ -2,11 +2,13 @@
 
 import csv
 import io
+import random
 
 import pytest
 
 from flatworth.plans.ingest import import_csv
-from flatworth.sources.export import WIDE_HEADER
+from flatworth.runtime import local_table
+from flatworth.sources.export import WIDE_HEADER, _read_lines, file_records, folder_records
 from flatworth.sources.tables import read_table
 from flatworth.streaming.listings import stream_clean_listings
 from tests.support import add_file, arrow_rows, read_arrow, read_pandas, tuples
@@ -53,6 +55,21 @@ def test_records_are_typed_numbered_or_quarantined(spark, tmp_path, store, sourc
     assert tuples(raw) == {(1, *good), (2, *[None] * 5), (3, *good)}
 
 
+def test_files_read_in_splits_give_the_records_of_whole_files(spark, tmp_path, setting):
+    draw, pieces = random.Random(1), [*'"",,\n\n\raə', "\r\n", ',"', "text"]
+    contents = ["\ufeff" * (n % 2) + "".join(draw.choices(pieces, k=draw.choice([8, 900]))) for n in range(40)]
+    contents += [f'{HEADER}\n1,"{"long\n" * 1000}",2\n3\r', '\ufeff"open\r\n\n', '"open']
+    files = [(n, f"{n:02}.csv", content) for n, content in enumerate(contents, 1)]
+    for _, name, content in files:
+        (tmp_path / name).write_bytes(content.encode())
+    whole = file_records(local_table(spark, files, "file_id bigint, file_name string, content string"), HEADER)
+
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    setting("spark.sql.files.openCostInBytes", "1")
+    assert tuples(folder_records(spark, str(tmp_path), HEADER)) == tuples(whole)
+    assert _read_lines(spark, str(tmp_path)).where("file_name = '41.csv'").select("split").distinct().count() >= 5
+
+
 def test_the_wide_export_reads_like_the_csv_module_and_can_be_streamed(spark, small_dir, store):
     found = import_csv(spark, small_dir, store.root).where("status = 'ok'").toPandas()
     texts = (io.StringIO(content or "", newline="") for content in read_pandas(small_dir, "export_files").content)
