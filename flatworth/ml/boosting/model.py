@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,35 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.ml.boosting.bins import Bins
+from flatworth.ml.boosting.bins import BATCHES_PER_BLOCK, Bins
 from flatworth.ml.boosting.trees import Boosting, Outline
-from flatworth.runtime import ship_package
+from flatworth.runtime import settle_worker, ship_package
 
 
-class BoostedTrees(Model, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Predicts a baseline plus the leaf values of its trees, an Arrow batch at a time."""
+class BinnedModel(Model, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Predicts a baseline plus what its trees make of the binned features, a block of rows at a time."""
 
     fitted = Param(Params._dummy(), "fitted", "the settings, bins, baseline and trees, as plain values")
 
+    def bins(self) -> Bins:
+        """Its preprocessing."""
+        return Bins(**self.getOrDefault(self.fitted)["bins"])
+
+    def _with_predictions(self, dataset: DataFrame, of_trees: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+        bins, baseline = self.bins(), self.getOrDefault(self.fitted)["baseline"]
+
+        def predict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            settle_worker()
+            for block in batched((bins.of_features(*batch) for batch in batches), BATCHES_PER_BLOCK):
+                yield pa.array(baseline + of_trees([*map(np.concatenate, zip(*block))]))
+
+        ship_package(dataset.sparkSession)
+        return dataset.withColumn(self.getPredictionCol(), F.arrow_udf(predict, "double")(*bins.inputs()))
+
+
+class BoostedTrees(BinnedModel):
+    """Predicts a baseline plus the leaf values of its trees."""
+
     @classmethod
     def of(cls, settings: Boosting, bins: Bins, baseline: float, trees: Sequence[Outline]) -> BoostedTrees:
         """The model of some finished trees."""
@@ -36,21 +56,11 @@ class BoostedTrees(Model, HasPredictionCol, DefaultParamsReadable, DefaultParams
         """The settings that it was trained with."""
         return Boosting(**self.getOrDefault(self.fitted)["settings"])
 
-    def bins(self) -> Bins:
-        """Its preprocessing."""
-        return Bins(**self.getOrDefault(self.fitted)["bins"])
-
     def trees(self) -> list[Outline]:
         """Its trees, in the order in which they were grown."""
         plain_trees = self.getOrDefault(self.fitted)["trees"]
         return [Outline(tree["splits"], np.array(tree["values"]), []) for tree in plain_trees]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        bins, trees, baseline = self.bins(), self.trees(), self.getOrDefault(self.fitted)["baseline"]
-
-        def predict(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-            binned = [*bins.of_numbers(numbers), bins.of_categories(categories)]
-            return pa.array(baseline + sum(tree.values.take(tree.leaf_numbers(binned)) for tree in trees))
-
-        ship_package(dataset.sparkSession)
-        return dataset.withColumn(self.getPredictionCol(), F.arrow_udf(predict, "double")(*bins.inputs()))
+        trees = self.trees()
+        return self._with_predictions(dataset, lambda binned: sum(tree.predict(binned) for tree in trees))

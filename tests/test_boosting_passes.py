@@ -48,3 +48,10 @@ def test_finished_trees_are_soon_taken_out_of_the_cached_residuals(spark, rows,
     assert max(pending) <= 5 and not any(blocks.is_cached for blocks in used)
     [rmse] = predict(boosted.model(), rows).selectExpr("sqrt(avg(pow(y - prediction, 2)))").first()
     assert boosted.ensembles[0].errors[-1].fit_rmse == pytest.approx(rmse)
+
+
+def test_trees_are_followed_for_several_batches_at_once(rows, setting):
+    [model] = boost(rows, learn_preprocessing(rows, SPEC), [Boosting(rounds=1, max_depth=1)]).model().stages
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    sized = model._with_predictions(rows.coalesce(1), lambda binned: np.full(len(binned[0]), len(binned[0])))
+    assert sorted(row["count"] for row in sized.groupBy("prediction").count().collect()) == [1800, 4200]
