@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flatworth.ml.forest.fitting import Bootstrap, Rows, plant
 from flatworth.ml.forest.subtrees import descend
-from flatworth.ml.learners import Forest
+from flatworth.ml.learners import Forest, fit_model, known_categories
 from flatworth.ml.preprocessing import FeatureSpec, learn_preprocessing, predict
 from flatworth.ml.validation import Folds
+from tests.support import r2
 
 SPEC = FeatureSpec(key="id", label="y", numeric=("a", "b"), category="kind")
 
@@ -72,3 +73,13 @@ def test_a_large_forest_is_cross_validated_without_room_for_its_trees(rows, monk
     monkeypatch.setattr("flatworth.ml.learners.BYTES_PER_LEAF", 2**40)
     scores = Folds(rows, SPEC, 2).score(Forest(trees=4, max_depth=30, min_leaf_rows=1))
     assert sum(score.n_held for score in scores) == 900 and min(score.r2 for score in scores) > 0.8
+
+
+def test_a_large_forest_is_saved_with_its_preprocessing(rows, store, monkeypatch):
+    monkeypatch.setattr("flatworth.ml.learners.MAX_HISTOGRAM_LEAVES", 100)
+    monkeypatch.setattr("flatworth.ml.learners.BYTES_PER_LEAF", 2**40)
+    model = fit_model(rows, SPEC, Forest(trees=4))
+    store.save_model("forest", model)
+    both = predict(store.load_model("forest"), predict(model, rows, "before"), "after").toPandas()
+    assert both.before.equals(both.after) and both.after.between(both.y.min(), both.y.max()).all()
+    assert r2(both.y, both.after) > 0.9 and known_categories(model) == ["", "p", "q"]
