@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from flatworth.sources.tables import read_table
 
 PARTS = ("train", "cv", "test", "test_seen", "test_new")
 PROBE_PERCENTILES = range(5, 100, 10)
+ESTIMATES_PER_TASK = 3_000_000
 
 
 def overfitting_check(
@@ -69,7 +71,10 @@ def price_response_curves(
     """
     model, (train, test) = saved_model(spark, data_dir, model_dir, recipe), apartment_sides(spark, data_dir)
     probes, n_probes = _probes(train)
-    numbered = test.select(*FEATURES).withColumn("probe", F.explode(F.sequence(F.lit(0), F.lit(n_probes - 1))))
+    # An explicit count, because the estimates that follow cost far more than the bytes of these rows suggest.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(test.count() * n_probes / ESTIMATES_PER_TASK))
+    spread = test.repartition(tasks, "row_id").select(*FEATURES)
+    numbered = spread.withColumn("probe", F.explode(F.sequence(F.lit(0), F.lit(n_probes - 1))))
     changed = {
         name: F.when(F.col("feature") == name, F.col("text" if name == "district" else "value")).otherwise(F.col(name))
         for name in FEATURES

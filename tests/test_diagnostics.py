@@ -10,7 +10,7 @@ from flatworth.ml.preprocessing import predict
 from flatworth.plans import diagnostics, evaluation, market, preparation, scoring, training
 from flatworth.runtime import local_table
 from flatworth.sources.tables import read_table
-from tests.support import APARTMENT, TINY, fold_numbers, is_test, read_pandas, tuples
+from tests.support import APARTMENT, TINY, fold_numbers, is_test, plan_lines, read_pandas, tuples
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +144,10 @@ def test_area_matters_most_and_listings_can_be_given_by_hand(spark, small_dir, m
     listings = [APARTMENT | {"area_m2": area} for area in (40, 200)]
     small, large = scoring.score_new_listings(spark, model_dir, listings=listings).orderBy("request_id").collect()
     assert (small.request_id, large.request_id) == (0, 1) and small.estimate < large.estimate
+
+
+def test_response_curves_take_more_tasks_for_more_estimates(spark, small_dir, model_dir, sides, monkeypatch):
+    estimates = len(sides[1]) * diagnostics.price_response_curves(spark, small_dir, model_dir).count()
+    monkeypatch.setattr(diagnostics, "ESTIMATES_PER_TASK", 1)
+    curves = diagnostics.price_response_curves(spark, small_dir, model_dir)
+    assert plan_lines(curves, f", {estimates}), REPARTITION_BY_NUM")
