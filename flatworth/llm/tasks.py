@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -29,10 +31,26 @@ def prepare_workers(spark: SparkSession) -> None:
     runtime.ship_package(spark)
 
 
+def release_memory() -> None:
+    """Hand the memory that this worker has freed back to the system.
+
+    Arrow's allocator and malloc would keep it, also while the worker idles through later stages. An executor has
+    several workers, so its memory would grow by the largest need of each.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """`mapInArrow` on prepared workers."""
+    """`mapInArrow` on prepared workers, which release their memory after each task."""
+
+    def on_batches(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     prepare_workers(df.sparkSession)
-    return runtime.map_batches(df, function, schema)
+    return runtime.map_batches(df, on_batches, schema)
 
 
 def text_function(
@@ -43,7 +61,9 @@ def text_function(
 
     def on_texts(texts: pa.Array) -> pa.Array:
         runtime.settle_worker()
-        return pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+        release_memory()
+        return results
 
     return lambda column: F.arrow_udf(on_texts, return_type)(text_or_empty(column))
 
