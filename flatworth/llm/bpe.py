@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from flatworth.llm.tasks import BATCH_BYTES, as_lists, bounds_of, list_bounds, prepare_workers, text_function
+from flatworth.llm.tasks import (
+    BATCH_BYTES,
+    as_lists,
+    bounds_of,
+    list_bounds,
+    prepare_workers,
+    releases_memory,
+    text_function,
+)
 from flatworth.llm.tokenizing import ID_LISTS, Memo, read_tokenizer, text_encoder
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -123,6 +131,7 @@ def with_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataF
     return packed.withColumns({name: F.col("ids")[name] for name in ROUND_TRIP})
 
 
+@releases_memory
 def _decoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_str(definition)
     is_byte_level = isinstance(tokenizer.decoder, decoders.ByteLevel)

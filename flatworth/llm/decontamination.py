@@ -28,7 +28,16 @@ from pyspark.sql import functions as F
 
 from flatworth.llm.cgk import Walk, keys_in_parts
 from flatworth.llm.scratch import stored, stored_for_join
-from flatworth.llm.tasks import Batches, bounds_of, map_batches, run_bounds, spread, text_chunks, text_or_empty
+from flatworth.llm.tasks import (
+    Batches,
+    bounds_of,
+    map_batches,
+    releases_memory,
+    run_bounds,
+    spread,
+    text_chunks,
+    text_or_empty,
+)
 from flatworth.runtime import local_table
 
 log = logging.getLogger(__name__)
@@ -188,6 +197,7 @@ def infix_distance(item: bytes, passage: bytes) -> int:
     return least
 
 
+@releases_memory
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), _text_hash().alias("text_hash"), text_or_empty().alias("text"))

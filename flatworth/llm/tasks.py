@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -32,9 +33,9 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Hand the memory that this worker has freed back to the system.
+    """Hand the memory that this process has freed back to the system.
 
-    Arrow's allocator and malloc would keep it, also while the worker idles through later stages. An executor has
+    Arrow's allocator and malloc would keep it, also while a worker idles through later stages. An executor has
     several workers, so its memory would grow by the largest need of each.
     """
     pa.default_memory_pool().release_unused()
@@ -42,6 +43,18 @@ def release_memory() -> None:
         trim(0)
 
 
+def releases_memory(function: Callable[..., runtime.Result]) -> Callable[..., runtime.Result]:
+    """Make a step of the application end with `release_memory`, so that the needs of its steps do not add up."""
+
+    @wraps(function)
+    def releasing(*arguments: object, **options: object) -> runtime.Result:
+        result = function(*arguments, **options)
+        release_memory()
+        return result
+
+    return releasing
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` on prepared workers, which release their memory after each task."""
 

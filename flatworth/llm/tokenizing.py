@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flatworth.llm.tasks import as_lists, bounds_of, list_bounds
+from flatworth.llm.tasks import as_lists, bounds_of, list_bounds, releases_memory
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
@@ -89,6 +89,7 @@ def library_encoder(definition: str) -> Encoder:
     return encode
 
 
+@releases_memory
 def text_encoder(
     spark: SparkSession, definition: str, make_encoder: Callable[[str], Encoder] = library_encoder
 ) -> Callable[[pa.Array], pa.ListArray]:

@@ -20,7 +20,16 @@ from flatworth.functions.arrays import as_matrix, from_matrix
 from flatworth.llm import gru
 from flatworth.llm.labels import labelled_sample
 from flatworth.llm.scratch import stored
-from flatworth.llm.tasks import BATCH_BYTES, Batches, map_batches, run_bounds, spread, text_chunks, text_function
+from flatworth.llm.tasks import (
+    BATCH_BYTES,
+    Batches,
+    map_batches,
+    releases_memory,
+    run_bounds,
+    spread,
+    text_chunks,
+    text_function,
+)
 from flatworth.llm.words import FIRST_BYTES, Words, eight_bytes, mix
 from flatworth.runtime import local_table
 
@@ -123,6 +132,7 @@ class ToxicityModel:
         return logits
 
 
+@releases_memory
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from a sample of the documents that `labels` marks as `toxic` or not; copies of a text count once.
 
@@ -138,14 +148,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     weights = gru.initial_weights(2 * settings.embedding_size, settings.units, random)
     model = ToxicityModel(settings, pd.Index(keys), embeddings, weights)
 
-    examples = _examples(sample, model, 0)
-    if len(examples["label"].unique()) < 2:
-        weights["bias"][:] = -20
-        return model
-    for rounds_done in range(1, settings.rounds + 1):
-        _train(model, examples, random)
-        examples = _examples(sample, model, rounds_done)
-    weights["bias"] += _calibration(examples.filter(examples["is_worst"]))
+    for rounds_done in range(settings.rounds + 1):
+        if not _learn(sample, model, rounds_done, random):
+            weights["bias"][:] = -20
+            break
     return model
 
 
@@ -190,6 +196,7 @@ def _count_features(batches: Batches) -> Batches:
         yield pa.record_batch({"key": distinct, "is_word": is_word, "n": np.bincount(features), "toxic": n_toxic})
 
 
+@releases_memory
 def _choose_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The features with a row of their own; for those and the hashed rows, cautious evidence of toxicity, 0 to 1."""
     n, toxic, share = F.col("n"), F.col("toxic"), sample.agg(F.avg("label")).first()[0] or 0.0
@@ -218,8 +225,29 @@ def _choose_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> tuple[n
     return np.fromiter(chosen, np.int64), np.append(np.fromiter(chosen.values(), float), hashed)
 
 
-def _examples(sample: DataFrame, model: ToxicityModel, rounds_done: int) -> pa.Table:
-    """Each text's worst window, and a random one of each clean text, in an order that no partitioning changes.
+@releases_memory
+def _learn(sample: DataFrame, model: ToxicityModel, rounds_done: int, random: np.random.Generator) -> bool:
+    """Train for a round or, after the last, calibrate; false if the examples lack one of the labels.
+
+    The windows' features are nearly all that is fetched. They stay in the batches in which they came, and only the
+    other columns are brought into an order that no partitioning changes.
+    """
+    is_trained, chosen = rounds_done == model.settings.rounds, _examples(sample, model, rounds_done)
+    fetched = (chosen.drop("features") if is_trained else chosen).toArrow()
+    if len(fetched["label"].unique()) < 2:
+        return False
+    order = np.lexsort((fetched["is_worst"].to_numpy(), fetched["key"].to_numpy()))
+    examples = fetched.select(["label", "is_worst", "logit", "length"]).take(order)
+    if is_trained:
+        model.weights["bias"] += _calibration(examples.filter(examples["is_worst"]))
+    else:
+        features = [line for batch in filter(len, fetched["features"].chunks) for line in as_matrix(batch)]
+        _train(model, examples, [features[place] for place in order], random)
+    return True
+
+
+def _examples(sample: DataFrame, model: ToxicityModel, rounds_done: int) -> DataFrame:
+    """Each text's worst window, and a random one of each clean text.
 
     Before the first round, the worst is the one with the most telling word.
     """
@@ -249,25 +277,24 @@ def _examples(sample: DataFrame, model: ToxicityModel, rounds_done: int) -> pa.T
                 }
             )
 
-    examples = map_batches(sample, choose, EXAMPLES_SCHEMA).toArrow()
-    return examples.sort_by([("key", "ascending"), ("is_worst", "ascending")])
+    return map_batches(sample, choose, EXAMPLES_SCHEMA)
 
 
-def _train(model: ToxicityModel, examples: pa.Table, random: np.random.Generator) -> None:
+def _train(model: ToxicityModel, examples: pa.Table, features: list[np.ndarray], random: np.random.Generator) -> None:
     """One round of gradient steps, a quarter of whose windows are toxic.
 
     Some clean windows are cut short, or else the few very short texts would decide how all such texts score.
     Embeddings take plain steps. Adaptive ones would let a chance neighbour of an insult learn as fast as the insult.
     """
     settings, optimizer, toxic = model.settings, gru.Adam(), examples["label"].to_numpy() == 1
-    features = as_matrix(examples["features"].combine_chunks()).reshape(len(toxic), settings.window, -1)
     lengths, places = examples["length"].to_numpy(), np.arange(settings.window)[:, None]
     chances = np.where(toxic, 0.25 / toxic.sum(), 0.75 / (~toxic).sum())
     draws = random.choice(len(toxic), (settings.steps_per_round, settings.windows_per_step), p=chances)
     for number, chosen in enumerate(draws):
         is_cut = ~toxic[chosen] & (random.random(len(chosen)) < settings.shortened_share)
         present = places < lengths[chosen] ** np.where(is_cut, random.random(len(chosen)), 1) // 1
-        rows = features[chosen].swapaxes(0, 1) * present[:, :, None]
+        rows = np.array([features[place] for place in chosen]).reshape(len(chosen), settings.window, -1)
+        rows = rows.swapaxes(0, 1) * present[:, :, None]
         rows = rows * (random.random(rows.shape, np.float32) >= settings.word_dropout)
         forward = gru.Pass(model.weights, model.inputs(rows), present, for_training=True)
         gradients, d_inputs = forward.gradients((gru.sigmoid(forward.logits) - toxic[chosen]) / len(chosen))

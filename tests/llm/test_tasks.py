@@ -1,11 +1,11 @@
-"""Workers do not hold on to the memory that their work has freed."""
+"""Workers and the application do not hold on to the memory that their work has freed."""
 
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from flatworth.llm.tasks import text_function
+from flatworth.llm.tasks import releases_memory, text_function
 
 
 def test_a_worker_gives_back_freed_memory_after_each_batch(spark, setting):
@@ -22,3 +22,16 @@ def test_a_worker_gives_back_freed_memory_after_each_batch(spark, setting):
     found = texts.select(text_function(spark, megabytes, "array<bigint>")("text")).collect()
     (_, busy, used), (idle, _, _) = (row[0] for row in found)
     assert busy - idle > 0.8 * used
+
+
+def test_the_application_gives_back_freed_memory_after_a_step():
+    def resident():
+        return int(Path("/proc/self/status").read_text().partition("VmRSS:")[2].split()[0]) // 1024
+
+    @releases_memory
+    def step(arrays):
+        held = [pa.repeat(1, 2**19) for _ in range(arrays)]
+        return resident(), sum(array.nbytes for array in held) // 2**20
+
+    busy, used = step(arrays=30)
+    assert busy - resident() > 0.8 * used
