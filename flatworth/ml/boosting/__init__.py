@@ -4,7 +4,7 @@
 every level of every tree of every candidate: some 24,000 passes for one search. Here
 
 1. the features are replaced by bin numbers and stored once (`bins`);
-2. in each pass tasks sum the residuals per open leaf and bin, Spark adds up the sums, and tasks find
+2. in each pass tasks sum the residuals per open leaf and bin, Spark adds up the sums, and from those follows
    the best cut of each leaf (`passes`);
 3. with those cuts several consecutive trees, of any number of candidates, each grow one level (`trees`);
 4. the finished trees become a `pyspark.ml` transformer that can be saved in a pipeline (`model`).

@@ -37,7 +37,7 @@ MIN_PARTITION_ROWS = 100_000
 MIN_PARTITIONS = 2
 # Each pass applies the trees that were finished since the cached residuals were last brought up to date.
 MAX_PENDING_TREES = 5
-# So often the residuals start again from the stored rows, which keeps their lineage short.
+# After so many passes that finish a tree, the residuals start again from the stored rows, to keep their lineage short.
 PASSES_PER_UPDATE = 30
 # Residuals are whole multiples of this share of the label's deviation. Sums of up to half a billion
 # deviations are then exact, and do not depend on the order in which rows and partitions are added up.
@@ -131,7 +131,8 @@ def _block(row: Row, finished: TreesByCandidate) -> Block:
 
 def _cached(source: RDD, to_block: Callable[..., Block], finished: TreesByCandidate) -> RDD:
     blocks = map_partitions(source, lambda items: (to_block(item, finished) for item in items))
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # The blocks are pickled either way. At a serialized level, every pass would also have to decompress them.
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _grow(ensembles: Sequence[Ensemble], start: DataFrame, layout: Layout) -> None:
@@ -147,10 +148,11 @@ def _grow(ensembles: Sequence[Ensemble], start: DataFrame, layout: Layout) -> No
         return {number: ensemble for number, ensemble in enumerate(ensembles) if not ensemble.is_complete}
 
     previous = blocks = stored
-    applied = {}
+    applied, until_restart = {}, 0
     try:
-        for step, active in enumerate(iter(unfinished, {})):
-            restarts = step % PASSES_PER_UPDATE == 0
+        for active in iter(unfinished, {}):
+            if restarts := until_restart == 0:
+                until_restart = PASSES_PER_UPDATE
             pending = {number: fit.finished[0 if restarts else applied[number] :] for number, fit in active.items()}
             if restarts or max(map(len, pending.values())) > MAX_PENDING_TREES:
                 blocks = _cached(stored, _block, pending) if restarts else _cached(blocks, Block.minus, pending)
@@ -161,10 +163,13 @@ def _grow(ensembles: Sequence[Ensemble], start: DataFrame, layout: Layout) -> No
             if previous is not blocks:
                 previous.unpersist()
                 previous = blocks
+            n_finished = sum(len(ensemble.finished) for ensemble in ensembles)
             for number, ensemble in active.items():
                 of_trees = [found[number, tree] for tree in range(len(ensemble.growing))]
                 ensemble.absorb(found[number, ERRORS].totals, of_trees, layout)
                 ensemble.seconds = time.monotonic() - started
+            if sum(len(ensemble.finished) for ensemble in ensembles) > n_finished:
+                until_restart -= 1
     finally:
         previous.unpersist()
         blocks.unpersist()

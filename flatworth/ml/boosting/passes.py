@@ -22,6 +22,8 @@ from flatworth.runtime import map_partitions
 ERRORS = -1
 # Adding up fewer histograms than these is quicker than starting a further task.
 HISTOGRAMS_PER_TASK = 500
+# Up to so many cells of all partitions together are fetched, which spares a pass its shuffle and second stage.
+MAX_FETCHED_CELLS = 300_000
 
 TreesByCandidate = Mapping[int, Sequence[Outline]]
 # A candidate and the number of one of its growing trees.
@@ -55,17 +57,20 @@ class Pass:
 
     def run(self, blocks: RDD) -> dict[Key, Findings]:
         """The findings by candidate and tree, from the sums of all partitions."""
-        n_open = sum(len(tree.open) for trees in self.growing.values() for tree in trees)
-        tasks = min(1 + blocks.getNumPartitions() * n_open // HISTOGRAMS_PER_TASK, blocks.context.defaultParallelism)
+        n_counted = sum(len(tree.counted) for trees in self.growing.values() for tree in trees)
+        n_histograms = blocks.getNumPartitions() * max(n_counted, 1)
+        if n_histograms * self.layout.n_cells <= MAX_FETCHED_CELLS:
+            return dict(self._choose_cuts(map_partitions(blocks, self._sum).reduceByKeyLocally(np.add).items()))
+        tasks = min(1 + n_histograms // HISTOGRAMS_PER_TASK, blocks.context.defaultParallelism)
         sums = map_partitions(blocks, self._sum).reduceByKey(np.add, tasks)
         return map_partitions(sums, self._choose_cuts).collectAsMap()
 
     def _sum(self, blocks: Iterable[Block]) -> Iterable[tuple[Key, np.ndarray]]:
-        """Per tree, the total of each leaf followed by the histogram of each open leaf."""
+        """Per tree, the total of each leaf followed by the histogram of each counted leaf."""
         sums = {(candidate, ERRORS): np.zeros(2, complex) for candidate in self.growing}
         for candidate, trees in self.growing.items():
             for number, tree in enumerate(trees):
-                sums[candidate, number] = np.zeros(len(tree.values) + len(tree.open) * self.layout.n_cells, complex)
+                sums[candidate, number] = self._zeros(tree)
         for block in blocks:
             self._add_block(sums, block)
         return sums.items()
@@ -81,15 +86,18 @@ class Pass:
                 self._add_rows(sums[candidate, number], tree, leaves, cells, weights)
                 remaining -= tree.values.take(leaves, mode="clip")
 
+    def _zeros(self, tree: Outline) -> np.ndarray:
+        return np.zeros(len(tree.values) + len(tree.counted) * self.layout.n_cells, complex)
+
     def _add_rows(
         self, sums: np.ndarray, tree: Outline, leaves: np.ndarray, cells: list[np.ndarray], weights: np.ndarray
     ) -> None:
-        """Add the rows of a block to the totals of their leaves, and to the cells of those that are open."""
+        """Add the rows of a block to the totals of their leaves, and to the cells of those that are counted."""
         np.add.at(sums, leaves, weights)
-        first_cells = np.zeros(len(tree.values), int)
-        first_cells[tree.open] = len(tree.values) + self.layout.n_cells * np.arange(len(tree.open))
+        first_cells, counted = np.zeros(len(tree.values), int), tree.counted
+        first_cells[counted] = len(tree.values) + self.layout.n_cells * np.arange(len(counted))
         offsets = first_cells.take(leaves, mode="clip")
-        if len(tree.open) < len(tree.values):
+        if len(counted) < len(tree.values):
             wanted = np.flatnonzero(offsets > 0)
             offsets, weights, *cells = (line.take(wanted, mode="clip") for line in (offsets, weights, *cells))
         for start, bundle in zip(self.layout.first_cells, cells):
@@ -97,11 +105,23 @@ class Pass:
 
     def _choose_cuts(self, sums: Iterable[tuple[Key, np.ndarray]]) -> Iterable[tuple[Key, Findings]]:
         for (candidate, number), added in sums:
-            n_totals = 2 if number == ERRORS else len(self.growing[candidate][number].values)
-            totals, cells = np.split(added, [n_totals])
-            histograms = self.layout.histograms(cells.reshape(-1, self.layout.n_cells))
-            cuts, moved = self._best_cuts(histograms, self.settings[candidate])
-            yield (candidate, number), Findings(totals.tolist(), cuts.tolist(), moved.tolist())
+            if number == ERRORS:
+                yield (candidate, number), Findings(added.tolist(), [], [])
+                continue
+            tree, settings = self.growing[candidate][number], self.settings[candidate]
+            totals, cells = np.split(added, [len(tree.values)])
+            histograms = self._open_histograms(tree, cells)
+            cuts, moved = self._best_cuts(histograms, settings)
+            kept = histograms if settings.overlap == 1 else ()
+            yield (candidate, number), Findings(totals.tolist(), cuts.tolist(), moved.tolist(), kept)
+
+    def _open_histograms(self, tree: Outline, cells: np.ndarray) -> np.ndarray:
+        counted = self.layout.histograms(cells.reshape(-1, self.layout.n_cells))
+        if not tree.rests:
+            return counted
+        by_leaf = dict(zip(tree.counted, counted))
+        by_leaf |= {leaf: of_parent - by_leaf[sibling] for leaf, sibling, of_parent in tree.rests}
+        return np.array([by_leaf[leaf] for leaf in tree.open])
 
     def _best_cuts(self, histograms: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
         """For each leaf, the place of its best cut and what that moves to a new leaf: nothing, if no cut is allowed."""

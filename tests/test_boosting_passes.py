@@ -55,3 +55,24 @@ def test_trees_are_followed_for_several_batches_at_once(rows, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
     sized = model._with_predictions(rows.coalesce(1), lambda binned: np.full(len(binned[0]), len(binned[0])))
     assert sorted(row["count"] for row in sized.groupBy("prediction").count().collect()) == [1800, 4200]
+
+
+def test_a_tree_that_grows_alone_counts_one_of_two_siblings_in_a_single_stage(rows, monkeypatch):
+    levels, run = [], Pass.run
+
+    def watched(self, blocks):
+        levels.extend((len(tree.open), len(tree.counted)) for tree in self.growing[0])
+        return run(self, blocks)
+
+    def first_tree(overlap):
+        [tree] = boost(rows, learned, [Boosting(rounds=1, max_depth=4, overlap=overlap)]).ensembles[0].finished
+        return tree.splits, tree.values.tolist()
+
+    learned = learn_preprocessing(rows, SPEC)
+    with monkeypatch.context() as patch:
+        patch.setattr("flatworth.ml.boosting.passes.MAX_FETCHED_CELLS", 0)
+        fully_counted, shuffled = first_tree(overlap=2), first_tree(overlap=1)
+    monkeypatch.setattr(Pass, "run", watched)
+    monkeypatch.delattr("pyspark.RDD.reduceByKey")
+    assert first_tree(overlap=1) == shuffled == fully_counted
+    assert levels == [(1, 1), (1, 1), (2, 1), (4, 2)]
