@@ -5,7 +5,7 @@ import pytest
 
 from flatworth.ml.boosting.fitting import boost
 from flatworth.ml.boosting.passes import Pass
-from flatworth.ml.boosting.trees import Boosting, Outline
+from flatworth.ml.boosting.trees import Boosting, Outline, Router
 from flatworth.ml.preprocessing import FeatureSpec, learn_preprocessing, predict
 
 SPEC = FeatureSpec(key="id", label="y", numeric=("a", "b"), category="kind")
@@ -76,3 +76,11 @@ def test_a_tree_that_grows_alone_counts_one_of_two_siblings_in_a_single_stage(ro
     monkeypatch.delattr("pyspark.RDD.reduceByKey")
     assert first_tree(overlap=1) == shuffled == fully_counted
     assert levels == [(1, 1), (1, 1), (2, 1), (4, 2)]
+
+
+def test_rows_are_compared_once_with_a_cut_that_trees_share():
+    bins = [np.arange(13, dtype=np.uint8), np.arange(13, dtype=np.uint8) % 3]
+    router = Router(bins)
+    assert router.leaves(Outline([(0, 0, 9)], np.zeros(2), [])).tolist() == [0] * 10 + [1] * 3
+    bins[0] = None
+    assert router.leaves(Outline([(0, 1, 2), (0, 0, 9)], np.zeros(3), [])).tolist() == [0, 0, 1] * 3 + [0, 2, 1, 2]
