@@ -7,14 +7,17 @@ entry. In a task, a count and a sum are one complex number, rows + sum * i, so t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
 from flatworth.ml.boosting.bins import Layout
+from flatworth.ml.boosting.overlay import Overlay, overlays
 from flatworth.ml.boosting.trees import Boosting, Findings, Outline, Router
 from flatworth.runtime import map_partitions
 
@@ -24,6 +27,11 @@ ERRORS = -1
 HISTOGRAMS_PER_TASK = 500
 # Up to so many cells of all partitions together are fetched, which spares a pass its shuffle and second stage.
 MAX_FETCHED_CELLS = 300_000
+# A task holds so many blocks, which share the histograms of their overlays.
+BLOCKS_AT_ONCE = 32
+# Beyond this share of the rows, judged by one in `PROBE_STEP`, adding up all is quicker than picking those needed.
+MAX_PICKED_SHARE = 0.7
+PROBE_STEP = 50
 
 TreesByCandidate = Mapping[int, Sequence[Outline]]
 # A candidate and the number of one of its growing trees.
@@ -76,20 +84,39 @@ class Pass:
         for candidate, trees in self.growing.items():
             for number, tree in enumerate(trees):
                 sums[candidate, number] = self._zeros(tree)
-        for block in blocks:
-            self._add_block(sums, block)
+        for batch in batched(blocks, BLOCKS_AT_ONCE):
+            self._add_blocks(sums, batch)
         return sums.items()
 
-    def _add_block(self, sums: Mapping[Key, np.ndarray], block: Block) -> None:
-        held_back, bins, residuals = block.minus(self.finished)
-        cells, weights = self.layout.cells(bins), np.ones(len(bins[0]), complex)
+    def _add_blocks(self, sums: Mapping[Key, np.ndarray], blocks: Sequence[Block]) -> None:
+        routers = [Router(block.bins) for block in blocks]
+        fitting = [router for block, router in zip(blocks, routers) if not block.held_back]
+        cells = [self.layout.cells(router.bins) for router in fitting]
         for candidate, trees in self.growing.items():
-            remaining = residuals[candidate]
-            sums[candidate, ERRORS][int(held_back)] += complex(len(remaining), np.square(remaining).sum())
-            for number, tree in enumerate(() if held_back else trees):
-                leaves, weights.imag = tree.leaf_numbers(bins), remaining
-                self._add_rows(sums[candidate, number], tree, leaves, cells, weights)
-                remaining -= tree.values.take(leaves, mode="clip")
+            residuals = []
+            for block, router in zip(blocks, routers):
+                remaining = block.remaining(candidate, self.finished[candidate], router)
+                sums[candidate, ERRORS][int(block.held_back)] += complex(len(remaining), np.square(remaining).sum())
+                if not block.held_back:
+                    residuals.append(remaining)
+            by_overlay = (self._sum_overlay(overlay, cells, residuals) for overlay in overlays(trees, fitting))
+            for number, added in enumerate(chain.from_iterable(by_overlay)):
+                sums[candidate, number] += added
+
+    def _sum_overlay(
+        self, overlay: Overlay, cells: Sequence[list[np.ndarray]], residuals: Sequence[np.ndarray]
+    ) -> Iterable[np.ndarray]:
+        """The sums of each of its trees, whose values are then taken out of the `residuals` of the blocks."""
+        tree = overlay.as_tree()
+        if residuals and np.isin(overlay.parts[0][::PROBE_STEP], tree.open).mean() > MAX_PICKED_SHARE:
+            tree = tree._replace(open=[*range(overlay.n_parts)])
+        sums = self._zeros(tree)
+        for parts, of_block, remaining in zip(overlay.parts, cells, residuals):
+            parts, weights = parts.astype(int), np.empty(len(parts), complex)
+            weights.real, weights.imag = 1, remaining
+            self._add_rows(sums, tree, parts, of_block, weights)
+            remaining -= tree.values.take(parts, mode="clip")
+        return overlay.by_tree(sums, tree.open, self.layout.n_cells)
 
     def _zeros(self, tree: Outline) -> np.ndarray:
         return np.zeros(len(tree.values) + len(tree.counted) * self.layout.n_cells, complex)
@@ -98,15 +125,22 @@ class Pass:
         self, sums: np.ndarray, tree: Outline, leaves: np.ndarray, cells: list[np.ndarray], weights: np.ndarray
     ) -> None:
         """Add the rows of a block to the totals of their leaves, and to the cells of those that are counted."""
-        np.add.at(sums, leaves, weights)
-        first_cells, counted = np.zeros(len(tree.values), int), tree.counted
-        first_cells[counted] = len(tree.values) + self.layout.n_cells * np.arange(len(counted))
-        offsets = first_cells.take(leaves, mode="clip")
-        if len(counted) < len(tree.values):
-            wanted = np.flatnonzero(offsets > 0)
+        n_leaves, counted = len(tree.values), tree.counted
+        if len(counted) < n_leaves:
+            np.add.at(sums, leaves, weights)
+            first_cells = np.full(n_leaves, -1)
+            first_cells[counted] = self.layout.n_cells * np.arange(len(counted))
+            offsets = first_cells.take(leaves, mode="clip")
+            wanted = np.flatnonzero(offsets >= 0)
             offsets, weights, *cells = (line.take(wanted, mode="clip") for line in (offsets, weights, *cells))
+        else:
+            offsets = leaves * self.layout.n_cells
+        offsets = offsets.astype(np.min_scalar_type(len(sums)))
         for start, bundle in zip(self.layout.first_cells, cells):
-            np.add.at(sums[start:], offsets + bundle, weights)
+            np.add.at(sums[n_leaves + start :], offsets + bundle, weights)
+        if len(counted) == n_leaves:
+            first_bundle = math.prod(self.layout.bundles[0].values())
+            sums[:n_leaves] = sums[n_leaves:].reshape(n_leaves, -1)[:, :first_bundle].sum(axis=1)
 
     def _choose_cuts(self, sums: Iterable[tuple[Key, np.ndarray]]) -> Iterable[tuple[Key, Findings]]:
         for (candidate, number), added in sums:

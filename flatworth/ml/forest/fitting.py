@@ -241,10 +241,12 @@ class _SamplePass(Pass):
 
     bootstrap: Bootstrap
 
-    def _add_block(self, sums: Mapping[Key, np.ndarray], block: Rows) -> None:
-        cells = self.layout.cells(block.bins)
-        for tree, [top] in self.growing.items():
-            self._add_rows(sums[tree, 0], top, top.leaf_numbers(block.bins), cells, self.bootstrap.weights(block, tree))
+    def _add_blocks(self, sums: Mapping[Key, np.ndarray], blocks: Sequence[Rows]) -> None:
+        for block in blocks:
+            cells = self.layout.cells(block.bins)
+            for tree, [top] in self.growing.items():
+                weights = self.bootstrap.weights(block, tree)
+                self._add_rows(sums[tree, 0], top, top.leaf_numbers(block.bins), cells, weights)
 
 
 def _form_regions(blocks: RDD, tops: Sequence[_Top], most_rows: int) -> tuple[list[np.ndarray], int]:

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from flatworth.ml.boosting.bins import Layout
 from flatworth.ml.boosting.fitting import boost
-from flatworth.ml.boosting.passes import Pass
+from flatworth.ml.boosting.passes import Block, Pass
 from flatworth.ml.boosting.trees import Boosting, Outline, Router
 from flatworth.ml.preprocessing import FeatureSpec, learn_preprocessing, predict
 
@@ -84,3 +85,23 @@ def test_rows_are_compared_once_with_a_cut_that_trees_share():
     assert router.leaves(Outline([(0, 0, 9)], np.zeros(2), [])).tolist() == [0] * 10 + [1] * 3
     bins[0] = None
     assert router.leaves(Outline([(0, 1, 2), (0, 0, 9)], np.zeros(3), [])).tolist() == [0, 0, 1] * 3 + [0, 2, 1, 2]
+
+
+def test_overlapping_trees_share_the_adding_up_and_get_their_own_exact_sums(monkeypatch):
+    random, layout, n = np.random.default_rng(5), Layout([20] * 4), 30_000
+    bins, residuals = [*random.integers(20, size=(4, n), dtype=np.uint8)], random.integers(-999, 999, n) / 8
+    trees = []
+    for n_splits in (300, 30, 7, 3, 1, 0):
+        splits = [random.integers([number + 1, 4, 20]).tolist() for number in range(n_splits)]
+        trees.append(Outline(splits, random.integers(-99, 99, n_splits + 1) / 8, [*range(0, n_splits + 1, 2)]))
+    calls, add_rows = [], Pass._add_rows
+    monkeypatch.setattr(Pass, "_add_rows", lambda *arguments: calls.append(add_rows(*arguments)))
+    blocks = [Block(held_back, bins, {0: residuals}) for held_back in (False, True, False)]
+    sums = dict(Pass(layout, [Boosting()], {0: []}, {0: trees})._sum(blocks))
+    assert len(calls) <= len(trees)
+    for number, tree in enumerate(trees):
+        expected = np.zeros((len(tree.values), 4, 20), complex)
+        for feature, line in enumerate(bins):
+            np.add.at(expected, (tree.leaf_numbers(bins), feature, line), 2 + 2j * residuals)
+        assert sums[0, number].tolist() == [*expected[:, 0].sum(axis=1), *expected[tree.open].ravel()]
+        residuals = residuals - tree.predict(bins)
