@@ -10,9 +10,16 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from flatworth.ml.boosting.bins import Layout
+
 NODE = np.dtype([("feature", "<i4"), ("low", "<i4"), ("high", "<i4"), ("step", "<i4"), ("value", "<f8")])
 # With more cells than these for each row, sorting the rows is quicker than looking through all cells.
 CELLS_PER_ROW = 4
+# A level keeps whole histograms while they have no more bins than these, for each row and in all.
+KEPT_BINS_PER_ROW = 8
+MAX_KEPT_BINS = 1_000_000
+# The cuts of so many nodes are weighed together, which then stay in the processor's cache.
+NODES_AT_ONCE = 48
 
 
 def as_leaves(values: np.ndarray) -> np.ndarray:
@@ -27,21 +34,33 @@ def grow_subtrees(
 ) -> np.ndarray:
     """The nodes of a subtree for each of the `depths`, roots first. `places` has the root of each row."""
     totals, levels = _add_up(places, weights, len(depths)), []
+    layout, histograms = Layout(sizes), None
+    cells, keeps_histograms = layout.cells(bins), True
     while len(totals):
         level = as_leaves(totals.imag / totals.real)
         levels.append(level)
         is_open = (depths > 0) & (totals.real >= 2 * min_rows)
         if not is_open.any():
             break
-        moved = _choose_cuts(level, bins, sizes, weights, places, totals, np.where(is_open, min_rows, np.inf))
+        keeps_histograms &= len(level) * sum(sizes) <= min(KEPT_BINS_PER_ROW * len(places), MAX_KEPT_BINS)
+        needed = np.where(is_open, min_rows, np.inf)
+        if keeps_histograms:
+            histograms = _histograms(layout, cells, weights, places, totals, histograms)
+            moved = _cuts_of_histograms(level, layout, histograms, totals, needed)
+            histograms = histograms[moved.real > 0]
+        else:
+            moved, cells = _choose_cuts(level, bins, sizes, weights, places, totals, needed), []
         split = np.flatnonzero(moved.real)
         level["step"][split] = len(level) + 2 * np.arange(len(split)) - split
+        totals = np.column_stack([totals[split] - moved[split], moved[split]]).ravel()
+        depths = depths[split].repeat(2) - 1
+        if not depths.any():
+            continue
         places = _advance(_fields(level), bins, places) - len(level)
         if len(split) < len(level):
             left = np.flatnonzero(places >= 0)
             bins, weights, places = bins.take(left, axis=1), weights[left], places[left]
-        totals = np.column_stack([totals[split] - moved[split], moved[split]]).ravel()
-        depths = depths[split].repeat(2) - 1
+            cells = [line.take(left) for line in cells]
     return np.concatenate(levels)
 
 
@@ -58,11 +77,64 @@ def _fields(nodes: np.ndarray) -> list[np.ndarray]:
 
 
 def _advance(fields: Sequence[np.ndarray], bins: np.ndarray, places: np.ndarray) -> np.ndarray:
-    features, lows, highs, steps = (field.take(places) for field in fields)
+    features, lows, highs, steps = (field.take(places, mode="clip") for field in fields)
     own = bins.take(features * len(places) + np.arange(len(places)))
     return places + steps + ((lows <= own) & (own <= highs))
 
 
+def _histograms(
+    layout: Layout,
+    cells: Sequence[np.ndarray],
+    weights: np.ndarray,
+    places: np.ndarray,
+    totals: np.ndarray,
+    of_parents: np.ndarray | None,
+) -> np.ndarray:
+    """The histogram of each node. Of two siblings only the smaller is added up; the other has its parent's rest."""
+    n_counted = len(totals)
+    if of_parents is not None:
+        n_counted, is_counted = len(of_parents), np.zeros(len(totals), bool)
+        smaller = 2 * np.arange(n_counted) + totals.real.reshape(-1, 2).argmin(axis=1)
+        is_counted[smaller] = True
+        wanted = np.flatnonzero(is_counted.take(places, mode="clip"))
+        places, weights, *cells = (line.take(wanted, mode="clip") for line in (places, weights, *cells))
+        places >>= 1
+    sums, offsets = np.zeros(n_counted * layout.n_cells, complex), places * layout.n_cells
+    for start, bundle in zip(layout.first_cells, cells):
+        np.add.at(sums[start:], offsets + bundle, weights)
+    counted = layout.histograms(sums.reshape(n_counted, -1))
+    if of_parents is None:
+        return counted
+    histograms = np.empty((len(totals), counted.shape[1]), complex)
+    histograms[smaller], histograms[smaller ^ 1] = counted, of_parents - counted
+    return histograms
+
+
+def _cuts_of_histograms(
+    level: np.ndarray, layout: Layout, histograms: np.ndarray, totals: np.ndarray, min_rows: np.ndarray
+) -> np.ndarray:
+    """What `_choose_cuts` does, from whole histograms."""
+    features, categories = np.repeat(np.arange(len(layout.sizes)), layout.sizes), layout.starts[-1]
+    places, best_moved = np.zeros(len(level), int), np.zeros(len(level), complex)
+    for start in range(0, len(level), NODES_AT_ONCE):
+        nodes = slice(start, start + NODES_AT_ONCE)
+        whole, kept = totals[nodes, None], histograms[nodes].copy()
+        # The bins of each feature add up to the whole, so this lets the running sum start anew.
+        kept[:, layout.starts[1:]] -= whole
+        np.cumsum(kept, axis=1, out=kept)
+        kept[:, categories:] = whole - histograms[nodes, categories:]
+        moved = whole - kept
+        gains = _gains(kept, moved) * (np.minimum(kept.real, moved.real) >= min_rows[nodes, None])
+        best = np.arange(len(gains)), gains.argmax(axis=1)
+        places[nodes], best_moved[nodes] = best[1], np.where(gains[best] > 0, moved[best], 0)
+    split = np.flatnonzero(best_moved.real)
+    chosen, is_category = features[places[split]], places[split] >= categories
+    cuts = places[split] - np.take(layout.starts, chosen)
+    level["feature"][split], level["low"][split] = chosen, np.where(is_category, cuts, cuts + 1)
+    level["high"][split] = np.where(is_category, cuts, np.take(layout.sizes, chosen))
+    return best_moved
+
+
 def _choose_cuts(
     level: np.ndarray,
     bins: np.ndarray,
@@ -80,7 +152,7 @@ def _choose_cuts(
         whole = totals[owners]
         kept = whole - sums if is_category else np.cumsum(sums) - before[owners]
         moved = whole - kept
-        gains = (kept.imag * moved.real - moved.imag * kept.real) ** 2 / np.maximum(kept.real * moved.real, 1)
+        gains = _gains(kept, moved)
         better = np.flatnonzero((gains > best[owners]) & (np.minimum(kept.real, moved.real) >= min_rows[owners]))
         np.maximum.at(best, owners[better], gains[better])
         tied = better[gains[better] == best[owners[better]]]
@@ -91,6 +163,11 @@ def _choose_cuts(
     return best_moved
 
 
+def _gains(kept: np.ndarray, moved: np.ndarray) -> np.ndarray:
+    """By how much cuts lower the squared error, times the rows of their nodes."""
+    return (kept.imag * moved.real - moved.imag * kept.real) ** 2 / np.maximum(kept.real * moved.real, 1)
+
+
 def _occupied(cells: np.ndarray, weights: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells that have rows, in order, and their totals."""
     if n_cells > CELLS_PER_ROW * len(cells):

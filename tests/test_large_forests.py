@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatworth.ml.forest.fitting import Bootstrap, Rows, plant
-from flatworth.ml.forest.subtrees import descend
+from flatworth.ml.forest.subtrees import descend, grow_subtrees
 from flatworth.ml.learners import Forest, fit_model, known_categories
 from flatworth.ml.preprocessing import FeatureSpec, learn_preprocessing, predict
 from flatworth.ml.validation import Folds
@@ -83,3 +83,19 @@ def test_a_large_forest_is_saved_with_its_preprocessing(rows, store, monkeypatch
     both = predict(store.load_model("forest"), predict(model, rows, "before"), "after").toPandas()
     assert both.before.equals(both.after) and both.after.between(both.y.min(), both.y.max()).all()
     assert r2(both.y, both.after) > 0.9 and known_categories(model) == ["", "p", "q"]
+
+
+@pytest.mark.parametrize(("depth", "min_rows"), [(5, 5), (30, 1)])
+def test_subtracted_histograms_give_the_same_subtrees(monkeypatch, depth, min_rows):
+    random, sizes, n = np.random.default_rng(2), [20, 2, 2, 1, 7, 300], 4000
+    bins = np.array([random.integers(size, size=n, dtype=np.uint16) for size in sizes])
+    weights = random.integers(1, 4, n) * (1 + 1j * (random.integers(-9, 9, n) + bins[0] * bins[1]))
+
+    def grown(bins_per_row):
+        monkeypatch.setattr("flatworth.ml.forest.subtrees.KEPT_BINS_PER_ROW", bins_per_row)
+        return grow_subtrees(bins, sizes, weights, np.arange(n) % 3, np.array([depth, 2, 0]), min_rows).tolist()
+
+    by_rows = grown(0)
+    assert len(by_rows) > 30 and grown(1) == by_rows
+    monkeypatch.delattr("flatworth.ml.forest.subtrees._choose_cuts")
+    assert grown(10_000) == by_rows
