@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flatworth.ml.forest.fitting import Bootstrap, Rows, plant
+from flatworth.ml.boosting.bins import Layout
+from flatworth.ml.boosting.trees import Outline
+from flatworth.ml.forest.fitting import Bootstrap, Rows, _SamplePass, plant
 from flatworth.ml.forest.subtrees import descend, grow_subtrees
 from flatworth.ml.learners import Forest, fit_model, known_categories
 from flatworth.ml.preprocessing import FeatureSpec, learn_preprocessing, predict
@@ -99,3 +101,18 @@ def test_subtracted_histograms_give_the_same_subtrees(monkeypatch, depth, min_ro
     assert len(by_rows) > 30 and grown(1) == by_rows
     monkeypatch.delattr("flatworth.ml.forest.subtrees._choose_cuts")
     assert grown(10_000) == by_rows
+
+
+def test_tops_spend_no_work_on_held_back_rows(monkeypatch):
+    random, bootstrap, sizes, add_rows = np.random.default_rng(4), Bootstrap(3.0, 0.25), [], _SamplePass._add_rows
+    draws, bins = random.integers(2**64, size=100, dtype=np.uint64), random.integers(5, size=(2, 100), dtype=np.uint8)
+    block = Rows(np.arange(100) < 40, 9 * random.random(100), draws, bins)
+
+    def watched(self, sums, top, leaves, cells, weights):
+        sizes.append(len(leaves))
+        add_rows(self, sums, top, leaves, cells, weights)
+
+    monkeypatch.setattr(_SamplePass, "_add_rows", watched)
+    of_roots = _SamplePass(Layout([5, 5]), [], {}, {0: [Outline([], np.zeros(1), [0])]}, bootstrap)
+    sums = dict(of_roots._sum([block, block.take(np.arange(40))]))
+    assert sizes == [60, 0] and sums[0, 0][0] == bootstrap.weights(block, 0).sum()
