@@ -81,16 +81,17 @@ def quarterly_model_refresh(
     """
     store = Store(spark, out_dir)
     listing = F.coalesce(F.col("estate_id").cast("string"), F.concat_ws(":", "source", "source_id"))
-    clean = _refreshed_clean_table(store, data_dir, policy).withColumn("listing", listing)
-    train, held_out = split_sides(with_split(clean, "listing"))
-    test = held_out.where(F.col("source") == "crawl")
+
+    def retrain() -> tuple[PipelineModel, DataFrame]:
+        clean = _refreshed_clean_table(store, data_dir, policy).withColumn("listing", listing)
+        train, held_out = split_sides(with_split(clean, "listing"))
+        return fit_model(train, APARTMENT_PRICE, recipe.tuned), held_out
 
     has_own_model = store.has(MODEL)
-    serving, retrained = run_concurrently(
-        spark,
-        lambda: saved_model(spark, data_dir, store.root if has_own_model else model_dir, recipe),
-        lambda: fit_model(train, APARTMENT_PRICE, recipe.tuned),
+    (retrained, held_out), serving = run_concurrently(
+        spark, retrain, lambda: saved_model(spark, data_dir, store.root if has_own_model else model_dir, recipe)
     )
+    test = held_out.where(F.col("source") == "crawl")
     models = {"serving": serving, "retrained": retrained}
     scores = {name: regression_metrics(predict(models[name], test), "price", PREDICTION).first() for name in models}
     is_better = scores["serving"].n > 0 and scores["retrained"].rmse < scores["serving"].rmse
