@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from flatworth.ml.boosting.bins import Layout
+from flatworth.functions.arrays import from_matrix
+from flatworth.ml.boosting.bins import Bins, Layout
 from flatworth.ml.boosting.fitting import boost
 from flatworth.ml.boosting.passes import Block, Pass
 from flatworth.ml.boosting.trees import Boosting, Outline, Router
@@ -105,3 +106,11 @@ def test_overlapping_trees_share_the_adding_up_and_get_their_own_exact_sums(monk
             np.add.at(expected, (tree.leaf_numbers(bins), feature, line), 2 + 2j * residuals)
         assert sums[0, number].tolist() == [*expected[:, 0].sum(axis=1), *expected[tree.open].ravel()]
         residuals = residuals - tree.predict(bins)
+
+
+@pytest.mark.parametrize("edges", [[], [0.0], [*np.arange(-9, 9) / 2]])
+def test_few_edges_give_the_same_bins_without_a_search(edges, monkeypatch):
+    numbers = np.array([*np.arange(-20, 20) / 4, -0.0, -np.inf, np.inf, np.nan])
+    expected = np.searchsorted(edges, numbers).tolist()
+    monkeypatch.delattr(np, "searchsorted")
+    assert Bins(["a"], [edges], "kind", []).of_numbers(from_matrix(numbers[:, None])).tolist() == [expected]
