@@ -27,6 +27,7 @@ from flatworth.sources.tables import read_table
 
 LISTING_PRICES = "listing_prices"
 MERGED_LISTINGS = "merged_listings"
+FITS_AT_ONCE = 8
 
 
 def assemble_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,17 +116,20 @@ def quarterly_retrain_backtest(spark: SparkSession, data_dir: str, recipe: Recip
     rows, quarter = Store(spark).write("quarters", dated, partition_by=["quarter"]), F.col("quarter")
     sizes = dict(sorted(rows.groupBy("quarter").count().collect()))
     later = list(sizes)[1:]
+    train_sizes = {start: sum(size for begun, size in sizes.items() if begun < start) for start in later}
 
     def train_before(start: datetime.date) -> list[tuple]:
-        n_train = sum(size for begun, size in sizes.items() if begun < start)
-        model = fit_model(rows.where(quarter < start), APARTMENT_PRICE, recipe.tuned)
+        n_train = train_sizes[start]
+        # Each fit gets about twice its rows' share of the cores, as they rest between its passes.
+        side_by_side = max(min(sum(train_sizes.values()) // (2 * n_train), FITS_AT_ONCE), 1)
+        model = fit_model(rows.where(quarter < start), APARTMENT_PRICE, recipe.tuned, side_by_side=side_by_side)
         # The earliest model is also the frozen one, so it goes on to predict all later quarters.
         is_frozen = start == later[0]
         scores = _scores_by_quarter(model, rows.where(quarter >= start if is_frozen else quarter == start))
         frozen = [(begun, "frozen", n_train, *score) for begun, score in scores.items() if is_frozen]
         return [(start, "retrained", n_train, *scores[start]), *frozen]
 
-    lines = [line for lines in map_concurrently(spark, train_before, later) for line in lines]
+    lines = [line for lines in map_concurrently(spark, train_before, later, FITS_AT_ONCE) for line in lines]
     schema = "quarter date, policy string, n_train bigint, n_test bigint, rmse double, r2 double, mape double"
     return local_table(spark, sorted(lines, key=lambda line: line[:2]), schema)
 

@@ -17,3 +17,18 @@ def test_the_serving_model_does_not_wait_for_the_refreshed_table(spark, monkeypa
     monkeypatch.setattr(refresh, "_refreshed_clean_table", refreshed)
     with pytest.raises(LookupError, match="side by side: True"):
         refresh.quarterly_model_refresh(spark, str(tmp_path))
+
+
+def test_backtest_fits_share_the_cores_by_their_rows(spark, monkeypatch):
+    shares, scraped_at = {}, "timestamp(add_months('2025-02-15', int(id % 6) * 3)) AS scraped_at"
+    clean = spark.range(60).selectExpr("id + 1D AS price", scraped_at)
+
+    def fit(rows, *_, side_by_side=1):
+        shares[rows.count()] = side_by_side
+
+    monkeypatch.setattr(refresh, "read_table", lambda *_: None)
+    monkeypatch.setattr(refresh, "clean_listings", lambda *_, carry: clean)
+    monkeypatch.setattr(refresh, "fit_model", fit)
+    monkeypatch.setattr(refresh, "predict", lambda _, rows: rows.selectExpr("*", "1D AS prediction"))
+    assert refresh.quarterly_retrain_backtest(spark, "").count() == 10
+    assert shares == {10: 7, 20: 3, 30: 2, 40: 1, 50: 1}
