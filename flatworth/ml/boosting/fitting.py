@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.functions.arrays import as_bytes
@@ -108,7 +108,7 @@ def boost(
                 columns = {"held_back": [side], "labels": as_bytes(line), **pack(binned)}
                 yield pa.record_batch(columns | {"centred": as_bytes(np.rint((line - baseline) / unit) * unit)})
 
-    partitions = max(partitions_for(spark, preprocessing.n_rows, MIN_PARTITION_ROWS, side_by_side), MIN_PARTITIONS)
+    partitions = _partitions(spark, preprocessing.n_rows, side_by_side)
     inputs = rows.repartition(partitions, spec.key).select(held_back, F.col(spec.label).cast("double"), *bins.inputs())
     start = checkpoint(map_batches(inputs.toDF("held_back", "label", "numbers", "category"), to_blocks, BLOCKS_SCHEMA))
 
@@ -125,6 +125,13 @@ def unit_of(label: Scaling) -> float:
     return 2.0 ** math.floor(math.log2(label.scale)) * RESOLUTION
 
 
+def _partitions(spark: SparkSession, n_rows: int, side_by_side: int) -> int:
+    """A pass waits for its last task, so more partitions than cores are rounded up to whole waves of tasks."""
+    needed = max(partitions_for(spark, n_rows, MIN_PARTITION_ROWS, side_by_side), MIN_PARTITIONS)
+    wave = min(needed, spark.sparkContext.defaultParallelism)
+    return math.ceil(needed / wave) * wave
+
+
 def _block(row: Row, finished: TreesByCandidate) -> Block:
     return Block(row.held_back, unpack(row), dict.fromkeys(finished, np.frombuffer(row.centred))).minus(finished)
 

@@ -114,3 +114,10 @@ def test_few_edges_give_the_same_bins_without_a_search(edges, monkeypatch):
     expected = np.searchsorted(edges, numbers).tolist()
     monkeypatch.delattr(np, "searchsorted")
     assert Bins(["a"], [edges], "kind", []).of_numbers(from_matrix(numbers[:, None])).tolist() == [expected]
+
+
+def test_the_last_wave_of_a_pass_leaves_no_core_idle(spark, rows, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("flatworth.runtime.MAX_PARTITION_ROWS", 6000 / (cores + 0.5))
+    blocks = boost(rows, learn_preprocessing(rows, SPEC), [Boosting(rounds=1, max_depth=1)]).blocks
+    assert blocks.rdd.getNumPartitions() == 2 * cores
